@@ -1,0 +1,55 @@
+"""The hand-kept maps reduced to one row per key, for labelling searches without multiplying them.
+
+The maps hold repeats and conflicts. Each label is, on its own, the least non-null value among a key's rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchtrail.functions.times import month_key
+from searchtrail.operators.lookup import lookup
+
+
+def with_report_month(events: DataFrame) -> DataFrame:
+    """Add the month of the event time, which picks the snapshot that labels a search."""
+    return events.withColumn("report_month", month_key("createdat"))
+
+
+def monthly_labels(snapshots: DataFrame, key: str, *labels: str) -> DataFrame:
+    """One row per `report_month` and non-null key."""
+    return (
+        snapshots.where(F.col(key).isNotNull())
+        .groupBy(F.col("snapshot_month").alias("report_month"), key)
+        .agg(*(F.min(label).alias(label) for label in labels))
+    )
+
+
+def monthly_categories(keyword_map: DataFrame) -> DataFrame:
+    """`report_month`, `keyword` and `category`, for the keywords that have one."""
+    mapped = keyword_map.where(F.col("category").isNotNull()).withColumnRenamed("most_search", "keyword")
+    return monthly_labels(mapped, "keyword", "category")
+
+
+def latest_categories(keyword_map: DataFrame) -> DataFrame:
+    """`keyword` and `category` according to the newest snapshot."""
+    newest = keyword_map.agg(F.max("snapshot_month")).scalar()
+    return monthly_categories(keyword_map.where(F.col("snapshot_month") == newest)).drop("report_month")
+
+
+def known_titles(keyword_map: DataFrame) -> DataFrame:
+    """Every `keyword` that some snapshot lists."""
+    return keyword_map.select(F.col("most_search").alias("keyword")).dropna().distinct()
+
+
+def with_category(rows: DataFrame, keyword_map: DataFrame, how: str = "left") -> DataFrame:
+    return lookup(rows, monthly_categories(keyword_map), ["report_month", "keyword"], how)
+
+
+def with_user_labels(rows: DataFrame, user_map: DataFrame, *labels: str, how: str = "left") -> DataFrame:
+    return lookup(rows, monthly_labels(user_map, "userid", *labels), ["report_month", "userid"], how)
+
+
+def with_region(rows: DataFrame, region_map: DataFrame) -> DataFrame:
+    return lookup(rows, monthly_labels(region_map, "location", "region"), ["report_month", "location"])

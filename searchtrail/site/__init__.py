@@ -1,0 +1 @@
+"""The website's rules for search history and accounts, applied to whole tables at once."""

@@ -1,0 +1,152 @@
+"""Accounts: admitting signups, looking users up and finding accounts that belong together."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from searchtrail.functions.text import is_email, is_missing, utf16_length
+from searchtrail.operators.admission import admit_in_order
+from searchtrail.operators.components import connected_components
+from searchtrail.operators.lookup import lookup
+from searchtrail.sources import folders
+from searchtrail.sources.scratch import materialize
+from searchtrail.sources.versioned import VersionedTable
+from searchtrail.sources.writers import Batch, append_batch
+
+MIN_PASSWORD_LENGTH = 6
+UNIQUE_FIELDS = ("email", "username")
+PUBLIC_FIELDS = ("_id", "username", "email", "image")
+
+_STORED_ACCOUNTS = "_id string, username string, email string, password string, image string"
+_OUTCOMES = "seq bigint, email string, username string, outcome string, batch string"
+
+
+def account_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, _STORED_ACCOUNTS)
+
+
+def signup_fault() -> Column:
+    """The first thing wrong with a signup's own fields, or null."""
+    return (
+        F.when(is_missing("email") | is_missing("password") | is_missing("username"), "missing_field")
+        .when(~is_email("email"), "invalid_email")
+        .when(utf16_length("password") < MIN_PASSWORD_LENGTH, "short_password")
+    )
+
+
+def signup_outcomes(signups: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `outcome` of each signup, as if they were handled one by one in `seq` order.
+
+    Passwords are left behind in the first projection, so they reach no shuffle file and no scratch table.
+    """
+    checked = signups.select("seq", *UNIQUE_FIELDS, signup_fault().alias("fault"))
+    contenders = checked.where(F.col("fault").isNull())
+    for field in UNIQUE_FIELDS:
+        contenders = lookup(contenders, accounts.select(field).distinct(), [field], "left_anti")
+    winners = admit_in_order(contenders, "seq", UNIQUE_FIELDS)
+
+    # An existing account has no `holder`: it was there before every signup.
+    holders = (
+        winners.select("email", F.col("seq").alias("holder"))
+        .unionByName(accounts.select("email").distinct(), allowMissingColumns=True)
+        .withColumn("held", F.lit(True))
+    )
+    outcome = (
+        F.when(F.col("holder") == F.col("seq"), "accepted")
+        .when(F.col("held") & (F.col("holder").isNull() | (F.col("holder") < F.col("seq"))), "email_taken")
+        .otherwise("username_taken")
+    )
+    return lookup(checked, holders, ["email"]).select("seq", *UNIQUE_FIELDS, F.coalesce("fault", outcome).alias("outcome"))
+
+
+def register(
+    signups: DataFrame,
+    table: VersionedTable,
+    outcomes_dir: str,
+    batch_no: int,
+    hash_password: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Record each signup's outcome, add the accepted ones to the account table, and return the outcomes.
+
+    Without `hash_password` new accounts get no password. A batch that is already registered is left as it is.
+    """
+    spark, batch = table.spark, Batch("signups", batch_no)
+    is_new = not table.has_applied(batch)
+    if is_new:
+        append_batch(signup_outcomes(signups, table.read()), outcomes_dir, batch.label)
+    outcomes = folders.read_parquet(spark, outcomes_dir, _OUTCOMES).where(F.col("batch") == batch.label).drop("batch")
+    if is_new:
+        accepted = outcomes.where(F.col("outcome") == "accepted")
+        if hash_password:
+            hashes = signups.where(signup_fault().isNull()).select("seq", hash_password(F.col("password")).alias("password"))
+            accepted = accepted.join(hashes, "seq")
+        new_id = F.substring(F.sha2(F.concat_ws(":", F.lit(batch.label), "seq", "email"), 256), 1, 24)
+        table.append(accepted.withColumn("_id", new_id).drop("seq", "outcome"), batch)
+    return outcomes
+
+
+def scrypt_hash(password: Column, cost: int = 1 << 14) -> Column:
+    """`scrypt$<cost>$<salt>$<hash>` with a random salt. It is slow on purpose; Spark has no password hash."""
+
+    @F.pandas_udf("string")
+    def hashed(passwords: pd.Series) -> pd.Series:
+        def one(text: str) -> str:
+            salt = os.urandom(16)
+            return f"scrypt${cost}${salt.hex()}${hashlib.scrypt(text.encode(), salt=salt, n=cost, r=8, p=1).hex()}"
+
+        return passwords.map(one, na_action="ignore")
+
+    return hashed.asNondeterministic()(password)
+
+
+def resolve(accounts: DataFrame, field: str, keys: DataFrame) -> DataFrame:
+    """The public fields of the accounts whose `field` is among the values of the one-column `keys`."""
+    found = lookup(accounts.select(*PUBLIC_FIELDS), keys.toDF(field).distinct(), [field], "left_semi")
+    return found.select(*PUBLIC_FIELDS)
+
+
+def _field_values(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per `key` and non-empty email or username, with the `field` that it is."""
+    return rows.unpivot(key, list(UNIQUE_FIELDS), "field", value).where(F.col(value) != "")
+
+
+def case_clashes(accounts: DataFrame) -> DataFrame:
+    """Accounts whose email or username equals another's apart from case, which signup lets through."""
+    values = _field_values(accounts, "_id", "original").withColumn("folded", F.lower("original"))
+    groups = values.groupBy("field", "folded").agg(F.count("*").alias("group_size"), F.min("_id").alias("first_id"))
+    clashes = lookup(values, groups.where(F.col("group_size") > 1), ["field", "folded"], "inner")
+    return clashes.select("field", "_id", "original", "folded", "group_size", "first_id")
+
+
+def linked_signups(signups: DataFrame) -> DataFrame:
+    """Group the signups that a chain of shared emails and usernames connects, and size each group.
+
+    Each signup is linked to the first one with the same value, so a name wanted by millions adds one link
+    per signup. That first signup also stands for the value when a group's distinct values are counted.
+    """
+    values = _field_values(signups, "seq", "value")
+    first_uses = values.groupBy("field", "value").agg(F.min("seq").alias("first"))
+    uses = materialize(lookup(values, first_uses, ["field", "value"], "inner").drop("value"))
+    is_first = F.col("seq") == F.col("first")
+    components = connected_components(uses.where(~is_first).select("seq", "first").toDF("a", "b"))
+
+    members = materialize(
+        uses.where(is_first)
+        .unionByName(signups.select("seq"), allowMissingColumns=True)
+        .join(components.withColumnRenamed("node", "seq"), "seq", "left")
+        .select("seq", "field", F.coalesce("component", "seq").alias("component"))
+    )
+    is_signup = F.col("field").isNull()
+    groups = members.groupBy("component").agg(
+        F.min("seq").alias("group_id"),
+        F.count_if(is_signup).alias("attempts"),
+        F.count_if(F.col("field") == "email").alias("emails"),
+        F.count_if(F.col("field") == "username").alias("usernames"),
+    )
+    return lookup(members.where(is_signup), groups, ["component"], "inner").drop("component", "field")

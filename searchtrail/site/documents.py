@@ -1,0 +1,68 @@
+"""Search documents: how they are made, what makes them valid and how the history page shows them."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchtrail.functions.text import capitalize_first, is_missing
+from searchtrail.functions.times import time_literal
+from searchtrail.operators.lookup import lookup
+from searchtrail.sources.schemas import SEARCH_TYPES
+
+
+def with_reject_reason(documents: DataFrame) -> DataFrame:
+    """Add the first rule that each document breaks, null for a valid one. Image and time are optional."""
+    reason = (
+        F.when(is_missing("userid"), "missing_user")
+        .when(F.col("id").isNull(), "missing_id")
+        .when(is_missing("title"), "missing_title")
+        .when(is_missing("searchtype"), "missing_type")
+        .when(~F.col("searchtype").isin(*SEARCH_TYPES), "bad_type")
+        .when(is_missing("keyword"), "missing_keyword")
+    )
+    return documents.withColumn("reject_reason", reason)
+
+
+def with_default_time(documents: DataFrame, run_time: datetime) -> DataFrame:
+    """Give undated documents the run time, and say so in `time_defaulted`."""
+    return documents.withColumns(
+        {"time_defaulted": F.col("createdat").isNull(), "createdat": F.coalesce("createdat", time_literal(run_time))}
+    )
+
+
+def from_responses(responses: DataFrame) -> DataFrame:
+    """A document for every search with a hit, from the first hit alone. Its `_id` is the request's id."""
+    hit, searchtype = F.get("results", 0), F.col("searchtype")
+    return responses.where(F.size("results") > 0).select(
+        F.col("request_id").cast("string").alias("_id"),
+        "userid",
+        hit["id"].alias("id"),
+        F.when(searchtype == "person", hit["profile_path"]).otherwise(hit["poster_path"]).alias("image"),
+        F.when(searchtype == "movie", hit["title"]).otherwise(hit["name"]).alias("title"),
+        "searchtype",
+        F.col("query_text").alias("keyword"),
+        F.col("requested_at").alias("createdat"),
+    )
+
+
+def from_embedded_history(accounts: DataFrame) -> DataFrame:
+    """A document for every entry of the accounts' older embedded lists. Its `_id` is `<user>:<position>`."""
+    entries = accounts.select(F.col("_id").alias("userid"), F.posexplode("searchhistory").alias("index", "entry"))
+    return entries.select(F.concat_ws(":", "userid", F.col("index") + 1).alias("_id"), "userid", "entry.*")
+
+
+def history_page(documents: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The documents of known accounts, with the date and type labels of the history page."""
+    shown = documents.select(
+        "_id",
+        "userid",
+        "id",
+        "title",
+        "image",
+        F.date_format(F.to_date("createdat"), "MMM d, yyyy").alias("date_label"),
+        capitalize_first("searchtype").alias("type_label"),
+    )
+    return lookup(shown, accounts.select(F.col("_id").alias("userid")), ["userid"], "left_semi").select(shown.columns)

@@ -1,0 +1,81 @@
+"""The stored search history: validated additions and deletions on request."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from searchtrail.operators.lookup import lookup
+from searchtrail.operators.merge import insert_new
+from searchtrail.operators.ordered import with_row_numbers
+from searchtrail.session import concurrently
+from searchtrail.site.documents import from_embedded_history, with_default_time, with_reject_reason
+from searchtrail.sources import folders, schemas
+from searchtrail.sources.scratch import materialize
+from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
+from searchtrail.sources.writers import Batch
+
+_DELETIONS = "delete_requests"
+_ENTRY = ("userid", "id")
+
+
+class SearchHistory:
+    """Documents by `_id`, next to the rejected ones and a ledger of the delete requests already applied."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        schema = f"{schemas.DOCUMENTS}, time_defaulted boolean"
+        self.documents = VersionedTable(spark, f"{folder}/documents", schema, by_hash("_id", buckets))
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{schema}, reject_reason string")
+        self._ledger = f"{folder}/applied_requests"
+
+    def load_dump(self, documents: DataFrame) -> None:
+        """Start from a dump of the document store, valid or not."""
+        self.documents.replace(documents)
+
+    def add(self, documents: DataFrame, run_time: datetime) -> None:
+        """Store valid documents and quarantine the others. One whose `_id` is already there is not added again."""
+        checked = with_reject_reason(with_default_time(documents, run_time))
+        is_valid = F.col("reject_reason").isNull()
+        concurrently(
+            self.spark,
+            partial(insert_new, self.documents, checked.where(is_valid).drop("reject_reason"), ["_id"]),
+            partial(insert_new, self.quarantine, checked.where(~is_valid), ["_id"]),
+        )
+
+    def read_with_rejected(self) -> DataFrame:
+        return self.documents.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+
+    def migrate_embedded(self, accounts: DataFrame, account_table: VersionedTable, run_time: datetime) -> None:
+        """Move the lists embedded in older accounts here, and only then store the accounts without them."""
+        self.add(from_embedded_history(accounts), run_time)
+        account_table.replace(accounts.drop("searchhistory"))
+
+    def remove(self, requests: DataFrame) -> int:
+        """Apply the requests that have not been applied yet, and return how many documents went.
+
+        The requests enter the ledger first, but count as applied only once the documents' commit names
+        their batch. A retry after a stop therefore applies each of them exactly once.
+        """
+        batch = Batch(_DELETIONS, (self.documents.last_batch(_DELETIONS) or 0) + 1)
+        entries = [f"{self._ledger}/batch_no={number}" for number in range(1, batch.number + 1)]
+        applied = self.spark.read.schema("delete_id bigint").parquet(*entries[:-1], recursiveFileLookup=True)
+        requests.join(applied, "delete_id", "left_anti").write.mode("overwrite").parquet(entries[-1])
+        pending = folders.read_parquet(self.spark, entries[-1], schemas.DELETE_REQUESTS)
+
+        doomed = materialize(requested_documents(self.documents.read(), pending))
+        removed = dict(doomed.groupBy(self.documents.partition_of_row).count().collect())
+        self.documents.replace(self.documents.read(removed).join(doomed, "_id", "left_anti"), removed, batch)
+        return sum(removed.values())
+
+
+def requested_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The `_id`s that the requests remove: for n requests on a user and content id, the n oldest matches."""
+    wanted = requests.groupBy(*_ENTRY).agg(F.count("*").alias("requests"))
+    keys = documents.select(*_ENTRY, F.col("createdat").isNull().alias("undated"), "createdat", "_id")
+    matches = materialize(lookup(keys, wanted, _ENTRY, "inner"))
+    oldest_first = with_row_numbers(matches, _ENTRY, ["undated", "createdat", "_id"], "age_rank")
+    return oldest_first.where(F.col("age_rank") <= F.col("requests")).select("_id")

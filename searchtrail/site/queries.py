@@ -1,0 +1,80 @@
+"""The history and account jobs run on a folder of tables, writing only to scratch storage."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from searchtrail.site import accounts, documents
+from searchtrail.site.history import SearchHistory
+from searchtrail.sources.schemas import DOCUMENT_FIELDS
+from searchtrail.sources.scratch import scratch_folder
+from searchtrail.sources.tables import read_table, read_tables
+
+# The time that undated documents get. It is fixed, so that a repeated query gives the same rows.
+RUN_TIME = datetime(2025, 1, 3, 3)
+
+
+def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history documents written for the searches that found something."""
+    history = SearchHistory(spark, scratch_folder(spark, "history"))
+    history.add(documents.from_responses(read_table(spark, data_dir, "search_responses")), RUN_TIME)
+    return history.documents.read().select(F.col("_id").cast("long").alias("request_id"), *DOCUMENT_FIELDS)
+
+
+def validate_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every dumped document, as read back from the clean table and the quarantine."""
+    history = SearchHistory(spark, scratch_folder(spark, "history"))
+    history.add(read_table(spark, data_dir, "search_history"), RUN_TIME)
+    return history.read_with_rejected().select("_id", "reject_reason", "createdat", "time_defaulted")
+
+
+def legacy_history_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries embedded in older accounts, as read back after becoming documents of their own."""
+    root = scratch_folder(spark, "legacy_history")
+    history, account_table = SearchHistory(spark, f"{root}/history"), accounts.account_table(spark, f"{root}/accounts")
+    history.migrate_embedded(read_table(spark, data_dir, "accounts"), account_table, RUN_TIME)
+    userid, *entry = DOCUMENT_FIELDS
+    position = F.substring_index("_id", ":", -1).cast("int").alias("position")
+    return history.read_with_rejected().select(userid, position, *entry, F.isnull("reject_reason").alias("valid"))
+
+
+def remove_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that remain after the pending delete requests."""
+    history = SearchHistory(spark, scratch_folder(spark, "history"))
+    history.load_dump(read_table(spark, data_dir, "search_history"))
+    history.remove(read_table(spark, data_dir, "delete_requests"))
+    return history.documents.read().select("_id", *DOCUMENT_FIELDS)
+
+
+def user_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's search history as the history page shows it."""
+    return documents.history_page(*read_tables(spark, data_dir, "search_history", "accounts"))
+
+
+def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every pending signup. The scratch copy of the accounts holds no credentials at all."""
+    root = scratch_folder(spark, "registration")
+    table = accounts.account_table(spark, f"{root}/accounts")
+    table.append(read_table(spark, data_dir, "accounts").select(*accounts.PUBLIC_FIELDS))
+    return accounts.register(read_table(spark, data_dir, "signups"), table, f"{root}/outcomes", batch_no=1)
+
+
+def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts behind the searchers' ids and behind the signups' emails, without passwords."""
+    known, events, signups = read_tables(spark, data_dir, "accounts", "search_log", "signups")
+    by_id = accounts.resolve(known, "_id", events.select("userid"))
+    by_email = accounts.resolve(known, "email", signups.select("email"))
+    return by_id.select(F.lit("id").alias("key_kind"), "*").union(by_email.select(F.lit("email"), "*"))
+
+
+def account_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose email or username differs from another's only in case."""
+    return accounts.case_clashes(read_table(spark, data_dir, "accounts"))
+
+
+def linked_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup attempts grouped by shared emails and usernames, to look into retries and abuse."""
+    return accounts.linked_signups(read_table(spark, data_dir, "signups"))
