@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("plans", "streaming", "lake", "site", "analytics", "models")
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module."""
-    modules = [import_module(f"searchtrail.{package}.queries") for package in PACKAGES]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that the module itself defines, in their order."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    modules = [import_module(f"searchtrail.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}

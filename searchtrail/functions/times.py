@@ -6,6 +6,7 @@ depend on the session's time zone.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -69,8 +70,14 @@ def month_name(year: int, month: int) -> str:
     return f"{year + years:04d}-{index + 1:02d}"
 
 
+def checked_month(name: str) -> str:
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", name):
+        raise ValueError(f"not a month of the form yyyy-MM: {name!r}")
+    return name
+
+
 def year_and_month(name: str) -> tuple[int, int]:
-    year, month = name.split("-")
+    year, month = checked_month(name).split("-")
     return int(year), int(month)
 
 

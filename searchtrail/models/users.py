@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +26,12 @@ def with_probability(training: DataFrame, scored: DataFrame, features: Sequence[
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
         return scored.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    vector = array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
-    learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
-    model = learner.fit(training.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
-    probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(scored.withColumn("features", vector)).select(*scored.columns, probability)
+    inputs = [F.zeroifnull(feature.cast("double")) for feature in features]
+    labelled = training.select(array_to_vector(F.array(*inputs)), F.col(label).cast("double")).toDF("features", "label")
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(labelled)
+    # As a plain expression the model is scored in generated code and need not be sent to the executors.
+    margin = sum((value * float(weight) for value, weight in zip(inputs, model.coefficients)), F.lit(model.intercept))
+    return scored.withColumn("probability", 1 / (1 + F.exp(-margin)))
 
 
 def _monthly_activity(events: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ class HotKeys:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("rows"))
+        # Equal numbers of different widths hash differently, so both sides use the facts' types.
+        self._key = F.xxhash64(*(F.col(key).try_cast(facts.select(key).schema[0].dataType) for key in keys))
+        counts = facts.groupBy(self._key.alias("_key")).agg(F.count("*").alias("rows"))
         pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
         ways = F.ceil(F.col("rows") * pieces / counts.agg(F.sum("rows")).scalar())
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
@@ -51,5 +52,5 @@ class HotKeys:
         return self._with_ways(dimension).select(*dimension.columns, salts.alias(SALT))
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        keyed = rows.withColumn("_key", self._key)
         return keyed.join(F.broadcast(self._ways), "_key", "left").fillna({"_ways": 1})

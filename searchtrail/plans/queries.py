@@ -124,7 +124,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parts.write.partitionBy("report_month").options(**WRITE_OPTIONS).csv(reports_dir)
 
     months, table = list(folders.partitions(spark, reports_dir, "report_month")), _trial_table(spark)
-    audits = [load_report(report.report_folder(reports_dir, month), month, table) for month in months + months[-1:]]
+    audits = [load_report(report.report_folder(reports_dir, month), table) for month in months + months[-1:]]
     return local_rows(
         spark,
         [(load_no, *audit) for load_no, audit in enumerate(audits, start=1)],

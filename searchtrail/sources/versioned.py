@@ -45,7 +45,7 @@ def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
 
 
 class VersionedTable:
-    """The table at `path`. `partitioning` applies when it is created; afterwards the stored one does."""
+    """The table at `path`. `schema` and `partitioning` apply when it is created; later the stored ones do."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning = UNPARTITIONED):
         self.spark = spark
@@ -57,7 +57,7 @@ class VersionedTable:
         self._batches: dict[str, int] = {}
         if commits := folders.names(spark, f"{path}/_commits"):
             state = json.loads(folders.read_text(spark, f"{path}/_commits/{commits[-1]}"))
-            self.partitioning = Partitioning(*state["partitioning"])
+            self.schema, self.partitioning = state["schema"], Partitioning(*state["partitioning"])
             self.version, self._live, self._batches = state["version"], state["live"], state["batches"]
 
     @property
@@ -128,7 +128,7 @@ class VersionedTable:
             live[value] = [*live.get(value, []), folder]
         batches = {**self._batches, batch.writer: batch.number} if batch else self._batches
         version = self.version + 1
-        state = {"version": version, "partitioning": self.partitioning, "live": live, "batches": batches}
+        state = dict(version=version, schema=self.schema, partitioning=self.partitioning, live=live, batches=batches)
         folders.publish_text(self.spark, f"{self.path}/_commits", f"{version:012d}.json", json.dumps(state))
         self.version, self._live, self._batches = version, live, batches
 

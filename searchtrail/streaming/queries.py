@@ -33,7 +33,8 @@ def publish_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable messages of the topic, as read back from the event table."""
     feed, (root, progress) = _feed(spark, data_dir, "topic_messages"), _output_and_progress(spark)
-    replay(lambda: ingest.ingest_messages(spark, feed.endpoint, f"{root}/events", f"{root}/quarantine", progress), feed)
+    event_table = Endpoint.folder(f"{root}/events")
+    replay(lambda: ingest.ingest_messages(spark, feed.endpoint, event_table, f"{root}/quarantine", progress), feed)
     events = ingest.read_event_table(spark, f"{root}/events")
     return events.select("msg_offset", "userid", "searchtype", "keyword", "createdat")
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from searchtrail.session import local_rows
 from searchtrail.sources import schemas
 
+WITHOUT_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
