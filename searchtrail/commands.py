@@ -119,9 +119,9 @@ def merge_user_snapshots(spark: SparkSession, user_map: Endpoint, history: str)
     UserHistory(spark, history).merge_all(user_map.read(spark, schemas.TABLES["user_map"]))
 
 
-def migrate_lake(spark: SparkSession, lake: str, target: str, quarantine: str) -> dict[str, int]:
-    """Convert the CSV lake into typed Parquet without repeats."""
-    return migration.migrate_to_parquet(CsvLake(spark, lake), target, quarantine)
+def migrate_lake(spark: SparkSession, lake: str, output: str) -> None:
+    """Convert the CSV lake into typed Parquet without repeats, next to a quarantine of unusable rows."""
+    migration.migrate_to_parquet(CsvLake(spark, lake), output)
 
 
 def backfill(spark: SparkSession, source: Endpoint, table: str, quarantine: str, lake: str | None = None) -> str:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_CONTROL_SPACES = "\t\n\v\f\r"
+
 # One part of an email address: no @, and nothing that a browser counts as white space.
 _EMAIL_PART = r"[^@\x09-\x0D\uFEFF\p{Z}]"
 # The dot is found by a look-ahead, which keeps matching linear on very long input.
@@ -13,12 +18,15 @@ _EMAIL = rf"\A{_EMAIL_PART}++@(?={_EMAIL_PART}+?\.{_EMAIL_PART}){_EMAIL_PART}++\
 
 def fold(text: Column | str) -> Column:
     """Lower-case the text, squeeze ASCII white space to single spaces and trim it."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    # Few keywords have anything to squeeze, and looking for it is much cheaper than the replacement.
+    is_untidy = reduce(operator.or_, (F.contains(text, F.lit(space)) for space in ["  ", *_CONTROL_SPACES]))
+    squeezed = F.when(is_untidy, F.regexp_replace(text, f"[ {_CONTROL_SPACES}]+", " "))
+    return F.trim(F.lower(F.coalesce(squeezed, text)))
 
 
 def has_words(text: Column | str) -> Column:
     """True when folding would leave something. Cheaper than folding to find out."""
-    return F.regexp_like(text, F.lit(r"[^ \x09-\x0D]"))
+    return F.ltrim(text, F.lit(f" {_CONTROL_SPACES}")) != ""
 
 
 def empty_to_null(text: Column | str) -> Column:

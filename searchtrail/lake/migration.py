@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import parse_iso
 from searchtrail.plans.exports import DATE_PARTS, with_date_parts
-from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
-from searchtrail.sources.writers import append_batch
+from searchtrail.sources.writers import gathered, write_new
 
-_LABEL = "migration"
+_SEARCHES, _QUARANTINE = "searches", "quarantine"
 
 
 def with_typed_times(lake_rows: DataFrame) -> DataFrame:
@@ -22,27 +19,33 @@ def with_typed_times(lake_rows: DataFrame) -> DataFrame:
     return lake_rows.withColumns({name: parse_iso(F.col(name)) for name in ("createdat", "cassandra_timestamp")})
 
 
-def migrate_to_parquet(lake: CsvLake, target_dir: str, quarantine_dir: str) -> dict[str, int]:
-    """Write each distinct search once, with its number of `copies`, under its own event date.
+def migrate_to_parquet(lake: CsvLake, output_dir: str) -> None:
+    """Write each distinct search once to `searches`, under its own event date and with its number of `copies`.
 
-    Rows without a user or a readable event time go to the quarantine as they were written, with their
-    folder and file name. A rerun takes the place of the first. Returns the row counts of both outputs.
+    Rows without a user or a readable event time go to `quarantine` as they were written, with their folder
+    and file name. Both come out of one write, so the CSV is parsed once. A rerun replaces both.
     """
     rows = lake.read_all()
-    unusable = rows.where(F.col("userid").isNull() | parse_iso(F.col("createdat")).isNull())
-    searches = (
-        with_typed_times(rows)
-        .dropna(subset=["userid", "createdat"])
-        .groupBy(*schemas.EVENT_COLUMNS)
+    is_usable = F.col("userid").isNotNull() & F.col("createdat").isNotNull()
+    distinct = (
+        with_typed_times(rows.withColumn("as_written", F.struct(*rows.columns)))
+        .groupBy(*schemas.EVENT_COLUMNS, F.when(~is_usable, F.col("as_written")).alias("as_written"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("output", F.when(is_usable, _SEARCHES).otherwise(_QUARANTINE))
     )
-    migrated, quarantined = concurrently(
-        lake.spark,
-        partial(append_batch, with_date_parts(searches), target_dir, _LABEL, DATE_PARTS),
-        partial(append_batch, unusable, quarantine_dir, _LABEL),
-    )
-    return {"migrated": migrated, "quarantined": quarantined}
+    layout = ["output", *DATE_PARTS]
+    with folders.draft(lake.spark, output_dir) as draft:
+        write_new(gathered(with_date_parts(distinct), layout), draft, layout)
+        for name in (_QUARANTINE, _SEARCHES):
+            folders.create(lake.spark, f"{draft}/output={name}")
+            folders.put_in_place(lake.spark, f"{draft}/output={name}", output_dir, name)
+
+
+def read_migrated(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = f"{schemas.EVENTS}, copies bigint, year int, month int, day int"
+    return folders.read_parquet(spark, f"{output_dir}/{_SEARCHES}", schema)
 
 
-def read_migrated(spark: SparkSession, target_dir: str) -> DataFrame:
-    return folders.read_parquet(spark, target_dir, f"{schemas.EVENTS}, copies bigint, year int, month int, day int")
+def read_quarantined(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = f"as_written struct<{schemas.LAKE_ROWS}>, copies bigint"
+    return folders.read_parquet(spark, f"{output_dir}/{_QUARANTINE}", schema).select("as_written.*", "copies")

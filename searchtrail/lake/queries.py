@@ -21,7 +21,7 @@ def lake_migrate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lake's distinct usable searches, as read back from typed Parquet."""
     root = scratch_folder(spark, "migration")
     lake = CsvLake(spark, f"{root}/csv").restore(read_table(spark, data_dir, "lake_rows"))
-    migration.migrate_to_parquet(lake, f"{root}/parquet", f"{root}/quarantine")
+    migration.migrate_to_parquet(lake, f"{root}/parquet")
     return migration.read_migrated(spark, f"{root}/parquet")
 
 

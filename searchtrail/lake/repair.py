@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.lake.migration import with_typed_times
+from searchtrail.operators.lookup import lookup
 from searchtrail.session import concurrently
 from searchtrail.sources.schemas import EVENT_COLUMNS, EVENT_KEY, EVENTS
+from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
-from searchtrail.sources.writers import append_batch
+from searchtrail.sources.writers import Batch, replace_folder
 
 
 def reconcile(events: DataFrame, lake_rows: DataFrame) -> DataFrame:
@@ -50,42 +52,55 @@ class TypedLake:
     def backfill(self, events: DataFrame, quarantine_dir: str) -> list[str]:
         """Make the lake hold exactly the event table's rows, and return the dates that had to change.
 
-        Lake rows that match no search go to the quarantine with their number of `copies`. They are written
-        before the lake changes, and the lake changes in one commit, so a stopped merge can simply be rerun.
+        Lake rows that match no search go to the quarantine. They are written before the lake changes, and
+        the lake changes in one commit, so a stopped merge can simply be rerun.
         """
         dates = self._differing_dates(events)
         if not dates:
             return []
-        events = events.where(self.table.partition_of_row.isin(dates))
-        held = self.table.read(dates).groupBy(*EVENT_COLUMNS, "action").agg(F.count("*").alias("copies"))
-        strays = held.join(events.select(*EVENT_KEY, F.lit(True).alias("stored")), list(EVENT_KEY), "left")
-        strays = strays.where(F.col("stored").isNull()).drop("stored", "action")
+        events, held = events.where(self.table.partition_of_row.isin(dates)), self.table.read(dates)
         staged, _ = concurrently(
             events.sparkSession,
             partial(self.table.stage, _merged(events, held)),
-            partial(append_batch, strays, quarantine_dir, f"merge-{self.table.version + 1}"),
+            partial(replace_folder, _strays(events, held), quarantine_dir, Batch("merge", self.table.version + 1).folder),
         )
         self.table.commit(staged, replaces=dates)
         return dates
 
     def _differing_dates(self, events: DataFrame) -> list[str]:
         """Compare a checksum per date. Both sides are only scanned, so healthy dates are never shuffled."""
-        row_hash = F.xxhash64(*EVENT_COLUMNS, *(F.isnull(name) for name in EVENT_COLUMNS)).cast("decimal(20,0)")
+        row_hash = _fingerprint(*EVENT_COLUMNS).cast("decimal(20,0)")
         date = self.table.partition_of_row.alias("date")
         signed = events.select(date, row_hash.alias("hash")).union(self.table.read().select(date, -row_hash))
         differing = signed.groupBy("date").agg(F.sum("hash").alias("balance")).where(F.col("balance") != 0)
         return sorted(row["date"] for row in differing.collect())
 
 
+def _fingerprint(*names: str) -> Column:
+    """A hash of the columns. The hash alone skips nulls and would confuse (a, null) with (null, a)."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def _merged(events: DataFrame, held: DataFrame) -> DataFrame:
     """The event rows, each with the action that brings the lake's rows of its key in line."""
+    values, action = _fingerprint("keyword", "searchtype"), F.col("action")
     by_key = held.groupBy(*EVENT_KEY).agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("keyword", "searchtype", "action")).alias("held")
+        F.count("*").alias("copies"),
+        F.min(values).alias("held_values"),
+        F.bool_or(action == "inserted").alias("was_inserted"),
+        F.bool_or(action == "repaired").alias("was_repaired"),
     )
-    is_right = (
-        (F.col("copies") == 1)
-        & F.col("keyword").eqNullSafe(F.col("held.keyword"))
-        & F.col("searchtype").eqNullSafe(F.col("held.searchtype"))
+    new_action = (
+        F.when((F.col("copies") > 1) | (F.col("held_values") != values) | F.col("was_repaired"), "repaired")
+        .when(F.col("copies").isNull() | F.col("was_inserted"), "inserted")
+        .otherwise("kept")
     )
-    action = F.when(F.col("copies").isNull(), "inserted").when(is_right, F.col("held.action")).otherwise("repaired")
-    return events.join(by_key, list(EVENT_KEY), "left").select(*EVENT_COLUMNS, action.alias("action"))
+    return events.join(by_key, list(EVENT_KEY), "left").select(*EVENT_COLUMNS, new_action.alias("action"))
+
+
+def _strays(events: DataFrame, held: DataFrame) -> DataFrame:
+    """The lake rows whose key no search has. Only keys are shuffled to find them."""
+    key = F.struct(*EVENT_KEY).alias("key")
+    keys = events.select(*EVENT_KEY, F.lit(True).alias("stored")).union(held.select(*EVENT_KEY, F.lit(False)))
+    unmatched = keys.groupBy(*EVENT_KEY).agg(F.bool_or("stored").alias("stored")).where("not stored").select(key)
+    return lookup(held.select(*EVENT_COLUMNS, key), materialize(unmatched), ["key"], "left_semi").drop("key")

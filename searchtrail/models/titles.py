@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import time_literal
+from searchtrail.operators.cooccurrence import item_sets
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.ordered import with_dense_ids
 from searchtrail.operators.scoring import best_items
 from searchtrail.plans.labels import known_titles
 from searchtrail.session import shuffle_partitions
-from searchtrail.sources.scratch import checkpoint_root
+from searchtrail.sources.scratch import checkpoint_root, with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
 
 FACTORS = 12
@@ -34,9 +34,9 @@ class TasteModel(NamedTuple):
 def fit_tastes(events: DataFrame, keyword_map: DataFrame) -> TasteModel:
     """Implicit-feedback ALS on distinct user and title pairs, so repeating a search adds no weight."""
     spark = events.sparkSession
-    titles = with_dense_ids(known_titles(keyword_map), "id")
+    titles = with_dense_ids(known_titles(keyword_map).orderBy("keyword"), "id")
     searched = lookup(events.select("userid", "keyword"), titles, ["keyword"], "inner")
-    users = with_dense_ids(searched.groupBy("userid").agg(F.sort_array(F.collect_set("id")).alias("titles")), "id")
+    users = with_dense_ids(item_sets(searched, ["userid"], "id").toDF("userid", "titles").orderBy("userid"), "id")
     if users.isEmpty():
         return TasteModel(titles, users, *[spark.createDataFrame([], _VECTORS)] * 2)
 

@@ -61,13 +61,13 @@ def _settle_block(batches: Iterator[pa.RecordBatch], order: str, keys: list[str]
     taken, in_doubt, block_start = set(), set(), None
     for batch in batches:
         verdicts = []
-        for claim in batch.to_pylist():
+        for place, first_rival, *values in zip(*(batch[name].to_pylist() for name in [order, "first_rival", *keys])):
             if block_start is None:
-                block_start = claim[order]
-            wanted = {(key, claim[key]) for key in keys}
+                block_start = place
+            wanted = set(enumerate(values))
             if wanted & taken:
                 verdicts.append(None)
-            elif claim["first_rival"] < block_start or wanted & in_doubt:
+            elif first_rival < block_start or wanted & in_doubt:
                 in_doubt |= wanted
                 verdicts.append(False)
             else:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from searchtrail.session import shuffle_partitions
-from searchtrail.sources.scratch import materialize
 
-SLICE = "_slice"
-MAX_CUTS = 1 << 16
-_SLICES_PER_PARTITION = 8
+MAX_CUTS = 1 << 15
+_SLICES_PER_PARTITION = 16
+_DRAWS_PER_CUT = 8
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -46,34 +46,27 @@ def min_before(value: Column) -> Running:
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a slice number that rises with `order` within a key; null for keys that stay in one piece.
+    """Add a slice number that never falls along `order` within a key. Most keys stay in one slice.
 
-    The cuts are drawn from the rows themselves, so a key gets as many as its share of the rows calls for,
-    however its rows cluster in time. They decide only where work runs, never what the result is.
+    The cuts are quantiles of a small random draw, as in a range partitioning. So a key gets as many as its
+    share of the rows calls for, however its rows cluster in time. Cuts decide only where work runs; any
+    choice of them gives the same result.
     """
     key = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(key.alias("key"), F.struct(*order).alias("place"))
-    points = rows.select(point.alias("point"))
-    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
-    drawn = points.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    cuts = drawn.orderBy("point").limit(MAX_CUTS).select("point.key", F.to_json("point", _JSON_OPTIONS)).collect()
-    if not cuts:
-        return rows.withColumn(SLICE, F.lit(None).cast("int"))
-
-    cut_keys, cut_points = zip(*cuts)
-    bounds = F.from_json(F.lit(f"[{','.join(cut_points)}]"), ArrayType(points.schema[0].dataType), _JSON_OPTIONS)
-    is_cut = key.isin(list(set(cut_keys)))
-    return rows.withColumn(SLICE, F.when(is_cut, _count_at_most(bounds, len(cuts), point)))
-
-
-def _count_at_most(sorted_values: Column, length: int, value: Column) -> Column:
-    """Binary search: how many of the sorted values are less than or equal to `value`."""
-    steps = F.lit([1 << power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    point = F.struct(key.alias("key"), F.struct(*order).alias("place")).alias("_point")
+    points = rows.select(point)
+    draws = _DRAWS_PER_CUT * min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    drawn = points.sample(min(1.0, draws / max(rows.count(), 1)), seed=0).orderBy("_point").limit(2 * draws)
+    cuts = drawn.select("_point.key", F.to_json("_point", _JSON_OPTIONS)).collect()[_DRAWS_PER_CUT::_DRAWS_PER_CUT]
+
+    # Binary search, with one projection per level of the search tree so that it runs as generated code.
+    sliced = rows.select("*", point, key.isin(list({cut.key for cut in cuts})).alias(_IS_CUT), F.lit(0).alias(_SLICE))
+    for level in reversed(range(len(cuts).bit_length())):
+        texts = ",".join(text for _, text in cuts[(1 << level) - 1 :: 2 << level])
+        pivots = F.from_json(F.lit(f"[{texts}]"), ArrayType(points.schema[0].dataType), _JSON_OPTIONS)
+        is_beyond = F.col(_IS_CUT) & (F.get(pivots, F.col(_SLICE)) <= F.col("_point"))
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_beyond, 1).otherwise(0))
+    return sliced.drop("_point")
 
 
 def with_running(
@@ -91,14 +84,14 @@ def with_running(
     """
     direction = F.desc if descending else F.asc
     earlier = (Window.unboundedPreceding, -1)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order)).rowsBetween(*earlier)
-    over_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(*earlier)
-    piece = F.struct(*keys, SLICE).alias("_piece")
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*map(direction, order)).rowsBetween(*earlier)
+    over_slices = Window.partitionBy(*keys).orderBy(direction(_SLICE)).rowsBetween(*earlier)
+    piece = F.struct(*keys, _SLICE).alias("_piece")
 
     # A cut adds at most two pieces, so this table has no more than 2 * MAX_CUTS rows.
     carried = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
+        sliced.where(_IS_CUT)
+        .groupBy(*keys, _SLICE)
         .agg(*(result.aggregate(result.value).alias(f"_total_{name}") for name, result in results.items()))
         .select(
             piece,
@@ -115,7 +108,7 @@ def with_running(
         local.withColumn("_piece", piece)
         .join(F.broadcast(carried), "_piece", "left")
         .withColumns({name: result.combine(F.col(name), F.col(f"_carried_{name}")) for name, result in results.items()})
-        .drop(SLICE, *carried.columns)
+        .drop(_SLICE, _IS_CUT, *carried.columns)
     )
 
 
@@ -126,9 +119,3 @@ def with_row_numbers(
     sliced = with_slices(rows, keys, order)
     counted = with_running(sliced, keys, order, descending=descending, **{name: sum_before(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
-
-
-def with_dense_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Store the rows with 32-bit ids from 1, in the order of their first column, which is unique."""
-    numbered = with_row_numbers(materialize(rows), [], rows.columns[:1], name)
-    return materialize(numbered.withColumn(name, F.col(name).cast("int")))

@@ -19,11 +19,12 @@ from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.plans.warehouse import REPORT_TABLE, load_report, read_warehouse
 from searchtrail.session import concurrently, is_single_machine, local_rows, shuffle_partitions
 from searchtrail.sources import folders, schemas
-from searchtrail.sources.csv_files import WRITE_OPTIONS, read_csv
+from searchtrail.sources.csv_files import CSV, read_csv
 from searchtrail.sources.csv_lake import CsvLake, write_map_snapshots
 from searchtrail.sources.jdbc import SqlTable, embedded_database
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import Maps, read_maps, read_table, read_tables
+from searchtrail.sources.writers import write_new
 from searchtrail.streaming.replay import Feed, split_at
 
 WAREHOUSE_URL_SETTING = "spark.searchtrail.warehouse.url"
@@ -120,8 +121,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reports = report.monthly_report(searches, Maps(*map(without_empty_text, read_maps(spark, data_dir))))
     reports_dir = scratch_folder(spark, "reports")
-    in_parts = reports.repartition(shuffle_partitions(spark), "userid")
-    in_parts.write.partitionBy("report_month").options(**WRITE_OPTIONS).csv(reports_dir)
+    write_new(reports.repartition(shuffle_partitions(spark), "userid"), reports_dir, ["report_month"], CSV)
 
     months, table = list(folders.partitions(spark, reports_dir, "report_month")), _trial_table(spark)
     audits = [load_report(report.report_folder(reports_dir, month), table) for month in months + months[-1:]]

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.times import day_bit, year_and_month
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.merge import upsert
 from searchtrail.operators.ranking import most_counted
 from searchtrail.plans.labels import monthly_labels, with_report_month
 from searchtrail.plans.report import USER_MONTH
-from searchtrail.sources.scratch import cached
 from searchtrail.sources.versioned import Partitioning, VersionedTable
 from searchtrail.sources.writers import Batch
 
@@ -55,12 +53,12 @@ class MonthlySummary:
             .agg(F.count("*").alias("searches"), F.bit_or(day_bit("createdat")).alias("day_bits"))
             .withColumn("batch_no", F.lit(batch_no))
         )
-        with cached(tallies):
-            if not self._tallies.has_applied(batch):
-                self._tallies.append(tallies, batch)
-            stored = self._tallies.read(self._tallies.partitions_of(tallies))
-            touched = lookup(stored, tallies.select(*USER_MONTH).distinct(), USER_MONTH, "left_semi")
-            upsert(self._summary, _summarize(touched), USER_MONTH, batch)
+        months = self._tallies.append(tallies, batch)
+        stored = self._tallies.read(months)
+        touched = stored.where(F.col("batch_no") == batch_no).select(*USER_MONTH).distinct()
+        kept = self._summary.read(months).join(touched, list(USER_MONTH), "left_anti")
+        updated = _summarize(lookup(stored, touched, USER_MONTH, "left_semi"))
+        self._summary.replace(kept.unionByName(updated), months, batch)
 
 
 def _summarize(tallies: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +18,14 @@ from searchtrail.operators.lookup import lookup
 from searchtrail.sources import folders
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable
-from searchtrail.sources.writers import Batch, append_batch
+from searchtrail.sources.writers import Batch, replace_folder
 
 MIN_PASSWORD_LENGTH = 6
 UNIQUE_FIELDS = ("email", "username")
 PUBLIC_FIELDS = ("_id", "username", "email", "image")
 
 _STORED_ACCOUNTS = "_id string, username string, email string, password string, image string"
-_OUTCOMES = "seq bigint, email string, username string, outcome string, batch string"
+_OUTCOMES = "seq bigint, email string, username string, outcome string"
 
 
 def account_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -76,19 +77,19 @@ def register(
 
     Without `hash_password` new accounts get no password. A batch that is already registered is left as it is.
     """
-    spark, batch = table.spark, Batch("signups", batch_no)
-    is_new = not table.has_applied(batch)
-    if is_new:
-        append_batch(signup_outcomes(signups, table.read()), outcomes_dir, batch.label)
-    outcomes = folders.read_parquet(spark, outcomes_dir, _OUTCOMES).where(F.col("batch") == batch.label).drop("batch")
-    if is_new:
-        accepted = outcomes.where(F.col("outcome") == "accepted")
-        if hash_password:
-            hashes = signups.where(signup_fault().isNull()).select("seq", hash_password(F.col("password")).alias("password"))
-            accepted = accepted.join(hashes, "seq")
-        new_id = F.substring(F.sha2(F.concat_ws(":", F.lit(batch.label), "seq", "email"), 256), 1, 24)
-        table.append(accepted.withColumn("_id", new_id).drop("seq", "outcome"), batch)
-    return outcomes
+    batch = Batch("signups", batch_no)
+    read_outcomes = partial(folders.read_parquet, table.spark, f"{outcomes_dir}/{batch.folder}", _OUTCOMES)
+    if table.has_applied(batch):
+        return read_outcomes()
+
+    replace_folder(signup_outcomes(signups, table.read()), outcomes_dir, batch.folder)
+    new_id = F.substring(F.sha2(F.concat_ws(":", F.lit(batch_no), "seq", "email"), 256), 1, 24)
+    accepted = read_outcomes().where(F.col("outcome") == "accepted").withColumn("_id", new_id)
+    if hash_password:
+        valid = signups.where(signup_fault().isNull())
+        accepted = accepted.join(valid.select("seq", hash_password(F.col("password")).alias("password")), "seq")
+    table.append(accepted.drop("seq", "outcome"), batch)
+    return read_outcomes()
 
 
 def scrypt_hash(password: Column, cost: int = 1 << 14) -> Column:

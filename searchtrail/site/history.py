@@ -16,7 +16,7 @@ from searchtrail.site.documents import from_embedded_history, with_default_time,
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
-from searchtrail.sources.writers import Batch
+from searchtrail.sources.writers import Batch, replace_folder
 
 _DELETIONS = "delete_requests"
 _ENTRY = ("userid", "id")
@@ -61,10 +61,10 @@ class SearchHistory:
         their batch. A retry after a stop therefore applies each of them exactly once.
         """
         batch = Batch(_DELETIONS, (self.documents.last_batch(_DELETIONS) or 0) + 1)
-        entries = [f"{self._ledger}/batch_no={number}" for number in range(1, batch.number + 1)]
-        applied = self.spark.read.schema("delete_id bigint").parquet(*entries[:-1], recursiveFileLookup=True)
-        requests.join(applied, "delete_id", "left_anti").write.mode("overwrite").parquet(entries[-1])
-        pending = folders.read_parquet(self.spark, entries[-1], schemas.DELETE_REQUESTS)
+        entries = [f"{self._ledger}/{Batch(_DELETIONS, number).folder}" for number in range(1, batch.number)]
+        applied = self.spark.read.schema("delete_id bigint").parquet(*entries, recursiveFileLookup=True)
+        replace_folder(requests.join(applied, "delete_id", "left_anti"), self._ledger, batch.folder)
+        pending = folders.read_parquet(self.spark, f"{self._ledger}/{batch.folder}", schemas.DELETE_REQUESTS)
 
         doomed = materialize(requested_documents(self.documents.read(), pending))
         removed = dict(doomed.groupBy(self.documents.partition_of_row).count().collect())

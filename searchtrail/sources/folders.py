@@ -1,7 +1,9 @@
-"""Listings and small marker files on any file system that Spark can reach (HDFS, S3A, local)."""
+"""Listings, renames and small files on any file system that Spark can reach (HDFS, S3A, local)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -69,29 +71,60 @@ def usage(spark: SparkSession, *folders: str) -> Usage:
     return Usage(*files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What lies under the folder at a glob such as `/year=*/month=*`, each as the text to append to `folder`."""
+    file_system, location = _locate(spark, f"{folder}{pattern}")
+    paths = [entry.getPath().toString().split("/") for entry in file_system.globStatus(location) or []]
+    return ["".join(f"/{name}" for name in path[len(path) - pattern.count("/") :]) for path in paths]
+
+
+@contextmanager
+def draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden path under `parent`. Whatever has not been renamed out of it at the end is discarded.
+
+    This is the only place where the library deletes anything.
+    """
+    path = f"{parent}/_draft-{uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not in use yet."""
     file_system, location = _locate(spark, target)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
-        raise FileExistsError(f"cannot rename {source} to {target}")
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} already exists")
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def set_aside(spark: SparkSession, path: str, table: str) -> None:
+    """Take a folder out of a table's readers' sight, keeping its files."""
+    rename(spark, path, f"{table}/_superseded/{uuid4().hex[:12]}{path.removeprefix(table)}")
+
+
+def put_in_place(spark: SparkSession, source: str, parent: str, name: str) -> None:
+    """Make `source` the folder `name` under `parent`, setting an earlier one aside."""
+    if exists(spark, f"{parent}/{name}"):
+        set_aside(spark, f"{parent}/{name}", parent)
+    rename(spark, source, f"{parent}/{name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that readers see either whole or not at all."""
-    draft = f"{folder}/_{uuid4().hex}"
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    rename(spark, draft, f"{folder}/{name}")
+    with draft(spark, folder) as path:
+        file_system, location = _locate(spark, path)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        rename(spark, path, f"{folder}/{name}")

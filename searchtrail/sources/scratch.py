@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from searchtrail.session import is_single_machine
 from searchtrail.sources.writers import counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# `monotonically_increasing_id` holds the row's index in its lower bits and its task in the upper ones.
+_INDEX_BITS = 33
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,5 +65,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Give every row a unique number. The result is stored, so a lost executor cannot change them."""
+    """Give the rows unique numbers that rise in their order. They are stored, so a retry cannot change them."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_dense_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Like `with_ids`, but 32-bit and from 0 without gaps."""
+    numbered = with_ids(rows, name)
+    task, index = F.shiftright(name, _INDEX_BITS), F.col(name) % (1 << _INDEX_BITS)
+    sizes = dict(numbered.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return numbered.withColumn(name, (F.get(F.lit(list(starts)), task.cast("int")) + index).cast("int"))

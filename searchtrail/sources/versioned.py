@@ -17,31 +17,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.sources import folders
-from searchtrail.sources.writers import Batch
+from searchtrail.sources.writers import Batch, gathered
 
 DEFAULT_BUCKETS = 8
 
 
 class Partitioning(NamedTuple):
-    """A folder name and the SQL expression that files a row under it."""
+    """A folder name and the SQL expression that files a row under it.
+
+    With `many` folders, rows are gathered by folder before a write. With few, the shuffle would not pay.
+    """
 
     name: str
     expression: str
+    many: bool = False
 
 
 UNPARTITIONED = Partitioning("part", "'all'")
 
 
 def by_date(column: str) -> Partitioning:
-    return Partitioning("event_date", f"to_date({column})")
+    return Partitioning("event_date", f"to_date({column})", many=True)
 
 
 def by_month(column: str) -> Partitioning:
-    return Partitioning("event_month", f"left(cast({column} as string), 7)")
+    return Partitioning("event_month", f"left(cast(to_date({column}) as string), 7)")
 
 
 def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})")
+    return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})", many=True)
 
 
 class VersionedTable:
@@ -93,8 +97,13 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         return self._scan(self.live_folders(partitions))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.commit(self.stage(rows), batch=batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> list[str]:
+        """Add the rows, unless their batch is already in, and return the partitions that they belong to."""
+        if batch and self.has_applied(batch):
+            return self.partitions_of(rows)
+        staged = self.stage(rows)
+        self.commit(staged, batch=batch)
+        return list(staged)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: Batch | None = None) -> None:
         """Put the rows in the place of the given partitions, or of the whole table."""
@@ -103,16 +112,16 @@ class VersionedTable:
     def stage(self, rows: DataFrame, *, sort_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> dict[str, str]:
         """Write rows without making them visible, and return each partition's new folder.
 
-        Rows are rebalanced into well-sized files, unless `sort_by` asks to order them where they are.
-        `split_by` names extra columns whose values get separate files and are not stored.
+        `sort_by` orders the rows of each task, without a shuffle. `split_by` names extra columns whose values
+        get separate files and are not stored.
         """
         write = f"v{self.version + 1:06d}-{uuid4().hex[:8]}"
         layout = [self.partitioning.name, *split_by]
         filed = rows.withColumn(self.partitioning.name, self.partition_of_row)
         if sort_by:
             filed = filed.sortWithinPartitions(*layout, *sort_by)
-        else:
-            filed = filed.hint("rebalance", *([] if self.partitioning == UNPARTITIONED else layout))
+        elif self.partitioning.many or split_by:
+            filed = gathered(filed, layout)
         filed.write.partitionBy(*layout).parquet(f"{self.path}/{write}")
         written = folders.partitions(self.spark, f"{self.path}/{write}", self.partitioning.name)
         return {value: f"{write}/{name}" for value, name in written.items()}

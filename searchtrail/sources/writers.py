@@ -1,13 +1,21 @@
-"""File writes that can be repeated after a failure without doubling rows."""
+"""Writes to plain folders that can be repeated after a failure without losing or doubling rows.
+
+Rows go to a hidden draft and are renamed into place once they are complete. What they replace is kept under
+`_superseded`, which readers skip.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from searchtrail.session import concurrently
+from searchtrail.sources import folders
+
 
 class Batch(NamedTuple):
     """One unit of work: who writes it, and its rising number among that writer's batches."""
@@ -16,8 +24,16 @@ class Batch(NamedTuple):
     number: int
 
     @property
-    def label(self) -> str:
-        return f"{self.writer}-{self.number}"
+    def folder(self) -> str:
+        return f"batch={self.writer}-{self.number}"
+
+
+class FileFormat(NamedTuple):
+    name: str
+    options: Mapping[str, object]
+
+
+PARQUET = FileFormat("parquet", {})
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
@@ -26,33 +42,50 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
 
 
-def in_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives small folders few files and spreads a crowded folder over many tasks."""
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Prepare a write to many folders: a small folder gets one file, and a crowded one many tasks."""
+    return rows.hint("rebalance", *partition_by)
+
+
+def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET) -> int:
+    """Write a folder that does not exist yet, and return the row count."""
+    observed, row_count = counted(rows)
+    observed.write.format(file_format.name).options(**file_format.options).partitionBy(*partition_by).save(folder)
+    return row_count()
+
+
+def replace_folder(rows: DataFrame, parent: str, name: str, file_format: FileFormat = PARQUET) -> int:
+    """Write the rows as the folder `name` under `parent`. A failed write leaves the earlier folder in place."""
+    with folders.draft(rows.sparkSession, parent) as draft:
+        row_count = write_new(rows, draft, file_format=file_format)
+        folders.put_in_place(rows.sparkSession, draft, parent, name)
+    return row_count
 
 
 def append_batch(
     rows: DataFrame,
     table: str,
-    label: str | int,
+    name: str,
     partition_by: Sequence[str] = (),
+    file_format: FileFormat = PARQUET,
     *,
-    label_column: str = "batch",
-    file_format: str = "parquet",
-    options: Mapping[str, object] | None = None,
+    supersede: bool = False,
 ) -> int:
-    """Add a batch to a plain partitioned folder and return its row count.
+    """Add rows to a partitioned folder, as a subfolder `name` (`column=value`) in each partition.
 
-    The batch gets a subfolder of its own in each partition. Writing it again takes the place of the
-    earlier attempt and touches nothing else in the table.
+    A repeated batch is taken to have the same rows and only completes what is missing, so streams that read
+    the table see no row twice. With `supersede` it takes the place of the whole earlier attempt instead.
     """
-    observed, row_count = counted(rows.hint("rebalance", *partition_by) if partition_by else rows)
-    (
-        observed.withColumn(label_column, F.lit(label))
-        .write.format(file_format)
-        .options(partitionOverwriteMode="dynamic", **(options or {}))
-        .partitionBy(*partition_by, label_column)
-        .mode("overwrite")
-        .save(table)
-    )
-    return row_count()
+    spark, any_partition = rows.sparkSession, "".join(f"/{column}=*" for column in partition_by)
+
+    def publish(source: str, target: str) -> None:
+        if not folders.exists(spark, target):
+            folders.rename(spark, source, target)
+
+    with folders.draft(spark, table) as draft:
+        row_count = write_new(rows, draft, partition_by, file_format)
+        for earlier in folders.matching(spark, table, f"{any_partition}/{name}") if supersede else []:
+            folders.set_aside(spark, f"{table}{earlier}", table)
+        written = folders.matching(spark, draft, any_partition)
+        concurrently(spark, *(partial(publish, f"{draft}{part}", f"{table}{part}/{name}") for part in written))
+    return row_count

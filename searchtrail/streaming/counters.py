@@ -74,7 +74,7 @@ def track_profiles(events: DataFrame, folder: str, progress: str, every: str | N
     )
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        append_batch(changed, folder, batch.label, ["report_month"])
+        append_batch(changed, folder, batch.folder, ["report_month"])
 
     return start_batches(profiles, store, progress, every, output_mode="update")
 
@@ -110,8 +110,7 @@ def rank_keywords(events: DataFrame, folder: str, progress: str, every: str | No
             first, last = counts.agg(F.min("pane_start"), F.max("pane_start")).first()
             if first is None:
                 return
-            if not panes.has_applied(batch):
-                panes.append(counts, batch)
+            panes.append(counts, batch)
             first, last = first - (WINDOW - SLIDE), last + (WINDOW - SLIDE)
             months = [month for month in panes.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
             # There are four windows per calendar day.

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.times import duration
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.merge import upsert
 from searchtrail.operators.ordered import min_before, sum_before, with_running, with_slices
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
@@ -25,7 +24,7 @@ _SIGHTINGS = """
     documentkey string"""
 _VERDICTS = """
     change_id bigint, documentkey string, deliveries bigint, first_ingest_at timestamp_ntz, status string,
-    clustertime timestamp_ntz"""
+    createdat timestamp_ntz"""
 # At equal times a wait opens first and closes last, which makes both of its ends inclusive.
 _OPENS, _DELIVERY, _CLOSES = range(3)
 
@@ -63,7 +62,7 @@ def verdicts(seen: DataFrame) -> DataFrame:
     deliveries = F.sum(F.when(kind == _OPENS, F.col("later")).otherwise(-F.col("later")))
     return (
         swept.where(kind != _DELIVERY)
-        .groupBy("change_id", "documentkey", seen_at.alias("clustertime"))
+        .groupBy("change_id", "documentkey", "createdat")
         .agg(
             deliveries.alias("deliveries"),
             F.when(deliveries > 0, F.min("next_delivery")).alias("first_ingest_at"),
@@ -73,7 +72,7 @@ def verdicts(seen: DataFrame) -> DataFrame:
 
 
 def verdict_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/verdicts", _VERDICTS, by_date("clustertime"))
+    return VersionedTable(spark, f"{folder}/verdicts", _VERDICTS, by_date("createdat"))
 
 
 def match_deliveries(
@@ -82,19 +81,17 @@ def match_deliveries(
     """Keep a verdict for every commit: `missing` at first, revised whenever a delivery shows up.
 
     A stream-stream join would need watermarks, and so give different answers when one stream falls behind.
-    Both sides are kept by event date instead, and a batch revisits only the searches that it mentions.
+    Both sides are kept by event date instead, and a batch revisits only the dates that it touches.
     """
     seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_date("createdat"))
     table = verdict_table(events.sparkSession, folder)
     search_hash = F.xxhash64(*_SEARCH).alias("search_hash")
 
     def revise(rows: DataFrame, batch: Batch) -> None:
-        if not seen.has_applied(batch):
-            seen.append(rows, batch)
-        stored = seen.read(seen.partitions_of(rows)).select("*", search_hash)
+        dates = seen.append(rows, batch)
+        stored = seen.read(dates).select("*", search_hash)
         committed = stored.where(F.col("change_id").isNotNull()).select("search_hash").distinct()
-        touched = committed.join(rows.select(search_hash).distinct(), "search_hash")
-        relevant = lookup(stored, materialize(touched), ["search_hash"], "left_semi").drop("search_hash")
-        upsert(table, verdicts(materialize(relevant.distinct())), ["change_id"], batch)
+        relevant = lookup(stored, committed, ["search_hash"], "left_semi").drop("search_hash")
+        table.replace(verdicts(materialize(relevant.distinct())), dates, batch)
 
     return start_batches(sightings(changes, events), revise, progress, every)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchtrail.session import on_all_cores
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.endpoints import Endpoint
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import read_maps, read_table
+from searchtrail.sources.writers import Batch
 from searchtrail.streaming import counters, delivery, ingest, routing, sessions
 from searchtrail.streaming.messages import decode_messages
 from searchtrail.streaming.replay import Feed, replay, split_evenly
@@ -42,7 +44,8 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable messages of the topic, each with the reason why."""
     folder = scratch_folder(spark, "quarantine")
-    ingest.quarantine_messages(decode_messages(read_table(spark, data_dir, "topic_messages")), folder, "backlog")
+    decoded = decode_messages(on_all_cores(read_table(spark, data_dir, "topic_messages")))
+    ingest.quarantine_messages(decoded, folder, Batch("backlog", 1))
     payload_bytes = F.zeroifnull(F.length("payload")).alias("payload_bytes")
     return ingest.read_quarantine(spark, folder).select("msg_offset", "sent_at", payload_bytes, "reason")
 
@@ -54,8 +57,8 @@ def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search with time features, category, plan and region."""
-    maps = read_maps(spark, data_dir)
-    folder = _replay_events(spark, data_dir, lambda events, *paths: routing.enrich_searches(events, maps, *paths))
+    labels = routing.SearchLabels.of(read_maps(spark, data_dir))
+    folder = _replay_events(spark, data_dir, lambda events, *paths: routing.enrich_searches(events, labels, *paths))
     return routing.read_enriched(spark, folder)
 
 
@@ -97,7 +100,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, events = _feed(spark, data_dir, "search_changes"), _feed(spark, data_dir, "search_log")
     folder, progress = _output_and_progress(spark)
     replay(lambda: delivery.match_deliveries(changes.stream(), events.stream(), folder, progress), changes, events)
-    return delivery.verdict_table(spark, folder).read().drop("clustertime")
+    return delivery.verdict_table(spark, folder).read().drop("createdat")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.times import duration, is_weekend, month_key, time_period
+from searchtrail.operators.lookup import lookup
 from searchtrail.operators.merge import insert_new
-from searchtrail.plans.labels import with_category, with_region, with_report_month, with_user_labels
+from searchtrail.plans.labels import monthly_categories, monthly_labels, with_region, with_report_month
 from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
+from searchtrail.sources.scratch import materialize
 from searchtrail.sources.tables import Maps
 from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch, append_batch
@@ -46,19 +49,35 @@ def drop_resends(events: DataFrame, folder: str, progress: str, every: str | Non
     return start_batches(events.select(*schemas.SEARCH_COLUMNS), append_unseen, progress, every)
 
 
-def enrich(events: DataFrame, maps: Maps) -> DataFrame:
+class SearchLabels(NamedTuple):
+    """The maps reduced to one row per month and keyword, and one per month and user."""
+
+    by_keyword: DataFrame
+    by_user: DataFrame
+
+    @classmethod
+    def of(cls, maps: Maps) -> SearchLabels:
+        """Reduce and store the maps once, instead of in every micro-batch."""
+        users = with_region(monthly_labels(maps.user_map, "userid", "subscription_type", "location"), maps.region_map)
+        store = [partial(materialize, rows) for rows in (monthly_categories(maps.keyword_map), users)]
+        return cls(*concurrently(users.sparkSession, *store))
+
+
+def enrich(events: DataFrame, labels: SearchLabels) -> DataFrame:
     """Add time features, category, plan, location and region. No search is dropped or multiplied."""
-    labelled = with_category(with_report_month(events), maps.keyword_map)
-    labelled = with_region(with_user_labels(labelled, maps.user_map, "subscription_type", "location"), maps.region_map)
+    labelled = lookup(with_report_month(events), labels.by_keyword, ["report_month", "keyword"])
+    labelled = lookup(labelled, labels.by_user, ["report_month", "userid"])
     features = {"is_weekend": is_weekend("createdat"), "time_period": time_period("createdat")}
     return labelled.withColumns(features).withColumnRenamed("report_month", "event_month")
 
 
-def enrich_searches(events: DataFrame, maps: Maps, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
+def enrich_searches(
+    events: DataFrame, labels: SearchLabels, folder: str, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Append enriched searches to a table laid out by event month."""
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        append_batch(enrich(rows, maps), folder, batch.label, ["event_month"])
+        append_batch(enrich(rows, labels), folder, batch.folder, ["event_month"])
 
     return start_batches(events, append, progress, every)
 
@@ -89,7 +108,7 @@ def route_late_searches(
 
         # The marks are one short row per calendar day.
         judged = dated.join(F.broadcast(marks.read().drop("newest")), "ingest_date").drop("ingest_date")
-        append = partial(append_batch, label=batch.label, partition_by=["event_month"])
+        append = partial(append_batch, name=batch.folder, partition_by=["event_month"])
         concurrently(
             spark,
             partial(append, judged.where(~is_late).drop("high_mark"), f"{folder}/on_time"),

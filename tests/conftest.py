@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pytest
@@ -8,11 +9,21 @@ from pyspark.sql import SparkSession
 from searchtrail.session import local_session
 from tests.support import WITHOUT_BROADCAST, settings
 
+# Tests are thousands of tiny jobs, which spend their time on planning and start-up rather than on rows.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Tests are many short jobs, which finish sooner without the optimising compiler.
-    session = local_session(cores=4, memory="4g", settings={"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"})
+    session = local_session(cores=os.cpu_count(), memory="4g", settings=SMALL_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

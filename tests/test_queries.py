@@ -32,7 +32,7 @@ def results(request, spark, tmp_path_factory) -> Iterator[tuple[str, dict[str, F
         return QUERIES[name](spark, folder).toArrow()
 
     with settings(spark, HOSTILE_SESSION if request.param == "awkward" else {}):
-        pool = ThreadPoolExecutor(4)
+        pool = ThreadPoolExecutor(6)
         yield folder, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
