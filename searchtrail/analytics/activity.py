@@ -14,7 +14,7 @@ from searchtrail.operators.calendar import with_empty_periods
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import sum_before, with_running, with_slices
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import monthly_labels, with_report_month, with_user_labels
+from searchtrail.plans.labels import monthly_labels, with_location, with_report_month
 from searchtrail.sources.schemas import SEARCH_TYPES
 from searchtrail.sources.scratch import checkpoint, materialize
 
@@ -193,7 +193,7 @@ def local_time_habits(events: DataFrame, user_map: DataFrame, region_map: DataFr
         .dropna()
     )
     searches = with_report_month(events.select("userid", "createdat"))
-    located = with_user_labels(searches, user_map, "location", how="inner")
+    located = with_location(searches, user_map)
     local_time = F.col("createdat") + F.col("offset")
     return (
         lookup(located, zones, ["report_month", "location"], "inner")

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.times import shift_month
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import (
-    latest_categories,
-    monthly_labels,
-    with_category,
-    with_region,
-    with_report_month,
-    with_user_labels,
-)
+from searchtrail.plans.labels import latest_categories, monthly_labels, with_category, with_region, with_report_month
 from searchtrail.plans.report import USER_MONTH
 from searchtrail.sources.scratch import checkpoint
 from searchtrail.sources.tables import Maps
@@ -49,10 +42,11 @@ def audience_cube(events: DataFrame, maps: Maps) -> DataFrame:
         .groupingSets([[*USER_MONTH, "category"], USER_MONTH], *USER_MONTH, "category")
         .agg(F.sum("searches").alias("searches"))
     )
-    labelled = with_region(with_user_labels(per_user, maps.user_map, "subscription_type", "location"), maps.region_map)
+    users = with_region(monthly_labels(maps.user_map, "userid", "subscription_type", "location"), maps.region_map)
     fixed, region, plan = ["report_month", "category"], "region", "subscription_type"
     return (
-        labelled.fillna(UNKNOWN, [region, plan])
+        per_user.join(users, list(USER_MONTH), "left")
+        .fillna(UNKNOWN, [region, plan])
         .groupBy(*fixed, region, plan)
         .agg(F.sum("searches").alias("searches"), F.count("*").alias("users"))
         .groupingSets([fixed + extra for extra in ([region, plan], [region], [plan], [])], *fixed, region, plan)
@@ -66,7 +60,8 @@ def category_affinity(events: DataFrame, keyword_map: DataFrame, user_map: DataF
     age, searches = F.col("age"), F.col("searches")
     age_band = F.when(age.between(*PLAUSIBLE_AGES), age - age % 10)
     cells = checkpoint(
-        with_user_labels(_category_counts(events, keyword_map, "inner"), user_map, "age", "gender", how="inner")
+        _category_counts(events, keyword_map, "inner")
+        .join(monthly_labels(user_map, "userid", "age", "gender"), list(USER_MONTH))
         .groupBy(age_band.alias("age_band"), "gender", "category")
         .agg(F.sum(searches).alias("searches"))
     )

@@ -1,4 +1,4 @@
-"""Why the monthly report drops some users and repeats others."""
+"""Why the monthly report drops some users, repeats others and can name a surprising keyword."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.text import empty_to_null
 from searchtrail.operators.lookup import lookup
+from searchtrail.operators.ranking import most_counted
+from searchtrail.plans.labels import with_report_month
+from searchtrail.plans.report import USER_MONTH, busiest_cells
 from searchtrail.sources.tables import Maps
 
 MAP_KEYS = {"keyword_map": "most_search", "user_map": "userid", "region_map": "location"}
@@ -54,3 +57,27 @@ def dropped_users(lake_rows: DataFrame, user_map: DataFrame, region_map: DataFra
         .select("report_month", "userid", reason.alias("reason"), "searches")
         .dropna(subset="reason")
     )
+
+
+def misleading_top_searches(events: DataFrame) -> DataFrame:
+    """User-months in which the report's busiest cell names a keyword that the user searched for less than another."""
+    searches = with_report_month(events)
+    reported = busiest_cells(searches).select(*USER_MONTH, F.col("Most_Search").alias("keyword"))
+    counts = (
+        searches.select(*USER_MONTH, "keyword", F.lit(False).alias("reported"))
+        .union(reported.withColumn("reported", F.lit(True)))
+        .groupBy(*USER_MONTH, "keyword")
+        .agg(F.count_if(~F.col("reported")).alias("searches"), F.bool_or("reported").alias("reported"))
+    )
+    named = most_counted(F.when(F.col("reported"), F.col("searches")), "keyword")
+    top = most_counted(F.col("searches"), "keyword")
+    return (
+        counts.groupBy(*USER_MONTH)
+        .agg(
+            named["keyword"].alias("reported_keyword"),
+            named["count"].alias("reported_searches"),
+            top["keyword"].alias("top_keyword"),
+            top["count"].alias("top_searches"),
+        )
+        .where(F.col("reported_searches") < F.col("top_searches"))
+    )

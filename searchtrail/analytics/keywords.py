@@ -15,9 +15,9 @@ from searchtrail.plans.labels import (
     known_titles,
     monthly_categories,
     with_category,
+    with_location,
     with_region,
     with_report_month,
-    with_user_labels,
 )
 from searchtrail.sources.scratch import materialize, with_ids
 
@@ -37,7 +37,7 @@ def top_by_region(events: DataFrame, user_map: DataFrame, region_map: DataFrame,
     """Each region's keywords of the month with the most searchers."""
     per_user = with_report_month(events.dropna(subset="keyword")).groupBy("report_month", "userid", "keyword").count()
     counts = (
-        with_region(with_user_labels(per_user, user_map, "location", how="inner"), region_map)
+        with_region(with_location(per_user, user_map), region_map)
         .where(F.col("region").isNotNull())
         .groupBy("report_month", "region", "keyword")
         .agg(F.count("*").alias("users"), F.sum("count").alias("searches"))

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchtrail.analytics import activity, audience, audits, keywords, paths, responses, sketches, titles, traffic
+from searchtrail.analytics import (
+    activity,
+    audience,
+    audits,
+    delivery,
+    keywords,
+    paths,
+    responses,
+    sketches,
+    titles,
+    traffic,
+)
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import read_maps, read_table, read_tables
 
@@ -164,6 +175,26 @@ def search_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.search_bursts(read_table(spark, data_dir, "search_log"))
 
 
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than an hour in which people searched and nothing was ingested."""
+    return delivery.ingest_outages(read_table(spark, data_dir, "search_log"))
+
+
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many searches of each day were stored more than once, and how much later."""
+    return delivery.resend_audit(read_table(spark, data_dir, "search_log"))
+
+
+def fast_clock_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose clocks run ahead of the ingest."""
+    return delivery.fast_clocks(read_table(spark, data_dir, "search_log"))
+
+
+def undelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dumped history documents whose search never reached the event table."""
+    return delivery.undelivered_documents(*read_tables(spark, data_dir, "search_history", "search_log"))
+
+
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting keys in the three maps."""
     return audits.map_key_problems(read_maps(spark, data_dir))
@@ -174,6 +205,11 @@ def report_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.dropped_users(*read_tables(spark, data_dir, "lake_rows", "user_map", "region_map"))
 
 
+def report_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users for whom the report's top search is not their most searched keyword."""
+    return audits.misleading_top_searches(read_table(spark, data_dir, "search_log"))
+
+
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's dominant keywords, from a fixed-size summary."""
     return sketches.heavy_keywords(read_table(spark, data_dir, "search_log"))

@@ -96,7 +96,7 @@ def load(
     return load_report(report_folder, _sql_table(spark, url, table, properties_file), report_month=month, replace=replace)
 
 
-def pipeline(
+def run_all(
     spark: SparkSession,
     changes: Endpoint,
     maps: str,
@@ -192,8 +192,8 @@ def follow_events(
 
 def enrich(spark: SparkSession, source: Endpoint, data: str, output: str, progress: str, every: str | None = None) -> None:
     """Label the stream of searches from the maps in a folder of tables."""
-    events = source.read_stream(spark, schemas.EVENTS)
-    routing.enrich_searches(events, read_maps(spark, data), output, progress, every).awaitTermination()
+    events, labels = source.read_stream(spark, schemas.EVENTS), routing.SearchLabels.of(read_maps(spark, data))
+    routing.enrich_searches(events, labels, output, progress, every).awaitTermination()
 
 
 def replicate(

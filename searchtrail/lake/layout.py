@@ -13,7 +13,7 @@ from searchtrail.session import concurrently
 from searchtrail.sources import folders
 from searchtrail.sources.versioned import VersionedTable
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _TIMELINE = """
     userid string, position bigint, createdat timestamp_ntz, cassandra_timestamp timestamp_ntz,
@@ -27,7 +27,7 @@ class Compaction(NamedTuple):
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Rewrite each partition of an event table into files near the target size, ordered by event time.
+    """Rewrite each partition of a table of searches into files near the target size, ordered by event time.
 
     Partitions that already have the right number of files are left alone. The new files are counted
     against the old ones and then take their place in one commit.
@@ -48,7 +48,8 @@ def _rewrite(table: VersionedTable, partition: str, target_bytes: int) -> tuple[
         return Compaction(partition, files, files), {}
 
     old = table.read([partition])
-    order = ("createdat", "userid", "cassandra_timestamp")
+    # The other columns break ties, so that a crowded instant can be spread over several files.
+    order = ["createdat", *old.drop("createdat").columns]
     staged = table.stage(old.repartitionByRange(files, *order), sort_by=order)
     new = table.read_staged(staged)
     if (written := new.count()) != (expected := old.count()):

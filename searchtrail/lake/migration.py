@@ -38,7 +38,7 @@ def migrate_to_parquet(lake: CsvLake, output_dir: str) -> None:
         write_new(gathered(with_date_parts(distinct), layout), draft, layout)
         for name in (_QUARANTINE, _SEARCHES):
             folders.create(lake.spark, f"{draft}/output={name}")
-            folders.put_in_place(lake.spark, f"{draft}/output={name}", output_dir, name)
+            folders.put_in_place(lake.spark, f"{draft}/output={name}", f"{output_dir}/{name}")
 
 
 def read_migrated(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.lookup import lookup
-from searchtrail.sources import schemas
+from searchtrail.sources.schemas import EVENTS, SEARCH_KEY
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
 
-_SEARCH = ("userid", "createdat", "keyword")
-
 
 def stored_events(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, schemas.EVENTS, by_date("createdat"))
+    return VersionedTable(spark, folder, EVENTS, by_date("createdat"))
 
 
 def deleted_searches(documents: DataFrame, changes: DataFrame) -> DataFrame:
@@ -26,9 +24,9 @@ def deleted_searches(documents: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.max_by(F.col("operationtype") == "delete", "change_id").alias("deleted"))
         .where("deleted")
     )
-    changed = changes.select("documentkey", *(f"fulldocument.{name}" for name in _SEARCH))
-    versions = documents.select("_id", *_SEARCH).union(changed).dropna()
-    return lookup(versions, deleted.select("_id"), ["_id"], "left_semi").select(*_SEARCH).distinct()
+    changed = changes.select("documentkey", *(f"fulldocument.{name}" for name in SEARCH_KEY))
+    versions = documents.select("_id", *SEARCH_KEY).union(changed).dropna()
+    return lookup(versions, deleted.select("_id"), ["_id"], "left_semi").select(*SEARCH_KEY).distinct()
 
 
 def purge_deleted(table: VersionedTable, documents: DataFrame, changes: DataFrame) -> int:
@@ -38,8 +36,8 @@ def purge_deleted(table: VersionedTable, documents: DataFrame, changes: DataFram
     folders until those are expired.
     """
     doomed = materialize(deleted_searches(documents, changes))
-    matches = lookup(table.read(table.partitions_of(doomed)), doomed, _SEARCH, "left_semi")
+    matches = lookup(table.read(table.partitions_of(doomed)), doomed, SEARCH_KEY, "left_semi")
     removed = dict(matches.groupBy(table.partition_of_row).count().collect())
     if removed:
-        table.replace(lookup(table.read(removed), doomed, _SEARCH, "left_anti"), removed)
+        table.replace(lookup(table.read(removed), doomed, SEARCH_KEY, "left_anti"), removed)
     return sum(removed.values())

@@ -59,10 +59,11 @@ class TypedLake:
         if not dates:
             return []
         events, held = events.where(self.table.partition_of_row.isin(dates)), self.table.read(dates)
+        quarantine = f"{quarantine_dir}/{Batch('merge', self.table.version + 1).folder}"
         staged, _ = concurrently(
             events.sparkSession,
             partial(self.table.stage, _merged(events, held)),
-            partial(replace_folder, _strays(events, held), quarantine_dir, Batch("merge", self.table.version + 1).folder),
+            partial(replace_folder, _strays(events, held), quarantine),
         )
         self.table.commit(staged, replaces=dates)
         return dates

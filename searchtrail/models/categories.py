@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from searchtrail.functions.text import fold
 from searchtrail.operators.lookup import lookup
 from searchtrail.plans.labels import latest_categories, monthly_categories
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize, materialize_counted
 
 WORDING_FEATURES = 1 << 14
@@ -62,7 +62,7 @@ def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month:
         .groupBy("keyword")
         .agg(F.bool_or("known").alias("known"))
         .where(~F.col("known"))
-        .repartition(shuffle_partitions(spark), "keyword")
+        .repartition(task_count(spark), "keyword")
     )
     actual = monthly_categories(keyword_map.where(month == holdout_month)).select(
         "keyword", F.col("category").alias("actual_category")

@@ -14,7 +14,7 @@ from searchtrail.operators.cooccurrence import item_sets
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.scoring import best_items
 from searchtrail.plans.labels import known_titles
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 from searchtrail.sources.scratch import checkpoint_root, with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
 
@@ -41,7 +41,7 @@ def fit_tastes(events: DataFrame, keyword_map: DataFrame) -> TasteModel:
         return TasteModel(titles, users, *[spark.createDataFrame([], _VECTORS)] * 2)
 
     checkpoint_root(spark)
-    blocks = shuffle_partitions(spark)
+    blocks = task_count(spark)
     learner = ALS(
         rank=FACTORS, implicitPrefs=True, regParam=0.05, maxIter=6, numUserBlocks=blocks, numItemBlocks=blocks, seed=0
     )

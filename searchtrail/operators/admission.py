@@ -15,6 +15,8 @@ from searchtrail.operators.lookup import lookup
 from searchtrail.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 50_000
+# Only a chain that runs through many blocks settles slowly. Blocks then grow, up to what a task holds easily.
+MAX_BLOCK_ROWS = 1_000_000
 
 
 def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -44,7 +46,10 @@ def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_row
             break
         for key in keys:
             pending = lookup(pending, won.select(key), [key], "left_anti")
-        pending, remaining = materialize_counted(pending.select(order, *keys))
+        pending, still_open = materialize_counted(pending.select(order, *keys))
+        if still_open > remaining / 2:
+            block_rows = min(4 * block_rows, MAX_BLOCK_ROWS)
+        remaining = still_open
     return winners
 
 

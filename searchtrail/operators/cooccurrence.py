@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 
 # Memberships that a task combines at a time, and vector entries that it holds before passing them on.
 _CHUNK_MEMBERSHIPS = 4_000_000
@@ -31,11 +31,11 @@ def item_sets(memberships: DataFrame, group: Sequence[str], item: str) -> DataFr
 
 def shared_counts(sets: DataFrame, at_least: int) -> DataFrame:
     """Items `a` < `b` and the number of sets that they have `shared`, where that reaches `at_least`."""
-    tasks = shuffle_partitions(sets.sparkSession)
+    tasks = task_count(sets.sparkSession)
     return (
         sets.where(F.size("items") > 1)
         .select("items")
-        .mapInArrow(_partial_vectors, "item long, partners array<long>, counts array<long>")
+        .mapInArrow(_partial_vectors, "item long, partners array<long>, counts array<int>")
         .repartition(tasks, "item")
         .sortWithinPartitions("item")
         .mapInArrow(partial(_summed_vectors, at_least=at_least), "a long, b long, shared long")
@@ -77,7 +77,7 @@ def _count_partners(sets: pa.ListArray) -> Iterator[tuple]:
     for item, places in zip(items, places_by_item):
         partners, counts = np.unique(members[concatenated_ranges(places + 1, set_end[places])], return_counts=True)
         if len(partners):
-            yield item, items[partners], counts
+            yield item, items[partners], counts.astype(np.int32)
 
 
 def _summed_vectors(batches: Iterator[pa.RecordBatch], at_least: int) -> Iterator[pa.RecordBatch]:

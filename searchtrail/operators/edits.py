@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.operators.lookup import lookup
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def nearest_within(queries: DataFrame, text: str, known: DataFrame, target: str,
         if abs(growth - shift) <= max_edits - segment
     )
     probes = (
-        queries.repartition(shuffle_partitions(queries.sparkSession), text)
+        queries.repartition(task_count(queries.sparkSession), text)
         .select("*", F.inline(F.expr(f"array({placements})")))
         .withColumn("segment_key", segment_key(text, F.length(text) - F.col("growth"), F.col("shift")))
         .select(*queries.columns, "segment_key")
@@ -85,7 +85,7 @@ def _deletion_fingerprints(texts: DataFrame, node: str, text: str) -> DataFrame:
     def variant(dropped: Column, halves: list[Column]) -> Column:
         return F.struct(dropped.alias("dropped"), F.struct(*halves).alias("fingerprint"))
 
-    characters = texts.repartition(shuffle_partitions(texts.sparkSession), node).select(
+    characters = texts.repartition(task_count(texts.sparkSession), node).select(
         node, F.posexplode(F.split(text, "")).alias("place", "character")
     )
     both = F.array(variant(F.col("place"), without_character), variant(F.lit(None).cast("int"), as_typed))

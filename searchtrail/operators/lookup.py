@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtrail.session import fits_broadcast, shuffle_partitions
+from searchtrail.session import fits_broadcast, task_count
 from searchtrail.sources.scratch import materialize
 
 SALT = "_salt"
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_TASK = 4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,9 +27,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 
 class HotKeys:
-    """The keys that fill more than a quarter of a shuffle partition, and how many ways each is split.
+    """The keys that fill more than a quarter of a task, and how many ways each is split.
 
-    They number fewer than four per shuffle partition, whatever the size of the facts, so the list can
+    They number fewer than four per task, whatever the size of the facts, so the list can
     always be broadcast.
     """
 
@@ -37,7 +37,7 @@ class HotKeys:
         # Equal numbers of different widths hash differently, so both sides use the facts' types.
         self._key = F.xxhash64(*(F.col(key).try_cast(facts.select(key).schema[0].dataType) for key in keys))
         counts = facts.groupBy(self._key.alias("_key")).agg(F.count("*").alias("rows"))
-        pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        pieces = _PIECES_PER_TASK * task_count(facts.sparkSession)
         ways = F.ceil(F.col("rows") * pieces / counts.agg(F.sum("rows")).scalar())
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 
 MAX_CUTS = 1 << 15
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_TASK = 16
 _DRAWS_PER_CUT = 8
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -55,7 +55,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     key = F.xxhash64(F.lit(0), *keys)
     point = F.struct(key.alias("key"), F.struct(*order).alias("place")).alias("_point")
     points = rows.select(point)
-    draws = _DRAWS_PER_CUT * min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    draws = _DRAWS_PER_CUT * min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS // 2)
     drawn = points.sample(min(1.0, draws / max(rows.count(), 1)), seed=0).orderBy("_point").limit(2 * draws)
     cuts = drawn.select("_point.key", F.to_json("_point", _JSON_OPTIONS)).collect()[_DRAWS_PER_CUT::_DRAWS_PER_CUT]
 

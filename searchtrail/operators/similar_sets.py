@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import top_k
-from searchtrail.session import shuffle_partitions
+from searchtrail.session import task_count
 
 # Two sets with similarity 0.25 share the leading MinHash in at least one of 16 orders 99 times in 100.
 ORDERS = 16
@@ -33,7 +33,7 @@ def similar_sets(
     def min_hash(number: int) -> Column:
         return F.array_min(F.transform("items", lambda item: F.hash(item, "order", F.lit(number))))
 
-    tasks = shuffle_partitions(sets.sparkSession)
+    tasks = task_count(sets.sparkSession)
     hashes = {f"hash_{number}": min_hash(number) for number in range(_HASHES_PER_ORDER)}
     sort_key = ["order", *hashes, F.hash(owner, "order")]
     owner_type = sets.schema[owner].dataType.simpleString()

@@ -47,8 +47,9 @@ def with_category(rows: DataFrame, keyword_map: DataFrame, how: str = "left") ->
     return lookup(rows, monthly_categories(keyword_map), ["report_month", "keyword"], how)
 
 
-def with_user_labels(rows: DataFrame, user_map: DataFrame, *labels: str, how: str = "left") -> DataFrame:
-    return lookup(rows, monthly_labels(user_map, "userid", *labels), ["report_month", "userid"], how)
+def with_location(rows: DataFrame, user_map: DataFrame) -> DataFrame:
+    """Keep the rows of listed users and add their `location`."""
+    return lookup(rows, monthly_labels(user_map, "userid", "location"), ["report_month", "userid"], "inner")
 
 
 def with_region(rows: DataFrame, region_map: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from searchtrail.plans.marks import ControlTable, recover_mark
 from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.plans.warehouse import REPORT_TABLE, load_report, read_warehouse
-from searchtrail.session import concurrently, is_single_machine, local_rows, shuffle_partitions
+from searchtrail.session import concurrently, is_single_machine, local_rows, task_count
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_files import CSV, read_csv
 from searchtrail.sources.csv_lake import CsvLake, write_map_snapshots
@@ -121,7 +121,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reports = report.monthly_report(searches, Maps(*map(without_empty_text, read_maps(spark, data_dir))))
     reports_dir = scratch_folder(spark, "reports")
-    write_new(reports.repartition(shuffle_partitions(spark), "userid"), reports_dir, ["report_month"], CSV)
+    write_new(reports.repartition(task_count(spark), "userid"), reports_dir, ["report_month"], CSV)
 
     months, table = list(folders.partitions(spark, reports_dir, "report_month")), _trial_table(spark)
     audits = [load_report(report.report_folder(reports_dir, month), table) for month in months + months[-1:]]

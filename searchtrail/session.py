@@ -45,8 +45,10 @@ def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many ways to split heavy work: the shuffle partitions, but no more than a single machine can use."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 2 * spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -78,11 +78,12 @@ def register(
     Without `hash_password` new accounts get no password. A batch that is already registered is left as it is.
     """
     batch = Batch("signups", batch_no)
-    read_outcomes = partial(folders.read_parquet, table.spark, f"{outcomes_dir}/{batch.folder}", _OUTCOMES)
+    folder = f"{outcomes_dir}/{batch.folder}"
+    read_outcomes = partial(folders.read_parquet, table.spark, folder, _OUTCOMES)
     if table.has_applied(batch):
         return read_outcomes()
 
-    replace_folder(signup_outcomes(signups, table.read()), outcomes_dir, batch.folder)
+    replace_folder(signup_outcomes(signups, table.read()), folder)
     new_id = F.substring(F.sha2(F.concat_ws(":", F.lit(batch_no), "seq", "email"), 256), 1, 24)
     accepted = read_outcomes().where(F.col("outcome") == "accepted").withColumn("_id", new_id)
     if hash_password:

@@ -61,21 +61,36 @@ class SearchHistory:
         their batch. A retry after a stop therefore applies each of them exactly once.
         """
         batch = Batch(_DELETIONS, (self.documents.last_batch(_DELETIONS) or 0) + 1)
-        entries = [f"{self._ledger}/{Batch(_DELETIONS, number).folder}" for number in range(1, batch.number)]
-        applied = self.spark.read.schema("delete_id bigint").parquet(*entries, recursiveFileLookup=True)
-        replace_folder(requests.join(applied, "delete_id", "left_anti"), self._ledger, batch.folder)
-        pending = folders.read_parquet(self.spark, f"{self._ledger}/{batch.folder}", schemas.DELETE_REQUESTS)
+        *earlier, entry = (f"{self._ledger}/batch={number}" for number in range(1, batch.number + 1))
+        applied = self.spark.read.schema("delete_id bigint").parquet(*earlier, recursiveFileLookup=True)
+        replace_folder(requests.join(applied, "delete_id", "left_anti"), entry)
+        pending = folders.read_parquet(self.spark, entry, schemas.DELETE_REQUESTS)
 
-        doomed = materialize(requested_documents(self.documents.read(), pending))
+        doomed = materialize(_requested(self.documents.read(), pending).select("_id"))
         removed = dict(doomed.groupBy(self.documents.partition_of_row).count().collect())
         self.documents.replace(self.documents.read(removed).join(doomed, "_id", "left_anti"), removed, batch)
         return sum(removed.values())
 
 
-def requested_documents(documents: DataFrame, requests: DataFrame) -> DataFrame:
-    """The `_id`s that the requests remove: for n requests on a user and content id, the n oldest matches."""
+def _requested(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """The documents that the requests remove: for n requests on a user and content id, the n oldest matches."""
     wanted = requests.groupBy(*_ENTRY).agg(F.count("*").alias("requests"))
     keys = documents.select(*_ENTRY, F.col("createdat").isNull().alias("undated"), "createdat", "_id")
     matches = materialize(lookup(keys, wanted, _ENTRY, "inner"))
     oldest_first = with_row_numbers(matches, _ENTRY, ["undated", "createdat", "_id"], "age_rank")
-    return oldest_first.where(F.col("age_rank") <= F.col("requests")).select("_id")
+    return oldest_first.where(F.col("age_rank") <= F.col("requests")).select(*_ENTRY, "age_rank", "_id")
+
+
+def request_outcomes(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """What each delete request would do, as a receipt: the earliest request takes the oldest document.
+
+    The `outcome` is `removed` with the `removed_id`, `surplus` once the matches have run out, or `no_match`.
+    """
+    doomed = materialize(_requested(documents, requests))
+    has_documents = doomed.where(F.col("age_rank") == 1).select(*_ENTRY, F.lit(True).alias("has_documents"))
+    queued = with_row_numbers(requests, _ENTRY, ["requested_at", "delete_id"], "age_rank")
+    paired = materialize(queued.join(doomed.withColumnRenamed("_id", "removed_id"), [*_ENTRY, "age_rank"], "left"))
+    outcome = F.when(F.col("removed_id").isNotNull(), "removed").when(F.col("has_documents"), "surplus")
+    return lookup(paired, has_documents, _ENTRY).select(
+        "delete_id", *_ENTRY, outcome.otherwise("no_match").alias("outcome"), "removed_id"
+    )

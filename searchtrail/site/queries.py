@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.site import accounts, documents
-from searchtrail.site.history import SearchHistory
+from searchtrail.site.history import SearchHistory, request_outcomes
 from searchtrail.sources.schemas import DOCUMENT_FIELDS
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import read_table, read_tables
@@ -49,16 +49,21 @@ def remove_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.documents.read().select("_id", *DOCUMENT_FIELDS)
 
 
+def delete_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that each pending delete request removes, or why it removes none."""
+    return request_outcomes(*read_tables(spark, data_dir, "search_history", "delete_requests"))
+
+
 def user_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's search history as the history page shows it."""
     return documents.history_page(*read_tables(spark, data_dir, "search_history", "accounts"))
 
 
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every pending signup. The scratch copy of the accounts holds no credentials at all."""
+    """The outcome of every pending signup. Nobody logs in to the scratch copy, so new accounts get no password."""
     root = scratch_folder(spark, "registration")
     table = accounts.account_table(spark, f"{root}/accounts")
-    table.append(read_table(spark, data_dir, "accounts").select(*accounts.PUBLIC_FIELDS))
+    table.append(read_table(spark, data_dir, "accounts").drop("searchhistory"))
     return accounts.register(read_table(spark, data_dir, "signups"), table, f"{root}/outcomes", batch_no=1)
 
 

@@ -26,6 +26,10 @@ def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
+def parent_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -66,9 +70,10 @@ def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
 
 
 def usage(spark: SparkSession, *folders: str) -> Usage:
-    """Number and bytes of the data files under the folders, from their listing alone."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
-    return Usage(*files.selectExpr("count(*)", "coalesce(sum(length), 0)").first())
+    """Number and bytes of the files under the folders."""
+    located = (_locate(spark, folder) for folder in folders)
+    summaries = [file_system.getContentSummary(location) for file_system, location in located]
+    return Usage(sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -108,11 +113,11 @@ def set_aside(spark: SparkSession, path: str, table: str) -> None:
     rename(spark, path, f"{table}/_superseded/{uuid4().hex[:12]}{path.removeprefix(table)}")
 
 
-def put_in_place(spark: SparkSession, source: str, parent: str, name: str) -> None:
-    """Make `source` the folder `name` under `parent`, setting an earlier one aside."""
-    if exists(spark, f"{parent}/{name}"):
-        set_aside(spark, f"{parent}/{name}", parent)
-    rename(spark, source, f"{parent}/{name}")
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, setting aside the one that has the name so far."""
+    if exists(spark, target):
+        set_aside(spark, target, parent_of(target))
+    rename(spark, source, target)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,9 @@ SEARCH_TYPES = ("movie", "tv", "person")
 
 EVENT_KEY = ("userid", "createdat", "cassandra_timestamp")
 EVENT_COLUMNS = (*EVENT_KEY, "keyword", "searchtype")
-SEARCH_COLUMNS = ("userid", "createdat", "keyword", "searchtype")
+# What a history document and the event rows of its search have in common.
+SEARCH_KEY = ("userid", "createdat", "keyword")
+SEARCH_COLUMNS = (*SEARCH_KEY, "searchtype")
 DOCUMENT_FIELDS = ("userid", "id", "image", "title", "searchtype", "keyword", "createdat")
 
 EVENTS = """

@@ -54,11 +54,11 @@ def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), fi
     return row_count()
 
 
-def replace_folder(rows: DataFrame, parent: str, name: str, file_format: FileFormat = PARQUET) -> int:
-    """Write the rows as the folder `name` under `parent`. A failed write leaves the earlier folder in place."""
-    with folders.draft(rows.sparkSession, parent) as draft:
+def replace_folder(rows: DataFrame, folder: str, file_format: FileFormat = PARQUET) -> int:
+    """Write the rows as the folder and return their number. A failed write leaves an earlier folder in place."""
+    with folders.draft(rows.sparkSession, folders.parent_of(folder)) as draft:
         row_count = write_new(rows, draft, file_format=file_format)
-        folders.put_in_place(rows.sparkSession, draft, parent, name)
+        folders.put_in_place(rows.sparkSession, draft, folder)
     return row_count
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchtrail.functions.times import duration
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import min_before, sum_before, with_running, with_slices
+from searchtrail.sources.schemas import SEARCH_KEY
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch
@@ -18,7 +19,6 @@ from searchtrail.streaming.runner import start_batches
 
 DEADLINE = timedelta(hours=1)
 
-_SEARCH = ("userid", "createdat", "keyword")
 _SIGHTINGS = """
     userid string, createdat timestamp_ntz, keyword string, seen_at timestamp_ntz, change_id bigint,
     documentkey string"""
@@ -32,9 +32,9 @@ _OPENS, _DELIVERY, _CLOSES = range(3)
 def sightings(changes: DataFrame, events: DataFrame) -> DataFrame:
     """Both sides in one shape: a search and when it was seen. Only commits have a `change_id`."""
     commits = changes.where((F.col("operationtype") == "insert") & F.col("fulldocument").isNotNull()).select(
-        *(f"fulldocument.{name}" for name in _SEARCH), F.col("clustertime").alias("seen_at"), "change_id", "documentkey"
+        *(f"fulldocument.{name}" for name in SEARCH_KEY), F.col("clustertime").alias("seen_at"), "change_id", "documentkey"
     )
-    deliveries = events.select(*_SEARCH, F.col("cassandra_timestamp").alias("seen_at")).dropna()
+    deliveries = events.select(*SEARCH_KEY, F.col("cassandra_timestamp").alias("seen_at")).dropna()
     return commits.unionByName(deliveries, allowMissingColumns=True)
 
 
@@ -52,8 +52,8 @@ def verdicts(seen: DataFrame) -> DataFrame:
     wait = F.array(moment(_OPENS, seen_at), moment(_CLOSES, seen_at + duration(DEADLINE)))
     moments = F.when(F.col("change_id").isNull(), F.array(moment(_DELIVERY, seen_at))).otherwise(wait)
     swept = with_running(
-        with_slices(seen.select("*", F.inline(moments)), _SEARCH, ["time", "kind", "change_id"]),
-        _SEARCH,
+        with_slices(seen.select("*", F.inline(moments)), SEARCH_KEY, ["time", "kind", "change_id"]),
+        SEARCH_KEY,
         ["time", "kind", "change_id"],
         descending=True,
         later=sum_before((kind == _DELIVERY).cast("int")),
@@ -85,7 +85,7 @@ def match_deliveries(
     """
     seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_date("createdat"))
     table = verdict_table(events.sparkSession, folder)
-    search_hash = F.xxhash64(*_SEARCH).alias("search_hash")
+    search_hash = F.xxhash64(*SEARCH_KEY).alias("search_hash")
 
     def revise(rows: DataFrame, batch: Batch) -> None:
         dates = seen.append(rows, batch)

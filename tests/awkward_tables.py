@@ -19,7 +19,7 @@ from tests.support import at
 
 USERS = ["shared"] * 8 + ["", " ", "U1", "ü:2", *(f"u{number}" for number in range(12))]
 TITLES = ["alpha", "alphas", "beta", "Beta", "gamma ray", "a", "ab", "o'neil, \"jr\"", "ночь 🌙", "ｚ", "long " * 80 + "end"]
-ODD_TEXT = [None, "", " ", "null", "NaN", " Alpha\t", "ALPHA", "gamma \x0b\n ray", "gamma ray", "a\r\nb", "x\\", "#1"]
+ODD_TEXT = [None, "", " ", "null", "NaN", " Alpha\t", "ALPHA", "gamma \x0b\n ray", "gamma\u00a0ray", "a\r\nb", "x\\", "#1"]
 TYPOS = ["alpah", "alpa", "lpha", "bet", "b", "ba", "ночь 🌚", "🌙", "long " * 40 + "lung " + "long " * 39 + "end"]
 KEYWORDS = TITLES * 3 + ODD_TEXT + TYPOS
 TYPES = ["movie", "tv", "person"] * 4 + [None, "", "TV", "box set"]
@@ -133,7 +133,7 @@ def _account(draw: random.Random, userid: str, documents: list[tuple]) -> tuple:
 
 
 def _signup(draw: random.Random, seq: int) -> tuple:
-    bad_emails = [None, "", "a@b", "a@b.", "a@.b", "a@b.c\n", "a @b.c", "a@b@c.d", "﻿a@b.c", "n1"]
+    bad_emails = [None, "", "a@b", "a@b.", "a@.b", "a@b.c\n", "a\u00a0@b.c", "a@b@c.d", "\ufeffa@b.c", "n1"]
     email = draw.choice([f"e{number}@x.test" for number in range(70)] + ["a@..b", "a@b.."] + bad_emails)
     password = draw.choice(["made-up-secret"] * 12 + [None, "", "12345", "🌙🌙🌙", "🌙🌙a"])
     return (seq, email, password, draw.choice([None, "", *["wanted"] * 20, *(f"n{number}" for number in range(90))]))

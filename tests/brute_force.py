@@ -19,7 +19,7 @@ from searchtrail.expected import expected_sql
 from tests.support import assert_same_rows
 
 _TITLE_SEARCHES = "FROM search_log WHERE keyword IN (SELECT most_search FROM keyword_map)"
-_BROWSER_SPACES = "\t-\r    -     　﻿"
+_BROWSER_SPACES = "\t-\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 
 
 def _rows(tables: Tables, sql: str) -> list[tuple]:
@@ -33,7 +33,7 @@ def _grouped(pairs: Iterable[tuple]) -> dict[object, list]:
     return groups
 
 
-def _groups_of(nodes: Iterable, links: Iterable[tuple]) -> Iterable[list]:
+def groups_of(nodes: Iterable, links: Iterable[tuple]) -> Iterable[list]:
     parent = {node: node for node in nodes}
 
     def root(node):
@@ -95,7 +95,7 @@ def linked_signups(rows: list[tuple], tables: Tables) -> None:
     signups = {seq: values for seq, *values in _rows(tables, "SELECT seq, email, username FROM signups")}
     sharing = _grouped((value, seq) for seq, values in signups.items() for value in enumerate(values) if value[1])
     expected = []
-    for group in _groups_of(signups, ((seqs[0], seq) for seqs in sharing.values() for seq in seqs)):
+    for group in groups_of(signups, ((seqs[0], seq) for seqs in sharing.values() for seq in seqs)):
         distinct = [len({signups[seq][field] for seq in group} - {None, ""}) for field in (0, 1)]
         figures = (min(group), len(group), *distinct)
         expected += [(seq, *figures) for seq in group]
@@ -108,7 +108,7 @@ def keyword_spelling_clusters(rows: list[tuple], tables: Tables) -> None:
     links = [(words[0], word) for words in gaps.values() for word in words]
     links += [(words[0], head + tail) for (head, tail), words in gaps.items() if head + tail in searches]
     expected = []
-    for cluster in _groups_of(searches, links):
+    for cluster in groups_of(searches, links):
         canonical = min(cluster, key=lambda word: (-searches[word], word))
         total = sum(map(searches.get, cluster))
         expected += [(word, searches[word], canonical, len(cluster), total) for word in cluster]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from searchtrail.session import local_session
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import WITHOUT_BROADCAST, settings
 
 # Tests are thousands of tiny jobs, which spend their time on planning and start-up rather than on rows.
@@ -35,6 +36,13 @@ def without_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_tables(folder, awkward_tables(seed=1))
+    return folder
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

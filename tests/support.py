@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.session import local_rows
@@ -88,3 +92,27 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_table(result.toArrow(), pa.table(duckdb_over(folder).sql(sql)))
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, step: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect the block to die on reaching `owner.step`, once that has succeeded `after_calls` times."""
+    original, calls = getattr(owner, step), count()
+
+    def stop(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise SimulatedStop("simulated stop")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, step, stop), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
