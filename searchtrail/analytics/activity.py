@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import TIME_PERIODS, day_bit, is_weekend, time_period, week_start, zone_label_offset
+from searchtrail.labels import monthly_labels, with_location, with_report_month
 from searchtrail.operators.calendar import with_empty_periods
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import sum_before, with_running, with_slices
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import monthly_labels, with_location, with_report_month
 from searchtrail.sources.schemas import SEARCH_TYPES
 from searchtrail.sources.scratch import checkpoint, materialize
 

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import shift_month
+from searchtrail.labels import (
+    USER_MONTH,
+    latest_categories,
+    monthly_labels,
+    with_category,
+    with_region,
+    with_report_month,
+)
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import latest_categories, monthly_labels, with_category, with_region, with_report_month
-from searchtrail.plans.report import USER_MONTH
 from searchtrail.sources.scratch import checkpoint
 from searchtrail.sources.tables import Maps
 

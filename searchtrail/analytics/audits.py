@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import empty_to_null
+from searchtrail.labels import USER_MONTH, with_report_month
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import with_report_month
-from searchtrail.plans.report import USER_MONTH, busiest_cells
+from searchtrail.plans.report import CELL, with_time_features
 from searchtrail.sources.tables import Maps
 
 MAP_KEYS = {"keyword_map": "most_search", "user_map": "userid", "region_map": "location"}
@@ -60,22 +60,19 @@ def dropped_users(lake_rows: DataFrame, user_map: DataFrame, region_map: DataFra
 
 
 def misleading_top_searches(events: DataFrame) -> DataFrame:
-    """User-months in which the report's busiest cell names a keyword that the user searched for less than another."""
-    searches = with_report_month(events)
-    reported = busiest_cells(searches).select(*USER_MONTH, F.col("Most_Search").alias("keyword"))
-    counts = (
-        searches.select(*USER_MONTH, "keyword", F.lit(False).alias("reported"))
-        .union(reported.withColumn("reported", F.lit(True)))
-        .groupBy(*USER_MONTH, "keyword")
-        .agg(F.count_if(~F.col("reported")).alias("searches"), F.bool_or("reported").alias("reported"))
-    )
-    named = most_counted(F.when(F.col("reported"), F.col("searches")), "keyword")
+    """User-months in which the report's busiest cell names a keyword that was searched less than another."""
+    reported = most_counted(F.col("busiest_cell"), "keyword", "searches")
     top = most_counted(F.col("searches"), "keyword")
     return (
-        counts.groupBy(*USER_MONTH)
+        with_time_features(with_report_month(events))
+        .groupBy(*USER_MONTH, *CELL)
+        .count()
+        .groupBy(*USER_MONTH, "keyword")
+        .agg(F.max("count").alias("busiest_cell"), F.sum("count").alias("searches"))
+        .groupBy(*USER_MONTH)
         .agg(
-            named["keyword"].alias("reported_keyword"),
-            named["count"].alias("reported_searches"),
+            reported["keyword"].alias("reported_keyword"),
+            reported["searches"].alias("reported_searches"),
             top["keyword"].alias("top_keyword"),
             top["count"].alias("top_searches"),
         )

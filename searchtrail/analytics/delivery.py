@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from searchtrail.functions.times import duration, floor_time, micros_between
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import max_before, with_running, with_slices
-from searchtrail.site.documents import with_reject_reason
 from searchtrail.sources.schemas import SEARCH_COLUMNS, SEARCH_KEY
 from searchtrail.sources.scratch import materialize
+from searchtrail.website.documents import with_reject_reason
 
 OUTAGE_MINUTES = 60
 OUTAGE_BACKLOG = 10

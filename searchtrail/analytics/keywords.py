@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.text import fold, has_words
 from searchtrail.functions.times import week_start
-from searchtrail.operators.components import connected_components
-from searchtrail.operators.edits import nearest_within, one_edit_links
-from searchtrail.operators.lookup import lookup
-from searchtrail.operators.ranking import most_counted, top_k
-from searchtrail.plans.labels import (
+from searchtrail.labels import (
     known_titles,
     monthly_categories,
     with_category,
@@ -19,6 +15,10 @@ from searchtrail.plans.labels import (
     with_region,
     with_report_month,
 )
+from searchtrail.operators.components import connected_components
+from searchtrail.operators.edits import nearest_within, one_edit_links
+from searchtrail.operators.lookup import lookup
+from searchtrail.operators.ranking import most_counted, top_k
 from searchtrail.sources.scratch import materialize, with_ids
 
 
@@ -76,7 +76,8 @@ def autocomplete(events: DataFrame, k: int = 5, max_typed: int = 10, min_users:
         .withColumn("length", F.explode(lengths))
         .select(F.left("keyword", "length").alias("typed"), "keyword", "users")
     )
-    return top_k(completions, ["typed"], [F.desc("users"), "keyword"], k).select("typed", "position", "keyword", "users")
+    best = top_k(completions, ["typed"], [F.desc("users"), "keyword"], k)
+    return best.select("typed", "position", "keyword", "users")
 
 
 def unmapped(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
@@ -105,7 +106,9 @@ def spelling_clusters(events: DataFrame) -> DataFrame:
     spellings = with_ids(_folded_counts(events), "node")
     components = connected_components(materialize(one_edit_links(spellings, "node", "keyword")))
     members = materialize(
-        spellings.join(components, "node", "left").select("keyword", "searches", F.coalesce("component", "node").alias("cluster"))
+        spellings.join(components, "node", "left")
+        .withColumn("cluster", F.coalesce("component", "node"))
+        .select("keyword", "searches", "cluster")
     )
     clusters = members.groupBy("cluster").agg(
         most_counted(F.col("searches"), "keyword")["keyword"].alias("canonical"),

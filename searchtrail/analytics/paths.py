@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.keywords import folded
 from searchtrail.functions.times import duration
+from searchtrail.labels import latest_categories
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import max_before, with_running, with_slices
 from searchtrail.operators.walks import pagerank, spread_labels
-from searchtrail.plans.labels import latest_categories
 from searchtrail.sources.scratch import materialize, with_ids
 
 MAX_PAUSE = timedelta(minutes=30)
 _STEP = ("from_keyword", "to_keyword")
 
 
-def search_steps(events: DataFrame, *, fold_keywords: bool) -> DataFrame:
+def search_steps(events: DataFrame) -> DataFrame:
     """`userid`, `from_keyword` and `to_keyword` for successive searches that differ and are close in time."""
-    sliced = with_slices(events.select("userid", "createdat", "keyword"), ["userid"], ["createdat"])
-    searches = (folded(sliced) if fold_keywords else sliced.dropna(subset="keyword")).distinct()
-    order = ["createdat", "keyword"]
+    # Ingest time only sets resends apart, so that even a flood of them can be cut into slices.
+    order = ["createdat", "keyword", "cassandra_timestamp"]
+    searches = with_slices(events.select("userid", *order), ["userid"], order)
     follows_closely = F.col("createdat") <= F.col("previous.createdat") + duration(MAX_PAUSE)
     return (
-        with_running(searches, ["userid"], order, previous=max_before(F.struct(*order)))
+        with_running(searches, ["userid"], order, previous=max_before(F.struct("createdat", "keyword")))
         .where(follows_closely & (F.col("keyword") != F.col("previous.keyword")))
         .select("userid", "previous.keyword", "keyword")
         .toDF("userid", *_STEP)
@@ -36,7 +36,7 @@ def search_steps(events: DataFrame, *, fold_keywords: bool) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """For each keyword, what is searched next, how often, by how many people and with what probability."""
     counts = materialize(
-        search_steps(events, fold_keywords=True)
+        search_steps(folded(events))
         .groupBy(*_STEP)
         .agg(F.count("*").alias("transitions"), F.count_distinct("userid").alias("users"))
     )
@@ -56,7 +56,7 @@ def _edges(steps: DataFrame, keywords: DataFrame) -> DataFrame:
 def keyword_pagerank(events: DataFrame) -> DataFrame:
     """Keywords scored by how strongly search paths lead to them. The scores add up to 1."""
     keywords = with_ids(folded(events.select("keyword").distinct()).distinct(), "node")
-    scores = pagerank(_edges(search_steps(events, fold_keywords=True), keywords))
+    scores = pagerank(_edges(search_steps(folded(events)), keywords))
     return keywords.join(scores, "node").select("keyword", "score")
 
 
@@ -66,7 +66,7 @@ def propagate_categories(events: DataFrame, keyword_map: DataFrame) -> DataFrame
     `round_no` is a keyword's distance from the map: 0 for a mapped one, null for one that is never reached.
     """
     keywords = with_ids(events.select("keyword").dropna().distinct(), "node")
-    edges = _edges(search_steps(events, fold_keywords=False), keywords)
+    edges = _edges(search_steps(events.dropna(subset="keyword")), keywords)
     both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
     seeds = keywords.join(latest_categories(keyword_map), "keyword").withColumnRenamed("category", "label")
     labelled = keywords.join(spread_labels(both_ways, seeds), "node", "left")

@@ -54,7 +54,8 @@ def failed_search_recovery(responses: DataFrame) -> DataFrame:
     return (
         with_running(sliced, ["userid"], order, descending=True, next_hit=min_before(hit))
         .where("missed")
-        .groupBy(F.col("keyword").alias("failed_query"), F.when(came_soon, F.col("next_hit.keyword")).alias("next_query"))
+        .withColumn("next_query", F.when(came_soon, F.col("next_hit.keyword")))
+        .groupBy(F.col("keyword").alias("failed_query"), "next_query")
         .agg(F.count("*").alias("misses"), F.count_distinct("userid").alias("users"))
     )
 

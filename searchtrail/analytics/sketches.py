@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.traffic import ingest_lag
 from searchtrail.functions.times import month_key, week_start
+from searchtrail.labels import with_category, with_report_month
 from searchtrail.operators.ordered import with_row_numbers
-from searchtrail.plans.labels import with_category, with_report_month
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable
 
@@ -38,7 +38,8 @@ class DailySearchers:
 
     def estimates(self) -> DataFrame:
         """Distinct searchers per day, week and month."""
-        periods = {"day": F.col("event_date"), "week": week_start("event_date"), "month": F.trunc("event_date", "month")}
+        day = F.col("event_date")
+        periods = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
         return (
             self._table.read()
             .withColumns(periods)
@@ -82,11 +83,13 @@ def audience_overlap(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("userid"), SKETCH_BITS).alias("audience"))
     )
     numbered = materialize(with_row_numbers(audiences, [], ["category"], "number"))
-    later = numbered.where(F.col("number") > 1).withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
+    earlier_numbers = F.sequence(F.lit(1), F.col("number") - 1)
+    later = numbered.where(F.col("number") > 1).withColumn("number", F.explode(earlier_numbers))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (
         numbered.toDF("category_a", "audience_a", "number")
         .join(later.toDF("category_b", "audience_b", "number"), "number")
-        .select("category_a", "category_b", either.alias("either_estimate"), F.least(both, either).alias("both_estimate"))
+        .withColumns({"either_estimate": either, "both_estimate": F.least(both, either)})
+        .select("category_a", "category_b", "either_estimate", "both_estimate")
     )

@@ -1,5 +1,6 @@
 WITH lags AS (
-    SELECT cassandra_timestamp::DATE AS ingest_date, createdat, epoch_us(cassandra_timestamp) - epoch_us(createdat) AS lag_us
+    SELECT cassandra_timestamp::DATE AS ingest_date, createdat,
+           epoch_us(cassandra_timestamp) - epoch_us(createdat) AS lag_us
     FROM search_log
 )
 SELECT ingest_date, count(*) AS searches, count(*) FILTER (lag_us < 0) AS ahead,

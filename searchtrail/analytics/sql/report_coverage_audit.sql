@@ -1,5 +1,6 @@
 WITH users AS (
-    SELECT folder_month AS snapshot_month, nullif(userid, '') AS userid, count(*) AS searches FROM lake_rows GROUP BY ALL
+    SELECT folder_month AS snapshot_month, nullif(userid, '') AS userid, count(*) AS searches
+           FROM lake_rows GROUP BY ALL
 ), reported AS (
     SELECT snapshot_month, userid FROM user_map JOIN region_map USING (snapshot_month, location) WHERE location <> ''
 )

@@ -3,7 +3,8 @@ WITH cells AS (
            hour(createdat) // 6 AS day_part, count(*) AS searches
     FROM search_log GROUP BY ALL
 ), keywords AS (
-    SELECT report_month, userid, keyword, max(searches) AS busiest, sum(searches)::BIGINT AS total FROM cells GROUP BY ALL
+    SELECT report_month, userid, keyword, max(searches) AS busiest, sum(searches)::BIGINT AS total
+           FROM cells GROUP BY ALL
 )
 SELECT report_month, userid, first(keyword ORDER BY busiest DESC, keyword NULLS LAST) AS reported_keyword,
        first(total ORDER BY busiest DESC, keyword NULLS LAST) AS reported_searches,

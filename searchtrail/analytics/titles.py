@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.labels import known_titles
 from searchtrail.operators.cooccurrence import item_sets, shared_counts
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import top_k
 from searchtrail.operators.similar_sets import similar_sets
-from searchtrail.plans.labels import known_titles
 from searchtrail.sources.scratch import materialize, materialize_counted, with_ids
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "streaming", "lake", "site", "analytics", "models")
+PACKAGES = ("plans", "streaming", "lake", "website", "analytics", "models")
 
 
 def public_functions(module: ModuleType) -> dict[str, Callable]:

@@ -19,8 +19,6 @@ from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.report import write_monthly_report
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.plans.warehouse import REPORT_TABLE, LoadAudit, load_report
-from searchtrail.site import accounts, documents
-from searchtrail.site.history import SearchHistory
 from searchtrail.sources import schemas
 from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.endpoints import Endpoint
@@ -29,6 +27,8 @@ from searchtrail.sources.tables import read_maps
 from searchtrail.streaming import counters, delivery, routing, sessions
 from searchtrail.streaming.ingest import ingest_messages, publish_changes
 from searchtrail.streaming.replica import HistoryReplica
+from searchtrail.website import accounts, documents
+from searchtrail.website.history import SearchHistory
 
 _EVENT_STREAMS = {
     "dedupe": routing.drop_resends,
@@ -93,7 +93,8 @@ def load(
     replace: bool = False,
 ) -> LoadAudit:
     """Append one month's report to a SQL table. Credentials go in a JSON properties file."""
-    return load_report(report_folder, _sql_table(spark, url, table, properties_file), report_month=month, replace=replace)
+    target = _sql_table(spark, url, table, properties_file)
+    return load_report(report_folder, target, report_month=month, replace=replace)
 
 
 def run_all(
@@ -171,7 +172,9 @@ def remove_history(spark: SparkSession, requests: Endpoint, history: str) -> str
     return f"{SearchHistory(spark, history).remove(requests.read(spark, schemas.DELETE_REQUESTS))} documents removed"
 
 
-def register(spark: SparkSession, signups: Endpoint, account_table: str, outcomes: str, batch_no: int) -> dict[str, int]:
+def register(
+    spark: SparkSession, signups: Endpoint, account_table: str, outcomes: str, batch_no: int
+) -> dict[str, int]:
     """Admit a numbered batch of signups in arrival order, storing passwords as scrypt hashes."""
     table = accounts.account_table(spark, account_table)
     decided = accounts.register(signups.read(spark, schemas.SIGNUPS), table, outcomes, batch_no, accounts.scrypt_hash)
@@ -190,7 +193,9 @@ def follow_events(
     _EVENT_STREAMS[job](source.read_stream(spark, schemas.EVENTS), output, progress, every).awaitTermination()
 
 
-def enrich(spark: SparkSession, source: Endpoint, data: str, output: str, progress: str, every: str | None = None) -> None:
+def enrich(
+    spark: SparkSession, source: Endpoint, data: str, output: str, progress: str, every: str | None = None
+) -> None:
     """Label the stream of searches from the maps in a folder of tables."""
     events, labels = source.read_stream(spark, schemas.EVENTS), routing.SearchLabels.of(read_maps(spark, data))
     routing.enrich_searches(events, labels, output, progress, every).awaitTermination()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from searchtrail.functions.times import month_key
 from searchtrail.operators.lookup import lookup
 
+USER_MONTH = ("report_month", "userid")
+
 
 def with_report_month(events: DataFrame) -> DataFrame:
     """Add the month of the event time, which picks the snapshot that labels a search."""
@@ -49,7 +51,7 @@ def with_category(rows: DataFrame, keyword_map: DataFrame, how: str = "left") ->
 
 def with_location(rows: DataFrame, user_map: DataFrame) -> DataFrame:
     """Keep the rows of listed users and add their `location`."""
-    return lookup(rows, monthly_labels(user_map, "userid", "location"), ["report_month", "userid"], "inner")
+    return lookup(rows, monthly_labels(user_map, "userid", "location"), USER_MONTH, "inner")
 
 
 def with_region(rows: DataFrame, region_map: DataFrame) -> DataFrame:

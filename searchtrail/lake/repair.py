@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from searchtrail.lake.migration import with_typed_times
 from searchtrail.operators.lookup import lookup
 from searchtrail.session import concurrently
-from searchtrail.sources.schemas import EVENT_COLUMNS, EVENT_KEY, EVENTS
+from searchtrail.sources.schemas import EVENTS, EVENT_COLUMNS, EVENT_KEY
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch, replace_folder

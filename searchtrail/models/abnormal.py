@@ -30,9 +30,10 @@ def account_signals(events: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("userid", floor_time("createdat", 1).alias("minute"))
         .agg(F.count("*").alias("searches"))
+        # The calendar now bounds a user's rows, and one more shuffle serves all further levels.
+        .repartition("userid")
         .groupBy("userid", F.to_date("minute").alias("day"), F.hour("minute"))
         .agg(F.sum("searches").alias("searches"), F.max("searches").alias("busiest_minute"))
-        .repartition("userid")
         .groupBy("userid", "day")
         .agg(
             F.sum("searches").alias("searches"),
@@ -92,5 +93,5 @@ def _moments(rows: DataFrame, values: list[Column]) -> tuple[np.ndarray, np.ndar
 
 def _mahalanobis(centred: list[Column], covariance: np.ndarray) -> Column:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [sum(value * float(weight) for value, weight in zip(centred[: i + 1], row)) for i, row in enumerate(whitening)]
+    axes = [sum(value * weight for value, weight in zip(centred, row) if weight) for row in np.tril(whitening).tolist()]
     return F.sqrt(sum(F.pow(axis, 2) for axis in axes))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import fold
+from searchtrail.labels import latest_categories, monthly_categories
 from searchtrail.operators.lookup import lookup
-from searchtrail.plans.labels import latest_categories, monthly_categories
 from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize, materialize_counted
 
@@ -29,10 +29,9 @@ _PREDICTIONS = "keyword string, predicted_category string, confidence double, ac
 def _wording(keyword: str) -> Column:
     """The folded keyword's words and their beginnings and endings, which survive most typos."""
     words = F.regexp_extract_all(fold(keyword), F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0)
-    forms = F.transform(
-        words, lambda word: F.array(word, F.concat(F.left(word, F.lit(4)), F.lit("-")), F.concat(F.lit("-"), F.right(word, F.lit(4))))
-    )
-    return F.flatten(forms)
+    beginnings = F.transform(words, lambda word: F.concat(F.left(word, F.lit(4)), F.lit("-")))
+    endings = F.transform(words, lambda word: F.concat(F.lit("-"), F.right(word, F.lit(4))))
+    return F.concat(words, beginnings, endings)
 
 
 def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month: str) -> DataFrame:
@@ -42,7 +41,9 @@ def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month:
     """
     spark, month = events.sparkSession, F.col("snapshot_month")
     mapped = keyword_map.withColumnRenamed("most_search", "keyword")
-    training, examples = materialize_counted(mapped.where(month < holdout_month).select("keyword", "category").dropna().distinct())
+    training, examples = materialize_counted(
+        mapped.where(month < holdout_month).select("keyword", "category").dropna().distinct()
+    )
     if not examples:
         return spark.createDataFrame([], _PREDICTIONS)
 
@@ -98,7 +99,8 @@ def taste_segments(events: DataFrame, keyword_map: DataFrame, segments: int = SE
     assigned = users.withColumn("segment", F.lit(0))
     if user_count:
         points = users.withColumn("features", array_to_vector("mix"))
-        assigned = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=0).fit(points).transform(points)
+        learner = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=0)
+        assigned = learner.fit(points).transform(points)
 
     shares = F.inline(F.arrays_zip(F.lit(categories).cast("array<string>"), "mix")).alias("category", "share")
     profiles = (

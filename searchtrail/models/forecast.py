@@ -24,10 +24,11 @@ def forecast_volume(events: DataFrame, first_day: date, days: int = 14) -> DataF
     day = F.col("event_date")
     start, end = first_day - timedelta(SHAPE_DAYS), first_day + timedelta(days - 1)
     counts = (F.count_if(F.col("searchtype") == name).alias(name) for name in SEARCH_TYPES)
-    daily = checkpoint(events.groupBy(F.to_date("createdat").alias("event_date")).agg(*counts))
+    dated = events.withColumn("event_date", F.to_date("createdat")).where(day.between(start, end))
+    daily = checkpoint(dated.groupBy(day).agg(*counts))
 
     # Quiet days count as 0, but the days before the log begins do not.
-    since = F.least(F.greatest(F.min(day), F.lit(start)), F.lit(first_day))
+    since = F.least(F.min(day), F.lit(first_day))
     calendar = daily.agg(F.sequence(since, F.lit(end)).alias("days")).select(F.explode("days").alias("event_date"))
     series = calendar.join(daily, "event_date", "left").fillna(0).withColumn("total", sum(map(F.col, SEARCH_TYPES)))
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import time_literal
+from searchtrail.labels import known_titles
 from searchtrail.operators.cooccurrence import item_sets
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.scoring import best_items
-from searchtrail.plans.labels import known_titles
 from searchtrail.session import task_count
 from searchtrail.sources.scratch import checkpoint_root, with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
@@ -82,4 +82,5 @@ def nearest_titles(vectors: DataFrame, k: int = 5) -> DataFrame:
     items, names = vectors.select("id", "vector"), vectors.select("id", "title")
     nearest = best_items(items.withColumn("excluded", F.array("id")), items, k).join(names, "id")
     similarity = F.greatest(F.lit(-1.0), F.least("score", F.lit(1.0))).alias("similarity")
-    return lookup(nearest, names.toDF("item", "related"), ["item"], "inner").select("title", "position", "related", similarity)
+    named = lookup(nearest, names.toDF("item", "related"), ["item"], "inner")
+    return named.select("title", "position", "related", similarity)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.audience import PLAUSIBLE_AGES
 from searchtrail.functions.times import day_bit, is_weekend, shift_month
-from searchtrail.plans.labels import with_report_month
-from searchtrail.plans.report import USER_MONTH
+from searchtrail.labels import USER_MONTH, with_report_month
 from searchtrail.sources.scratch import materialize
 
 TOP_PLAN = "Ultra"
@@ -81,7 +80,8 @@ def predict_churn(events: DataFrame, user_map: DataFrame, month: str) -> DataFra
     )
     counts = ("searches", "active_days", "closing_searches", "days_before")
     features = [*map(F.log1p, counts), F.sqrt("silent_days"), F.col("top_plan")]
-    training, scored = user_months.where(F.col("report_month") < month), user_months.where(F.col("report_month") == month)
+    training = user_months.where(F.col("report_month") < month)
+    scored = user_months.where(F.col("report_month") == month)
     predicted = with_probability(training, scored, features, "churned")
     return predicted.select("userid", F.col("probability").alias("churn_probability"), "churned")
 

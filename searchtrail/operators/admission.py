@@ -35,7 +35,7 @@ def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_row
     while remaining:
         blocks = math.ceil(remaining / block_rows)
         verdicts = materialize(
-            _with_first_claims(pending, order, keys)
+            _with_first_claims(pending, order, keys if blocks > 1 else [])
             .repartitionByRange(blocks, order)
             .sortWithinPartitions(order)
             .mapInArrow(partial(_settle_block, order=order, keys=list(keys)), verdict_schema)
@@ -55,10 +55,11 @@ def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_row
 
 def _with_first_claims(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     """Add `first_rival`, the earliest claim on any of the row's keys."""
-    marked = claims
+    marked = claims.withColumn("first_rival", F.col(order))
     for key in keys:
-        marked = lookup(marked, claims.groupBy(key).agg(F.min(order).alias(f"first_{key}")), [key], "inner")
-    return marked.select(order, *keys, F.least(order, *(f"first_{key}" for key in keys)).alias("first_rival"))
+        marked = lookup(marked, claims.groupBy(key).agg(F.min(order).alias("first")), [key], "inner")
+        marked = marked.withColumn("first_rival", F.least("first_rival", "first")).drop("first")
+    return marked
 
 
 def _settle_block(batches: Iterator[pa.RecordBatch], order: str, keys: list[str]) -> Iterator[pa.RecordBatch]:

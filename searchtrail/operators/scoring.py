@@ -33,7 +33,8 @@ def best_items(queries: DataFrame, items: DataFrame, k: int, shard_items: int =
     for number in range(shards):
         shard = items.where(F.pmod(F.hash("id"), F.lit(shards)) == number).toArrow().sort_by("id")
         if len(shard):
-            catalogue = spark.sparkContext.broadcast((shard["id"].to_numpy(), _matrix(shard["vector"].combine_chunks())))
+            ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"].combine_chunks())
+            catalogue = spark.sparkContext.broadcast((ids, vectors))
             candidates.append(queries.mapInArrow(partial(_score, catalogue=catalogue, k=k), schema))
     scored = reduce(DataFrame.union, candidates or [spark.createDataFrame([], schema)])
     return top_k(scored, ["id"], [F.desc("score"), "item"], k)

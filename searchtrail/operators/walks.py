@@ -53,8 +53,9 @@ def _joined_by_source(edges: DataFrame, node_count: int) -> Iterator[Callable[[D
     """A join of per-node scores onto the edges that can be repeated without moving the edges again."""
     spark = edges.sparkSession
     if node_count * _BYTES_PER_SCORE <= broadcast_limit(spark):
-        with cached(edges):
-            yield lambda scores: edges.join(F.broadcast(scores), "source")
+        # Few nodes also means few edges into any one of them, so an iteration needs no shuffle at all.
+        with cached(edges.repartition(task_count(spark), "target")) as placed:
+            yield lambda scores: placed.join(F.broadcast(scores), "source")
     else:
         hubs = HotKeys(edges, ["source"])
         with cached(hubs.spread(edges).repartition(task_count(spark), "source", SALT)) as placed:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import day_bit, year_and_month
+from searchtrail.labels import USER_MONTH, monthly_labels, with_report_month
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.labels import monthly_labels, with_report_month
-from searchtrail.plans.report import USER_MONTH
 from searchtrail.sources.versioned import Partitioning, VersionedTable
 from searchtrail.sources.writers import Batch
 
@@ -89,7 +88,8 @@ class UserHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _USER_HISTORY, Partitioning("until", f"coalesce(valid_to, '{_OPEN}')"))
+        by_end = Partitioning("until", f"coalesce(valid_to, '{_OPEN}')")
+        self._table = VersionedTable(spark, path, _USER_HISTORY, by_end)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumn("is_current", F.col("valid_to").isNull())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ def cluster_session(app_name: str = "searchtrail") -> SparkSession:
     return SparkSession.builder.appName(app_name).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, memory: str = "8g", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core and no web page."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -31,7 +32,20 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("searchtrail")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -73,7 +73,7 @@ def usage(spark: SparkSession, *folders: str) -> Usage:
     """Number and bytes of the files under the folders."""
     located = (_locate(spark, folder) for folder in folders)
     summaries = [file_system.getContentSummary(location) for file_system, location in located]
-    return Usage(sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries))
+    return Usage(sum(each.getFileCount() for each in summaries), sum(each.getLength() for each in summaries))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

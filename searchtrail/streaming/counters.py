@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.text import fold, has_words
 from searchtrail.functions.times import activeness, day_bit, duration, floor_time, time_literal
+from searchtrail.labels import USER_MONTH, with_report_month
 from searchtrail.operators.merge import upsert
 from searchtrail.operators.ranking import top_k
-from searchtrail.plans.labels import with_report_month
-from searchtrail.plans.report import USER_MONTH
 from searchtrail.sources import folders
 from searchtrail.sources.scratch import cached
 from searchtrail.sources.versioned import VersionedTable, by_month

@@ -32,7 +32,10 @@ _OPENS, _DELIVERY, _CLOSES = range(3)
 def sightings(changes: DataFrame, events: DataFrame) -> DataFrame:
     """Both sides in one shape: a search and when it was seen. Only commits have a `change_id`."""
     commits = changes.where((F.col("operationtype") == "insert") & F.col("fulldocument").isNotNull()).select(
-        *(f"fulldocument.{name}" for name in SEARCH_KEY), F.col("clustertime").alias("seen_at"), "change_id", "documentkey"
+        *(f"fulldocument.{name}" for name in SEARCH_KEY),
+        F.col("clustertime").alias("seen_at"),
+        "change_id",
+        "documentkey",
     )
     deliveries = events.select(*SEARCH_KEY, F.col("cassandra_timestamp").alias("seen_at")).dropna()
     return commits.unionByName(deliveries, allowMissingColumns=True)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.times import duration, is_weekend, month_key, time_period
+from searchtrail.labels import monthly_categories, monthly_labels, with_region, with_report_month
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.merge import insert_new
-from searchtrail.plans.labels import monthly_categories, monthly_labels, with_region, with_report_month
 from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.scratch import materialize
@@ -101,7 +101,9 @@ def route_late_searches(
     is_late = F.coalesce(F.col("createdat") < F.col("high_mark") - duration(late_after), F.lit(False))
 
     def route(rows: DataFrame, batch: Batch) -> None:
-        dated = rows.withColumns({"ingest_date": F.to_date("cassandra_timestamp"), "event_month": month_key("createdat")})
+        dated = rows.withColumns(
+            {"ingest_date": F.to_date("cassandra_timestamp"), "event_month": month_key("createdat")}
+        )
         seen = marks.read().select("ingest_date", "newest").union(dated.select("ingest_date", "createdat"))
         daily = seen.groupBy("ingest_date").agg(F.max("newest").alias("newest"))
         marks.replace(daily.withColumn("high_mark", F.max("newest").over(earlier_dates)))

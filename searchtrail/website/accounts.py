@@ -63,7 +63,8 @@ def signup_outcomes(signups: DataFrame, accounts: DataFrame) -> DataFrame:
         .when(F.col("held") & (F.col("holder").isNull() | (F.col("holder") < F.col("seq"))), "email_taken")
         .otherwise("username_taken")
     )
-    return lookup(checked, holders, ["email"]).select("seq", *UNIQUE_FIELDS, F.coalesce("fault", outcome).alias("outcome"))
+    decided = lookup(checked, holders, ["email"]).withColumn("outcome", F.coalesce("fault", outcome))
+    return decided.select("seq", *UNIQUE_FIELDS, "outcome")
 
 
 def register(

@@ -13,10 +13,10 @@ from searchtrail.operators.lookup import lookup
 from searchtrail.sources.schemas import SEARCH_TYPES
 
 
-def with_reject_reason(documents: DataFrame) -> DataFrame:
+def with_reject_reason(documents: DataFrame, *, check_user: bool = True) -> DataFrame:
     """Add the first rule that each document breaks, null for a valid one. Image and time are optional."""
     reason = (
-        F.when(is_missing("userid"), "missing_user")
+        F.when(is_missing("userid") & check_user, "missing_user")
         .when(F.col("id").isNull(), "missing_id")
         .when(is_missing("title"), "missing_title")
         .when(is_missing("searchtype"), "missing_type")

@@ -12,11 +12,11 @@ from searchtrail.operators.lookup import lookup
 from searchtrail.operators.merge import insert_new
 from searchtrail.operators.ordered import with_row_numbers
 from searchtrail.session import concurrently
-from searchtrail.site.documents import from_embedded_history, with_default_time, with_reject_reason
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
 from searchtrail.sources.writers import Batch, replace_folder
+from searchtrail.website.documents import from_embedded_history, with_default_time, with_reject_reason
 
 _DELETIONS = "delete_requests"
 _ENTRY = ("userid", "id")
@@ -36,9 +36,9 @@ class SearchHistory:
         """Start from a dump of the document store, valid or not."""
         self.documents.replace(documents)
 
-    def add(self, documents: DataFrame, run_time: datetime) -> None:
+    def add(self, documents: DataFrame, run_time: datetime, *, check_user: bool = True) -> None:
         """Store valid documents and quarantine the others. One whose `_id` is already there is not added again."""
-        checked = with_reject_reason(with_default_time(documents, run_time))
+        checked = with_reject_reason(with_default_time(documents, run_time), check_user=check_user)
         is_valid = F.col("reject_reason").isNull()
         concurrently(
             self.spark,
@@ -50,8 +50,11 @@ class SearchHistory:
         return self.documents.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def migrate_embedded(self, accounts: DataFrame, account_table: VersionedTable, run_time: datetime) -> None:
-        """Move the lists embedded in older accounts here, and only then store the accounts without them."""
-        self.add(from_embedded_history(accounts), run_time)
+        """Move the lists embedded in older accounts here, and only then store the accounts without them.
+
+        An entry's user is the account that holds it, so there is no user to check.
+        """
+        self.add(from_embedded_history(accounts), run_time, check_user=False)
         account_table.replace(accounts.drop("searchhistory"))
 
     def remove(self, requests: DataFrame) -> int:

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.site import accounts, documents
-from searchtrail.site.history import SearchHistory, request_outcomes
 from searchtrail.sources.schemas import DOCUMENT_FIELDS
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import read_table, read_tables
+from searchtrail.website import accounts, documents
+from searchtrail.website.history import SearchHistory, request_outcomes
 
 # The time that undated documents get. It is fixed, so that a repeated query gives the same rows.
 RUN_TIME = datetime(2025, 1, 3, 3)

@@ -18,8 +18,9 @@ from searchtrail.sources import schemas
 from tests.support import at
 
 USERS = ["shared"] * 8 + ["", " ", "U1", "ü:2", *(f"u{number}" for number in range(12))]
-TITLES = ["alpha", "alphas", "beta", "Beta", "gamma ray", "a", "ab", "o'neil, \"jr\"", "ночь 🌙", "ｚ", "long " * 80 + "end"]
-ODD_TEXT = [None, "", " ", "null", "NaN", " Alpha\t", "ALPHA", "gamma \x0b\n ray", "gamma\u00a0ray", "a\r\nb", "x\\", "#1"]
+TITLES = ["alpha", "alphas", "beta", "Beta", "gamma ray", "a", "ab", "o'neil, \"jr\"", "ночь 🌙", "ｚ"]
+TITLES += ["long " * 80 + "end"]
+ODD_TEXT = [None, "", " ", "null", "NaN", " Alpha\t", "ALPHA", "gamma \v\n ray", "gamma\xa0ray", "a\r\nb", "x\\", "#1"]
 TYPOS = ["alpah", "alpa", "lpha", "bet", "b", "ba", "ночь 🌚", "🌙", "long " * 40 + "lung " + "long " * 39 + "end"]
 KEYWORDS = TITLES * 3 + ODD_TEXT + TYPOS
 TYPES = ["movie", "tv", "person"] * 4 + [None, "", "TV", "box set"]
@@ -93,7 +94,8 @@ def _lake_row(draw: random.Random, event: tuple) -> tuple:
 
 def _document(draw: random.Random, key: str, events: list[tuple]) -> tuple:
     userid, created, _, keyword, searchtype = draw.choice(events)
-    fields = [userid, draw.randrange(3), "/p.jpg", draw.choice(["Title", "Title", " ", ""]), searchtype, keyword, created]
+    content_id, title = draw.randrange(3), draw.choice(["Title", "Title", " ", ""])
+    fields = [userid, content_id, "/p.jpg", title, searchtype, keyword, created]
     return (key, *(None if draw.random() < 0.08 else field for field in fields))
 
 
@@ -127,7 +129,7 @@ def _response(draw: random.Random, request_id: int) -> tuple:
 
 
 def _account(draw: random.Random, userid: str, documents: list[tuple]) -> tuple:
-    entries = [None, *(document[2:] for document in draw.choices(documents, k=4))]
+    entries = [None, (0, None, " ", "tv", " ", None), *(document[2:] for document in draw.choices(documents, k=4))]
     name, email = draw.choice([None, "", "n1", "N1", "Ünal", "ünal"]), draw.choice([None, "", "e1@x.test", "E1@x.test"])
     return (userid, name, email, "made-up-hash", None, entries if userid == "" else draw.choice([None, [], entries]))
 
@@ -149,5 +151,7 @@ def _maps(draw: random.Random) -> dict[str, list[tuple]]:
     return {
         "keyword_map": rows(70, TITLES * 3 + [None, "", "ALPHA"], CATEGORIES),
         "region_map": rows(30, LOCATIONS, ["North", "South", "", None], zones),
-        "user_map": rows(90, users, ["Ann", "", None], ages, ["F", "M", "", None], LOCATIONS, plans, [date(2023, 1, 31), None]),
+        "user_map": rows(
+            90, users, ["Ann", "", None], ages, ["F", "M", "", None], LOCATIONS, plans, [date(2023, 1, 31), None]
+        ),
     }

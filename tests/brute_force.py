@@ -72,7 +72,8 @@ def _ranked_lists(rows: list[tuple]) -> dict[object, list]:
 
 
 def register_accounts(rows: list[tuple], tables: Tables) -> None:
-    emails, names = ({value for (value,) in _rows(tables, f"SELECT {field} FROM accounts")} for field in ("email", "username"))
+    taken = _rows(tables, "SELECT email, username FROM accounts")
+    emails, names = {email for email, _ in taken}, {name for _, name in taken}
     part, expected = f"[^@{_BROWSER_SPACES}]+", []
     for seq, email, password, name in _rows(tables, "SELECT seq, email, password, username FROM signups ORDER BY seq"):
         if not (email and password and name):
@@ -116,7 +117,8 @@ def keyword_spelling_clusters(rows: list[tuple], tables: Tables) -> None:
 
 
 def keyword_pagerank(rows: list[tuple], tables: Tables) -> None:
-    edges = _rows(tables, f"SELECT from_keyword, to_keyword, probability FROM ({expected_sql('next_search_transitions')})")
+    transitions = expected_sql("next_search_transitions")
+    edges = _rows(tables, f"SELECT from_keyword, to_keyword, probability FROM ({transitions})")
     nodes = {keyword for edge in edges for keyword in edge[:2]}
     dead_ends = nodes - {source for source, _, _ in edges}
     scores = {node: 1 / len(nodes) for node in nodes}
@@ -236,7 +238,8 @@ def recommend_titles(rows: list[tuple], tables: Tables) -> None:
         if new := {title for title in later[userid] if title in searchers} - known:
             judged += 1
             hits += bool(new.intersection(picks))
-            baseline_hits += bool(new.intersection([title for title in popular[: len(known) + 10] if title not in known][:10]))
+            baseline = [title for title in popular[: len(known) + 10] if title not in known][:10]
+            baseline_hits += bool(new.intersection(baseline))
     assert judged < 100 or hits > baseline_hits
 
 
@@ -244,10 +247,11 @@ def related_title_model(rows: list[tuple], tables: Tables) -> None:
     wanted = f"SELECT keyword {_TITLE_SEARCHES} GROUP BY keyword HAVING count(DISTINCT userid) >= 5"
     titles, lists = {title for (title,) in _rows(tables, wanted)}, _ranked_lists(rows)
     assert all(len(lists.get(title, [])) == min(5, len(titles) - 1) for title in titles)
-    assert all(title != related and {title, related} <= titles and abs(cosine) <= 1 for title, _, related, cosine in rows)
+    assert all(a != b and {a, b} <= titles and abs(cosine) <= 1 for a, _, b, cosine in rows)
     categories = {title: name for title, name in _rows(tables, expected_sql("newest_categories")) if title in titles}
     if len(categories) >= 200:
-        by_chance = sum(math.comb(size, 2) for size in Counter(categories.values()).values()) / math.comb(len(categories), 2)
+        pairs_alike = sum(math.comb(size, 2) for size in Counter(categories.values()).values())
+        by_chance = pairs_alike / math.comb(len(categories), 2)
         alike = [categories[a] == categories[b] for a, _, b, _ in rows if a in categories and b in categories]
         assert np.mean(alike) >= 1.3 * by_chance
 
@@ -255,9 +259,11 @@ def related_title_model(rows: list[tuple], tables: Tables) -> None:
 def keyword_category_model(rows: list[tuple], tables: Tables) -> None:
     earlier = "SELECT most_search, category FROM keyword_map WHERE snapshot_month < '2024-12'"
     training = _grouped(pair for pair in _rows(tables, earlier) if None not in pair)
-    actual = dict(_rows(tables, "SELECT most_search, min(category) FROM keyword_map WHERE snapshot_month = '2024-12' GROUP BY 1"))
+    held_out = "SELECT most_search, min(category) FROM keyword_map WHERE snapshot_month = '2024-12' GROUP BY 1"
+    actual = dict(_rows(tables, held_out))
     keywords = {keyword for (keyword,) in _rows(tables, "SELECT DISTINCT keyword FROM search_log")} | actual.keys()
-    assert_same_rows([(row[0], row[3]) for row in rows], [(word, actual.get(word)) for word in keywords - {None, *training}])
+    expected = [(keyword, actual.get(keyword)) for keyword in keywords - {None, *training}]
+    assert_same_rows([(row[0], row[3]) for row in rows], expected)
 
     categories = {name for names in training.values() for name in names}
     assert all(predicted in categories and 0 <= confidence <= 1 for _, predicted, confidence, _ in rows)
@@ -268,13 +274,16 @@ def keyword_category_model(rows: list[tuple], tables: Tables) -> None:
 
 
 def user_taste_segments(rows: list[tuple], tables: Tables) -> None:
-    searches = tables.sql(f"SELECT userid, category FROM search_log JOIN ({expected_sql('newest_categories')}) USING (keyword)").df()
+    newest = expected_sql("newest_categories")
+    searches = tables.sql(f"SELECT userid, category FROM search_log JOIN ({newest}) USING (keyword)").df()
     assert_same_rows([(userid, count) for userid, _, count in rows], Counter(searches["userid"]).items())
     assert all(0 <= segment <= 7 for _, segment, _ in rows)
     if len(rows) >= 100:
-        mixes = pd.crosstab(searches["userid"], searches["category"], normalize="index").loc[[row[0] for row in rows]].to_numpy()
+        shares = pd.crosstab(searches["userid"], searches["category"], normalize="index")
+        mixes = shares.loc[[row[0] for row in rows]].to_numpy()
         _, own = np.unique([row[1] for row in rows], return_inverse=True)
-        distances = np.array([((mixes - mixes[own == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in range(own.max() + 1)])
+        centres = [mixes[own == segment].mean(axis=0) for segment in range(own.max() + 1)]
+        distances = np.array([((mixes - centre) ** 2).sum(axis=1) for centre in centres])
         to_own = distances[own, np.arange(len(own))]
         assert np.mean(to_own <= distances.min(axis=0)) >= 0.9
         assert to_own.sum() <= 0.7 * ((mixes - mixes.mean(axis=0)) ** 2).sum()

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from searchtrail.session import local_session
+from searchtrail.session import local_session, settings
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import WITHOUT_BROADCAST, settings
+from tests.support import WITHOUT_BROADCAST
 
 # Tests are thousands of tiny jobs, which spend their time on planning and start-up rather than on rows.
 SMALL_JOBS = {
@@ -24,7 +24,7 @@ SMALL_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=os.cpu_count(), memory="4g", settings=SMALL_JOBS)
+    session = local_session(cores=os.cpu_count(), memory="4g", overrides=SMALL_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail.functions import text, times
-from searchtrail.session import local_rows
-from tests.support import at, settings
+from searchtrail.session import local_rows, settings
+from tests.support import at
 
 
 def check(spark, function, cases: dict, kind: str = "string") -> None:

@@ -10,9 +10,10 @@ import pytest
 
 from searchtrail.catalogue import named_queries
 from searchtrail.expected import expected_sql, has_expected_sql
+from searchtrail.session import settings
 from tests import brute_force
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import WITHOUT_BROADCAST, assert_same_table, data_dir, duckdb_over, settings
+from tests.support import WITHOUT_BROADCAST, assert_same_table, data_dir, duckdb_over
 
 QUERIES = named_queries()
 # The awkward tables also get an awkward session: no automatic broadcasts, and a zone with daylight saving.

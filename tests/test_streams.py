@@ -141,6 +141,15 @@ def test_every_message_is_stored_or_quarantined_once(spark, folder, with_a_crash
     assert rows_of(rejected) == rows_of(messages.join(events, "msg_offset", "left_anti"))
 
 
+def test_rows_for_a_keyed_event_table_get_distinct_keys(spark, folder):
+    payload = b'{"userId": "u", "searchType": "tv", "keyword": "k", "createdAt": "2024-01-01T00:00:00"}'
+    messages = local_rows(spark, [(offset, at("2024-01-01"), payload) for offset in range(3)], schemas.MESSAGES)
+    feed = Feed(spark, schemas.MESSAGES, [messages])
+    table = Endpoint("jdbc", {"url": embedded_database(spark), "dbtable": "events"})
+    replay(lambda: ingest.ingest_messages(spark, feed.endpoint, table, f"{folder}/bad", f"{folder}/progress"), feed)
+    assert table.read(spark, schemas.EVENTS).select(*schemas.EVENT_KEY).distinct().count() == 3
+
+
 def test_json_is_read_strictly(spark):
     # These messages are made up and damaged on purpose.
     good = '{"userId": "u", "searchType": null, "keyword": "", "createdAt": "2024-01-01T00:00:00"}'

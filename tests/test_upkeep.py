@@ -16,12 +16,12 @@ from searchtrail.lake import layout, migration, purge
 from searchtrail.lake.repair import TypedLake
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.session import local_rows
-from searchtrail.site import accounts
-from searchtrail.site.history import SearchHistory
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.tables import read_table, read_tables
 from searchtrail.sources.versioned import VersionedTable, by_month
+from searchtrail.website import accounts
+from searchtrail.website.history import SearchHistory
 from tests.support import assert_matches_sql, at, events_of, rows_of, stopping_at
 
 # The lake's text is made up, and broken on purpose in the last rows.
