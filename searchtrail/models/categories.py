@@ -18,7 +18,7 @@ from searchtrail.operators.lookup import lookup
 from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize, materialize_counted
 
-WORDING_FEATURES = 1 << 14
+WORDING_FEATURES = 1 << 13
 SEGMENTS = 8
 MAX_CATEGORIES = 1_000
 
@@ -50,7 +50,7 @@ def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month:
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="wording", outputCol="features", numFeatures=WORDING_FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3),
+        LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=15),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("wording", _wording("keyword")))
     name_category = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)

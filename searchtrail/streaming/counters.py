@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.text import fold, has_words
-from searchtrail.functions.times import activeness, day_bit, duration, floor_time, time_literal
+from searchtrail.functions.times import activeness, day_bit, duration, floor_time
 from searchtrail.labels import USER_MONTH, with_report_month
 from searchtrail.operators.merge import upsert
 from searchtrail.operators.ranking import top_k
@@ -110,13 +110,10 @@ def rank_keywords(events: DataFrame, folder: str, progress: str, every: str | No
             if first is None:
                 return
             panes.append(counts, batch)
-            first, last = first - (WINDOW - SLIDE), last + (WINDOW - SLIDE)
-            months = [month for month in panes.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
             # There are four windows per calendar day.
             touched = F.broadcast(counts.select(window_start).distinct())
             totals = (
-                panes.read(months)
-                .where(F.col("pane_start").between(time_literal(first), time_literal(last)))
+                panes.read_between("pane_start", first - (WINDOW - SLIDE), last + (WINDOW - SLIDE))
                 .select(window_start, "keyword", "searches")
                 .join(touched, "window_start", "left_semi")
                 .groupBy("window_start", "keyword")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchtrail.functions.times import duration
+from searchtrail.functions.times import duration, time_literal
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import min_before, sum_before, with_running, with_slices
 from searchtrail.sources.schemas import SEARCH_KEY
 from searchtrail.sources.scratch import materialize
-from searchtrail.sources.versioned import VersionedTable, by_date
+from searchtrail.sources.versioned import VersionedTable, by_date, by_month
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
 
@@ -24,7 +24,7 @@ _SIGHTINGS = """
     documentkey string"""
 _VERDICTS = """
     change_id bigint, documentkey string, deliveries bigint, first_ingest_at timestamp_ntz, status string,
-    createdat timestamp_ntz"""
+    clustertime timestamp_ntz"""
 # At equal times a wait opens first and closes last, which makes both of its ends inclusive.
 _OPENS, _DELIVERY, _CLOSES = range(3)
 
@@ -65,7 +65,7 @@ def verdicts(seen: DataFrame) -> DataFrame:
     deliveries = F.sum(F.when(kind == _OPENS, F.col("later")).otherwise(-F.col("later")))
     return (
         swept.where(kind != _DELIVERY)
-        .groupBy("change_id", "documentkey", "createdat")
+        .groupBy("change_id", "documentkey", seen_at.alias("clustertime"))
         .agg(
             deliveries.alias("deliveries"),
             F.when(deliveries > 0, F.min("next_delivery")).alias("first_ingest_at"),
@@ -74,8 +74,15 @@ def verdicts(seen: DataFrame) -> DataFrame:
     )
 
 
+def _of_committed_searches(seen: DataFrame) -> DataFrame:
+    """The distinct sightings, without the many deliveries that no commit can be waiting for."""
+    hashed = seen.withColumn("search_hash", F.xxhash64(*SEARCH_KEY))
+    committed = hashed.where(F.col("change_id").isNotNull()).select("search_hash").distinct()
+    return lookup(hashed, committed, ["search_hash"], "left_semi").drop("search_hash").distinct()
+
+
 def verdict_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/verdicts", _VERDICTS, by_date("createdat"))
+    return VersionedTable(spark, f"{folder}/verdicts", _VERDICTS, by_date("clustertime"))
 
 
 def match_deliveries(
@@ -84,17 +91,20 @@ def match_deliveries(
     """Keep a verdict for every commit: `missing` at first, revised whenever a delivery shows up.
 
     A stream-stream join would need watermarks, and so give different answers when one stream falls behind.
-    Both sides are kept by event date instead, and a batch revisits only the dates that it touches.
+    Both sides are stored instead, and a batch judges again only the commits whose hour it overlaps.
     """
-    seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_date("createdat"))
+    seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_month("seen_at"))
     table = verdict_table(events.sparkSession, folder)
-    search_hash = F.xxhash64(*SEARCH_KEY).alias("search_hash")
 
     def revise(rows: DataFrame, batch: Batch) -> None:
-        dates = seen.append(rows, batch)
-        stored = seen.read(dates).select("*", search_hash)
-        committed = stored.where(F.col("change_id").isNotNull()).select("search_hash").distinct()
-        relevant = lookup(stored, committed, ["search_hash"], "left_semi").drop("search_hash")
-        table.replace(verdicts(materialize(relevant.distinct())), dates, batch)
+        earliest, last = rows.agg(F.min("seen_at"), F.max("seen_at")).first()
+        if earliest is None:
+            return
+        seen.append(rows, batch)
+        first = earliest - DEADLINE
+        judged = verdicts(materialize(_of_committed_searches(seen.read_between("seen_at", first, last + DEADLINE))))
+        dates = table.partitions_between(first, last)
+        is_due = F.col("clustertime").between(time_literal(first), time_literal(last))
+        table.replace(table.read(dates).where(~is_due).unionByName(judged.where(is_due)), dates, batch)
 
     return start_batches(sightings(changes, events), revise, progress, every)

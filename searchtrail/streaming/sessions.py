@@ -70,7 +70,7 @@ def track_sessions(events: DataFrame, folder: str, progress: str, every: str | N
         with cached(search_spans(rows)) as spans:
             earliest = spans.agg(F.min("first_search_at")).first()[0]
             if earliest is not None:
-                days = [day for day in table.partitions if day >= (earliest - _GAP).date().isoformat()]
+                days = table.partitions_between(earliest - _GAP)
                 table.replace(merge_spans(table.read(days).unionByName(spans)), days, batch)
 
     return start_batches(events.select("userid", "createdat"), merge, progress, every)

@@ -14,9 +14,9 @@ from searchtrail.sources.csv_lake import write_map_snapshots
 from searchtrail.sources.endpoints import Endpoint
 from searchtrail.sources.jdbc import SqlTable, embedded_database
 from searchtrail.sources.tables import read_maps, read_table
-from searchtrail.streaming import counters, delivery, ingest, routing, runner, sessions
+from searchtrail.streaming import counters, delivery, ingest, queries, routing, runner, sessions
 from searchtrail.streaming.messages import decode_messages
-from searchtrail.streaming.replay import Feed, replay
+from searchtrail.streaming.replay import Feed, replay, split_at
 from searchtrail.streaming.replica import HistoryReplica
 from tests.support import SimulatedStop, assert_matches_sql, at, events_of, rows_of, stopping_at
 
@@ -109,6 +109,15 @@ def test_deliveries_match_whichever_side_comes_first(spark, with_a_crash, direct
     assert rows_of(verdicts, "deliveries", "first_ingest_at", "status") == [(2, at("2024-01-01"), "repeated")]
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_delivery_match", "stream_history_replica", "stream_user_sessions", "stream_sliding_keywords"]
+)
+def test_results_hold_when_batches_come_newest_first(spark, awkward_dir, monkeypatch, name):
+    mid_visit = [at("2024-10-01 00:00"), at("2024-12-01 02:35")]
+    monkeypatch.setattr(queries, "split_evenly", lambda rows, column: split_at(rows, column, mid_visit)[::-1])
+    assert_matches_sql(getattr(queries, name)(spark, awkward_dir), expected_sql(name), awkward_dir)
+
+
 def test_an_older_change_does_not_revive_a_document(spark, folder):
     feed, seen = Feed(spark, schemas.CHANGES), []
     for arrival in ((5, "delete", None), (4, "update", "older"), (6, "insert", "newer")):
