@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import duration, floor_time, micros_between
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.ordered import max_before, with_running, with_slices
 from searchtrail.sources.schemas import SEARCH_COLUMNS, SEARCH_KEY
-from searchtrail.sources.scratch import materialize
 from searchtrail.website.documents import with_reject_reason
 
 OUTAGE_MINUTES = 60
@@ -27,14 +25,15 @@ def ingest_outages(events: DataFrame, min_backlog: int = OUTAGE_BACKLOG) -> Data
     made = F.struct(F.col("createdat").alias("time"), F.lit(False).alias("is_ingest"))
     stored = F.struct(F.col("cassandra_timestamp").alias("time"), F.lit(True).alias("is_ingest"))
     ingest_time = F.when(F.col("is_ingest"), F.col("time"))
-    hours = materialize(
+    hours = (
         events.select(F.inline(F.array(made, stored)))
         .groupBy(floor_time("time", OUTAGE_MINUTES).alias("hour"))
         .agg(F.min(ingest_time).alias("first"), F.max(ingest_time).alias("last"), F.count("*").alias("searches"))
     )
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     is_long = F.col("resumed_at") > F.col("stopped_at") + duration(timedelta(minutes=OUTAGE_MINUTES))
     return (
-        with_running(with_slices(hours, [], ["hour"]), [], ["hour"], stopped_at=max_before(F.col("last")))
+        hours.withColumn("stopped_at", F.max("last").over(earlier_hours))
         .groupBy("stopped_at")
         .agg(
             F.min("first").alias("resumed_at"),

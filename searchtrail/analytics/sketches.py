@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.traffic import ingest_lag
 from searchtrail.functions.times import month_key, week_start
 from searchtrail.labels import with_category, with_report_month
-from searchtrail.operators.ordered import with_row_numbers
-from searchtrail.sources.scratch import materialize
+from searchtrail.sources.scratch import with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
 
 # 2^14 registers or hashes: a standard error under 1%, in 8 kB per day and 128 kB per category.
@@ -21,6 +20,12 @@ SKETCH_BITS = 14
 TRACKED_KEYWORDS = 10_000
 # Quantiles are off by at most 1 / RANK_ACCURACY of the rows.
 RANK_ACCURACY = 10_000
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    """Large sketches are merged in two levels, since one task cannot take one from each of a million others."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 class DailySearchers:
@@ -54,11 +59,15 @@ def heavy_keywords(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     threshold = min_share - 3.5 / TRACKED_KEYWORDS
     if threshold < 1 / TRACKED_KEYWORDS:
         raise ValueError("the share is too small for the sketch to tell")
-    top = F.expr(f"approx_top_k(keyword, {math.ceil(1.1 / threshold)}, {TRACKED_KEYWORDS})")
+    sketch = F.expr(f"approx_top_k_accumulate(keyword, {TRACKED_KEYWORDS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYWORDS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1.1 / threshold)})")
     return (
         with_report_month(events.dropna(subset="keyword"))
+        .groupBy("report_month", _merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
         .groupBy("report_month")
-        .agg(top.alias("top"), F.count("*").alias("month_searches"))
+        .agg(top.alias("top"), F.sum("searches").alias("month_searches"))
         .select("report_month", F.inline("top").alias("keyword", "searches_estimate"), "month_searches")
         .where(F.col("searches_estimate") >= threshold * F.col("month_searches"))
     )
@@ -77,14 +86,16 @@ def lag_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99))
 
 def audience_overlap(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """For every two categories, how many people searched for either and for both, from one theta sketch each."""
-    audiences = materialize(
+    audiences = (
         with_category(with_report_month(events), keyword_map, "inner")
+        .groupBy("category", _merge_group())
+        .agg(F.theta_sketch_agg(F.xxhash64("userid"), SKETCH_BITS).alias("sketch"))
         .groupBy("category")
-        .agg(F.theta_sketch_agg(F.xxhash64("userid"), SKETCH_BITS).alias("audience"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("audience"))
     )
-    numbered = materialize(with_row_numbers(audiences, [], ["category"], "number"))
-    earlier_numbers = F.sequence(F.lit(1), F.col("number") - 1)
-    later = numbered.where(F.col("number") > 1).withColumn("number", F.explode(earlier_numbers))
+    numbered = with_dense_ids(audiences.orderBy("category"), "number")
+    earlier_numbers = F.sequence(F.lit(0), F.col("number") - 1)
+    later = numbered.where(F.col("number") > 0).withColumn("number", F.explode(earlier_numbers))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return (

@@ -24,6 +24,7 @@ from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.endpoints import Endpoint
 from searchtrail.sources.jdbc import SqlTable
 from searchtrail.sources.tables import read_maps
+from searchtrail.sources.versioned import VersionedTable
 from searchtrail.streaming import counters, delivery, routing, sessions
 from searchtrail.streaming.ingest import ingest_messages, publish_changes
 from searchtrail.streaming.replica import HistoryReplica
@@ -136,17 +137,17 @@ def backfill(spark: SparkSession, source: Endpoint, table: str, quarantine: str,
 def purge_deleted(spark: SparkSession, table: str, dump: Endpoint, changes: Endpoint) -> str:
     """Remove the searches that users deleted from a versioned table of events."""
     inputs = dump.read(spark, schemas.DOCUMENTS), changes.read(spark, schemas.CHANGES)
-    return f"{purge.purge_deleted(purge.stored_events(spark, table), *inputs)} rows removed"
+    return f"{purge.purge_deleted(VersionedTable.existing(spark, table), *inputs)} rows removed"
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> list[layout.Compaction]:
     """Rewrite a versioned table of events into files near the target size."""
-    return layout.compact(purge.stored_events(spark, table), target_bytes)
+    return layout.compact(VersionedTable.existing(spark, table), target_bytes)
 
 
 def superseded(spark: SparkSession, table: str) -> str:
     """List the folders that a versioned table no longer uses, for a retention job to expire."""
-    return "\n".join(purge.stored_events(spark, table).superseded_folders())
+    return "\n".join(VersionedTable.existing(spark, table).superseded_folders())
 
 
 def log_searches(spark: SparkSession, responses: Endpoint, history: str) -> None:

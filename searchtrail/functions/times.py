@@ -7,7 +7,7 @@ depend on the session's time zone.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ _ZONE_LABEL = r"\(UTC([+-])(\d\d?)(?::(\d\d))?\)\z"
 
 
 def time_literal(moment: datetime | None) -> Column:
-    """A wall-clock time. `lit` alone would read it in this machine's zone."""
+    """A time in UTC, converted if it has a zone. `lit` would read one without in this machine's zone."""
+    if moment and moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -65,9 +67,12 @@ def shift_month(key: Column | str, months: int) -> Column:
 
 
 def month_name(year: int, month: int) -> str:
-    """yyyy-MM for a month number that may lie outside 1 to 12: month 0 is the December before."""
-    years, index = divmod(month - 1, 12)
-    return f"{year + years:04d}-{index + 1:02d}"
+    return checked_month(f"{year:04d}-{month:02d}")
+
+
+def month_before(name: str) -> str:
+    year, month = year_and_month(name)
+    return month_name(year, month - 1) if month > 1 else month_name(year - 1, 12)
 
 
 def checked_month(name: str) -> str:

@@ -25,6 +25,7 @@ def migrate_to_parquet(lake: CsvLake, output_dir: str) -> None:
     Rows without a user or a readable event time go to `quarantine` as they were written, with their folder
     and file name. Both come out of one write, so the CSV is parsed once. A rerun replaces both.
     """
+    folders.require(lake.spark, lake.path)
     rows = lake.read_all()
     is_usable = F.col("userid").isNotNull() & F.col("createdat").isNotNull()
     distinct = (

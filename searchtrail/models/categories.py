@@ -37,7 +37,8 @@ def _wording(keyword: str) -> Column:
 def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month: str) -> DataFrame:
     """Learn categories from the wording in snapshots before `holdout_month`, and label all other keywords.
 
-    `actual_category` is what the held-out snapshot says, for evaluation only.
+    `actual_category` is what the held-out snapshot says, for evaluation only. With nothing to learn from
+    there are no predictions.
     """
     spark, month = events.sparkSession, F.col("snapshot_month")
     mapped = keyword_map.withColumnRenamed("most_search", "keyword")

@@ -25,8 +25,12 @@ _BUFFERED_ENTRIES = 1_000_000
 
 
 def item_sets(memberships: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    """Each group's distinct `items`, ascending. Items are ids from a catalogue, which bounds a set's size."""
-    return memberships.groupBy(*group).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    """Each group's distinct `items`, ascending. Items are ids from a catalogue, which bounds a set's size.
+
+    Repeats are removed in a shuffle of their own, so a hot group's task receives each item only once.
+    """
+    distinct = memberships.select(*group, item).distinct()
+    return distinct.groupBy(*group).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
 def shared_counts(sets: DataFrame, at_least: int) -> DataFrame:

@@ -35,6 +35,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, *paths: str) -> None:
+    """Stop before a mistyped input path can replace good output with an empty one."""
+    for path in paths:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"{path} does not exist")
+
+
 def if_present(spark: SparkSession, path: str) -> list[str]:
     """Paths to hand to a reader, so that a folder that nothing has been written to reads as empty."""
     return [path] if exists(spark, path) else []

@@ -66,6 +66,13 @@ class VersionedTable:
             self.schema, self.partitioning = state["schema"], Partitioning(*state["partitioning"])
             self.version, self._live, self._batches = state["version"], state["live"], state["batches"]
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> VersionedTable:
+        table = cls(spark, path, schema="")
+        if not table.version:
+            raise FileNotFoundError(f"{path} is not a versioned table")
+        return table
+
     @property
     def partitions(self) -> list[str]:
         return sorted(self._live)
@@ -100,9 +107,9 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for value in wanted for folder in self._live.get(value, [])]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no longer belong to the table. Expiring them is left to the storage's owner."""
-        live = set(self.live_folders())
-        writes = [f"{self.path}/{name}" for name in folders.names(self.spark, self.path)]
+        """Folders that are not live and never will be. Expiring them is left to the storage's owner."""
+        live, under_way = set(self.live_folders()), self._next_write_prefix()
+        writes = [f"{self.path}/{name}" for name in folders.names(self.spark, self.path) if "v0" < name < under_way]
         stored = [f"{write}/{name}" for write in writes for name in folders.names(self.spark, write)]
         return [folder for folder in stored if folder not in live]
 
@@ -118,7 +125,7 @@ class VersionedTable:
         return list(staged)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: Batch | None = None) -> None:
-        """Put the rows in the place of the given partitions, or of the whole table."""
+        """Empty the given partitions, by default all, and add the rows to the partitions that they belong in."""
         self.commit(self.stage(rows), self.partitions if partitions is None else partitions, batch)
 
     def stage(self, rows: DataFrame, *, sort_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> dict[str, str]:
@@ -127,7 +134,7 @@ class VersionedTable:
         `sort_by` orders the rows of each task, without a shuffle. `split_by` names extra columns whose values
         get separate files and are not stored.
         """
-        write = f"v{self.version + 1:06d}-{uuid4().hex[:8]}"
+        write = f"{self._next_write_prefix()}-{uuid4().hex[:8]}"
         layout = [self.partitioning.name, *split_by]
         filed = rows.withColumn(self.partitioning.name, self.partition_of_row)
         if sort_by:
@@ -153,5 +160,8 @@ class VersionedTable:
         folders.publish_text(self.spark, f"{self.path}/_commits", f"{version:012d}.json", json.dumps(state))
         self.version, self._live, self._batches = version, live, batches
 
+    def _next_write_prefix(self) -> str:
+        return f"v{self.version + 1:09d}"
+
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.times import duration, floor_time
-from searchtrail.sources.scratch import cached
+from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
@@ -23,54 +23,62 @@ def session_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, _SESSIONS, by_date("last_search_at"))
 
 
-def search_spans(events: DataFrame) -> DataFrame:
-    """Each user's searches per half hour of the clock, which always belong to one session.
-
-    This leaves at most 48 rows per user and day, however much the user searches.
-    """
+def _combined(spans: DataFrame, group: Column) -> DataFrame:
     return (
-        events.groupBy("userid", floor_time("createdat", GAP_MINUTES).alias("slot"))
+        spans.groupBy("userid", group.alias("group"))
         .agg(
-            F.min("createdat").alias("first_search_at"),
-            F.max("createdat").alias("last_search_at"),
-            F.count("*").alias("searches"),
+            F.min("first_search_at").alias("first_search_at"),
+            F.max("last_search_at").alias("last_search_at"),
+            F.sum("searches").alias("searches"),
         )
-        .drop("slot")
+        .drop("group")
     )
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join each user's spans or sessions that overlap or lie within the gap of each other."""
+def _search_spans(events: DataFrame) -> DataFrame:
+    """Each user's searches per half hour of the clock, which always belong to one session.
+
+    This leaves at most 48 rows per user and day, however much the user searches.
+    """
+    time = F.col("createdat")
+    instants = events.withColumns({"first_search_at": time, "last_search_at": time, "searches": F.lit(1)})
+    return _combined(instants, floor_time(time, GAP_MINUTES))
+
+
+def _parts_of_changed_sessions(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The new spans and the stored sessions that they reach, numbered by the `session` that they form."""
     in_order = Window.partitionBy("userid").orderBy("first_search_at", "last_search_at")
     reach = F.max("last_search_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + duration(_GAP)
     return (
-        spans.withColumn("starts_session", F.col("first_search_at") > reach)
+        stored.join(spans.select("userid").distinct(), "userid", "left_semi")
+        .withColumn("is_new", F.lit(False))
+        .unionByName(spans.withColumn("is_new", F.lit(True)))
+        .withColumn("starts_session", F.col("first_search_at") > reach)
         .withColumn("session", F.count_if("starts_session").over(in_order))
-        .groupBy("userid", "session")
-        .agg(
-            F.min("first_search_at").alias("first_search_at"),
-            F.max("last_search_at").alias("last_search_at"),
-            F.sum("searches").alias("searches"),
-        )
-        .drop("session")
+        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy("userid", "session")))
+        .where("changed")
     )
 
 
 def track_sessions(events: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Keep the session table current. A late search can extend earlier sessions or join two of them.
 
-    Sessions are filed under the day they end. Those that ended before a batch's earliest search came within
-    reach cannot change, so their days are neither read nor written.
+    Sessions are filed under the day they end. A batch reads back only as far as its earliest search can
+    reach, and rewrites only the days that lose a session to a longer one.
     """
     table = session_table(events.sparkSession, folder)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             return
-        with cached(search_spans(rows)) as spans:
-            earliest = spans.agg(F.min("first_search_at")).first()[0]
-            if earliest is not None:
-                days = table.partitions_between(earliest - _GAP)
-                table.replace(merge_spans(table.read(days).unionByName(spans)), days, batch)
+        spans = materialize(_search_spans(rows))
+        earliest = spans.agg(F.min("first_search_at")).first()[0]
+        if earliest is None:
+            return
+        parts = materialize(_parts_of_changed_sessions(table.read(table.partitions_between(earliest - _GAP)), spans))
+        absorbed = parts.where(~F.col("is_new"))
+        days = table.partitions_of(absorbed)
+        kept = table.read(days).join(absorbed, ["userid", "first_search_at"], "left_anti")
+        table.replace(kept.unionByName(_combined(parts, F.col("session"))), days, batch)
 
     return start_batches(events.select("userid", "createdat"), merge, progress, every)

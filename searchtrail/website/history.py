@@ -55,7 +55,7 @@ class SearchHistory:
         An entry's user is the account that holds it, so there is no user to check.
         """
         self.add(from_embedded_history(accounts), run_time, check_user=False)
-        account_table.replace(accounts.drop("searchhistory"))
+        insert_new(account_table, accounts.drop("searchhistory"), ["_id"])
 
     def remove(self, requests: DataFrame) -> int:
         """Apply the requests that have not been applied yet, and return how many documents went.

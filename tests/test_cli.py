@@ -42,6 +42,7 @@ def test_exports_and_lake_upkeep(run):
     assert "first_load" in run("export-parquet --source @/search_log --lake @/parquet --control @/parquet_control")
     assert "first_load" in run("export-by-ingest-time --source @/search_log --lake @/all --control @/all_control")
     run("export-csv --source @/search_log --lake @/lake --run-time 2024-10-01T03:00")
+    assert "no_new_data" in run("export-csv --source @/search_log --lake @/lake --run-time 2024-10-01T10:00+07:00")
     run("migrate-lake --lake @/lake --output @/migrated")
     assert "dates repaired" in run("backfill --source @/search_log --lake @/lake --table @/table --quarantine @/strays")
     assert "rows removed" in run("purge-deleted --table @/table --dump @/search_history --changes @/search_changes")
@@ -68,6 +69,21 @@ def test_live_and_incremental_tables(tmp_path, awkward_dir, run):
     assert [any(output.rglob("*.parquet")) for output in (tmp_path / "out").iterdir()] == [True] * 6
 
 
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("report --year 2024 --month 13 --lake @ --maps @ --reports @/out", "not a month"),
+        ("report --year 2024 --month 9 --lake @/typo --maps @ --reports @/out", "does not exist"),
+        ("migrate-lake --lake @/typo --output @/out", "does not exist"),
+        ("compact --table @/search_log", "not a versioned table"),
+    ],
+)
+def test_mistyped_input_stops_before_anything_is_written(tmp_path, run, line, complaint):
+    with pytest.raises((ValueError, FileNotFoundError), match=complaint):
+        run(line)
+    assert not (tmp_path / "out").exists()
+
+
 def test_named_queries(spark, folder, awkward_dir, run):
     assert "user_lifecycle: New, retained" in run("list-queries")
     run(f"query --name user_lifecycle --data {awkward_dir} --output @/weeks")

@@ -72,7 +72,7 @@ def test_activeness_can_pass_100(spark):
 
 
 def test_month_names():
-    assert times.month_name(2025, 0) == "2024-12"
+    assert times.month_before("2025-01") == "2024-12"
     assert times.year_and_month("2024-09") == (2024, 9)
     with pytest.raises(ValueError, match="yyyy-MM"):
         times.checked_month("2024-09' OR 1=1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -46,3 +47,8 @@ def test_query(results, name):
         assert_same_table(result, pa.table(tables.sql(expected_sql(name))))
     else:
         getattr(brute_force, name)(list(zip(*result.to_pydict().values())), tables)
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

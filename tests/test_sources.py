@@ -82,6 +82,7 @@ def test_upsert_rewrites_only_touched_partitions(open_table, rows):
     table = open_table()
     assert rows_of(table.read(), "key", "value") == [(None, 20), ("a", 1), ("c", 3), ("d", 4), ("e", 5)]
     assert table.live_folders(["1", "none"]) == untouched
+    table.stage(rows(("still being written", 9, 9)))
     assert [Path(path).name for path in table.superseded_folders()] == ["of_day=2"]
 
 

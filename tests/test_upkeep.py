@@ -148,8 +148,8 @@ def test_each_delete_request_applies_once(spark, folder):
 
 def test_embedded_history_moves_once(spark, folder, awkward_dir):
     dump, table = read_table(spark, awkward_dir, "accounts"), accounts.account_table(spark, f"{folder}/accounts")
-    for run_time in ("2025-01-03", "2025-01-04"):
-        SearchHistory(spark, folder).migrate_embedded(dump, table, at(run_time))
+    for run_time, part in (("2025-01-03", dump), ("2025-01-04", dump.where("_id < 'u'"))):
+        SearchHistory(spark, folder).migrate_embedded(part, table, at(run_time))
     assert SearchHistory(spark, folder).read_with_rejected().count() == dump.select(F.explode("searchhistory")).count()
     assert rows_of(table.read()) == rows_of(dump.drop("searchhistory"))
 
