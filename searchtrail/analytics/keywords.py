@@ -35,12 +35,12 @@ def _folded_counts(events: DataFrame) -> DataFrame:
 
 def top_by_region(events: DataFrame, user_map: DataFrame, region_map: DataFrame, k: int = 10) -> DataFrame:
     """Each region's keywords of the month with the most searchers."""
-    per_user = with_report_month(events.dropna(subset="keyword")).groupBy("report_month", "userid", "keyword").count()
+    searches = with_report_month(events.dropna(subset="keyword"))
     counts = (
-        with_region(with_location(per_user, user_map), region_map)
+        with_region(with_location(searches, user_map), region_map)
         .where(F.col("region").isNotNull())
         .groupBy("report_month", "region", "keyword")
-        .agg(F.count("*").alias("users"), F.sum("count").alias("searches"))
+        .agg(F.count_distinct("userid").alias("users"), F.count("*").alias("searches"))
     )
     best = top_k(counts, ["report_month", "region"], [F.desc("users"), F.desc("searches"), "keyword"], k)
     return best.select("report_month", "region", "position", "keyword", "users", "searches")

@@ -24,6 +24,7 @@ def reconcile(events: DataFrame, lake_rows: DataFrame) -> DataFrame:
     stored = events.select(*EVENT_KEY, F.lit(1).alias("stored"), F.lit(0).alias("exported"))
     exported = with_typed_times(lake_rows).select(*EVENT_KEY, F.lit(0), F.lit(1))
     in_table, copies = F.col("stored") > 0, F.col("exported")
+    matched = F.least("stored", copies)
     return (
         stored.union(exported)
         .groupBy(*EVENT_KEY)
@@ -32,9 +33,9 @@ def reconcile(events: DataFrame, lake_rows: DataFrame) -> DataFrame:
         .agg(
             F.sum("stored").alias("stored_rows"),
             F.sum(copies).alias("exported_rows"),
-            F.count_if(in_table & (copies > 0)).alias("matched_rows"),
-            F.count_if(in_table & (copies == 0)).alias("missing_rows"),
-            F.sum(F.when(in_table & (copies > 1), copies - 1).otherwise(0)).alias("doubled_rows"),
+            F.sum(matched).alias("matched_rows"),
+            F.sum(F.col("stored") - matched).alias("missing_rows"),
+            F.sum(F.when(in_table, copies - matched).otherwise(0)).alias("doubled_rows"),
             F.sum(F.when(in_table, 0).otherwise(copies)).alias("stray_rows"),
         )
     )

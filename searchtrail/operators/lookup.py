@@ -29,8 +29,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 class HotKeys:
     """The keys that fill more than a quarter of a task, and how many ways each is split.
 
-    They number fewer than four per task, whatever the size of the facts, so the list can
-    always be broadcast.
+    They number fewer than four per task, whatever the size of the facts, so the list can always be broadcast.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
@@ -42,8 +41,8 @@ class HotKeys:
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt each fact by its content, so that a retried task sends it to the same place."""
-        salt = F.pmod(F.xxhash64(*facts.columns), F.col("_ways"))
+        """Salt each fact by its content and input partition. That parts exact copies, yet is the same on a retry."""
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
         return self._with_ways(facts).select(*facts.columns, salt.alias(SALT))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:

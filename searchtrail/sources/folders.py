@@ -94,7 +94,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def draft(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden path under `parent`. Whatever has not been renamed out of it at the end is discarded.
 
-    This is the only place where the library deletes anything.
+    This is the only place where the library deletes files.
     """
     path = f"{parent}/_draft-{uuid4().hex}"
     try:

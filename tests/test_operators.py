@@ -65,6 +65,11 @@ def test_salting_splits_only_the_hot_key(skewed):
     assert {piece["key"] for piece in pieces if piece[SALT]} == {0}
 
 
+def test_salting_parts_exact_copies(spark):
+    copies = spark.range(4_000, numPartitions=40).select(F.least("id", F.lit(0)).alias("key"))
+    assert HotKeys(copies, ["key"]).spread(copies).groupBy(SALT).count().agg(F.max("count")).first()[0] <= 1_000
+
+
 @pytest.mark.parametrize("keys, descending", [(["key"], False), (["key"], True), ([], False)])
 def test_running_aggregates_equal_a_plain_window(skewed, keys, descending):
     value = F.col("value")
