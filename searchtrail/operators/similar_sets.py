@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import top_k
 from searchtrail.session import task_count
+from searchtrail.sources.scratch import materialize
 
 # Two sets with similarity 0.25 share the leading MinHash in at least one of 16 orders 99 times in 100.
 ORDERS = 16
@@ -50,7 +51,8 @@ def similar_sets(
         )
     )
     best = top_k(found.distinct(), ["owner"], [F.desc("jaccard"), "neighbour"], k)
-    return best.select(F.col("owner").alias(owner), "neighbour", "jaccard")
+    # Spark draws new range boundaries for every action, which would move the blocks and so change the misses.
+    return materialize(best.select(F.col("owner").alias(owner), "neighbour", "jaccard"))
 
 
 def _score_blocks(

@@ -168,6 +168,12 @@ def test_a_crowd_of_identical_sets_all_find_neighbours(spark, draw):
     assert all(row.jaccard == 1 and row.neighbour != row.owner for row in found)
 
 
+def test_similar_sets_are_the_same_for_every_action(spark, draw):
+    sets = local_rows(spark, [(n, draw.sample(range(60), 4)) for n in range(3_000)], "owner int, items array<long>")
+    found = similar_sets(sets, "owner", 0.25, 5, orders=2, block_sets=8)
+    assert rows_of(found, "owner", "neighbour") == rows_of(found, "owner", "neighbour")
+
+
 def test_best_items_over_several_shards(spark):
     vectors = np.random.default_rng(0).normal(size=(30, 4))
     items = local_rows(spark, list(enumerate(vectors.tolist())), "id int, vector array<double>")
