@@ -3,68 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.batches import regrouped
 from searchtrail.operators.lookup import lookup
 from searchtrail.sources.scratch import materialize, materialize_counted
 
-# A contracted graph of this many links is a few megabytes and is finished in one step.
-REMAINDER_LINKS = 250_000
+BLOCK_LINKS = 500_000
+# Any odd multiplier permutes the 64-bit integers; this one is 2**64 divided by the golden ratio.
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Label each `node` of the links (`a`, `b`, both long) with an id for its `component`.
 
-    In every step each node joins the neighbour with the least hash, and links are rewritten between these
-    representatives. Fresh hashes shrink any graph by a constant factor per step, so even a chain takes a
-    logarithmic number of steps. Hubs cost nothing extra: the choice is a map-side aggregate.
+    In every step, each task turns what is connected within a block of its links into a star around the node
+    with the least hash. Each node then joins the best of its centres, and the stars are rewritten between
+    these parents, until no link is left. Fresh hashes shrink any graph by a constant factor per step, so even
+    a chain takes a logarithmic number of steps. Hubs cost nothing extra: the choice is a map-side aggregate.
     """
-    steps = []
-    while True:
-        parents = materialize(_least_neighbours(links, seed=len(steps)))
-        steps.append(parents)
-        links, remaining = materialize_counted(_contract(links, parents))
-        if remaining <= remainder_links:
-            break
-
-    labels = links.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
+    steps, remaining = [], True
+    while remaining:
+        to_stars = partial(_stars, seed=len(steps), block_links=block_links)
+        stars = materialize(links.select("a", "b").mapInArrow(to_stars, "node long, centre long, priority long"))
+        steps.append(materialize(stars.groupBy("node").agg(F.min_by("centre", "priority").alias("parent"))))
+        links, remaining = materialize_counted(_contract(stars.drop("priority"), steps[-1]))
+
+    labels = steps.pop().toDF("node", "component")
     for parents in reversed(steps):
-        labelled = lookup(parents, materialize(labels.withColumnRenamed("node", "parent")), ["parent"])
-        labels = labelled.select("node", F.coalesce("component", "parent").alias("component"))
+        labelled = lookup(parents, labels.toDF("parent", "component"), ["parent"])
+        labels = materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
     return labels
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and a 2-by-n array of links, the least node that each is connected to."""
+    root = np.arange(node_count)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
 
-    lesser_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("parent"))
-    return ends.groupBy("node").agg(F.min_by("parent", priority("parent")).alias("parent"))
 
+def _stars(batches: Iterator[pa.RecordBatch], seed: int, block_links: int) -> Iterator[pa.RecordBatch]:
+    for block in regrouped(batches, block_links):
+        ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
+        priorities, firsts, numbered = np.unique(_priorities(ends, seed), return_index=True, return_inverse=True)
+        nodes, centres = ends[firsts], least_connected(numbered.reshape(2, -1), len(firsts))
+        yield pa.record_batch({"node": nodes, "centre": nodes[centres], "priority": priorities[centres]})
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = lookup(links, parents.toDF(end, f"parent_{end}"), [end], "inner")
-    ends = ("parent_a", "parent_b")
-    contracted = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return contracted.where(F.col("a") != F.col("b")).distinct()
 
+def _priorities(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """A hash that differs for any two nodes."""
+    mixed = nodes.view(np.uint64) + np.uint64(seed)
+    for _ in range(3):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _SCRAMBLER
+    return mixed.view(np.int64)
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+def _contract(stars: DataFrame, parents: DataFrame) -> DataFrame:
+    for end in ("node", "centre"):
+        stars = lookup(stars, parents.toDF(end, f"{end}_parent"), [end], "inner")
+    ends = ("node_parent", "centre_parent")
+    contracted = stars.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return contracted.where(F.col("a") != F.col("b")).distinct()

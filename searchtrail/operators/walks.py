@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from searchtrail.operators.components import REMAINDER_LINKS
 from searchtrail.operators.lookup import SALT, HotKeys, lookup
 from searchtrail.operators.ranking import most_counted
 from searchtrail.session import broadcast_limit, task_count
 from searchtrail.sources.scratch import cached, checkpoint, materialize, materialize_counted
 
 _BYTES_PER_SCORE = 24
-_LABELS = "node long, label string, step int"
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -62,23 +58,18 @@ def _joined_by_source(edges: DataFrame, node_count: int) -> Iterator[Callable[[D
             yield lambda scores: placed.join(hubs.replicate(scores).hint("shuffle_hash"), ["source", SALT])
 
 
-def spread_labels(edges: DataFrame, seeds: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread the seeds' (`node`, text `label`) outward; return every reached node's `label` and `step`.
 
     In each step, an unlabelled node takes the label with the greatest weight on its incoming edges from
     labelled nodes, ties to the least label. Edges into labelled nodes have no more say and are dropped, so
-    the graph shrinks quickly. Long, thin tails are finished in one go once few enough edges are left.
+    the graph shrinks quickly. The steps go on until one reaches no new node.
     """
     newest = materialize(seeds.select("node", "label", F.lit(0).alias("step")))
     labelled = [newest]
     for step in count(1):
         open_edges = lookup(edges, newest.select(F.col("node").alias("target")), ["target"], "left_anti")
-        votes, remaining = materialize_counted(
-            lookup(open_edges, newest.select(F.col("node").alias("source"), "label"), ["source"])
-        )
-        if step > 1 and remaining <= remainder_links:
-            labelled.append(votes.coalesce(1).mapInArrow(partial(_spread_in_remainder, step=step), _LABELS))
-            break
+        votes = materialize(lookup(open_edges, newest.select(F.col("node").alias("source"), "label"), ["source"]))
         newest, reached = materialize_counted(
             votes.dropna(subset="label")
             .groupBy(F.col("target").alias("node"), "label")
@@ -91,22 +82,3 @@ def spread_labels(edges: DataFrame, seeds: DataFrame, remainder_links: int = REM
         labelled.append(newest)
         edges = votes.where(F.col("label").isNull()).drop("label")
     return reduce(DataFrame.union, labelled)
-
-
-def _spread_in_remainder(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
-    outgoing, newest, labelled = defaultdict(list), {}, {}
-    for batch in batches:
-        for edge in batch.to_pylist():
-            outgoing[edge["source"]].append((edge["target"], edge["weight"]))
-            if edge["label"] is not None:
-                newest[edge["source"]] = edge["label"]
-    while newest:
-        votes = defaultdict(Counter)
-        for source, label in newest.items():
-            for target, weight in outgoing[source]:
-                votes[target][label] += weight
-        newest = {node: max(sorted(tally), key=tally.get) for node, tally in votes.items() if node not in labelled}
-        labelled |= {node: {"node": node, "label": label, "step": step} for node, label in newest.items()}
-        step += 1
-    schema = pa.schema({"node": pa.int64(), "label": pa.string(), "step": pa.int32()})
-    yield pa.RecordBatch.from_pylist(list(labelled.values()), schema)

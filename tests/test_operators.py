@@ -114,7 +114,7 @@ def test_exact_quantiles(spark, draw):
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, draw):
     links = [*pairwise(range(600)), *((-1, leaf) for leaf in range(1_000, 1_300)), (5_000, 5_000)]
     links += [(draw.randrange(2_000, 2_300), draw.randrange(2_000, 2_300)) for _ in range(170)]
-    labels = connected_components(local_rows(spark, links, "a long, b long"), remainder_links=20)
+    labels = connected_components(local_rows(spark, links, "a long, b long"), block_links=20)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     nodes = sorted({node for link in links for node in link})
     assert sorted(members for _, members in found) == sorted(groups_of(nodes, links))
@@ -186,13 +186,13 @@ def test_best_items_over_several_shards(spark):
     assert rows_of(best, "id", "position", "item") == expected
 
 
-@pytest.mark.parametrize("remainder_links, tail", [(0, 1), (10_000, 3_000)], ids=["step by step", "long tail"])
-def test_labels_spread_by_weight_and_never_change(spark, remainder_links, tail):
+def test_labels_spread_by_weight_and_never_change(spark):
+    tail = 6
     links = [(1, 3, 1), (2, 3, 1), (1, 4, 1), (2, 4, 5), (4, 1, 99), (3, 5, 1), (4, 5, 1), (3, 6, 1), (4, 6, 2)]
     links += [(6, 5, 99), (-1, -2, 1), *((node, node + 1, 1) for node in range(6, 6 + tail))]
     edges = local_rows(spark, links, "source long, target long, weight long")
     seeds = local_rows(spark, [(1, "a"), (2, "b")], "node long, label string")
-    assert rows_of(spread_labels(edges, seeds, remainder_links)) == [
+    assert rows_of(spread_labels(edges, seeds)) == [
         *((1, "a", 0), (2, "b", 0), (3, "a", 1), (4, "b", 1), (5, "a", 2)),
         *((6 + further, "b", 2 + further) for further in range(tail + 1)),
     ]
