@@ -41,8 +41,8 @@ class HotKeys:
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt each fact by its content and input partition. That parts exact copies, yet is the same on a retry."""
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
+        """Salt each fact by its input partition. That parts exact copies, reads no column and survives a retry."""
+        salt = F.pmod(F.xxhash64(F.spark_partition_id()), F.col("_ways"))
         return self._with_ways(facts).select(*facts.columns, salt.alias(SALT))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
