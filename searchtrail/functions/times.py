@@ -116,5 +116,5 @@ def day_bit(time: Column | str) -> Column:
 
 
 def activeness(active_days: Column, period_days: int = ACTIVITY_PERIOD_DAYS) -> Column:
-    """Active days as a percentage of a fixed period, with two decimals: 31 of 30 days is `103.33`."""
-    return (active_days / period_days * 100).cast("decimal(18,2)").cast("string")
+    """Active days as a percentage of a fixed period, as text: 31 of 30 days is `103.33`, and 300 is `1,000.00`."""
+    return F.format_number((active_days / period_days * 100).cast("decimal(18,2)"), 2)

@@ -13,7 +13,7 @@ WITH cells AS (
     SELECT report_month, userid, count(DISTINCT createdat::DATE) AS active_days FROM searches GROUP BY ALL
 )
 SELECT b.report_month, u.location, b.userid, b.keyword AS Most_Search, active_days AS Number_Active_Date,
-       printf('%.2f', active_days / 30 * 100) AS Activeness, b.month, is_weekend, time_period,
+       format('{:,.2f}', active_days / 30 * 100) AS Activeness, b.month, is_weekend, time_period,
        total AS TotalSearch, 1 AS "Rank", k.category, nullif(user_name, '') AS user_name, age,
        nullif(gender, '') AS gender, nullif(subscription_type, '') AS subscription_type, registration_date,
        nullif(r.region, '') AS Region, nullif(r.time_zone, '') AS Time_Zone

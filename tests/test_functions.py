@@ -68,7 +68,7 @@ def test_parts_of_the_day_and_week(spark):
 
 
 def test_activeness_can_pass_100(spark):
-    check(spark, times.activeness, {0: "0.00", 2: "6.67", 30: "100.00", 31: "103.33"}, "long")
+    check(spark, times.activeness, {0: "0.00", 2: "6.67", 30: "100.00", 31: "103.33", 300: "1,000.00"}, "long")
 
 
 def test_month_names():
