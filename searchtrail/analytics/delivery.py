@@ -10,36 +10,32 @@ from pyspark.sql import functions as F
 from searchtrail.functions.times import duration, floor_time, micros_between
 from searchtrail.operators.lookup import lookup
 from searchtrail.sources.schemas import SEARCH_COLUMNS, SEARCH_KEY
+from searchtrail.sources.scratch import materialize
 from searchtrail.website.documents import with_reject_reason
 
 OUTAGE_MINUTES = 60
-OUTAGE_BACKLOG = 10
 
 
-def ingest_outages(events: DataFrame, min_backlog: int = OUTAGE_BACKLOG) -> DataFrame:
-    """Silences of more than an hour in the ingest, during which at least `min_backlog` searches were made.
+def ingest_outages(events: DataFrame) -> DataFrame:
+    """Silences of more than an hour in the ingest, with the `backlog` of searches made strictly within them.
 
-    The backlog tells an outage from a quiet night; it counts the searches of the clock hours that lie wholly
-    within the silence. No such silence fits inside a clock hour, so one row per hour is enough to find it.
+    A silence in which nobody searched is a quiet night, not an outage. No such silence fits inside a clock hour,
+    so one row per hour is enough to find them all, and an hour overlaps two of them at most.
     """
-    made = F.struct(F.col("createdat").alias("time"), F.lit(False).alias("is_ingest"))
-    stored = F.struct(F.col("cassandra_timestamp").alias("time"), F.lit(True).alias("is_ingest"))
-    ingest_time = F.when(F.col("is_ingest"), F.col("time"))
-    hours = (
-        events.select(F.inline(F.array(made, stored)))
-        .groupBy(floor_time("time", OUTAGE_MINUTES).alias("hour"))
-        .agg(F.min(ingest_time).alias("first"), F.max(ingest_time).alias("last"), F.count("*").alias("searches"))
+    hour = duration(timedelta(minutes=OUTAGE_MINUTES))
+    silences = materialize(
+        events.groupBy(floor_time("cassandra_timestamp", OUTAGE_MINUTES).alias("hour"))
+        .agg(F.min("cassandra_timestamp").alias("resumed_at"), F.max("cassandra_timestamp").alias("last"))
+        .select(F.lag("last").over(Window.orderBy("hour")).alias("stopped_at"), "resumed_at")
+        .where(F.col("resumed_at") > F.col("stopped_at") + hour)
+        .withColumn("hour", F.explode(F.sequence(floor_time("stopped_at", OUTAGE_MINUTES), "resumed_at", hour)))
     )
-    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    is_long = F.col("resumed_at") > F.col("stopped_at") + duration(timedelta(minutes=OUTAGE_MINUTES))
+    searches = events.select("createdat", floor_time("createdat", OUTAGE_MINUTES).alias("hour"))
     return (
-        hours.withColumn("stopped_at", F.max("last").over(earlier_hours))
-        .groupBy("stopped_at")
-        .agg(
-            F.min("first").alias("resumed_at"),
-            F.sum(F.when(F.col("first").isNull(), F.col("searches")).otherwise(0)).alias("backlog"),
-        )
-        .where(is_long & (F.col("backlog") >= min_backlog))
+        lookup(searches, silences, ["hour"], "inner")
+        .where((F.col("createdat") > F.col("stopped_at")) & (F.col("createdat") < F.col("resumed_at")))
+        .groupBy("stopped_at", "resumed_at")
+        .agg(F.count("*").alias("backlog"))
     )
 
 

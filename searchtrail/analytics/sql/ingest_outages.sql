@@ -3,6 +3,5 @@ WITH silences AS (
     FROM search_log QUALIFY resumed_at > stopped_at + INTERVAL 1 HOUR
 )
 SELECT stopped_at, resumed_at, count(*) AS backlog
-FROM silences JOIN search_log
-    ON date_trunc('hour', createdat) > stopped_at AND createdat < date_trunc('hour', resumed_at)
-GROUP BY ALL HAVING backlog >= 10
+FROM silences JOIN search_log ON createdat > stopped_at AND createdat < resumed_at
+GROUP BY ALL
