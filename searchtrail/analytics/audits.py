@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import empty_to_null
-from searchtrail.labels import USER_MONTH, with_report_month
+from searchtrail.labels import USER_MONTH
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import most_counted
-from searchtrail.plans.report import CELL, with_time_features
+from searchtrail.plans.report import as_read_from_csv, monthly_report
 from searchtrail.sources.tables import Maps
 
 MAP_KEYS = {"keyword_map": "most_search", "user_map": "userid", "region_map": "location"}
@@ -59,20 +59,22 @@ def dropped_users(lake_rows: DataFrame, user_map: DataFrame, region_map: DataFra
     )
 
 
-def misleading_top_searches(events: DataFrame) -> DataFrame:
-    """User-months in which the report's busiest cell names a keyword that was searched less than another."""
-    reported = most_counted(F.col("busiest_cell"), "keyword", "searches")
+def misleading_top_searches(lake_rows: DataFrame, maps: Maps) -> DataFrame:
+    """The reported user-months whose `Most_Search` was searched less than another keyword in the same folder."""
+    searches, maps = as_read_from_csv(lake_rows, maps)
+    reported = monthly_report(searches, maps).select(*USER_MONTH, F.col("Most_Search").alias("keyword"))
+    is_search = F.col("is_search")
+    in_report = most_counted(F.when(F.col("is_reported"), F.col("searches")), "keyword")
     top = most_counted(F.col("searches"), "keyword")
     return (
-        with_time_features(with_report_month(events))
-        .groupBy(*USER_MONTH, *CELL)
-        .count()
+        searches.select(*reported.columns, F.lit(True).alias("is_search"))
+        .union(reported.withColumn("is_search", F.lit(False)))
         .groupBy(*USER_MONTH, "keyword")
-        .agg(F.max("count").alias("busiest_cell"), F.sum("count").alias("searches"))
+        .agg(F.count_if(is_search).alias("searches"), F.bool_or(~is_search).alias("is_reported"))
         .groupBy(*USER_MONTH)
         .agg(
-            reported["keyword"].alias("reported_keyword"),
-            reported["searches"].alias("reported_searches"),
+            in_report["keyword"].alias("reported_keyword"),
+            in_report["count"].alias("reported_searches"),
             top["keyword"].alias("top_keyword"),
             top["count"].alias("top_searches"),
         )

@@ -207,7 +207,7 @@ def report_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users for whom the report's top search is not their most searched keyword."""
-    return audits.misleading_top_searches(read_table(spark, data_dir, "search_log"))
+    return audits.misleading_top_searches(read_table(spark, data_dir, "lake_rows"), read_maps(spark, data_dir))
 
 
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

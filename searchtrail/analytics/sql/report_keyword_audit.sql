@@ -1,12 +1,9 @@
-WITH cells AS (
-    SELECT strftime(createdat, '%Y-%m') AS report_month, userid, keyword, dayofweek(createdat) IN (0, 6) AS is_weekend,
-           hour(createdat) // 6 AS day_part, count(*) AS searches
-    FROM search_log GROUP BY ALL
-), keywords AS (
-    SELECT report_month, userid, keyword, max(searches) AS busiest, sum(searches)::BIGINT AS total
-           FROM cells GROUP BY ALL
+WITH totals AS (
+    SELECT folder_month AS report_month, userid, nullif(keyword, '') AS keyword, count(*) AS searches
+    FROM lake_rows GROUP BY ALL
 )
-SELECT report_month, userid, first(keyword ORDER BY busiest DESC, keyword NULLS LAST) AS reported_keyword,
-       first(total ORDER BY busiest DESC, keyword NULLS LAST) AS reported_searches,
-       first(keyword ORDER BY total DESC, keyword NULLS LAST) AS top_keyword, max(total) AS top_searches
-FROM keywords GROUP BY report_month, userid HAVING reported_searches < top_searches
+SELECT report_month, userid, Most_Search AS reported_keyword,
+       max(searches) FILTER (keyword IS NOT DISTINCT FROM Most_Search) AS reported_searches,
+       first(keyword ORDER BY searches DESC, keyword NULLS LAST) AS top_keyword, max(searches) AS top_searches
+FROM (${monthly_profile}) JOIN totals USING (report_month, userid)
+GROUP BY report_month, userid, Most_Search HAVING reported_searches < top_searches
