@@ -8,19 +8,20 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from searchtrail.functions.text import fold
 from searchtrail.labels import latest_categories, monthly_categories
 from searchtrail.operators.lookup import lookup
 from searchtrail.session import task_count
-from searchtrail.sources.scratch import materialize, materialize_counted
+from searchtrail.sources.scratch import materialize, materialize_counted, with_dense_ids
 
 WORDING_FEATURES = 1 << 13
 SEGMENTS = 8
-MAX_CATEGORIES = 1_000
 
 SEGMENT_PROFILES = "segment int, users bigint, category string, mean_share double"
 _PREDICTIONS = "keyword string, predicted_category string, confidence double, actual_category string"
@@ -77,7 +78,7 @@ def predict_categories(keyword_map: DataFrame, events: DataFrame, holdout_month:
 
 
 class Segments(NamedTuple):
-    """`members`: userid, segment, searches. `profiles`: each segment's size and mean share per category."""
+    """`members`: userid, segment, searches. `profiles`: a segment's size and mean share per category in it."""
 
     members: DataFrame
     profiles: DataFrame
@@ -85,28 +86,37 @@ class Segments(NamedTuple):
 
 def taste_segments(events: DataFrame, keyword_map: DataFrame, segments: int = SEGMENTS) -> Segments:
     """Cluster users with k-means by the share that each category has in their searches."""
-    spark = events.sparkSession
     labels = materialize(latest_categories(keyword_map))
-    categories = sorted(name for (name,) in labels.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"the keyword map has more than {MAX_CATEGORIES} categories")
-
-    mix = F.array(*(F.count_if(F.col("category") == name) / F.count("*") for name in categories))
+    categories = with_dense_ids(labels.select("category").distinct().orderBy("category"), "index")
+    numbered = materialize(lookup(labels, categories, ["category"], "inner").drop("category"))
     users, user_count = materialize_counted(
-        lookup(events.select("userid", "keyword"), labels, ["keyword"], "inner")
+        lookup(events.select("userid", "keyword"), numbered, ["keyword"], "inner")
+        .groupBy("userid", "index")
+        .count()
         .groupBy("userid")
-        .agg(F.count("*").alias("searches"), mix.cast("array<double>").alias("mix"))
+        .agg(F.sum("count").alias("searches"), F.sort_array(F.collect_list(F.struct("index", "count"))).alias("mix"))
+        .withColumn("share", F.transform("mix.count", lambda count: count / F.col("searches")))
+        .select("userid", "searches", "mix.index", "share")
     )
     assigned = users.withColumn("segment", F.lit(0))
     if user_count:
-        points = users.withColumn("features", array_to_vector("mix"))
+        points = users.withColumn("features", _sparse_vector(categories.count(), "index", "share"))
         learner = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=1e-3, seed=0)
         assigned = learner.fit(points).transform(points)
 
-    shares = F.inline(F.arrays_zip(F.lit(categories).cast("array<string>"), "mix")).alias("category", "share")
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("users"))
+    totals = assigned.select("segment", F.inline(F.arrays_zip("index", "share"))).groupBy("segment", "index")
     profiles = (
-        assigned.select("segment", shares)
-        .groupBy("segment", "category")
-        .agg(F.count("*").alias("users"), F.avg("share").alias("mean_share"))
+        totals.agg(F.sum("share").alias("total"))
+        .join(sizes, "segment")
+        .join(categories, "index")
+        .select("segment", "users", "category", (F.col("total") / F.col("users")).alias("mean_share"))
     )
     return Segments(assigned.select("userid", "segment", "searches"), profiles)
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """No built-in function makes a sparse vector, but JSON in its layout can be read as one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]

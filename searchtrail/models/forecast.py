@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 from searchtrail.sources.schemas import SEARCH_TYPES
 from searchtrail.sources.scratch import checkpoint
 
-SHAPE_DAYS = 84
 LEVEL_DAYS = 28
 
 
 def forecast_volume(events: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """A `forecast` per search type for `days` days from `first_day`, next to the `actual` count.
 
-    The forecast is a type's recent level times the weekday's factor, both learned from earlier days only.
+    The forecast is a type's recent level times the weekday's factor, which all earlier days go into.
     Medians keep a one-day spike or outage out of either. All types share the weekday factors, which makes
     those steadier when traffic is thin.
     """
     day = F.col("event_date")
-    start, end = first_day - timedelta(SHAPE_DAYS), first_day + timedelta(days - 1)
+    end = first_day + timedelta(days - 1)
     counts = (F.count_if(F.col("searchtype") == name).alias(name) for name in SEARCH_TYPES)
-    dated = events.withColumn("event_date", F.to_date("createdat")).where(day.between(start, end))
+    dated = events.withColumn("event_date", F.to_date("createdat")).where(day <= F.lit(end))
     daily = checkpoint(dated.groupBy(day).agg(*counts))
 
     # Quiet days count as 0, but the days before the log begins do not.
