@@ -3,65 +3,69 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from searchtrail.operators.ranking import top_k
 
-# About 15 MB per broadcast for vectors of a dozen numbers.
-SHARD_ITEMS = 250_000
+# A few megabytes per side for vectors of a dozen numbers.
+BLOCK_ROWS = 50_000
 _SCORES_AT_A_TIME = 4_000_000
+_BEST = pa.schema({"id": pa.int64(), "item": pa.int64(), "score": pa.float64()})
 
 
-def best_items(queries: DataFrame, items: DataFrame, k: int, shard_items: int = SHARD_ITEMS) -> DataFrame:
+def best_items(queries: DataFrame, items: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each query (`id`, `vector`, `excluded` item ids) its `k` best items (`id`, `vector`), exactly.
 
-    Returns `id`, `item`, `score` and `position`. The catalogue is counted and sent to the executors in
-    shards of bounded size. Scores exist only inside a task, which passes on `k` rows per query and shard.
-    Pass stored inputs: both are read once per shard.
+    Returns `id`, `item`, `score` and `position`. Scores exist only inside a task, which passes on `k` rows per
+    query and block of items. Pass stored inputs: both are counted first.
     """
-    spark = queries.sparkSession
-    schema = "id long, item long, score double"
-    shards = math.ceil(items.count() / shard_items)
-    candidates = []
-    for number in range(shards):
-        shard = items.where(F.pmod(F.hash("id"), F.lit(shards)) == number).toArrow().sort_by("id")
-        if len(shard):
-            ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"].combine_chunks())
-            catalogue = spark.sparkContext.broadcast((ids, vectors))
-            candidates.append(queries.mapInArrow(partial(_score, catalogue=catalogue, k=k), schema))
-    scored = reduce(DataFrame.union, candidates or [spark.createDataFrame([], schema)])
+    blocks = [math.ceil(side.count() / block_rows) for side in (queries, items)]
+    scored = in_block_pairs(queries, items, blocks, lambda *pair: _score(*pair, k), "id long, item long, score double")
     return top_k(scored, ["id"], [F.desc("score"), "item"], k)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def in_block_pairs(
+    left: DataFrame, right: DataFrame, blocks: list[int], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Deal each side into its number of `blocks` by `id`, and do `work` on every left block with every right one.
+
+    A block can be empty. Neither side is collected or broadcast.
+    """
+
+    def dealt(rows: DataFrame, own: int) -> GroupedData:
+        numbers = [F.explode(F.sequence(F.lit(0), F.lit(max(count, 1) - 1))) for count in blocks]
+        numbers[own] = F.pmod(F.hash("id"), F.lit(max(blocks[own], 1)))
+        return rows.withColumns(dict(zip(("_left", "_right"), numbers))).groupBy("_left", "_right")
+
+    return dealt(left, 0).cogroup(dealt(right, 1)).applyInArrow(lambda mine, theirs: work(mine, theirs), schema)
 
 
-def _score(batches: Iterator[pa.RecordBatch], catalogue: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    ids, vectors = catalogue.value
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _score(block: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    if not len(items):
+        return _BEST.empty_table()
+    items = items.sort_by("id")
+    ids, vectors, found = items["id"].to_numpy(), as_matrix(items["vector"]), []
     k, step = min(k, len(ids)), max(1, _SCORES_AT_A_TIME // len(ids))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            queries = batch.slice(start, step)
-            scores = _matrix(queries["vector"]) @ vectors.T
-
-            excluded = queries["excluded"].flatten().to_numpy()
-            owners = np.repeat(np.arange(len(queries)), queries["excluded"].value_lengths().to_numpy())
-            here = np.isin(excluded, ids)
-            scores[owners[here], np.searchsorted(ids, excluded[here])] = -np.inf
-
-            rows = np.repeat(np.arange(len(queries)), k)
-            columns = np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
-            best = {
-                "id": queries["id"].to_numpy()[rows].astype(np.int64),
-                "item": ids[columns].astype(np.int64),
-                "score": scores[rows, columns].astype(np.float64),
-            }
-            yield pa.record_batch(best).filter(np.isfinite(best["score"]))
+    for queries in filter(len, block.to_batches(step)):
+        scores = as_matrix(queries["vector"]) @ vectors.T
+
+        excluded = queries["excluded"].flatten().to_numpy()
+        owners = np.repeat(np.arange(len(queries)), queries["excluded"].value_lengths().to_numpy())
+        here = np.isin(excluded, ids)
+        scores[owners[here], np.searchsorted(ids, excluded[here])] = -np.inf
+
+        rows = np.repeat(np.arange(len(queries)), k)
+        columns = np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
+        best = pa.record_batch([queries["id"].take(rows), ids[columns], scores[rows, columns]], names=_BEST.names)
+        found.append(best.filter(np.isfinite(scores[rows, columns])).cast(_BEST))
+    return pa.Table.from_batches(found, _BEST)

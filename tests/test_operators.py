@@ -174,10 +174,10 @@ def test_similar_sets_are_the_same_for_every_action(spark, draw):
     assert rows_of(found, "owner", "neighbour") == rows_of(found, "owner", "neighbour")
 
 
-def test_best_items_over_several_shards(spark):
+def test_best_items_over_several_blocks(spark):
     vectors = np.random.default_rng(0).normal(size=(30, 4))
     items = local_rows(spark, list(enumerate(vectors.tolist())), "id int, vector array<double>")
-    best = best_items(items.withColumn("excluded", F.array("id", F.lit(0))), items, k=3, shard_items=8)
+    best = best_items(items.withColumn("excluded", F.array("id", F.lit(0))), items, k=3, block_rows=8)
     expected = [
         (query, position, item)
         for query, scores in enumerate(vectors @ vectors.T)
