@@ -10,67 +10,69 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ranking import top_k
 from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize
 
-# Two sets with similarity 0.25 share the leading MinHash in at least one of 16 orders 99 times in 100.
-ORDERS = 16
-BLOCK_SETS = 256
-_HASHES_PER_ORDER = 3
+# Two sets with similarity 0.25 share the MinHash of at least one of 16 bands 99 times in 100.
+BANDS = 16
+BUCKET_SETS = 512
+_FURTHER_HASHES = 2
 
 
 def similar_sets(
-    sets: DataFrame, owner: str, min_jaccard: float, k: int, orders: int = ORDERS, block_sets: int = BLOCK_SETS
+    sets: DataFrame, owner: str, min_jaccard: float, k: int, bands: int = BANDS, bucket_sets: int = BUCKET_SETS
 ) -> DataFrame:
     """Up to `k` rows per owner of `items`: a `neighbour` and their exact `jaccard`, at least `min_jaccard`.
 
-    The sets are sorted several times, each time by different MinHashes, which brings similar sets close
-    together. Each run of `block_sets` consecutive sets is scored by one small matrix product. Unlike hash
-    buckets, blocks do not grow when an item is in a third of all sets. A pair can be missed, never made up;
-    more `orders` miss fewer.
+    In each band, the sets with the same MinHash form a bucket, which is scored by one small matrix product. A
+    bucket of more than `bucket_sets` is split by further MinHashes, which keeps the most similar sets together,
+    and at last by owner, when its sets are all much alike. Buckets follow from the data alone, so the result
+    does not depend on partitioning. A pair can be missed, never made up; more `bands` miss fewer.
     """
 
     def min_hash(number: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.hash(item, "order", F.lit(number))))
+        return F.array_min(F.transform("items", lambda item: F.hash(item, "band", F.lit(number))))
 
     tasks = task_count(sets.sparkSession)
-    hashes = {f"hash_{number}": min_hash(number) for number in range(_HASHES_PER_ORDER)}
-    sort_key = ["order", *hashes, F.hash(owner, "order")]
+    stored = materialize(sets.select(F.col(owner).alias("owner"), "items").repartition(tasks, "owner"))
+    banded = stored.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    banded = banded.withColumn("bucket", F.xxhash64("band", min_hash(0)))
+    for part in [*map(min_hash, range(1, _FURTHER_HASHES + 1)), F.pmod(F.hash("owner", "band"), F.col("ways"))]:
+        sizes = banded.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_sets).alias("ways"))
+        split = F.when(F.isnull("ways"), F.col("bucket")).otherwise(F.xxhash64("bucket", part))
+        banded = lookup(banded, materialize(sizes.where(F.col("ways") > 1)), ["bucket"])
+        banded = banded.withColumn("bucket", split).drop("ways")
+
     owner_type = sets.schema[owner].dataType.simpleString()
     found = (
-        sets.repartition(tasks, owner)
-        .select(owner, "items", F.explode(F.lit(list(range(orders)))).alias("order"))
-        .withColumns(hashes)
-        .repartitionByRange(tasks, *sort_key)
-        .sortWithinPartitions(*sort_key)
-        .select(F.col(owner).alias("owner"), "items")
+        banded.repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("owner", "items"))).alias("members"))
+        .where(F.size("members") > 1)
         .mapInArrow(
-            partial(_score_blocks, min_jaccard=min_jaccard, k=k, block_sets=block_sets),
+            partial(_score_buckets, min_jaccard=min_jaccard, k=k),
             f"owner {owner_type}, neighbour {owner_type}, jaccard double",
         )
     )
     best = top_k(found.distinct(), ["owner"], [F.desc("jaccard"), "neighbour"], k)
-    # Spark draws new range boundaries for every action, which would move the blocks and so change the misses.
-    return materialize(best.select(F.col("owner").alias(owner), "neighbour", "jaccard"))
+    return best.select(F.col("owner").alias(owner), "neighbour", "jaccard")
 
 
-def _score_blocks(
-    batches: Iterator[pa.RecordBatch], min_jaccard: float, k: int, block_sets: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), block_sets):
-            block = batch.slice(start, block_sets)
-            # Where one order ends and the next begins, a block can hold an owner twice.
-            _, firsts = np.unique(block["owner"].dictionary_encode().indices, return_index=True)
-            owners, jaccard = block["owner"].take(firsts), _jaccard_matrix(block["items"].take(firsts))
+def _score_buckets(batches: Iterator[pa.RecordBatch], min_jaccard: float, k: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        found = []
+        for members in batch["members"]:
+            owners, items = members.values.flatten()
+            jaccard = _jaccard_matrix(items)
             rows, columns = np.nonzero(jaccard >= min_jaccard)
             columns = columns[np.lexsort((-jaccard[rows, columns], rows))]
             best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
             rows, columns = rows[best], columns[best]
-            yield pa.record_batch(
-                {"owner": owners.take(rows), "neighbour": owners.take(columns), "jaccard": jaccard[rows, columns]}
-            )
+            pairs = {"owner": owners.take(rows), "neighbour": owners.take(columns), "jaccard": jaccard[rows, columns]}
+            found.append(pa.record_batch(pairs))
+        yield pa.concat_batches(found)
 
 
 def _jaccard_matrix(sets: pa.ListArray) -> np.ndarray:

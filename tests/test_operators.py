@@ -21,7 +21,7 @@ from searchtrail.operators.ranking import top_k
 from searchtrail.operators.scoring import best_items
 from searchtrail.operators.similar_sets import similar_sets
 from searchtrail.operators.walks import spread_labels
-from searchtrail.session import local_rows
+from searchtrail.session import local_rows, settings
 from searchtrail.sources.scratch import with_dense_ids
 from tests.brute_force import groups_of
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -168,10 +168,13 @@ def test_a_crowd_of_identical_sets_all_find_neighbours(spark, draw):
     assert all(row.jaccard == 1 and row.neighbour != row.owner for row in found)
 
 
-def test_similar_sets_are_the_same_for_every_action(spark, draw):
+def test_similar_sets_are_the_same_under_any_partitioning(spark, draw):
     sets = local_rows(spark, [(n, draw.sample(range(60), 4)) for n in range(3_000)], "owner int, items array<long>")
-    found = similar_sets(sets, "owner", 0.25, 5, orders=2, block_sets=8)
-    assert rows_of(found, "owner", "neighbour") == rows_of(found, "owner", "neighbour")
+    results = []
+    for partitions in (2, 5):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            results.append(rows_of(similar_sets(sets.repartition(partitions), "owner", 0.25, 5, 2, bucket_sets=8)))
+    assert results[0] and results[0] == results[1]
 
 
 def test_best_items_over_several_blocks(spark):
