@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from searchtrail.operators.lookup import lookup
+from searchtrail.session import task_count
 from searchtrail.sources.scratch import materialize, materialize_counted
 
-BLOCK_ROWS = 50_000
-# Only a chain that runs through many blocks settles slowly. Blocks then grow, up to what a task holds easily.
-MAX_BLOCK_ROWS = 1_000_000
+# What a task holds easily.
+BLOCK_ROWS = 1_000_000
+# Only chains that run through several blocks stay open, so each pass merges this many blocks into one.
+_FAN_IN = 16
 
 
 def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -25,40 +27,39 @@ def admit_in_order(claims: DataFrame, order: str, keys: Sequence[str], block_row
     A claim wins when no earlier *winner* holds one of its keys. A loser reserves nothing, so ranking each
     key separately would be wrong. `order` is unique and no key is null.
 
-    Claims are cut into blocks of consecutive `order`, whatever their keys. Every block settles the claims
-    that do not depend on an earlier block, chains of any length included. The winners knock out their
-    rivals everywhere, and what is still open goes through again.
+    A claim without any rival wins by aggregation alone. The contested ones are cut into blocks of consecutive
+    `order`, at first one per task. Every block settles the claims that do not depend on an earlier block, chains
+    of any length included. The winners knock out their rivals everywhere, and what is still open goes through
+    again in fewer blocks, none of more than `block_rows`.
     """
     pending, remaining = materialize_counted(claims.select(order, *keys))
     verdict_schema = StructType([*pending.schema, StructField("won", BooleanType())])
-    winners = pending.limit(0)
+    winners, blocks = pending.limit(0), task_count(claims.sparkSession)
     while remaining:
-        blocks = math.ceil(remaining / block_rows)
+        blocks = max(blocks, math.ceil(remaining / block_rows))
+        marked = materialize(_with_rivals(pending, order, keys))
         verdicts = materialize(
-            _with_first_claims(pending, order, keys if blocks > 1 else [])
+            marked.where("contested")
             .repartitionByRange(blocks, order)
             .sortWithinPartitions(order)
             .mapInArrow(partial(_settle_block, order=order, keys=list(keys)), verdict_schema)
         )
         won, pending = verdicts.where("won").drop("won"), verdicts.where("not won").drop("won")
-        winners = winners.unionByName(won)
-        if blocks == 1:
-            break
+        winners = winners.unionByName(won).unionByName(marked.where("not contested").select(order, *keys))
         for key in keys:
             pending = lookup(pending, won.select(key), [key], "left_anti")
-        pending, still_open = materialize_counted(pending.select(order, *keys))
-        if still_open > remaining / 2:
-            block_rows = min(4 * block_rows, MAX_BLOCK_ROWS)
-        remaining = still_open
+        pending, remaining = materialize_counted(pending.select(order, *keys))
+        blocks //= _FAN_IN
     return winners
 
 
-def _with_first_claims(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Add `first_rival`, the earliest claim on any of the row's keys."""
-    marked = claims.withColumn("first_rival", F.col(order))
+def _with_rivals(claims: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """Add `first_rival`, the earliest claim on any of the row's keys, and whether any key is `contested`."""
+    marked = claims.withColumns({"first_rival": F.col(order), "contested": F.lit(False)})
     for key in keys:
-        marked = lookup(marked, claims.groupBy(key).agg(F.min(order).alias("first")), [key], "inner")
-        marked = marked.withColumn("first_rival", F.least("first_rival", "first")).drop("first")
+        shared = claims.groupBy(key).agg(F.when(F.count("*") > 1, F.min(order)).alias("first")).dropna()
+        known = {"first_rival": F.least("first_rival", "first"), "contested": F.col("contested") | F.isnotnull("first")}
+        marked = lookup(marked, shared, [key]).withColumns(known).drop("first")
     return marked
 
 

@@ -133,6 +133,13 @@ def test_admission_across_blocks_equals_one_by_one(spark, draw):
     assert rows_of(admit_in_order(rows, "seq", ["email", "name"], block_rows=100)) == expected
 
 
+def test_admission_of_a_long_chain_beside_a_name_that_a_third_want(spark):
+    claims = spark.range(60_000).selectExpr(
+        "id as seq", "if(id < 40000, id div 2, id) as email", "if(id < 40000, (id + 1) div 2, -1) as name"
+    )
+    assert rows_of(admit_in_order(claims, "seq", ["email", "name"]), "seq") == list(zip(range(0, 40_001, 2)))
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_nearest_text_misses_nothing(spark, draw, max_edits):
     words, titles = random_words(draw, 400, 10), random_words(draw, 40, 10)
