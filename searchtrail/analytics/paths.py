@@ -4,29 +4,37 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtrail.analytics.keywords import folded
-from searchtrail.functions.times import duration
+from searchtrail.functions.times import duration, floor_time
 from searchtrail.labels import latest_categories
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.ordered import max_before, with_running, with_slices
 from searchtrail.operators.walks import pagerank, spread_labels
 from searchtrail.sources.scratch import materialize, with_ids
 
 MAX_PAUSE = timedelta(minutes=30)
+_SLOT_MINUTES = 180
 _STEP = ("from_keyword", "to_keyword")
 
 
 def search_steps(events: DataFrame) -> DataFrame:
-    """`userid`, `from_keyword` and `to_keyword` for successive searches that differ and are close in time."""
-    # Ingest time only sets resends apart, so that even a flood of them can be cut into slices.
-    order = ["createdat", "keyword", "cassandra_timestamp"]
-    searches = with_slices(events.select("userid", *order), ["userid"], order)
+    """`userid`, `from_keyword` and `to_keyword` for successive searches that differ and are close in time.
+
+    Resends are dropped first, and a user's searches are ordered in slots of a few hours, so no task gets all of
+    a shared account. Searches near the end of a slot are lent to the next one, which may look back at them.
+    """
+    own_slot = floor_time("createdat", _SLOT_MINUTES)
+    next_slot = floor_time(F.col("createdat") + duration(MAX_PAUSE), _SLOT_MINUTES)
+    in_order = Window.partitionBy("userid", "slot").orderBy("createdat", "keyword")
     follows_closely = F.col("createdat") <= F.col("previous.createdat") + duration(MAX_PAUSE)
     return (
-        with_running(searches, ["userid"], order, previous=max_before(F.struct("createdat", "keyword")))
+        events.select("userid", "createdat", "keyword")
+        .distinct()
+        .withColumn("slot", F.explode(F.array_distinct(F.array(own_slot, next_slot))))
+        .withColumn("previous", F.lag(F.struct("createdat", "keyword")).over(in_order))
+        .where(F.col("slot") == own_slot)
         .where(follows_closely & (F.col("keyword") != F.col("previous.keyword")))
         .select("userid", "previous.keyword", "keyword")
         .toDF("userid", *_STEP)

@@ -55,8 +55,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     key = F.xxhash64(F.lit(0), *keys)
     point = F.struct(key.alias("key"), F.struct(*order).alias("place")).alias("_point")
     points = rows.select(point)
-    draws = _DRAWS_PER_CUT * min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS // 2)
-    drawn = points.sample(min(1.0, draws / max(rows.count(), 1)), seed=0).orderBy("_point").limit(2 * draws)
+    draws = _DRAWS_PER_CUT * min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS)
+    drawn = points.withColumn("_lot", F.rand(seed=0)).orderBy("_lot").limit(draws).orderBy("_point")
     cuts = drawn.select("_point.key", F.to_json("_point", _JSON_OPTIONS)).collect()[_DRAWS_PER_CUT::_DRAWS_PER_CUT]
 
     # Binary search, with one projection per level of the search tree so that it runs as generated code.

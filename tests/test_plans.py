@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from searchtrail.analytics.paths import search_steps
 from searchtrail.catalogue import named_queries
 from searchtrail.labels import with_report_month
 from searchtrail.plans.report import busiest_cells
+from searchtrail.session import settings
 from searchtrail.sources.tables import read_table
 from searchtrail.streaming.messages import decode_messages
-from tests.support import plan_of
+from tests.support import WITHOUT_BROADCAST, plan_of
 
 
 @pytest.mark.parametrize(
@@ -18,13 +20,17 @@ from tests.support import plan_of
         ("activity_streaks", ["keyword", "cassandra_timestamp"]),
         ("audience_cube", ["searchtype", "cassandra_timestamp", "user_name"]),
         ("content_exposure", ["title", "poster_path", "query_text"]),
+        ("local_time_habits", ["keyword", "searchtype", "cassandra_timestamp"]),
         ("resolve_users", ["password", "searchhistory", "keyword"]),
         ("top_keyword_profile", ["searchtype", "cassandra_timestamp"]),
+        ("top_keywords_by_region", ["searchtype", "cassandra_timestamp"]),
         ("zero_result_queries", ["title", "poster_path"]),
     ],
 )
-def test_scans_leave_out_unneeded_columns(spark, awkward_dir, name, unneeded):
-    plan = plan_of(named_queries()[name](spark, awkward_dir))
+@pytest.mark.parametrize("session", [{}, WITHOUT_BROADCAST], ids=["broadcast", "salted"])
+def test_scans_leave_out_unneeded_columns(spark, awkward_dir, session, name, unneeded):
+    with settings(spark, session):
+        plan = plan_of(named_queries()[name](spark, awkward_dir))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     assert read and read.isdisjoint(unneeded)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
@@ -35,6 +41,10 @@ def test_the_report_scans_the_searches_once(spark, awkward_dir):
     assert plan.count("ReadSchema") == 1 and "Join" not in plan and "Window" not in plan
 
 
+def test_search_steps_scan_the_log_once(spark, awkward_dir):
+    assert plan_of(search_steps(read_table(spark, awkward_dir, "search_log"))).count("ReadSchema") == 1
+
+
 def test_messages_are_parsed_once_even_under_a_filter(spark, awkward_dir):
     usable = decode_messages(read_table(spark, awkward_dir, "topic_messages")).where("reason is null")
     assert plan_of(usable).count("from_json") == 1
