@@ -62,20 +62,20 @@ def export_csv(
     spark: SparkSession, source: Endpoint, lake: str, run_time: datetime | None = None, control: str | None = None
 ) -> exports.ExportRun:
     """Export the searches after the stored event-time mark to the CSV lake."""
-    events = exports.ingested_by(source.read(spark, schemas.EVENTS), run_time)
+    events = exports.ingested_by(source.read_events(spark), run_time)
     return exports.csv_export(spark, lake, control).run(events)
 
 
 def export_parquet(spark: SparkSession, source: Endpoint, lake: str, control: str) -> exports.ExportRun:
     """Export the searches from the stored event-time mark onward to a Parquet lake."""
-    return exports.parquet_export(spark, lake, control).run(source.read(spark, schemas.EVENTS))
+    return exports.parquet_export(spark, lake, control).run(source.read_events(spark))
 
 
 def export_by_ingest_time(
     spark: SparkSession, source: Endpoint, lake: str, control: str, run_time: datetime | None = None
 ) -> exports.ExportRun:
     """Export to a Parquet lake on an ingest-time mark, which loses no late search."""
-    events = exports.ingested_by(source.read(spark, schemas.EVENTS), run_time)
+    events = exports.ingested_by(source.read_events(spark), run_time)
     return exports.ingest_time_export(spark, lake, control).run(events)
 
 
@@ -208,14 +208,14 @@ def replicate(
     """Keep a copy of the search history current from its dump and its change feed."""
     replica = HistoryReplica(spark, output)
     replica.load_dump(dump.read(spark, schemas.DOCUMENTS))
-    replica.follow(changes.read_stream(spark, schemas.CHANGES), progress, every).awaitTermination()
+    replica.follow(changes.read_changes(spark), progress, every).awaitTermination()
 
 
 def match_deliveries(
     spark: SparkSession, changes: Endpoint, events: Endpoint, output: str, progress: str, every: str | None = None
 ) -> None:
     """Flag the stored documents whose search does not reach the event table within an hour."""
-    streams = changes.read_stream(spark, schemas.CHANGES), events.read_stream(spark, schemas.EVENTS)
+    streams = changes.read_changes(spark), events.read_stream(spark, schemas.EVENTS)
     delivery.match_deliveries(*streams, output, progress, every).awaitTermination()
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from searchtrail.functions.times import utc_wall_clock
-from searchtrail.sources import schemas
+from searchtrail.functions.times import parse_iso, utc_wall_clock
+from searchtrail.sources import folders, schemas
 
 _FILE_FORMATS = {"parquet", "orc", "json", "csv"}
+_MESSAGE_COLUMNS = {"partition": "msg_partition", "offset": "msg_offset", "timestamp": "sent_at", "value": "payload"}
 
 
 @dataclass(frozen=True)
@@ -37,21 +38,30 @@ class Endpoint:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._load(spark.read, schema)
 
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        """An event table, with its `ingest_date` if it is a folder that is laid out by that."""
+        by_date = self.format in _FILE_FORMATS and folders.partitions(spark, self.options["path"], "ingest_date")
+        return self.read(spark, f"{schemas.EVENTS}, ingest_date date" if by_date else schemas.EVENTS)
+
     def read_stream(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._load(spark.readStream, schema)
 
+    def read_changes(self, spark: SparkSession) -> DataFrame:
+        """The change feed as a stream. JSON and connectors speak in the document store's own member names."""
+        if self.format in ("parquet", "orc"):
+            return self.read_stream(spark, schemas.CHANGES)
+        reader = spark.readStream.format(self.format).options(**self.options)
+        return changes_of(reader.schema(schemas.STORE_EVENTS).load())
+
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        """A topic as a stream of `msg_offset`, `sent_at` and `payload`.
+        """A topic as a stream of `msg_partition`, `msg_offset`, `sent_at` and `payload`.
 
         It can be a Kafka subscription, a text folder with one message per line (which knows no offsets or
-        times), or a table that already has these columns.
+        times), or a table that already has the last three columns.
         """
         if self.format not in ("kafka", "text"):
-            return self.read_stream(spark, schemas.MESSAGES)
-        records = spark.readStream.format(self.format).options(**self.options).load()
-        position = ["offset", "timestamp"] if self.format == "kafka" else [F.lit(None), F.lit(None)]
-        messages = records.select(*position, "value").toDF("msg_offset", "sent_at", "payload")
-        return conform(messages, schemas.MESSAGES)
+            return messages_of(self.read_stream(spark, schemas.MESSAGES))
+        return messages_of(spark.readStream.format(self.format).options(**self.options).load())
 
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()
@@ -64,6 +74,22 @@ class Endpoint:
         return conform((reader.schema(schema) if self.format in _FILE_FORMATS else reader).load(), schema)
 
 
+def changes_of(store_events: DataFrame) -> DataFrame:
+    """The store's own events in the columns of the change feed. Members that an event lacks are null."""
+    document = F.col("fullDocument").withField("createdAt", parse_iso(F.col("fullDocument.createdAt")))
+    renamed = store_events.select(
+        F.col("_id").try_cast("long"), parse_iso(F.col("clusterTime")), "operationType", "documentKey._id", document
+    )
+    return conform(renamed.toDF(*StructType.fromDDL(schemas.CHANGES).names), schemas.CHANGES)
+
+
+def messages_of(records: DataFrame) -> DataFrame:
+    """A broker's records under this library's names. What the source does not know is null."""
+    renamed = records.withColumnsRenamed(_MESSAGE_COLUMNS)
+    unknown = {name: F.lit(None) for name in _MESSAGE_COLUMNS.values() if name not in renamed.columns}
+    return conform(renamed.withColumns(unknown), f"msg_partition int, {schemas.MESSAGES}")
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select and cast the declared columns. A connector's instants become wall-clock times in UTC."""
     instants = {column.name.lower() for column in rows.schema if column.dataType == TimestampType()}

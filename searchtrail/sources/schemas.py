@@ -22,11 +22,18 @@ DOCUMENTS = f"_id string, userid string, {HISTORY_ENTRY}"
 CHANGES = f"""
     change_id bigint, clustertime timestamp_ntz, operationtype string, documentkey string,
     fulldocument struct<{DOCUMENTS}>"""
+# The same changes as the document store itself writes them, with times as ISO text.
+STORE_EVENTS = """
+    _id string, clusterTime string, operationType string, documentKey struct<_id string>,
+    fullDocument struct<
+        _id string, userId string, id bigint, image string, title string, searchType string, keyword string,
+        createdAt string>"""
 MESSAGES = "msg_offset bigint, sent_at timestamp_ntz, payload binary"
 RESPONSES = """
     request_id bigint, requested_at timestamp_ntz, userid string, searchtype string, query_text string,
     results array<struct<id bigint, title string, name string, poster_path string, profile_path string>>"""
 DELETE_REQUESTS = "delete_id bigint, requested_at timestamp_ntz, userid string, id bigint"
+ERASURE_REQUESTS = "erasure_id bigint, requested_at timestamp_ntz, userid string"
 
 ACCOUNTS = f"""
     _id string, username string, email string, password string, image string,
@@ -55,6 +62,7 @@ TABLES = {
     "topic_messages": MESSAGES,
     "search_responses": RESPONSES,
     "delete_requests": DELETE_REQUESTS,
+    "erasure_requests": ERASURE_REQUESTS,
     "accounts": ACCOUNTS,
     "signups": SIGNUPS,
     **{name: f"{schema}, snapshot_month string" for name, schema in MAP_FILES.items()},

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.session import on_all_cores
 from searchtrail.sources import folders, schemas
-from searchtrail.sources.endpoints import Endpoint
+from searchtrail.sources.endpoints import Endpoint, messages_of
 from searchtrail.sources.scratch import scratch_folder
 from searchtrail.sources.tables import read_maps, read_table
 from searchtrail.sources.writers import Batch
@@ -44,7 +44,7 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusable messages of the topic, each with the reason why."""
     folder = scratch_folder(spark, "quarantine")
-    decoded = decode_messages(on_all_cores(read_table(spark, data_dir, "topic_messages")))
+    decoded = decode_messages(on_all_cores(messages_of(read_table(spark, data_dir, "topic_messages"))))
     ingest.quarantine_messages(decoded, folder, Batch("backlog", 1))
     payload_bytes = F.zeroifnull(F.length("payload")).alias("payload_bytes")
     return ingest.read_quarantine(spark, folder).select("msg_offset", "sent_at", payload_bytes, "reason")

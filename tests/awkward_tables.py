@@ -18,6 +18,7 @@ from searchtrail.sources import schemas
 from tests.support import at
 
 USERS = ["shared"] * 8 + ["", " ", "U1", "ü:2", *(f"u{number}" for number in range(12))]
+ERASED = ["u1", "u1", "u3", "u7", "ü:2", " ", "", None, "unknown", 'u2", "searchType']
 TITLES = ["alpha", "alphas", "beta", "Beta", "gamma ray", "a", "ab", "o'neil, \"jr\"", "ночь 🌙", "ｚ"]
 TITLES += ["long " * 80 + "end"]
 ODD_TEXT = [None, "", " ", "null", "NaN", " Alpha\t", "ALPHA", "gamma \v\n ray", "gamma\xa0ray", "a\r\nb", "x\\", "#1"]
@@ -60,6 +61,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "accounts": [_account(draw, userid, documents) for userid in sorted(set(USERS) - {"u3"})],
         "signups": [_signup(draw, seq) for seq in draw.sample(range(-50, 500), 150)],
         **_maps(draw),
+        "erasure_requests": [(number, _time(draw), userid) for number, userid in enumerate(ERASED)],
     }
 
 
