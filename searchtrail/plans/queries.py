@@ -47,7 +47,7 @@ def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(lake.restore, read_table(spark, data_dir, "lake_rows"), keep_file_names=False),
         partial(write_map_snapshots, read_maps(spark, data_dir), maps_dir),
     )
-    report.write_all_reports(lake, maps_dir, reports_dir)
+    report.write_reports(lake, maps_dir, reports_dir, lake.months())
     return report.read_reports(spark, reports_dir)
 
 

@@ -106,3 +106,10 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def scan_metrics(frame: DataFrame) -> dict[str, int]:
+    """Run a plan that has one scan and no shuffle, and return the files and rows that it read."""
+    frame.collect()
+    metrics = frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}

@@ -1,5 +1,6 @@
 """Streams that die between writing a batch and recording it, and sources that come in an awkward order."""
 
+import json
 from functools import partial
 
 import pytest
@@ -11,7 +12,7 @@ from searchtrail.plans.warehouse import read_warehouse
 from searchtrail.session import local_rows
 from searchtrail.sources import schemas
 from searchtrail.sources.csv_lake import write_map_snapshots
-from searchtrail.sources.endpoints import Endpoint
+from searchtrail.sources.endpoints import Endpoint, messages_of
 from searchtrail.sources.jdbc import SqlTable, embedded_database
 from searchtrail.sources.tables import read_maps, read_table
 from searchtrail.streaming import counters, delivery, ingest, queries, routing, runner, sessions
@@ -150,13 +151,39 @@ def test_every_message_is_stored_or_quarantined_once(spark, folder, with_a_crash
     assert rows_of(rejected) == rows_of(messages.join(events, "msg_offset", "left_anti"))
 
 
-def test_rows_for_a_keyed_event_table_get_distinct_keys(spark, folder):
-    payload = b'{"userId": "u", "searchType": "tv", "keyword": "k", "createdAt": "2024-01-01T00:00:00"}'
-    messages = local_rows(spark, [(offset, at("2024-01-01"), payload) for offset in range(3)], schemas.MESSAGES)
-    feed = Feed(spark, schemas.MESSAGES, [messages])
-    table = Endpoint("jdbc", {"url": embedded_database(spark), "dbtable": "events"})
+@pytest.mark.parametrize("sink", ["folder", "connector"])
+def test_simultaneous_searches_get_distinct_keys_in_offset_order(spark, folder, sink):
+    payload = b'{"userId": "u", "searchType": "tv", "keyword": "%d", "createdAt": "2024-01-01T00:00:00"}'
+    messages = local_rows(spark, [(n, at("2024-01-01"), payload % -n) for n in range(3)], schemas.MESSAGES)
+    feed, table = Feed(spark, schemas.MESSAGES, [messages]), Endpoint.folder(f"{folder}/events")
+    if sink == "connector":
+        table = Endpoint("jdbc", {"url": embedded_database(spark), "dbtable": "events"})
     replay(lambda: ingest.ingest_messages(spark, feed.endpoint, table, f"{folder}/bad", f"{folder}/progress"), feed)
-    assert table.read(spark, schemas.EVENTS).select(*schemas.EVENT_KEY).distinct().count() == 3
+    by_stamp = dict(rows_of(table.read_events(spark), "cassandra_timestamp", "keyword"))
+    assert list(by_stamp.values()) == ["0", "-1", "-2"]
+
+
+def test_broker_records_keep_their_partition(spark):
+    columns = "key binary, value binary, topic string, partition int, offset bigint"
+    records = local_rows(spark, [(None, b"{}", "user_log", 3, 7)], columns)
+    messages = messages_of(records.selectExpr("*", "timestamp_seconds(60) as timestamp"))
+    assert messages.columns == ["msg_partition", "msg_offset", "sent_at", "payload"]
+    assert rows_of(messages) == [(3, 7, at("1970-01-01 00:01"), b"{}")]
+
+
+def test_the_store_s_own_events_are_published_and_misnamed_ones_stop_the_job(spark, tmp_path):
+    document = {"userId": "u", "searchType": "tv", "keyword": "k", "createdAt": "2024-01-01T00:00:00.000001"}
+    (tmp_path / "changes").mkdir()
+    source, topic = Endpoint.parse(f"json?path={tmp_path}/changes"), Endpoint.folder(f"{tmp_path}/topic", "text")
+
+    def publish(name: str, event: dict) -> None:
+        (tmp_path / "changes" / name).write_text(json.dumps(event))
+        ingest.publish_changes(spark, source, topic, f"{tmp_path}/progress").awaitTermination()
+
+    publish("1.json", {"_id": {"_data": "token"}, "operationType": "insert", "fullDocument": document})
+    assert [json.loads(line) for (line,) in rows_of(spark.read.text(f"{tmp_path}/topic"))] == [document]
+    with pytest.raises(Exception, match="has no operationType"):
+        publish("2.json", {"operation_type": "insert", "full_document": document})
 
 
 def test_json_is_read_strictly(spark):
@@ -190,3 +217,17 @@ def test_the_pipeline_finishes_after_stops_in_two_stages(spark, folder, awkward_
         pipeline.run()
     months = [audit.report_month for audit in pipeline.run()]
     assert_matches_sql(read_warehouse(table, months), expected_sql("changes_to_warehouse"), awkward_dir)
+
+
+def test_two_deliveries_give_the_warehouse_the_same_rows_as_one(spark, folder, awkward_dir):
+    changes = read_table(spark, awkward_dir, "search_changes")
+    table = SqlTable(spark, embedded_database(spark), "report")
+    is_late = "month(fulldocument.createdat) <=> 9 and change_id % 2 = 0"
+    feed = Feed(spark, schemas.CHANGES, [changes.where(f"not ({is_late})"), changes.where(is_late)])
+    write_map_snapshots(read_maps(spark, awkward_dir), f"{folder}/maps")
+    pipeline, loaded = Pipeline(spark, feed.endpoint, f"{folder}/maps", folder, table), []
+    for _ in range(3):
+        feed.deliver_next()
+        loaded.append([audit.report_month for audit in pipeline.run()])
+    assert loaded[1:] == [["2024-09"], []]
+    assert_matches_sql(read_warehouse(table, loaded[0]), expected_sql("changes_to_warehouse"), awkward_dir)
