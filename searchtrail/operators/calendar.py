@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,9 @@ def with_empty_periods(rows: DataFrame, column: str, step_days: int = 1) -> Data
     dates = F.sequence(F.min(column), F.max(column), F.expr(f"INTERVAL {step_days} DAY"))
     calendar = rows.agg(dates.alias("dates")).select(F.explode("dates").alias(column))
     return rows.unionByName(calendar, allowMissingColumns=True)
+
+
+def dates_reached(rows: DataFrame, first: Column, last: Column) -> list[str]:
+    """The dates that some row's span of time touches, as partitions by date are named. A late row adds only its own."""
+    dates = rows.select(F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("date")).distinct()
+    return [name for (name,) in dates.select(F.col("date").cast("string")).collect()]

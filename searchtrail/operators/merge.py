@@ -5,16 +5,51 @@ Keys are unique and compare with null equal to null. A key always belongs to the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.operators.lookup import lookup
 from searchtrail.session import fits_broadcast
+from searchtrail.sources import folders
 from searchtrail.sources.scratch import cached
 from searchtrail.sources.versioned import VersionedTable
 from searchtrail.sources.writers import Batch
 
+# A partition is rewritten when its pending changes reach this share of its size, or come from this many batches.
+REWRITE_SHARE = 0.1
+REWRITE_BATCHES = 100
+
+
+class MergeOnRead:
+    """A table that takes changes by appending them. `merge` reduces any of its rows to one per key.
+
+    Even a small batch can touch every partition, and rewriting them all each time would cost the whole table.
+    So a partition is rewritten only once its changes are worth it; until then they are merged in when it is read.
+    """
+
+    def __init__(self, table: VersionedTable, merge: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self.merge = merge
+
+    def read(self) -> DataFrame:
+        changed = {name for name in self.table.partitions if len(self.table.live_folders([name])) > 1}
+        return self.table.read(set(self.table.partitions) - changed).unionByName(self.merge(self.table.read(changed)))
+
+    def add(self, changes: DataFrame, batch: Batch) -> None:
+        if due := list(filter(self._is_worth_rewriting, self.table.append(self.merge(changes), batch))):
+            self.table.replace(self.merge(self.table.read(due)), due)
+
+    def _is_worth_rewriting(self, name: str) -> bool:
+        base, *changes = (folders.usage(self.table.spark, folder).size for folder in self.table.live_folders([name]))
+        return sum(changes) >= REWRITE_SHARE * base or len(changes) >= REWRITE_BATCHES
+
+
+def read_matching(table: VersionedTable, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys`, whose columns decide the partition. Only those are read."""
+    return lookup(table.read(table.partitions_of(keys)), keys, keys.columns, "left_semi")
+
 
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
     """Insert the rows, overwriting stored rows that have the same key."""

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.functions.times import time_literal
 from searchtrail.sources import folders
 from searchtrail.sources.writers import Batch, gathered
 
@@ -85,16 +83,6 @@ class VersionedTable:
         """The partitions that the rows belong in: one value per date, month or bucket."""
         return [value for (value,) in rows.select(self.partition_of_row).distinct().collect()]
 
-    def partitions_between(self, first: datetime, last: datetime = datetime.max) -> list[str]:
-        """For a table by date or month, the partitions that overlap the span."""
-        start, end = first.isoformat(), last.isoformat()
-        return [value for value in self.partitions if start[: len(value)] <= value <= end]
-
-    def read_between(self, column: str, first: datetime, last: datetime) -> DataFrame:
-        """The rows of a span, both ends included, of the time column that the table is partitioned by."""
-        in_span = F.col(column).between(time_literal(first), time_literal(last))
-        return self.read(self.partitions_between(first, last)).where(in_span)
-
     def last_batch(self, writer: str) -> int | None:
         return self._batches.get(writer)
 

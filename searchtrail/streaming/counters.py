@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from searchtrail.functions.text import fold, has_words
 from searchtrail.functions.times import activeness, day_bit, duration, floor_time
 from searchtrail.labels import USER_MONTH, with_report_month
-from searchtrail.operators.merge import upsert
+from searchtrail.operators.calendar import dates_reached
+from searchtrail.operators.merge import MergeOnRead, upsert
 from searchtrail.operators.ranking import top_k
-from searchtrail.sources import folders
 from searchtrail.sources.scratch import cached
-from searchtrail.sources.versioned import VersionedTable, by_month
-from searchtrail.sources.writers import Batch, append_batch
+from searchtrail.sources.versioned import Partitioning, VersionedTable, by_date, by_month
+from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
 
 WINDOW = timedelta(hours=24)
@@ -27,8 +27,8 @@ _HOURLY = """
     hour_start timestamp_ntz, searchtype string, searches bigint, late_searches bigint,
     last_search_at timestamp_ntz"""
 _PROFILES = """
-    report_month string, userid string, searches bigint, active_days bigint, activeness string,
-    last_search_at timestamp_ntz, last_keyword string"""
+    report_month string, userid string, searches bigint, day_bits int,
+    latest struct<createdat timestamp_ntz, cassandra_timestamp timestamp_ntz, keyword string>"""
 _PANES = "pane_start timestamp_ntz, keyword string, searches bigint"
 _RANKING = "window_start timestamp_ntz, position int, keyword string, searches bigint"
 
@@ -54,33 +54,36 @@ def count_hourly(events: DataFrame, folder: str, progress: str, every: str | Non
 
 
 def track_profiles(events: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
-    """Append the new state of every user-month that a batch changes, so a batch costs only its own size.
+    """Append what each batch adds to a user's month: a count, 31 day bits and the latest search.
 
-    The state is one short row per user and month: a count, 31 day bits and the latest search.
+    These add up in any order, so the stream keeps no state and a batch costs only its own size.
     """
-    latest = F.max(F.struct("createdat", "cassandra_timestamp", "keyword"))
-    active_days = F.bit_count(F.bit_or(day_bit("createdat"))).cast("long")
-    profiles = (
-        with_report_month(events)
-        .groupBy(*USER_MONTH)
-        .agg(
-            F.count("*").alias("searches"),
-            active_days.alias("active_days"),
-            activeness(active_days).alias("activeness"),
-            latest["createdat"].alias("last_search_at"),
-            latest["keyword"].alias("last_keyword"),
-        )
+    searches = with_report_month(events).select(
+        *USER_MONTH,
+        F.lit(1).alias("searches"),
+        day_bit("createdat").alias("day_bits"),
+        F.struct("createdat", "cassandra_timestamp", "keyword").alias("latest"),
     )
+    return start_batches(searches, _profiles(events.sparkSession, folder).add, progress, every)
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        append_batch(changed, folder, batch.folder, ["report_month"])
 
-    return start_batches(profiles, store, progress, every, output_mode="update")
+def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    active_days = F.bit_count("day_bits").cast("long")
+    totals = _profiles(spark, folder).read()
+    return totals.select(
+        *USER_MONTH,
+        "searches",
+        active_days.alias("active_days"),
+        activeness(active_days).alias("activeness"),
+        F.col("latest.createdat").alias("last_search_at"),
+        F.col("latest.keyword").alias("last_keyword"),
+    )
 
 
-def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The current profiles. Every change adds searches, so the newest state is the one with the most."""
-    return top_k(folders.read_parquet(spark, folder, _PROFILES), USER_MONTH, [F.desc("searches")], 1).drop("position")
+def _profiles(spark: SparkSession, folder: str) -> MergeOnRead:
+    sums = F.sum("searches").alias("searches"), F.bit_or("day_bits").alias("day_bits"), F.max("latest").alias("latest")
+    table = VersionedTable(spark, folder, _PROFILES, Partitioning("event_month", "report_month"))
+    return MergeOnRead(table, lambda parts: parts.groupBy(*USER_MONTH).agg(*sums))
 
 
 def keyword_ranking(spark: SparkSession, folder: str) -> VersionedTable:
@@ -93,10 +96,11 @@ def rank_keywords(events: DataFrame, folder: str, progress: str, every: str | No
     Counts are stored once per six-hour pane rather than once per window, and only the windows that a batch
     touches are ranked again.
     """
-    panes = VersionedTable(events.sparkSession, f"{folder}/panes", _PANES, by_month("pane_start"))
+    panes = VersionedTable(events.sparkSession, f"{folder}/panes", _PANES, by_date("pane_start"))
     ranking = keyword_ranking(events.sparkSession, folder)
     starts = [F.col("pane_start") - duration(SLIDE * back) for back in range(WINDOW // SLIDE)]
     window_start = F.explode(F.array(*starts)).alias("window_start")
+    overlap = duration(WINDOW - SLIDE)
 
     def refresh(rows: DataFrame, batch: Batch) -> None:
         counts = (
@@ -106,14 +110,11 @@ def rank_keywords(events: DataFrame, folder: str, progress: str, every: str | No
             .agg(F.count("*").alias("searches"))
         )
         with cached(counts):
-            first, last = counts.agg(F.min("pane_start"), F.max("pane_start")).first()
-            if first is None:
-                return
             panes.append(counts, batch)
             # There are four windows per calendar day.
             touched = F.broadcast(counts.select(window_start).distinct())
             totals = (
-                panes.read_between("pane_start", first - (WINDOW - SLIDE), last + (WINDOW - SLIDE))
+                panes.read(dates_reached(counts, F.col("pane_start") - overlap, F.col("pane_start") + overlap))
                 .select(window_start, "keyword", "searches")
                 .join(touched, "window_start", "left_semi")
                 .groupBy("window_start", "keyword")

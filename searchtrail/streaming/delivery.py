@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchtrail.functions.times import duration, time_literal
+from searchtrail.functions.times import duration
+from searchtrail.operators.calendar import dates_reached
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import min_before, sum_before, with_running, with_slices
 from searchtrail.sources.schemas import SEARCH_KEY
 from searchtrail.sources.scratch import materialize
-from searchtrail.sources.versioned import VersionedTable, by_date, by_month
+from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
 
@@ -91,20 +92,17 @@ def match_deliveries(
     """Keep a verdict for every commit: `missing` at first, revised whenever a delivery shows up.
 
     A stream-stream join would need watermarks, and so give different answers when one stream falls behind.
-    Both sides are stored instead, and a batch judges again only the commits whose hour it overlaps.
+    Both sides are stored instead, and a batch judges again only the dates of commits that it can concern.
     """
-    seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_month("seen_at"))
+    seen = VersionedTable(events.sparkSession, f"{folder}/sightings", _SIGHTINGS, by_date("seen_at"))
     table = verdict_table(events.sparkSession, folder)
 
     def revise(rows: DataFrame, batch: Batch) -> None:
-        earliest, last = rows.agg(F.min("seen_at"), F.max("seen_at")).first()
-        if earliest is None:
-            return
         seen.append(rows, batch)
-        first = earliest - DEADLINE
-        judged = verdicts(materialize(_of_committed_searches(seen.read_between("seen_at", first, last + DEADLINE))))
-        dates = table.partitions_between(first, last)
-        is_due = F.col("clustertime").between(time_literal(first), time_literal(last))
-        table.replace(table.read(dates).where(~is_due).unionByName(judged.where(is_due)), dates, batch)
+        earliest = F.col("seen_at") - duration(DEADLINE)
+        due = dates_reached(rows, earliest, F.col("seen_at"))
+        evidence = seen.read(dates_reached(rows, earliest, F.date_add("seen_at", 1)))
+        judged = verdicts(materialize(_of_committed_searches(evidence)))
+        table.replace(judged.where(table.partition_of_row.isin(due)), due, batch)
 
     return start_batches(sightings(changes, events), revise, progress, every)

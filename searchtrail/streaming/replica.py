@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchtrail.operators.merge import MergeOnRead
 from searchtrail.operators.ranking import top_k
-from searchtrail.sources import folders, schemas
+from searchtrail.sources import schemas
 from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
 
-# A bucket is rewritten when its pending changes reach this share of its size, or come from this many batches.
-REWRITE_SHARE = 0.1
-REWRITE_BATCHES = 100
-
 _REPLICA = f"{schemas.DOCUMENTS}, last_change_id bigint, deleted boolean"
 _DUMP = Batch("dump", 1)
 
 
-def effective_changes(changes: DataFrame) -> DataFrame:
-    """The document states that changes set: deletes, and writes that carry the whole document."""
+def effective_changes(changes: DataFrame, *kept: str) -> DataFrame:
+    """The document states that deletes and writes of a whole document set, with the change's `kept` columns."""
     is_delete = F.col("operationtype") == "delete"
     is_write = F.col("operationtype").isin("insert", "update", "replace") & F.col("fulldocument").isNotNull()
     return changes.where(F.col("documentkey").isNotNull() & (is_delete | is_write)).select(
@@ -29,6 +26,7 @@ def effective_changes(changes: DataFrame) -> DataFrame:
         *(F.when(is_write, F.col("fulldocument")[name]).alias(name) for name in schemas.DOCUMENT_FIELDS),
         F.col("change_id").alias("last_change_id"),
         is_delete.alias("deleted"),
+        *kept,
     )
 
 
@@ -40,18 +38,14 @@ class HistoryReplica:
     """The greatest `change_id` wins, so changes may come in any order and any number of times.
 
     A deleted document leaves its key and change id behind, so that an older change cannot revive it.
-
-    Even a small batch touches every bucket, and rewriting them all each time would cost the whole table. So
-    a bucket is rewritten only once its changes are worth it; until then they are merged in when it is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         self.table = VersionedTable(spark, folder, _REPLICA, by_hash("_id", buckets))
+        self._states = MergeOnRead(self.table, _newest)
 
     def read(self) -> DataFrame:
-        changed = {bucket for bucket in self.table.partitions if len(self.table.live_folders([bucket])) > 1}
-        states = self.table.read(set(self.table.partitions) - changed).unionByName(_newest(self.table.read(changed)))
-        return states.where(~F.col("deleted")).drop("deleted")
+        return self._states.read().where(~F.col("deleted")).drop("deleted")
 
     def load_dump(self, documents: DataFrame) -> None:
         """Take in the store's dump, which counts as older than every change."""
@@ -60,12 +54,4 @@ class HistoryReplica:
             self.table.append(documents.withColumns(untouched), _DUMP)
 
     def follow(self, changes: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
-        return start_batches(effective_changes(changes), self._merge, progress, every)
-
-    def _merge(self, states: DataFrame, batch: Batch) -> None:
-        if due := list(filter(self._is_worth_rewriting, self.table.append(_newest(states), batch))):
-            self.table.replace(_newest(self.table.read(due)), due)
-
-    def _is_worth_rewriting(self, bucket: str) -> bool:
-        base, *changes = (folders.usage(self.table.spark, folder).size for folder in self.table.live_folders([bucket]))
-        return sum(changes) >= REWRITE_SHARE * base or len(changes) >= REWRITE_BATCHES
+        return start_batches(effective_changes(changes), self._states.add, progress, every)

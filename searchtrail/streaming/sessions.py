@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchtrail.functions.times import duration, floor_time
+from searchtrail.operators.calendar import dates_reached
 from searchtrail.sources.scratch import materialize
-from searchtrail.sources.versioned import VersionedTable, by_date
+from searchtrail.sources.versioned import Partitioning, VersionedTable
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming.runner import start_batches
 
 GAP_MINUTES = 30
 _GAP = timedelta(minutes=GAP_MINUTES)
 _SESSIONS = "userid string, first_search_at timestamp_ntz, last_search_at timestamp_ntz, searches bigint"
+_LONG = "long"
+_FILING = f"if(datediff(last_search_at, first_search_at) > 1, '{_LONG}', string(to_date(last_search_at)))"
 
 
 def session_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _SESSIONS, by_date("last_search_at"))
+    return VersionedTable(spark, folder, _SESSIONS, Partitioning("event_date", _FILING, many=True))
 
 
 def _combined(spans: DataFrame, group: Column) -> DataFrame:
@@ -63,8 +66,9 @@ def _parts_of_changed_sessions(stored: DataFrame, spans: DataFrame) -> DataFrame
 def track_sessions(events: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Keep the session table current. A late search can extend earlier sessions or join two of them.
 
-    Sessions are filed under the day they end. A batch reads back only as far as its earliest search can
-    reach, and rewrites only the days that lose a session to a longer one.
+    Sessions are filed under the day they end, and the few that span more than two dates apart from the rest. A
+    search can thus only join those few and the ones of the days around it, which are all that a batch reads. It
+    rewrites only the days that lose a session to a longer one.
     """
     table = session_table(events.sparkSession, folder)
 
@@ -72,10 +76,8 @@ def track_sessions(events: DataFrame, folder: str, progress: str, every: str | N
         if table.has_applied(batch):
             return
         spans = materialize(_search_spans(rows))
-        earliest = spans.agg(F.min("first_search_at")).first()[0]
-        if earliest is None:
-            return
-        parts = materialize(_parts_of_changed_sessions(table.read(table.partitions_between(earliest - _GAP)), spans))
+        reach = F.col("first_search_at") - duration(_GAP), F.col("last_search_at") + duration(_GAP + timedelta(days=1))
+        parts = materialize(_parts_of_changed_sessions(table.read([_LONG, *dates_reached(spans, *reach)]), spans))
         absorbed = parts.where(~F.col("is_new"))
         days = table.partitions_of(absorbed)
         kept = table.read(days).join(absorbed, ["userid", "first_search_at"], "left_anti")

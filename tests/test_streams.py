@@ -1,6 +1,7 @@
 """Streams that die between writing a batch and recording it, and sources that come in an awkward order."""
 
 import json
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -93,6 +94,34 @@ def test_rankings_are_revised(spark, with_a_crash, feed):
     assert [row[1:] for row in ranking if row[0] == at("2024-01-01 18:00")] == [(1, "a", 3), (2, "b", 1)]
 
 
+def match_with_no_commits(events, output: str, progress: str):
+    return delivery.match_deliveries(Feed(events.sparkSession, schemas.CHANGES).stream(), events, output, progress)
+
+
+@pytest.mark.parametrize(
+    "job", [routing.drop_resends, sessions.track_sessions, counters.rank_keywords, match_with_no_commits]
+)
+def test_a_search_40_days_late_does_not_make_a_batch_read_the_days_between(spark, tmp_path, job):
+    history = [("u", str(at("2024-01-01 12:00") + timedelta(days)), "k") for days in range(0, 41, 5)]
+    feed = Feed(spark, schemas.EVENTS, [events_of(spark, *history)])
+    start = partial(job, feed.stream(), f"{tmp_path}/output", f"{tmp_path}/progress")
+    replay(start, feed)
+    # These files are damaged on purpose, so that any scan of them fails.
+    between = list(tmp_path.glob("output/**/event_date=2024-01-[12]*/*.parquet"))
+    for path in between:
+        path.write_bytes(bytes(path.stat().st_size))
+    feed.deliver(events_of(spark, ("u", "2024-01-01 12:10", "late", "2024-02-10"), ("u", "2024-02-10 13:00", "new")))
+    start().awaitTermination()
+    assert between and list(tmp_path.glob("output/**/v000000002-*/event_date=2024-01-01"))
+
+
+def test_a_late_search_finds_a_session_that_ends_days_later(spark, folder):
+    marathon = [("u", str(at("2024-01-01") + timedelta(minutes=30 * step)), "k") for step in range(200)]
+    feed = Feed(spark, schemas.EVENTS, [events_of(spark, *marathon), events_of(spark, ("u", "2023-12-31 23:30", "k"))])
+    replay(partial(sessions.track_sessions, feed.stream(), f"{folder}/output", f"{folder}/progress"), feed)
+    assert rows_of(sessions.session_table(spark, f"{folder}/output").read(), "searches") == [(201,)]
+
+
 def change(spark, change_id: int, operation: str, keyword: str | None):
     document = keyword and ("d", "u", 1, None, "T", "tv", keyword, at("2024-01-01"))
     return local_rows(spark, [(change_id, at("2024-01-01"), operation, "d", document)], schemas.CHANGES)
