@@ -15,12 +15,14 @@ from pyspark.sql import SparkSession
 from searchtrail.catalogue import named_queries
 from searchtrail.lake import layout, migration, purge, repair
 from searchtrail.plans import exports
+from searchtrail.plans.editions import Editions
+from searchtrail.plans.marks import CONTROL_TABLE, SqlControlTable
 from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.report import write_monthly_report
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
-from searchtrail.plans.warehouse import REPORT_TABLE, LoadAudit, load_report
-from searchtrail.sources import schemas
-from searchtrail.sources.csv_lake import CsvLake
+from searchtrail.plans.warehouse import LOADED_REPORTS_TABLE, REPORT_TABLE, CatchUp, LoadAudit, load_report
+from searchtrail.sources import folders, schemas
+from searchtrail.sources.csv_lake import CsvLake, read_all_map_snapshots
 from searchtrail.sources.endpoints import Endpoint
 from searchtrail.sources.jdbc import SqlTable
 from searchtrail.sources.tables import read_maps
@@ -98,6 +100,33 @@ def load(
     return load_report(report_folder, target, report_month=month, replace=replace)
 
 
+def catch_up(
+    spark: SparkSession,
+    reports: str,
+    url: str,
+    table: str = REPORT_TABLE,
+    control_table: str = LOADED_REPORTS_TABLE,
+    properties_file: Path | None = None,
+) -> list[LoadAudit]:
+    """Append to an existing 18-column table each stored report that its control table does not list."""
+    folders.require(spark, reports)
+    return CatchUp(reports, *(_sql_table(spark, url, name, properties_file) for name in (table, control_table))).run()
+
+
+def republish(
+    spark: SparkSession,
+    source: Endpoint,
+    maps: str,
+    reports: str,
+    url: str,
+    control_table: str = CONTROL_TABLE,
+    properties_file: Path | None = None,
+) -> exports.ExportRun:
+    """Publish a new edition of each monthly report that has gained searches, without replacing any file."""
+    control = SqlControlTable(_sql_table(spark, url, control_table, properties_file))
+    return Editions(spark, reports).republish(source.read_events(spark), read_all_map_snapshots(spark, maps), control)
+
+
 def run_all(
     spark: SparkSession,
     changes: Endpoint,

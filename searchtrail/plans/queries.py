@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 from functools import partial, reduce
 from uuid import uuid4
@@ -9,11 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.functions.text import without_empty_text
-from searchtrail.functions.times import parse_iso
-from searchtrail.plans import exports, report
+from searchtrail.functions.times import month_key
+from searchtrail.plans import exports, report, warehouse
+from searchtrail.plans.editions import Editions
 from searchtrail.plans.exports import ExportRun, IncrementalExport, ingested_by
-from searchtrail.plans.marks import ControlTable, recover_mark
+from searchtrail.plans.marks import CONTROL_TABLE, ControlTable, SqlControlTable, recover_mark
 from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.plans.warehouse import REPORT_TABLE, load_report, read_warehouse
@@ -23,10 +24,12 @@ from searchtrail.sources.csv_files import CSV, read_csv
 from searchtrail.sources.csv_lake import CsvLake, write_map_snapshots
 from searchtrail.sources.jdbc import SqlTable, embedded_database
 from searchtrail.sources.scratch import scratch_folder
-from searchtrail.sources.tables import Maps, read_maps, read_table, read_tables
+from searchtrail.sources.tables import read_maps, read_table, read_tables
 from searchtrail.sources.writers import write_new
 from searchtrail.streaming.replay import Feed, split_at
 
+logger = logging.getLogger(__name__)
+
 WAREHOUSE_URL_SETTING = "spark.searchtrail.warehouse.url"
 
 # Three nightly runs a month apart, then two that see the whole table.
@@ -116,14 +119,8 @@ def recover_export_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of loading every month's report into a new SQL table, and the latest month once more."""
-    searches = without_empty_text(read_table(spark, data_dir, "lake_rows")).withColumns(
-        {"report_month": F.col("folder_month"), "createdat": parse_iso(F.col("createdat"))}
-    )
-    reports = report.monthly_report(searches, Maps(*map(without_empty_text, read_maps(spark, data_dir))))
-    reports_dir = scratch_folder(spark, "reports")
-    write_new(reports.repartition(task_count(spark), "userid"), reports_dir, ["report_month"], CSV)
-
-    months, table = list(folders.partitions(spark, reports_dir, "report_month")), _trial_table(spark)
+    reports_dir, months = _stored_reports(spark, data_dir)
+    (table,) = _trial_tables(spark, REPORT_TABLE)
     audits = [load_report(report.report_folder(reports_dir, month), table) for month in months + months[-1:]]
     return local_rows(
         spark,
@@ -132,6 +129,44 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 18-column table that held the first report, after a stopped, a finishing and an idle run to catch up."""
+    reports_dir, months = _stored_reports(spark, data_dir)
+    table, control = _trial_tables(spark, REPORT_TABLE, warehouse.LOADED_REPORTS_TABLE)
+    earliest = report.read_reports(spark, reports_dir).where(F.col("report_month").isin(months[:1]))
+    table.append(earliest.drop("report_month"), column_types=warehouse.REPORT_TYPES)
+    control.append(local_rows(spark, list(zip(months[:1])), "report_month string"), column_types=warehouse.MONTH_TYPE)
+
+    job = warehouse.CatchUp(reports_dir, table, control)
+    for month in job.due()[:-1]:
+        job.load(month)
+    for month in job.due():
+        last = warehouse.read_report(spark, report.report_folder(reports_dir, month))
+        with table.staged(last, warehouse.REPORT_TYPES):
+            logger.info("the first run stops with %s staged", month)
+    for _ in range(2):
+        logger.info("loaded %s", job.run())
+    return warehouse.read_report_table(table)
+
+
+def report_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose report rows five runs reissue. The second stops halfway through its months and is retried."""
+    events, maps = read_table(spark, data_dir, "search_log"), read_maps(spark, data_dir)
+    editions = Editions(spark, scratch_folder(spark, "editions"))
+    control = SqlControlTable(*_trial_tables(spark, CONTROL_TABLE))
+    first, second, *later = (ingested_by(events, time) for time in EXPORT_TIMES)
+    runs = [editions.republish(first, maps, control)]
+
+    def publish_one_month(new: DataFrame, load_no: int) -> int:
+        editions.publish(second, maps, new.agg(F.min(month_key("createdat"))).first()[0], load_no)
+        return 0
+
+    IncrementalExport(control, publish_one_month, cursor="cassandra_timestamp").write_data(second)
+    runs += (editions.republish(visible, maps, control) for visible in [second, *later])
+    marks = F.array(*(time_literal(run.mark_after) for run in runs))
+    return _with_run_no(editions.corrections(), runs).withColumn("last_etl_time", F.get(marks, F.col("run_no") - 1))
+
+
 def changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows after the change feed has gone through the whole chain."""
     root = scratch_folder(spark, "pipeline")
@@ -141,7 +176,7 @@ def changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(feed.deliver, read_table(spark, data_dir, "search_changes")),
         partial(write_map_snapshots, read_maps(spark, data_dir), f"{root}/maps"),
     )
-    table = _trial_table(spark)
+    (table,) = _trial_tables(spark, REPORT_TABLE)
     audits = Pipeline(spark, feed.endpoint, f"{root}/maps", root, table).run()
     return read_warehouse(table, [audit.report_month for audit in audits])
 
@@ -169,13 +204,22 @@ def _with_run_no(lake_rows: DataFrame, runs: list[ExportRun]) -> DataFrame:
     return lake_rows.select(run_no.alias("run_no"), "*").drop("load_no")
 
 
-def _trial_table(spark: SparkSession) -> SqlTable:
-    """A table that does not exist yet: in the database that the session names, or else in an embedded one.
+def _stored_reports(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
+    """A folder with several CSV files for each month's report, and the months that have rows."""
+    inputs = report.as_read_from_csv(read_table(spark, data_dir, "lake_rows"), read_maps(spark, data_dir))
+    reports, reports_dir = report.monthly_report(*inputs), scratch_folder(spark, "reports")
+    write_new(reports.repartition(task_count(spark), "userid"), reports_dir, ["report_month"], CSV)
+    return reports_dir, list(folders.partitions(spark, reports_dir, "report_month"))
+
+
+def _trial_tables(spark: SparkSession, *names: str) -> list[SqlTable]:
+    """Tables that do not exist yet: in the database that the session names, or else in an embedded one.
 
     An embedded database is visible to this process only, which is enough on a single machine.
     """
     if url := spark.conf.get(WAREHOUSE_URL_SETTING, None):
-        return SqlTable(spark, url, f"{REPORT_TABLE}_{uuid4().hex[:8]}")
+        return [SqlTable(spark, url, f"{name}_{uuid4().hex[:8]}") for name in names]
     if not is_single_machine(spark):
         raise RuntimeError(f"set {WAREHOUSE_URL_SETTING} to a database that the executors can reach")
-    return SqlTable(spark, embedded_database(spark), REPORT_TABLE)
+    url = embedded_database(spark)
+    return [SqlTable(spark, url, name) for name in names]
