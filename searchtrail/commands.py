@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from searchtrail.catalogue import named_queries
-from searchtrail.lake import layout, migration, purge, repair
+from searchtrail.lake import layout, migration, purge, repair, retention
 from searchtrail.plans import exports
 from searchtrail.plans.editions import Editions
 from searchtrail.plans.marks import CONTROL_TABLE, SqlControlTable
@@ -24,9 +24,10 @@ from searchtrail.plans.warehouse import LOADED_REPORTS_TABLE, REPORT_TABLE, Catc
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake, read_all_map_snapshots
 from searchtrail.sources.endpoints import Endpoint
+from searchtrail.sources.folder_table import open_table
 from searchtrail.sources.jdbc import SqlTable
 from searchtrail.sources.tables import read_maps
-from searchtrail.sources.versioned import VersionedTable
+from searchtrail.sources.versioned import DEFAULT_BUCKETS
 from searchtrail.streaming import counters, delivery, routing, sessions
 from searchtrail.streaming.ingest import ingest_messages, publish_changes
 from searchtrail.streaming.replica import HistoryReplica
@@ -164,37 +165,55 @@ def backfill(spark: SparkSession, source: Endpoint, table: str, quarantine: str,
 
 
 def purge_deleted(spark: SparkSession, table: str, dump: Endpoint, changes: Endpoint) -> str:
-    """Remove the searches that users deleted from a versioned table of events."""
+    """Remove the searches that users deleted from the event table or a lake."""
     inputs = dump.read(spark, schemas.DOCUMENTS), changes.read(spark, schemas.CHANGES)
-    return f"{purge.purge_deleted(VersionedTable.existing(spark, table), *inputs)} rows removed"
+    return f"{purge.purge_deleted(table, *inputs)} rows removed"
+
+
+def expire(spark: SparkSession, events: str, archive: str, run_date: date, days: int = retention.RETENTION_DAYS) -> str:
+    """Replace the event table's old searches by daily counts without user ids."""
+    return f"{retention.expire_searches(spark, events, archive, run_date, days)} searches expired"
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> list[layout.Compaction]:
-    """Rewrite a versioned table of events into files near the target size."""
-    return layout.compact(VersionedTable.existing(spark, table), target_bytes)
+    """Rewrite the event table or a Parquet lake into files near the target size. Let its streams catch up first."""
+    return layout.compact(open_table(spark, table, schemas.EVENTS), target_bytes)
 
 
 def superseded(spark: SparkSession, table: str) -> str:
-    """List the folders that a versioned table no longer uses, for a retention job to expire."""
-    return "\n".join(VersionedTable.existing(spark, table).superseded_folders())
+    """List the folders that a table no longer uses, for the storage's owner to delete."""
+    return "\n".join(open_table(spark, table, schemas.EVENTS).superseded_folders())
+
+
+def build_timeline(spark: SparkSession, source: Endpoint, timeline: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store the event table by user, newest search first."""
+    layout.write_timeline(source.read(spark, schemas.EVENTS), timeline, buckets)
 
 
-def log_searches(spark: SparkSession, responses: Endpoint, history: str) -> None:
+def log_searches(spark: SparkSession, responses: Endpoint, history: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Add a history document for every search that found something."""
-    SearchHistory(spark, history).add(documents.from_responses(responses.read(spark, schemas.RESPONSES)), _now())
+    found = documents.from_responses(responses.read(spark, schemas.RESPONSES))
+    SearchHistory(spark, history, buckets).add(found, _now())
 
 
-def validate_documents(spark: SparkSession, dump: Endpoint, history: str, run_time: datetime | None = None) -> None:
+def validate_documents(
+    spark: SparkSession, dump: Endpoint, history: str, run_time: datetime | None = None, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Add a dump's valid documents to the history and quarantine the others."""
-    SearchHistory(spark, history).add(dump.read(spark, schemas.DOCUMENTS), run_time or _now())
+    SearchHistory(spark, history, buckets).add(dump.read(spark, schemas.DOCUMENTS), run_time or _now())
 
 
 def migrate_accounts(
-    spark: SparkSession, source: Endpoint, history: str, account_table: str, run_time: datetime | None = None
+    spark: SparkSession,
+    source: Endpoint,
+    history: str,
+    account_table: str,
+    run_time: datetime | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Store a dump of the accounts, moving their embedded search lists into the history."""
     dump, table = source.read(spark, schemas.ACCOUNTS), accounts.account_table(spark, account_table)
-    SearchHistory(spark, history).migrate_embedded(dump, table, run_time or _now())
+    SearchHistory(spark, history, buckets).migrate_embedded(dump, table, run_time or _now())
 
 
 def remove_history(spark: SparkSession, requests: Endpoint, history: str) -> str:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchtrail.operators.ordered import with_row_numbers
 from searchtrail.session import concurrently
 from searchtrail.sources import folders
-from searchtrail.sources.versioned import VersionedTable
+from searchtrail.sources.folder_table import FILE, FolderTable, StoredTable
+from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
+from searchtrail.sources.writers import PARQUET, gathered
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -26,14 +32,16 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Rewrite each partition of a table of searches into files near the target size, ordered by event time.
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
+    """Rewrite each partition of a Parquet table of searches into files near the target size, ordered by event time.
 
     Partitions that already have the right number of files are left alone. The new files are counted
     against the old ones and then take their place in one commit.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size has to be positive")
+    if isinstance(table, FolderTable):
+        return _compact_files(table, target_bytes)
     rewrites = concurrently(table.spark, *(partial(_rewrite, table, name, target_bytes) for name in table.partitions))
     staged = {name: folder for _, written in rewrites for name, folder in written.items()}
     if staged:
@@ -41,6 +49,41 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> lis
     return [compaction for compaction, _ in rewrites]
 
 
+def _compact_files(table: FolderTable, target_bytes: int) -> list[Compaction]:
+    """Merge the files of each partition's batches or loads into the first few of them.
+
+    An export's newest load is left alone, because a retry may still have to withdraw it.
+    """
+    if table.file_format != PARQUET:
+        raise ValueError("only Parquet tables are compacted")
+    files = sorted(table.read().inputFiles())
+    newest_load = max(map(int, re.findall(r"/load_no=(\d+)/", " ".join(files))), default=None)
+    partitions, compactions = defaultdict(list), []
+    for file in files:
+        if f"/load_no={newest_load}/" not in file:
+            partitions[re.sub("(/(batch|load_no)=[^/]*)?/[^/]*$", "", file)].append(file)
+    for partition, old_files in partitions.items():
+        kept = old_files[: math.ceil(folders.usage(table.spark, *map(unquote, old_files)).size / target_bytes)]
+        if len(kept) < len(old_files):
+            old = table.read(old_files).drop(FILE)
+            merged = old.repartitionByRange(len(kept), *_time_order(old))
+            staging = table.stage(merged.withColumn(FILE, F.lit(kept)[F.spark_partition_id()]), _time_order(old))
+            _require_same_count(partition, old, table.spark.read.schema(old.schema).parquet(staging))
+            table.commit(staging, old_files)
+        compactions.append(Compaction(partition, len(old_files), len(kept)))
+    return compactions
+
+
+def _time_order(rows: DataFrame) -> list[str]:
+    """The other columns break ties, so that a crowded instant can be spread over several files."""
+    return ["createdat", *rows.drop("createdat").columns]
+
+
+def _require_same_count(partition: str, old: DataFrame, new: DataFrame) -> None:
+    if (written := new.count()) != (expected := old.count()):
+        raise RuntimeError(f"compacting {partition} gave {written} rows instead of {expected}; it was not replaced")
+
+
 def _rewrite(table: VersionedTable, partition: str, target_bytes: int) -> tuple[Compaction, dict[str, str]]:
     before = folders.usage(table.spark, *table.live_folders([partition]))
     files = math.ceil(before.size / target_bytes)
@@ -48,24 +91,22 @@ def _rewrite(table: VersionedTable, partition: str, target_bytes: int) -> tuple[
         return Compaction(partition, files, files), {}
 
     old = table.read([partition])
-    # The other columns break ties, so that a crowded instant can be spread over several files.
-    order = ["createdat", *old.drop("createdat").columns]
-    staged = table.stage(old.repartitionByRange(files, *order), sort_by=order)
+    staged = table.stage(old.repartitionByRange(files, *_time_order(old)), sort_by=_time_order(old))
     new = table.read_staged(staged)
-    if (written := new.count()) != (expected := old.count()):
-        raise RuntimeError(f"compacting {partition} gave {written} rows instead of {expected}; nothing was replaced")
+    _require_same_count(partition, old, new)
     return Compaction(partition, before.files, len(new.inputFiles())), staged
 
 
-def timeline_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, _TIMELINE)
+def timeline_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> VersionedTable:
+    return VersionedTable(spark, folder, _TIMELINE, by_hash("userid", buckets))
 
 
-def write_timeline(events: DataFrame, folder: str) -> None:
-    """Store every user's searches together and numbered from the newest.
+def write_timeline(events: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store every user's searches together and numbered from the newest, in `buckets` folders by user.
 
     An ordinary user's rows lie in one file. A very heavy user's are cut into consecutive stretches.
     """
     numbered = with_row_numbers(events, ["userid"], ["createdat", "cassandra_timestamp"], "position", descending=True)
-    table = timeline_table(events.sparkSession, folder)
-    table.commit(table.stage(numbered, sort_by=["userid", "position"]), replaces=table.partitions)
+    table = timeline_table(events.sparkSession, folder, buckets)
+    by_bucket = gathered(numbered.withColumn("bucket", table.partition_of_row), ["bucket"])
+    table.commit(table.stage(by_bucket, sort_by=["userid", "position"]), replaces=table.partitions)

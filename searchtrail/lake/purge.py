@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtrail.functions.times import parse_iso
 from searchtrail.operators.lookup import lookup
-from searchtrail.sources.schemas import EVENTS, SEARCH_KEY
+from searchtrail.sources.csv_files import CSV
+from searchtrail.sources.folder_table import FolderTable, StoredTable, open_table
+from searchtrail.sources.schemas import EVENTS, LAKE_FILE, SEARCH_KEY
 from searchtrail.sources.scratch import materialize
-from searchtrail.sources.versioned import VersionedTable, by_date
-
-
-def stored_events(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, EVENTS, by_date("createdat"))
 
 
 def deleted_searches(documents: DataFrame, changes: DataFrame) -> DataFrame:
@@ -29,15 +27,28 @@ def deleted_searches(documents: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(versions, deleted.select("_id"), ["_id"], "left_semi").select(*SEARCH_KEY).distinct()
 
 
-def purge_deleted(table: VersionedTable, documents: DataFrame, changes: DataFrame) -> int:
-    """Remove deleted searches and their resends from a stored event table; return how many rows went.
+def purge_deleted(path: str, documents: DataFrame, changes: DataFrame) -> int:
+    """Remove deleted searches and their resends from the event table or a lake; return how many rows went.
+
+    The rows remain in the table's superseded folders until those are expired.
+    """
+    table, createdat = open_table(changes.sparkSession, path, EVENTS), F.col("createdat")
+    if isinstance(table, FolderTable) and table.file_format == CSV:
+        table, createdat = FolderTable(table.spark, path, LAKE_FILE), parse_iso(createdat).alias("createdat")
+    doomed = materialize(deleted_searches(documents, changes).select(F.struct(*SEARCH_KEY).alias("key")))
+    return remove_rows(table, F.struct("userid", createdat, "keyword"), doomed)
+
+
+def remove_rows(table: StoredTable, key: Column, doomed: DataFrame) -> int:
+    """Remove the rows whose `key` is among those of `doomed`, and return how many went.
 
-    Only partitions that lose rows are rewritten, in one commit. The rows remain in the table's superseded
-    folders until those are expired.
+    Only the files or partitions that lose rows are rewritten, in one step that a stop cannot leave half done.
     """
-    doomed = materialize(deleted_searches(documents, changes))
-    matches = lookup(table.read(table.partitions_of(doomed)), doomed, SEARCH_KEY, "left_semi")
-    removed = dict(matches.groupBy(table.partition_of_row).count().collect())
+
+    def sifted(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.withColumn("_doomed", key), doomed.select("key").toDF("_doomed"), ["_doomed"], how)
+
+    removed = dict(sifted(table.read(), "left_semi").groupBy(table.partition_of_row).count().collect())
     if removed:
-        table.replace(lookup(table.read(removed), doomed, SEARCH_KEY, "left_anti"), removed)
+        table.replace(sifted(table.read(removed), "left_anti").drop("_doomed"), removed)
     return sum(removed.values())

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.lake import layout, migration, purge, repair
-from searchtrail.sources import schemas
+from searchtrail.lake import layout, migration, purge, repair, retention
+from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
-from searchtrail.sources.scratch import scratch_folder
+from searchtrail.sources.folder_table import FolderTable
+from searchtrail.sources.scratch import sandbox, scratch_folder
 from searchtrail.sources.tables import read_table, read_tables
 from searchtrail.sources.versioned import VersionedTable, by_month
+from searchtrail.sources.writers import Batch
+from searchtrail.streaming.ingest import append_events
+from searchtrail.streaming.replay import split_at
 
 logger = logging.getLogger(__name__)
 
+# The last run sees all searches, whenever they were ingested.
+EXPIRY_TIMES = (datetime(2024, 11, 1, 3), datetime(2024, 12, 1, 3), datetime(2025, 1, 3, 3))
+
 
 def lake_migrate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lake's distinct usable searches, as read back from typed Parquet."""
@@ -41,11 +49,24 @@ def lake_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_deleted_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table without the searches that users have deleted from their history."""
-    table = purge.stored_events(spark, scratch_folder(spark, "events"))
-    table.append(read_table(spark, data_dir, "search_log"))
-    removed = purge.purge_deleted(table, *read_tables(spark, data_dir, "search_history", "search_changes"))
+    folder = scratch_folder(spark, "events")
+    append_events(read_table(spark, data_dir, "search_log"), folder, Batch("copy", 1))
+    removed = purge.purge_deleted(folder, *read_tables(spark, data_dir, "search_history", "search_changes"))
     logger.info("removed %d rows", removed)
-    return table.read()
+    return folders.read_parquet(spark, folder, schemas.EVENTS)
+
+
+def expire_old_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived and live searches per day, type and keyword after three runs of a 30-day retention."""
+    events, root = read_table(spark, data_dir, "search_log"), sandbox(spark, "retention")
+    events_dir, archive_dir = f"{root.path}/events", f"{root.path}/archive"
+    arrivals = split_at(events, "cassandra_timestamp", [time + datetime.resolution for time in EXPIRY_TIMES[:-1]])
+    for number, (arrived, run_time) in enumerate(zip(arrivals, EXPIRY_TIMES), start=1):
+        append_events(arrived, events_dir, Batch("copy", number))
+        expired = retention.expire_searches(spark, events_dir, archive_dir, run_time.date())
+        logger.info("run %d expired %d searches", number, expired)
+    root.discard(*FolderTable(spark, events_dir, schemas.EVENTS).superseded_folders())
+    return retention.daily_totals(spark, events_dir, archive_dir)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

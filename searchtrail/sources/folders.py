@@ -30,6 +30,12 @@ def parent_of(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, in the one spelling that makes paths comparable."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -90,18 +96,32 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["".join(f"/{name}" for name in path[len(path) - pattern.count("/") :]) for path in paths]
 
 
-@contextmanager
-def draft(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden path under `parent`. Whatever has not been renamed out of it at the end is discarded.
+class OwnFolder:
+    """A path with a new name, so that all that comes to lie under it was made by this run.
 
-    This is the only place where the library deletes files.
+    Only in such a folder does the library delete files.
     """
-    path = f"{parent}/_draft-{uuid4().hex}"
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.spark = spark
+        self.path = f"{prefix}-{uuid4().hex}"
+
+    def discard(self, *paths: str) -> None:
+        for path in paths:
+            if not f"{qualified(self.spark, path)}/".startswith(f"{qualified(self.spark, self.path)}/"):
+                raise ValueError(f"{path} was not made by this run")
+            file_system, location = _locate(self.spark, path)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def draft(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden path under `parent`. Whatever has not been renamed out of it at the end is discarded."""
+    folder = OwnFolder(spark, f"{parent}/_draft")
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        folder.discard(folder.path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

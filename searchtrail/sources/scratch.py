@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.session import is_single_machine
+from searchtrail.sources.folders import OwnFolder
 from searchtrail.sources.writers import counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,6 +38,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
+def sandbox(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A scratch folder for trial copies of tables, in which the superseded files may be deleted as well."""
+    return OwnFolder(spark, scratch_folder(spark, purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lineage stays, so lost blocks are simply recomputed."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.operators.lookup import lookup
-from searchtrail.operators.merge import insert_new
+from searchtrail.operators.merge import insert_new, read_matching
 from searchtrail.operators.ordered import with_row_numbers
 from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
@@ -23,12 +23,16 @@ _ENTRY = ("userid", "id")
 
 
 class SearchHistory:
-    """Documents by `_id`, next to the rejected ones and a ledger of the delete requests already applied."""
+    """Documents, next to the rejected ones and a ledger of the delete requests already applied.
+
+    Documents lie in `buckets` folders by user, so reading or changing one user's history touches one of them. The
+    number is fixed when the history is created; choose it so that a bucket comes to a few hundred megabytes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         schema = f"{schemas.DOCUMENTS}, time_defaulted boolean"
-        self.documents = VersionedTable(spark, f"{folder}/documents", schema, by_hash("_id", buckets))
+        self.documents = VersionedTable(spark, f"{folder}/documents", schema, by_hash("userid", buckets))
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{schema}, reject_reason string")
         self._ledger = f"{folder}/applied_requests"
 
@@ -49,6 +53,11 @@ class SearchHistory:
     def read_with_rejected(self) -> DataFrame:
         return self.documents.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
+    def of_users(self, users: DataFrame) -> DataFrame:
+        """All documents of each `userid`, the rejected ones included."""
+        stored, rejected = (read_matching(table, users) for table in (self.documents, self.quarantine))
+        return stored.unionByName(rejected, allowMissingColumns=True)
+
     def migrate_embedded(self, accounts: DataFrame, account_table: VersionedTable, run_time: datetime) -> None:
         """Move the lists embedded in older accounts here, and only then store the accounts without them.
 
@@ -64,12 +73,14 @@ class SearchHistory:
         their batch. A retry after a stop therefore applies each of them exactly once.
         """
         batch = Batch(_DELETIONS, (self.documents.last_batch(_DELETIONS) or 0) + 1)
-        *earlier, entry = (f"{self._ledger}/batch={number}" for number in range(1, batch.number + 1))
-        applied = self.spark.read.schema("delete_id bigint").parquet(*earlier, recursiveFileLookup=True)
+        entry = f"{self._ledger}/batch={batch.number}"
+        ledger = folders.read_parquet(self.spark, self._ledger, "delete_id bigint, batch int")
+        applied = ledger.where(F.col("batch") < batch.number)
         replace_folder(requests.join(applied, "delete_id", "left_anti"), entry)
         pending = folders.read_parquet(self.spark, entry, schemas.DELETE_REQUESTS)
 
-        doomed = materialize(_requested(self.documents.read(), pending).select("_id"))
+        candidates = self.documents.read(self.documents.partitions_of(pending))
+        doomed = materialize(_requested(candidates, pending).select("userid", "_id"))
         removed = dict(doomed.groupBy(self.documents.partition_of_row).count().collect())
         self.documents.replace(self.documents.read(removed).join(doomed, "_id", "left_anti"), removed, batch)
         return sum(removed.values())

@@ -1,14 +1,16 @@
 """Each command, run as an operator would type it."""
 
+import re
 import shutil
 
 import pytest
 
 from searchtrail.cli import main
+from searchtrail.lake.purge import deleted_searches
 from searchtrail.sources import schemas
 from searchtrail.sources.csv_lake import write_map_snapshots
 from searchtrail.sources.jdbc import embedded_database
-from searchtrail.sources.tables import read_maps
+from searchtrail.sources.tables import read_maps, read_tables
 
 
 @pytest.fixture
@@ -50,6 +52,24 @@ def test_exports_and_lake_upkeep(run):
     assert "event_date=" in run("superseded --table @/table")
 
 
+def test_upkeep_reaches_the_tables_that_ingest_and_the_exports_write(spark, tmp_path, folder, awkward_dir, run):
+    dump, changes = read_tables(spark, awkward_dir, "search_history", "search_changes")
+    for name in ("first", "again"):
+        shutil.copy(f"{awkward_dir}/search_changes.parquet", tmp_path / "search_changes" / f"{name}.parquet")
+        run("publish --changes @/search_changes --topic text?path=@/topic --progress @/publishing")
+        run("ingest --topic text?path=@/topic --events @/events --quarantine @/quarantine --progress @/ingesting")
+    run("export-csv --source @/events --lake @/lake")
+    events, doomed = spark.read.parquet(f"{folder}/events"), deleted_searches(dump, changes)
+    kept = rows_of(events.join(doomed, list(schemas.SEARCH_KEY), "left_anti"), *schemas.EVENT_COLUMNS)
+
+    for table in ("@/events", "@/lake"):
+        assert int(run(f"purge-deleted --table {table} --dump @/search_history --changes @/search_changes").split()[0])
+    assert re.search(r"files_before=([2-9]|\d\d+), files_after=1", run("compact --table @/events"))
+    assert rows_of(spark.read.parquet(f"{folder}/events"), *schemas.EVENT_COLUMNS) == kept
+    assert run("expire --events @/events --archive @/archive --run-date 2030-01-01").startswith(f"{len(kept)} ")
+    assert "_superseded" in run("superseded --table @/events")
+
+
 def test_history_and_accounts(run):
     run("migrate-accounts --source @/accounts --history @/history --account-table @/users")
     run("validate-documents --dump @/search_history --history @/history")
@@ -75,7 +95,7 @@ def test_live_and_incremental_tables(tmp_path, awkward_dir, run):
         ("report --year 2024 --month 13 --lake @ --maps @ --reports @/out", "not a month"),
         ("report --year 2024 --month 9 --lake @/typo --maps @ --reports @/out", "does not exist"),
         ("migrate-lake --lake @/typo --output @/out", "does not exist"),
-        ("compact --table @/search_log", "not a versioned table"),
+        ("compact --table @/typo", "does not exist"),
     ],
 )
 def test_mistyped_input_stops_before_anything_is_written(tmp_path, run, line, complaint):

@@ -4,6 +4,7 @@ All accounts and passwords are made up.
 """
 
 import hashlib
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrail.expected import expected_sql
-from searchtrail.lake import layout, migration, purge
+from searchtrail.lake import layout, migration, purge, retention
 from searchtrail.lake.repair import TypedLake
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.session import local_rows
@@ -20,6 +21,8 @@ from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.tables import read_table, read_tables
 from searchtrail.sources.versioned import VersionedTable, by_month
+from searchtrail.sources.writers import Batch
+from searchtrail.streaming.ingest import append_events
 from searchtrail.website import accounts
 from searchtrail.website.history import SearchHistory
 from tests.support import assert_matches_sql, at, events_of, rows_of, stopping_at
@@ -67,15 +70,29 @@ def test_backfill_touches_only_wrong_dates_and_quarantines_once(spark, folder):
 
 def test_purge_reports_its_count_and_is_final(spark, folder, awkward_dir):
     events, *deletions = read_tables(spark, awkward_dir, "search_log", "search_history", "search_changes")
-    table = partial(purge.stored_events, spark, folder)
+    table = partial(VersionedTable, spark, folder, schemas.EVENTS, by_month("createdat"))
     table().append(events)
     with stopping_at(VersionedTable, "commit"):
-        purge.purge_deleted(table(), *deletions)
-    assert purge.purge_deleted(table(), *deletions) == events.count() - table().read().count() > 0
-    assert purge.purge_deleted(table(), *deletions) == 0
+        purge.purge_deleted(folder, *deletions)
+    assert purge.purge_deleted(folder, *deletions) == events.count() - table().read().count() > 0
+    assert purge.purge_deleted(folder, *deletions) == 0
     assert_matches_sql(table().read(), expected_sql("purge_deleted_searches"), awkward_dir)
 
 
+@pytest.mark.parametrize("renames", [0, 2, 4])
+def test_expiry_stopped_at_any_rename_loses_and_doubles_no_count(spark, folder, renames):
+    paths, run_date = (f"{folder}/odd name+%20/events", f"{folder}/archive"), date(2024, 2, 1)
+    searches = [("u", "2024-01-01", "k"), ("u", "2024-01-01 23:59", "k", "2024-01-02"), ("u", "2024-01-02", None)]
+    append_events(events_of(spark, *searches).withColumn("msg_offset", F.lit(7)).coalesce(1), paths[0], Batch("a", 1))
+    with stopping_at(folders, "rename", after_calls=renames):
+        retention.expire_searches(spark, *paths, run_date)
+    append_events(events_of(spark, ("v", "2024-01-01", "k", "2024-01-31")), paths[0], Batch("a", 2))
+    assert retention.expire_searches(spark, *paths, run_date) == (1 if renames else 3)
+    assert retention.expire_searches(spark, *paths, run_date) == 0
+    assert rows_of(retention.daily_totals(spark, *paths), "keyword", "archived", "live") == [(None, 0, 1), ("k", 3, 0)]
+    assert rows_of(spark.read.parquet(paths[0]), "userid", "msg_offset") == [("u", 7)]
+
+
 @pytest.fixture
 def small_files(spark, folder):
     table = partial(VersionedTable, spark, folder, schemas.EVENTS, by_month("createdat"))
@@ -146,6 +163,16 @@ def test_each_delete_request_applies_once(spark, folder):
     assert rows_of(history().documents.read(), "_id") == [("day3",), ("undated",)]
 
 
+def test_one_user_s_history_is_read_and_changed_in_one_bucket(spark, folder):
+    history = SearchHistory(spark, folder, buckets=16)
+    history.load_dump(spark.range(400).selectExpr("string(id) as _id", "string(id % 200) as userid", "id"))
+    before = set(history.documents.live_folders())
+    assert history.remove(local_rows(spark, [(1, at("2024-02-01"), "7", 207)], schemas.DELETE_REQUESTS)) == 1
+    own = history.of_users(local_rows(spark, [("7",)], "userid string"))
+    assert len(before) == 16 and len(before - set(history.documents.live_folders())) == 1
+    assert rows_of(own, "id") == [(7,)] and len(own.inputFiles()) == 1
+
+
 def test_embedded_history_moves_once(spark, folder, awkward_dir):
     dump, table = read_table(spark, awkward_dir, "accounts"), accounts.account_table(spark, f"{folder}/accounts")
     for run_time, part in (("2025-01-03", dump), ("2025-01-04", dump.where("_id < 'u'"))):
