@@ -29,8 +29,10 @@ from searchtrail.sources.jdbc import SqlTable
 from searchtrail.sources.tables import read_maps
 from searchtrail.sources.versioned import DEFAULT_BUCKETS
 from searchtrail.streaming import counters, delivery, routing, sessions
+from searchtrail.streaming import repair as message_repair
 from searchtrail.streaming.ingest import ingest_messages, publish_changes
 from searchtrail.streaming.replica import HistoryReplica
+from searchtrail.streaming.versions import DocumentVersions
 from searchtrail.website import accounts, documents
 from searchtrail.website.history import SearchHistory
 
@@ -56,6 +58,11 @@ def ingest(
     ingest_messages(spark, topic, events, quarantine, progress, every).awaitTermination()
 
 
+def replay_quarantine(spark: SparkSession, quarantine: str, events: str) -> str:
+    """Repair quarantined messages with misnamed members or numeric times, and ingest each of them once."""
+    return f"{message_repair.replay_quarantine(spark, quarantine, events, _now())} messages replayed"
+
+
 def export_full(spark: SparkSession, source: Endpoint, lake: str, run_date: date) -> str:
     """Export the whole event table as a CSV snapshot."""
     return f"{exports.export_snapshot(source.read(spark, schemas.EVENTS), lake, run_date)} rows exported"
@@ -259,6 +266,18 @@ def replicate(
     replica.follow(changes.read_changes(spark), progress, every).awaitTermination()
 
 
+def track_versions(
+    spark: SparkSession,
+    changes: Endpoint,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Keep an audit trail of every version of every history document."""
+    DocumentVersions(spark, output, buckets).follow(changes.read_changes(spark), progress, every).awaitTermination()
+
+
 def match_deliveries(
     spark: SparkSession, changes: Endpoint, events: Endpoint, output: str, progress: str, every: str | None = None
 ) -> None:

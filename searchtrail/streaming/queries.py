@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from searchtrail.session import on_all_cores
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.endpoints import Endpoint, messages_of
-from searchtrail.sources.scratch import scratch_folder
+from searchtrail.sources.scratch import materialize, scratch_folder
 from searchtrail.sources.tables import read_maps, read_table
 from searchtrail.sources.writers import Batch
 from searchtrail.streaming import counters, delivery, ingest, routing, sessions
 from searchtrail.streaming.messages import decode_messages
+from searchtrail.streaming.repair import replay_quarantine
 from searchtrail.streaming.replay import Feed, replay, split_evenly
 from searchtrail.streaming.replica import HistoryReplica
 
@@ -50,6 +52,21 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_quarantine(spark, folder).select("msg_offset", "sent_at", payload_bytes, "reason")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined message, with its values if a replay has repaired it into the event table."""
+    feed = Feed(spark, schemas.MESSAGES, [read_table(spark, data_dir, "topic_messages")])
+    root, progress = _output_and_progress(spark)
+    events, quarantine = f"{root}/events", f"{root}/quarantine"
+    folders.create(spark, quarantine)
+    replay(lambda: ingest.ingest_messages(spark, feed.endpoint, Endpoint.folder(events), quarantine, progress), feed)
+    rejected = materialize(ingest.read_quarantine(spark, quarantine).select("msg_offset", "reason"))
+    for _ in range(2):
+        replay_quarantine(spark, quarantine, events, datetime.now(UTC))
+    outcomes = rejected.join(ingest.read_event_table(spark, events), "msg_offset", "left")
+    replayed = F.isnotnull("userid").alias("replayed")
+    return outcomes.select("msg_offset", "reason", replayed, "userid", "searchtype", "keyword", "createdat")
+
+
 def stream_dedupe_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search once, without its resends."""
     return routing.distinct_searches(spark, _replay_events(spark, data_dir, routing.drop_resends)).read()

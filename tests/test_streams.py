@@ -7,17 +7,20 @@ from functools import partial
 import pytest
 
 from searchtrail.expected import expected_sql
+from searchtrail.functions.times import time_literal
 from searchtrail.plans.marks import ControlTable
 from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.warehouse import read_warehouse
 from searchtrail.session import local_rows
-from searchtrail.sources import schemas
+from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import write_map_snapshots
 from searchtrail.sources.endpoints import Endpoint, messages_of
 from searchtrail.sources.jdbc import SqlTable, embedded_database
 from searchtrail.sources.tables import read_maps, read_table
-from searchtrail.streaming import counters, delivery, ingest, queries, routing, runner, sessions
+from searchtrail.sources.writers import Batch
+from searchtrail.streaming import counters, delivery, ingest, queries, routing, runner, sessions, versions
 from searchtrail.streaming.messages import decode_messages
+from searchtrail.streaming.repair import decode_repaired, replay_quarantine
 from searchtrail.streaming.replay import Feed, replay, split_at
 from searchtrail.streaming.replica import HistoryReplica
 from tests.support import SimulatedStop, assert_matches_sql, at, events_of, rows_of, stopping_at
@@ -157,6 +160,26 @@ def test_an_older_change_does_not_revive_a_document(spark, folder):
     assert seen == [[], [], [("newer",)]]
 
 
+def test_a_late_change_takes_its_place_between_its_neighbours(spark, folder, with_a_crash):
+    def on_day(day: int, operation: str | None, keyword: str | None):
+        return change(spark, day, operation, keyword).withColumn("clustertime", time_literal(at(f"2024-01-0{day}")))
+
+    first = on_day(1, "insert", "a").union(on_day(3, "delete", "ignored")).union(on_day(4, "update", None))
+    late = on_day(2, "replace", "b").union(on_day(1, "insert", "a")).union(on_day(5, None, "c"))
+    feed = Feed(spark, schemas.CHANGES, [first, late])
+
+    def start(output: str, progress: str):
+        return versions.DocumentVersions(spark, output).follow(feed.stream(), progress)
+
+    trail = versions.DocumentVersions(spark, with_a_crash(versions, start, feed))
+    assert rows_of(trail.read(), "version", "keyword", "valid_to") == [
+        (1, "a", at("2024-01-02")),
+        (2, "b", at("2024-01-03")),
+        (3, None, None),
+    ]
+    assert rows_of(trail.read_unreadable(), "change_id") == [(5,)]
+
+
 def test_a_small_batch_does_not_rewrite_the_replica(spark, folder):
     replica = HistoryReplica(spark, f"{folder}/copy", buckets=1)
     replica.load_dump(spark.range(5_000).selectExpr("if(id = 0, 'd', md5(string(id))) as _id", "'old' as keyword"))
@@ -235,6 +258,40 @@ def test_json_is_read_strictly(spark):
     assert dict(decode_messages(messages).select("text", "reason").collect()) == reasons
 
 
+def test_only_unambiguous_faults_are_repaired(spark):
+    # These messages are made up and damaged on purpose.
+    rest = '"searchType": null, "keyword": "é\\"\\n", "createdAt": '
+    repaired = ("u", None, 'é"\n', at("1970-01-01 00:00:01.5"))
+    outcomes = {
+        f'{{"USER_ID": "x", "USER_ID": "u", {rest}1500}}': repaired,
+        f'{{"userId": "u", "user_id": "x", "userid": 1, {rest}1500}}': repaired,
+        f'{{"userId": "u", {rest}253402300799999}}': (*repaired[:3], at("9999-12-31 23:59:59.999")),
+        **{f'{{"userId": "u", {rest}{time}}}': None for time in ("253402300800000", "-0", "1e3", "1.0", '"1500"')},
+        f'{{"userid": "u", "user_id": "u", {rest}1500}}': None,
+        f'{{"userId": null, "userid": "u", {rest}1500}}': None,
+        f'{{"userid": 7, {rest}1500}}': None,
+        f'{{"userid": "u", {rest}1500}} x': None,
+    }
+    messages = local_rows(spark, [(text.encode(),) for text in outcomes], "payload binary")
+    decoded = decode_repaired(messages).select("payload", "reason", "userid", "searchtype", "keyword", "createdat")
+    assert {row.payload.decode(): None if row.reason else row[2:] for row in decoded.collect()} == outcomes
+
+
+@pytest.mark.parametrize("renames", [0, 2])
+def test_a_stopped_replay_loses_and_doubles_no_message(spark, folder, renames):
+    mendable = b'{"user_id": "u", "searchType": "tv", "keyword": "k", "createdAt": 0}'
+    rows = [(offset, at("2024-01-01"), payload) for offset, payload in enumerate([mendable, b"{}", mendable, b"\xff"])]
+    quarantine, events = f"{folder}/quarantine", f"{folder}/events"
+    decoded = decode_messages(messages_of(local_rows(spark, rows, schemas.MESSAGES)))
+    ingest.quarantine_messages(decoded, quarantine, Batch("test", 1))
+    with stopping_at(folders, "rename", after_calls=1 + renames):
+        replay_quarantine(spark, quarantine, events, at("2024-01-02"))
+    assert [replay_quarantine(spark, quarantine, events, at("2024-01-03")) for _ in range(2)] == [2 - renames, 0]
+    stored = ingest.read_event_table(spark, events)
+    assert rows_of(stored, "msg_offset") == [(0,), (2,)] and len(set(rows_of(stored, *schemas.EVENT_KEY))) == 2
+    assert rows_of(ingest.read_quarantine(spark, quarantine).drop("reason")) == rows[1::2]
+
+
 def test_the_pipeline_finishes_after_stops_in_two_stages(spark, folder, awkward_dir):
     feed, table = Feed(spark, schemas.CHANGES), SqlTable(spark, embedded_database(spark), "report")
     feed.deliver(read_table(spark, awkward_dir, "search_changes"))
