@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.catalogue import named_queries
 from searchtrail.lake import layout, migration, purge, repair, retention
@@ -21,6 +21,7 @@ from searchtrail.plans.pipeline import Pipeline
 from searchtrail.plans.report import write_monthly_report
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.plans.warehouse import LOADED_REPORTS_TABLE, REPORT_TABLE, CatchUp, LoadAudit, load_report
+from searchtrail.session import local_rows
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake, read_all_map_snapshots
 from searchtrail.sources.endpoints import Endpoint
@@ -33,7 +34,7 @@ from searchtrail.streaming import repair as message_repair
 from searchtrail.streaming.ingest import ingest_messages, publish_changes
 from searchtrail.streaming.replica import HistoryReplica
 from searchtrail.streaming.versions import DocumentVersions
-from searchtrail.website import accounts, documents
+from searchtrail.website import accounts, documents, erasure, takeout
 from searchtrail.website.history import SearchHistory
 
 _EVENT_STREAMS = {
@@ -228,6 +229,31 @@ def remove_history(spark: SparkSession, requests: Endpoint, history: str) -> str
     return f"{SearchHistory(spark, history).remove(requests.read(spark, schemas.DELETE_REQUESTS))} documents removed"
 
 
+def export_user_data(
+    spark: SparkSession,
+    history: str,
+    timeline: str,
+    account_dump: Endpoint,
+    output: str,
+    requests: Endpoint | None = None,
+    user: str | None = None,
+) -> str:
+    """Write a folder for each requester, or for one user, with all their searches."""
+    folders.require(spark, history, timeline)
+    users, known = erasure.requested_users(_requests(spark, requests, user)), account_dump.read(spark, schemas.ACCOUNTS)
+    records = takeout.user_records(users, SearchHistory(spark, history), layout.timeline_table(spark, timeline), known)
+    return f"{takeout.write_takeout(records, output)} records exported"
+
+
+def erase(
+    spark: SparkSession, locations: Path, receipts: str, requests: Endpoint | None = None, user: str | None = None
+) -> str:
+    """Remove the requesters' rows, or one user's, from the folders that a JSON file lists by kind of table."""
+    erased = erasure.erase_users(_requests(spark, requests, user), json.loads(locations.read_text()), receipts)
+    removed = dict(sorted(erased.receipt.groupBy("table_name").sum("rows_removed").collect()))
+    return "\n".join([f"rows removed: {removed}", "delete these folders to complete the erasure:", *erased.leftovers])
+
+
 def register(
     spark: SparkSession, signups: Endpoint, account_table: str, outcomes: str, batch_no: int
 ) -> dict[str, int]:
@@ -306,5 +332,11 @@ def _sql_table(spark: SparkSession, url: str, name: str, properties_file: Path |
     return SqlTable(spark, url, name, json.loads(properties_file.read_text()) if properties_file else None)
 
 
+def _requests(spark: SparkSession, requests: Endpoint | None, user: str | None) -> DataFrame:
+    if (requests is None) == (user is None):
+        raise SystemExit("give either --requests or --user")
+    return requests.read(spark, "userid string") if requests else local_rows(spark, [(user,)], "userid string")
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

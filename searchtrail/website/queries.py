@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtrail.lake.layout import timeline_table, write_timeline
+from searchtrail.plans.report import as_read_from_csv, monthly_report
+from searchtrail.session import concurrently
+from searchtrail.sources import schemas
+from searchtrail.sources.csv_files import CSV
+from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.schemas import DOCUMENT_FIELDS
-from searchtrail.sources.scratch import scratch_folder
-from searchtrail.sources.tables import read_table, read_tables
-from searchtrail.website import accounts, documents
+from searchtrail.sources.scratch import sandbox, scratch_folder
+from searchtrail.sources.tables import read_maps, read_table, read_tables
+from searchtrail.sources.versioned import VersionedTable
+from searchtrail.sources.writers import Batch, write_new
+from searchtrail.streaming.ingest import append_events
+from searchtrail.website import accounts, documents, erasure, takeout
 from searchtrail.website.history import SearchHistory, request_outcomes
 
 # The time that undated documents get. It is fixed, so that a repeated query gives the same rows.
 RUN_TIME = datetime(2025, 1, 3, 3)
+USER_BUCKETS = 32
 
 
 def log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +70,30 @@ def user_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.history_page(*read_tables(spark, data_dir, "search_history", "accounts"))
 
 
+def user_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All searches of everyone who asked for erasure, as read back from the copies written for them."""
+    root = scratch_folder(spark, "takeout")
+    history, timeline = SearchHistory(spark, f"{root}/history", USER_BUCKETS), f"{root}/timeline"
+    concurrently(
+        spark,
+        partial(history.load_dump, read_table(spark, data_dir, "search_history")),
+        partial(write_timeline, read_table(spark, data_dir, "search_log"), timeline, USER_BUCKETS),
+    )
+    requests, known = read_tables(spark, data_dir, "erasure_requests", "accounts")
+    records = takeout.user_records(erasure.requested_users(requests), history, timeline_table(spark, timeline), known)
+    takeout.write_takeout(records, f"{root}/export")
+    return takeout.read_takeout(spark, f"{root}/export")
+
+
+def erase_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing everyone who asked from copies of all tables: rows removed per user and table."""
+    root = sandbox(spark, "erasure")
+    locations = _store_all_tables(spark, data_dir, root.path)
+    erased = erasure.erase_users(read_table(spark, data_dir, "erasure_requests"), locations, f"{root.path}/receipts")
+    root.discard(*erased.leftovers)
+    return erased.receipt
+
+
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every pending signup. Nobody logs in to the scratch copy, so new accounts get no password."""
     root = scratch_folder(spark, "registration")
@@ -83,3 +118,22 @@ def account_case_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup attempts grouped by shared emails and usernames, to look into retries and abuse."""
     return accounts.linked_signups(read_table(spark, data_dir, "signups"))
+
+
+def _store_all_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, list[str]]:
+    """Store each table that holds users' rows the way its own job does, and return where."""
+    read = partial(read_table, spark, data_dir)
+    reports = monthly_report(*as_read_from_csv(read("lake_rows"), read_maps(spark, data_dir)))
+    history = SearchHistory(spark, f"{root}/search_history")
+    plain = ("search_changes", "topic_messages", "search_responses", "delete_requests", "signups")
+    writers = {
+        "search_log": lambda path: append_events(read("search_log"), path, Batch("copy", 1)),
+        "lake_rows": lambda path: CsvLake(spark, path).restore(read("lake_rows")),
+        "search_history": lambda _: history.load_dump(read("search_history")),
+        "accounts": lambda path: VersionedTable(spark, path, schemas.ACCOUNTS).append(read("accounts")),
+        "user_map": lambda path: write_new(read("user_map"), path, ["snapshot_month"], CSV),
+        "report": lambda path: write_new(reports, path, ["report_month"], CSV),
+        **{name: partial(write_new, read(name)) for name in plain},
+    }
+    concurrently(spark, *(partial(write, f"{root}/{name}") for name, write in writers.items()))
+    return {name: [f"{root}/{name}"] for name in writers} | {"search_history": [history.documents.path]}

@@ -1,5 +1,6 @@
 """Each command, run as an operator would type it."""
 
+import json
 import re
 import shutil
 
@@ -37,6 +38,9 @@ def test_from_changes_to_the_warehouse_by_hand_and_in_one_go(spark, folder, awkw
     audit = run(f"load --report-folder @/reports/report_month=2024-09 --url {url}").strip()
     assert rows > 0 and f"rows_added={rows}" in audit
     assert audit in run(f"run-all --changes @/search_changes --maps @/maps --root @/all --url {url} --table other")
+    assert "first_load" in run(f"republish --source @/events --maps @/maps --reports @/editions --url {url}")
+    with pytest.raises(ValueError, match="loaded_reports has no fitting column"):
+        run(f"catch-up --reports @/reports --url {url}")
 
 
 def test_exports_and_lake_upkeep(run):
@@ -78,15 +82,28 @@ def test_history_and_accounts(run):
     assert "accepted" in run("register --signups @/signups --account-table @/users --outcomes @/outcomes --batch-no 1")
 
 
+def test_a_user_gets_their_data_and_is_erased(tmp_path, run):
+    run("validate-documents --dump @/search_history --history @/history --buckets 2")
+    run("build-timeline --source @/search_log --timeline @/timeline --buckets 2")
+    run("export-user-data --history @/history --timeline @/timeline --account-dump @/accounts --output @/out --user u1")
+    (own,) = tmp_path.glob("out/recipient=*")
+    assert {json.loads(line)["userid"] for path in own.glob("*.json") for line in path.open()} == {"u1"}
+
+    (tmp_path / "where.json").write_text(json.dumps({"search_log": [f"{tmp_path}/search_log", f"{tmp_path}/timeline"]}))
+    assert "_superseded" in run("erase --locations @/where.json --receipts @/receipts --requests @/erasure_requests")
+
+
 def test_live_and_incremental_tables(tmp_path, awkward_dir, run):
     run("ingest --topic @/topic_messages --events @/events --quarantine @/quarantine --progress @/p0")
     run("follow-events --job hourly --source @/events --output @/out/hourly --progress @/p1")
     run(f"enrich --source @/search_log --data {awkward_dir} --output @/out/enriched --progress @/p2")
     run("replicate --dump @/search_history --changes @/search_changes --output @/out/copy --progress @/p3")
     run("match-deliveries --changes @/search_changes --events @/search_log --output @/out/matched --progress @/p4")
+    run("track-versions --changes @/search_changes --output @/out/versions --progress @/p5")
+    assert int(run("replay-quarantine --quarantine @/quarantine --events @/events").split()[0]) > 0
     run("refresh-summary --source @/search_log --summary @/out/summary --batch-no 1")
     run("merge-user-snapshots --user-map @/user_map --history @/out/users")
-    assert [any(output.rglob("*.parquet")) for output in (tmp_path / "out").iterdir()] == [True] * 6
+    assert [any(output.rglob("*.parquet")) for output in (tmp_path / "out").iterdir()] == [True] * 7
 
 
 @pytest.mark.parametrize(
