@@ -63,8 +63,8 @@ def _move_to_best_class(unit: int, bigrams: np.ndarray, classes: np.ndarray, tab
     gains = (
         off_diagonal.sum(axis=1)
         + growth(table.diagonal(), following + preceding + loops)
-        - growth(table.sum(axis=1), following.sum() + loops)
-        - growth(table.sum(axis=0), preceding.sum() + loops)
+        - growth(table.sum(axis=1) + preceding, following.sum() + loops)
+        - growth(table.sum(axis=0) + following, preceding.sum() + loops)
     )
     gains[BOUNDARY] = -np.inf
     if gains.max() > gains[old]:
