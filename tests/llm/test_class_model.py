@@ -19,8 +19,12 @@ COUNTS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
 PARTS_OF_SPEECH = (["the", "a"], ["cat", "dog", "fox"], ["runs", "sleeps"])
 
 
+def tokens_of(text: str | None) -> list[bytes | None]:
+    return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
+
+
 def unigram_scores(rows: list[tuple], held_out) -> list[tuple]:
-    texts = [(doc_id, [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]) for doc_id, text in rows]
+    texts = [(doc_id, tokens_of(text)) for doc_id, text in rows]
     counts = Counter(token for doc_id, tokens in texts if not held_out(doc_id) for token in tokens)
     total = counts.total()
 

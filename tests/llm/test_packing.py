@@ -38,7 +38,8 @@ def documents_of_lengths(lengths: list[int]) -> list[Piece]:
 
 
 def test_the_sample_corpus(spark):
-    rows, pieces = sample_rows("documents", "doc_id", "text"), queries.packed_pieces(spark, data_dir("sf0.01")).collect()
+    rows = sample_rows("documents", "doc_id", "text")
+    pieces = queries.packed_pieces(spark, data_dir("sf0.01")).collect()
     assert_packs(pieces, rows, 4096, partitions=1)
     assert len(pieces) < 1.25 * len(rows)
 

@@ -42,7 +42,7 @@ def test_the_sample_embeddings(spark):
 def test_ties_and_odd_vectors_in_many_blocks(spark):
     draw = random.Random(0)
     vectors = [[0.5] * 4 if n % 3 == 0 else [draw.uniform(-1, 1) for _ in range(4)] for n in range(150)]
-    vectors += [None, [], [1.0], [0.0] * 4, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e-9, -1e-9, 0, 0, 3]] * 2
+    vectors += [None, [], [1.0], [0.0] * 4, [None, 1.0], [math.nan], [math.inf], [-math.inf], [0, -1e-9, 0, 0, 3]] * 2
     vectors += [[1e30, -1e30, 1e12, 0.0], [1e30, 1e30], [-4e6, 4e6, 4e6]] * 2
     draw.shuffle(vectors)
     rows = [*enumerate(vectors, start=-20), (None, [9.0]), (1_000, [1.0, 1.0]), (1_000, [1.0, 1.0])]
