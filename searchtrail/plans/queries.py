@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.functions.times import month_key
+from searchtrail.functions.times import month_key, time_literal
 from searchtrail.plans import exports, report, warehouse
 from searchtrail.plans.editions import Editions
 from searchtrail.plans.exports import ExportRun, IncrementalExport, ingested_by

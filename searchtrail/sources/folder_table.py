@@ -37,7 +37,7 @@ class FolderTable:
         self.path = folders.qualified(spark, path)
         self.schema = schema
         self._carry_out_moves()
-        self.file_format = CSV if read_csv(spark, path, schema).inputFiles() else PARQUET
+        self.file_format = CSV if read_csv(spark, path, "line string").inputFiles() else PARQUET
 
     @property
     def partition_of_row(self) -> Column:
