@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with the vocabulary and merges of a `tokenizers` JSON file.
 
-Both are column functions that need no shuffle. The ids equal those of that library without special tokens
+They are column functions that need no shuffle. The ids equal those of that library without special tokens
 added, truncation or padding.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import groupby
@@ -18,14 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Regex, normalizers
 
-from searchtrail.llm.corpus import or_empty
+from searchtrail.llm.corpus import or_empty, portions
 from searchtrail.llm.token_ids import ID_TYPE, Memo, byte_alphabet, packed, shipped
 
 # How byte-level vocabularies cut a text into words; {L}, {N} and {S} are letters, numbers and white space.
 _WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _LAST_OF_BASIC_PLANE = 0xFFFF
+_BYTES_AT_A_TIME = 1 << 20
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -37,15 +39,7 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
     The string of a special token becomes that token. Texts of any length are encoded whole, and a word of
     n bytes takes O(n log n) time. Rows are independent, so repeated rows and other columns do not matter.
     """
-    source = shipped(tokenizer_path)
-    _codec(source.value)
-
-    @F.arrow_udf("binary")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(source.value)
-        return pa.array([codec.encode(each.as_py()) for each in texts], pa.binary())
-
-    return bpe_encode(or_empty(text))
+    return _with_codec(or_empty(text), tokenizer_path, ByteLevelCodec.encode, pa.binary())
 
 
 def decode(ids: Column | str, tokenizer_path: str) -> Column:
@@ -53,14 +47,18 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
 
     Null gives the empty text, ids outside the vocabulary give nothing, and broken UTF-8 becomes U+FFFD.
     """
-    source = shipped(tokenizer_path)
+    return _with_codec(F.coalesce(ids, F.lit(b"")), tokenizer_path, ByteLevelCodec.decode, pa.string())
 
-    @F.arrow_udf("string")
-    def bpe_decode(encoded: pa.Array) -> pa.Array:
-        codec = _codec(source.value)
-        return pa.array([codec.decode(each.as_py() or b"") for each in encoded], pa.string())
 
-    return bpe_decode(ids)
+def round_trip(text: Column | str, tokenizer_path: str) -> Column:
+    """A struct of the `ids` from `encode` and the text `decoded` from them, made by one Python worker."""
+
+    def there_and_back(codec: ByteLevelCodec, value: str) -> tuple[bytes, str]:
+        ids = codec.encode(value)
+        return ids, codec.decode(ids)
+
+    both = pa.struct({"ids": pa.binary(), "decoded": pa.string()})
+    return _with_codec(or_empty(text), tokenizer_path, there_and_back, both)
 
 
 def merge_symbols(word: Sequence[int], merges: Merges) -> list[int]:
@@ -129,6 +127,21 @@ class ByteLevelCodec:
         return packed(merge_symbols([self._byte_ids[byte] for byte in word.encode()], self._merges))
 
 
+def _with_codec(values: Column, tokenizer_path: str, convert: Callable, result: pa.DataType) -> Column:
+    """Apply `convert(codec, value)` to each value. An unsupported file is refused before any job starts."""
+    source = shipped(tokenizer_path)
+    _require_plain_byte_level(json.loads(source.value))
+
+    @F.arrow_udf(from_arrow_type(result))
+    def byte_level_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(source.value)
+        for batch in batches:
+            for portion in portions(batch, _BYTES_AT_A_TIME):
+                yield pa.array([convert(codec, value) for value in batch[portion].to_pylist()], result)
+
+    return byte_level_bpe(values)
+
+
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> ByteLevelCodec:
     return ByteLevelCodec(definition)

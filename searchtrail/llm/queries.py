@@ -52,13 +52,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    path = tokenizer_file(BYTE_TOKENIZER)
     documents = on_all_cores(_table(spark, data_dir, "documents"))
-    return documents.select("doc_id", bpe.encode("text", path).alias("ids")).select(
+    encoded = documents.select("doc_id", bpe.round_trip("text", tokenizer_file(BYTE_TOKENIZER)).alias("trip"))
+    return encoded.select(
         "doc_id",
-        id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
+        id_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
