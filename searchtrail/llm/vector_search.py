@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.llm.corpus import store, store_counted
 from searchtrail.operators.ranking import top_k
+from searchtrail.operators.scoring import as_matrix, in_block_pairs
 
 # Components per block of either side: 8 MB of exact vectors, or 16,384 vectors of 64 components.
 BLOCK_COMPONENTS = 1 << 20
@@ -28,6 +29,7 @@ _BOUNDS_AT_A_TIME = 1 << 20
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
 _FILE = "id long, vector array<long>, cells binary, origin double, width double"
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def fixed_point(vector: Column | str, scale: int) -> Column:
@@ -54,14 +56,8 @@ def top_inner_products(
     padded = F.slice(F.concat("vector", zeros), 1, dimensions).alias("vector")
     approximated = store(vectors.select("id", padded).mapInArrow(_approximate, _FILE))
 
-    query_blocks, vector_blocks = (
-        max(1, math.ceil(count * dimensions / block_components)) for count in (query_count, vector_count)
-    )
-    query_side = _in_blocks(queries.select("id", padded), "query_block", query_blocks, "vector_block", vector_blocks)
-    vector_side = _in_blocks(approximated, "vector_block", vector_blocks, "query_block", query_blocks)
-    tile = ["query_block", "vector_block"]
-    tiles = query_side.groupBy(tile).cogroup(vector_side.groupBy(tile))
-    found = tiles.applyInArrow(lambda asked, block: _search(asked, block, k), "query_id long, vec_id long, score long")
+    blocks = [math.ceil(count * dimensions / block_components) for count in (query_count, vector_count)]
+    found = in_block_pairs(queries.select("id", padded), approximated, blocks, partial(_search, k=k), _FOUND)
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -71,18 +67,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return named.where(F.isnotnull("id") & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _in_blocks(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    placed = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(own_count)))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
 def _approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        exact = _matrix(batch["vector"]).astype(np.float64)
+        exact = as_matrix(batch["vector"]).astype(np.float64)
         origin, width = exact.min(axis=1), np.ptp(exact, axis=1) / _CELLS
         cells = np.minimum((exact - origin[:, None]) // np.where(width > 0, width, 1)[:, None], _CELLS - 1)
         encoded = pa.array(map(bytes, cells.astype(np.uint8)), pa.binary())
@@ -92,7 +79,7 @@ def _approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(block):
-        ids, exact, asked = block["id"].to_numpy(), _matrix(block["vector"]), _matrix(queries["vector"])
+        ids, exact, asked = block["id"].to_numpy(), as_matrix(block["vector"]), as_matrix(queries["vector"])
         for query_id, query, (least, most) in zip(queries["id"].to_numpy(), asked, _score_bounds(asked, block)):
             others = ids != query_id
             assured = np.partition(least[others], -k)[-k] if others.sum() >= k else -np.inf
