@@ -51,7 +51,6 @@ def decode_repaired(messages: DataFrame) -> DataFrame:
     that is a number of digits only is read as milliseconds since 1970.
     """
     text = F.when(F.col("reason").isin(*_REPAIRABLE), F.col("payload").cast("string"))
-    # A variant tells a value's type, and a string how a number was written.
     values, texts = (F.from_json(text, f"map<string, {kind}>") for kind in ("variant", "string"))
     kinds = F.transform(F.map_values(values), lambda value: F.schema_of_variant(value))
     members = F.arrays_zip(F.map_keys(texts).alias("name"), kinds.alias("kind"), F.map_values(texts).alias("text"))
@@ -73,10 +72,11 @@ def _repaired_member(name: str) -> Column:
 
     value = F.when(member["kind"] == "STRING", _quoted(member["text"])).when(member["kind"] == "VOID", "null")
     if name == "createdAt":
-        milliseconds = F.when((member["kind"] == "BIGINT") & member["text"].rlike(r"\A[0-9]+\z"), member["text"])
-        milliseconds = milliseconds.try_cast("long")
+        # The parser reads -0 as 0, so that sign has to be looked for in the payload.
+        is_minus_zero = (member["text"] == "0") & F.col("payload").cast("string").rlike(r":\s*-0\s*[,}]")
+        milliseconds = F.when((member["kind"] == "BIGINT") & ~is_minus_zero, member["text"].try_cast("long"))
         time = utc_wall_clock(F.timestamp_millis(milliseconds)).cast("string")
-        value = value.when(milliseconds <= _LAST_MILLISECOND, _quoted(time))
+        value = value.when(milliseconds.between(0, _LAST_MILLISECOND), _quoted(time))
     return F.concat(F.lit(f'"{name}":'), value.when(member.isNotNull(), "false"))
 
 

@@ -97,12 +97,19 @@ def test_rankings_are_revised(spark, with_a_crash, feed):
     assert [row[1:] for row in ranking if row[0] == at("2024-01-01 18:00")] == [(1, "a", 3), (2, "b", 1)]
 
 
-def match_with_no_commits(events, output: str, progress: str):
-    return delivery.match_deliveries(Feed(events.sparkSession, schemas.CHANGES).stream(), events, output, progress)
+def match_with_own_commits(events, output: str, progress: str):
+    commits = events.selectExpr(
+        "xxhash64(createdat) as change_id",
+        "createdat as clustertime",
+        "'insert' as operationtype",
+        "'d' as documentkey",
+        "struct(userid, createdat, keyword) as fulldocument",
+    )
+    return delivery.match_deliveries(commits, events, output, progress)
 
 
 @pytest.mark.parametrize(
-    "job", [routing.drop_resends, sessions.track_sessions, counters.rank_keywords, match_with_no_commits]
+    "job", [routing.drop_resends, sessions.track_sessions, counters.rank_keywords, match_with_own_commits]
 )
 def test_a_search_40_days_late_does_not_make_a_batch_read_the_days_between(spark, tmp_path, job):
     history = [("u", str(at("2024-01-01 12:00") + timedelta(days)), "k") for days in range(0, 41, 5)]
