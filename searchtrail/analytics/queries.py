@@ -191,7 +191,7 @@ def fast_clock_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dumped history documents whose search never reached the event table."""
+    """Valid, dated history documents whose search never reached the event table."""
     return delivery.undelivered_documents(*read_tables(spark, data_dir, "search_history", "search_log"))
 
 
