@@ -21,8 +21,9 @@ def stage_by_stage(spark, rows: list[tuple]) -> list:
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     original, passage, first, second, clean = (prose(seed, words) for seed, words in enumerate((4_000, 60, 70, 70, 70)))
+    contact = prose(20, 70) + " or" * 30
     planted = [original, original, f"{original} too", f"{first}<{passage}", f"{passage}>{second}", clean]
-    planted += [f"{prose(20, 70)} a@example.test", "0123 456", prose(21, 200, "бгджзиклмн")]
+    planted += [f"{contact} a@example.test", "0123 456", prose(21, 200, "бгджзиклмн")]
     rows = [*enumerate(planted), *odd_rows()]
     labelled = [(doc_id, text, "xx" if doc_id in (0, -6) else None, None, None) for doc_id, text in rows]
     *stages, pieces = stage_by_stage(spark, labelled)
@@ -32,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert dict(identified).keys().isdisjoint({7, 8, -1, -2})
     assert [row for row in dict.fromkeys(identified) if row[0] not in (1, 2)] == distinct
     assert [dict(trimmed)[doc_id] for doc_id in (0, 3, 4, 5)] == [original, f"{first}<", f">{second}", clean]
-    assert set(masked) - set(trimmed) == {(6, f"{prose(20, 70)} [EMAIL]")} and len(masked) == len(trimmed)
+    assert set(masked) - set(trimmed) == {(6, f"{contact} [EMAIL]")} and len(masked) == len(trimmed)
     assert_packs(pieces.collect(), masked, 4096, partitions=8)
 
 
