@@ -15,7 +15,7 @@ from searchtrail.operators.calendar import with_empty_periods
 from searchtrail.operators.lookup import lookup
 from searchtrail.operators.ordered import sum_before, with_running, with_slices
 from searchtrail.operators.ranking import most_counted
-from searchtrail.sources.schemas import EVENT_KEY, SEARCH_TYPES
+from searchtrail.sources.schemas import SEARCH_TYPES
 from searchtrail.sources.scratch import checkpoint, materialize
 
 ROLLING_DAYS = (1, 7, 30)
@@ -192,7 +192,7 @@ def local_time_habits(events: DataFrame, user_map: DataFrame, region_map: DataFr
         .select("report_month", "location", "region", zone_label_offset("time_zone").alias("offset"))
         .dropna()
     )
-    located = with_location(with_report_month(events.select(*EVENT_KEY)), user_map)
+    located = with_location(with_report_month(events.select("userid", "createdat")), user_map)
     local_time = F.col("createdat") + F.col("offset")
     return (
         lookup(located, zones, ["report_month", "location"], "inner")

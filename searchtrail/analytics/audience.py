@@ -10,6 +10,7 @@ from searchtrail.labels import (
     USER_MONTH,
     latest_categories,
     monthly_labels,
+    monthly_searches,
     with_category,
     with_region,
     with_report_month,
@@ -25,7 +26,7 @@ PLAUSIBLE_AGES = (1, 119)
 
 def _category_counts(events: DataFrame, keyword_map: DataFrame, how: str) -> DataFrame:
     """Searches per month, user and category: a handful of rows per user, whatever their traffic."""
-    categorized = with_category(with_report_month(events), keyword_map, how)
+    categorized = with_category(monthly_searches(events), keyword_map, how)
     return categorized.groupBy(*USER_MONTH, "category").agg(F.count("*").alias("searches"))
 
 
@@ -109,7 +110,7 @@ def plan_change_activity(user_map: DataFrame, events: DataFrame) -> DataFrame:
 
 def category_restatement(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """How each month's searches would move between categories under the newest keyword map."""
-    then = with_category(with_report_month(events), keyword_map).withColumnRenamed("category", "category_then")
+    then = with_category(monthly_searches(events), keyword_map).withColumnRenamed("category", "category_then")
     return (
         lookup(then, latest_categories(keyword_map).withColumnRenamed("category", "category_now"), ["keyword"])
         .groupBy("report_month", "category_then", "category_now")

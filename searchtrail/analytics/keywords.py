@@ -10,6 +10,7 @@ from searchtrail.functions.times import week_start
 from searchtrail.labels import (
     known_titles,
     monthly_categories,
+    monthly_searches,
     with_category,
     with_location,
     with_region,
@@ -83,7 +84,7 @@ def autocomplete(events: DataFrame, k: int = 5, max_typed: int = 10, min_users:
 def unmapped(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """Each month's keywords without a category, with a suggestion where only case or spacing differs."""
     counts = (
-        with_category(with_report_month(events.dropna(subset="keyword")), keyword_map, "left_anti")
+        with_category(monthly_searches(events.dropna(subset="keyword")), keyword_map, "left_anti")
         .groupBy("report_month", "keyword")
         .agg(F.count("*").alias("searches"), F.count_distinct("userid").alias("users"))
     )

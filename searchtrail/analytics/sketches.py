@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.analytics.traffic import ingest_lag
 from searchtrail.functions.times import month_key, week_start
-from searchtrail.labels import with_category, with_report_month
+from searchtrail.labels import monthly_searches, with_category, with_report_month
 from searchtrail.sources.scratch import with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
 
@@ -87,7 +87,7 @@ def lag_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99))
 def audience_overlap(events: DataFrame, keyword_map: DataFrame) -> DataFrame:
     """For every two categories, how many people searched for either and for both, from one theta sketch each."""
     audiences = (
-        with_category(with_report_month(events), keyword_map, "inner")
+        with_category(monthly_searches(events), keyword_map, "inner")
         .groupBy("category", _merge_group())
         .agg(F.theta_sketch_agg(F.xxhash64("userid"), SKETCH_BITS).alias("sketch"))
         .groupBy("category")

@@ -117,8 +117,7 @@ def search_bursts(events: DataFrame, burst_load: int = BURST_LOAD) -> DataFrame:
     enters = F.struct(createdat.alias("time"), F.lit(1).alias("change"))
     leaves = F.struct((createdat + duration(timedelta(minutes=1))).alias("time"), F.lit(-1).alias("change"))
     moments = materialize(
-        lookup(events, suspects, ["userid"], "left_semi")
-        .select(*SEARCH_COLUMNS)
+        lookup(events.select(*SEARCH_COLUMNS), suspects, ["userid"], "left_semi")
         .distinct()
         .select("userid", F.inline(F.array(enters, leaves)))
         .groupBy("userid", "time")

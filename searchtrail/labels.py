@@ -19,6 +19,11 @@ def with_report_month(events: DataFrame) -> DataFrame:
     return events.withColumn("report_month", month_key("createdat"))
 
 
+def monthly_searches(events: DataFrame) -> DataFrame:
+    """Only the `report_month`, `userid` and `keyword` of each search."""
+    return with_report_month(events).select(*USER_MONTH, "keyword")
+
+
 def monthly_labels(snapshots: DataFrame, key: str, *labels: str) -> DataFrame:
     """One row per `report_month` and non-null key."""
     return (

@@ -19,6 +19,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     A dimension under the session's broadcast threshold is broadcast by Spark, and the facts are not
     shuffled. When both sides are larger the join is salted, so that no task gets all of a hot key's facts.
+    The salt reads all of the facts' columns, so select the needed ones first.
     """
     if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, list(keys), how)
@@ -41,8 +42,8 @@ class HotKeys:
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt each fact by its input partition. That parts exact copies, reads no column and survives a retry."""
-        salt = F.pmod(F.xxhash64(F.spark_partition_id()), F.col("_ways"))
+        """Salt each fact by its content and input partition. That parts exact copies, yet is the same on a retry."""
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))
         return self._with_ways(facts).select(*facts.columns, salt.alias(SALT))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
