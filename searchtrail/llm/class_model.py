@@ -147,14 +147,10 @@ def _fit(training: DataFrame, vocabulary: DataFrame, shape: ModelShape) -> _Mode
 
 
 def _unit_bigrams(training: DataFrame, units: _Units) -> np.ndarray:
-    """Every task counts into a table of its own, and the tables are added up row by row."""
-    schema = "unit int, followers array<int>, counts array<long>"
-    partial_rows = training.select("text").mapInArrow(partial(_count_bigrams, units=units), schema)
-    rows = partial_rows.groupBy("unit").applyInArrow(_add_rows, schema).toArrow()
-    bigrams = np.zeros((len(units), len(units)))
-    for unit, followers, counts in zip(*rows.columns):
-        bigrams[unit.as_py(), followers.values.to_numpy()] = counts.values.to_numpy()
-    return bigrams
+    """Every task counts into a table of its own, and the tables are added up cell by cell."""
+    cells = training.select("text").mapInArrow(partial(_count_bigrams, units=units), "cell long, count long")
+    totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), len(units) ** 2).reshape(len(units), -1)
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch], units: _Units) -> Iterator[pa.RecordBatch]:
@@ -165,23 +161,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], units: _Units) -> Iterator
             sequence = units.of(tokens.words)[tokens.indices]
             # Each text's end token is the context of the next text's first word, and the last that of the first.
             np.add.at(counts, np.roll(sequence, 1) * len(units) + sequence, 1)
-    yield _sparse_rows(np.arange(len(units)), counts.reshape(len(units), -1))
-
-
-def _add_rows(rows: pa.Table) -> pa.Table:
-    followers, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("followers", "counts"))
-    return pa.table(_sparse_rows(rows["unit"].to_numpy()[:1], np.bincount(followers, counts)[None].astype(np.int64)))
-
-
-def _sparse_rows(units: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    rows, followers = np.nonzero(counts)
-    offsets = np.searchsorted(rows, np.arange(len(units) + 1))
-    sparse = {
-        "unit": units.astype(np.int32),
-        "followers": pa.ListArray.from_arrays(offsets, followers.astype(np.int32)),
-        "counts": pa.ListArray.from_arrays(offsets, counts[rows, followers]),
-    }
-    return pa.record_batch(sparse).filter(np.diff(offsets) > 0)
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
 
 def _words_per_unit(vocabulary: DataFrame, units: _Units) -> np.ndarray:
