@@ -14,19 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from searchtrail.llm.token_ids import ID_BYTES, packed
-from searchtrail.llm.word_ids import word_ids
+from searchtrail.llm.corpus import or_empty, portions
+from searchtrail.llm.token_ids import ID_BYTES, packed, shipped
+from searchtrail.llm.word_ids import WordEncoder
 
 CAPACITY = 4096
 # The ids of open sequences wait in memory: at most 32 MB per task at the default capacity.
 MAX_OPEN = 2048
 _SEQUENCES_PER_TASK = 1 << 32
 _SEQUENCES_PER_BATCH = 256
+_TEXT_BYTES_AT_A_TIME = 4 << 20
 _NUMBERS = ("doc_id", "doc_tokens", "start", "length", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
 
@@ -64,9 +67,21 @@ def pack(documents: DataFrame, capacity: int = CAPACITY, max_open: int = MAX_OPE
 
 
 def pack_texts(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """`pack` each `text` as its `word_ids` followed by `end_id`. A null or blank text is that id alone."""
-    ids = F.concat(word_ids("text", tokenizer_path), F.lit(packed([end_id])))
-    return pack(documents.select("doc_id", ids.alias("ids")), capacity)
+    """`pack` each `text` as the ids of a `WordEncoder` followed by `end_id`. A null or blank text is that id alone."""
+    source = shipped(tokenizer_path)
+
+    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(source.value)
+        for batch in batches:
+            for portion in portions(batch["text"], _TEXT_BYTES_AT_A_TIME):
+                ids = pc.binary_join_element_wise(encoder.encode(batch["text"][portion]), packed([end_id]), b"")
+                yield pa.record_batch({"doc_id": batch["doc_id"][portion], "ids": ids})
+
+    def packer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack_partition(tokenised(batches), capacity, MAX_OPEN)
+
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    return texts.mapInArrow(packer, from_arrow_schema(_PIECES))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -5,63 +5,65 @@ Such a tokenizer encodes each word on its own, so a task asks it once per distin
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from searchtrail.llm.corpus import utf8
-from searchtrail.llm.token_ids import Memo, byte_alphabet, packed, shipped
+from searchtrail.llm.token_ids import Memo, byte_alphabet, packed
 
-# Latin-1 letters with punctuation after them. Normalising these only lower-cases them, and is most of the cost.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+# Normalising a word of these letters and marks only lower-cases it and parts the two, yet is most of its cost.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = "!#$%&*,.:;?"
+_ALPHABET = byte_alphabet()
 _PROBE = "A  Café, WORDS... and\nit's x-42!"
 
 
-def word_ids(text: Column | str, tokenizer_path: str) -> Column:
-    """The text's ids, without added special tokens and laid out as `token_ids` describes. Null has none."""
-    source = shipped(tokenizer_path)
-    _encoder(source.value)
+class WordEncoder:
+    """One tokenizer file, and the words that it has been asked for so far."""
 
-    @F.arrow_udf("binary")
-    def encode_words(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(source.value)
-        return pa.array([encoder.encode(each.as_py()) for each in texts], pa.binary())
+    def __init__(self, definition: str):
+        tokenizer = _tokenizer(definition)
+        self._of_letters = Memo(partial(_encode_letters, tokenizer.model))
+        self._of_any_text = Memo(partial(_encode_text, tokenizer))
+        if self.encode(pa.array([_PROBE]))[0].as_py() != self._of_any_text[_PROBE]:
+            raise ValueError("the tokenizer has to lower-case its text and drop white space")
 
-    return encode_words(utf8(text))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, without added special tokens and laid out as `token_ids` describes."""
+        split = pc.ascii_split_whitespace(texts)
+        encoded = split.flatten().dictionary_encode()
+        words = encoded.dictionary
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        ids = pc.binary_join_element_wise(
+            _looked_up(pc.if_else(is_plain, pc.utf8_lower(letters), ""), self._of_letters),
+            _looked_up(pc.if_else(is_plain, marks, words), self._of_any_text),
+            b"",
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(encoded.indices)), b"")
 
 
-class WordEncoder:
-    """One tokenizer file, ready to encode single UTF-8 texts."""
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
-        self._ids = Memo(self._encode_word)
-        if self.encode(_PROBE.encode()) != self._encode_whole(_PROBE):
-            raise ValueError("the tokenizer has to lower-case its text and drop white space")
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._ids.__getitem__, text.split()))
+def _encode_letters(model: Model, word: str) -> bytes:
+    spelling = word if word.isascii() else word.encode().decode("latin-1").translate(_ALPHABET)
+    return packed([token.id for token in model.tokenize(spelling)])
 
-    def _encode_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(text := word.decode(errors="replace"))
-        if not plain:
-            return self._encode_whole(text)
-        letters = plain[1].lower().encode()
-        if letters != word:
-            return self._ids[letters] + self._ids[plain[2].encode()]
-        return packed([token.id for token in self._model.tokenize(word.decode("latin-1").translate(self._alphabet))])
 
-    def _encode_whole(self, text: str) -> bytes:
-        return packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _looked_up(strings: pa.Array, memo: Memo) -> pa.Array:
+    encoded = strings.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(memo.__getitem__, distinct)), pa.binary()).take(encoded.indices)

@@ -1,6 +1,7 @@
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ LIBRARY, WORD_LIBRARY = map(Tokenizer.from_file, (BYTE_FILE, WORD_FILE))
 CODEC = bpe.ByteLevelCodec(Path(BYTE_FILE).read_text(encoding="utf-8"))
 WORD_ENCODER = WordEncoder(Path(WORD_FILE).read_text(encoding="utf-8"))
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0'.,!ßÿÀ×Σ\u0301\u0558🌙7", "'s", "'LL", "aaa", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0'.,!ßÿÀµª×Σ\u0301\u0558🌙7", "'s", "'LL", "aaa", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -30,7 +31,8 @@ def by_library(text: str | None) -> tuple[bytes, str]:
 @given(TEXTS)
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(text):
     assert (ids := CODEC.encode(text), CODEC.decode(ids)) == by_library(text) == (ids, text)
-    assert WORD_ENCODER.encode(text.encode()) == packed(WORD_LIBRARY.encode(text, add_special_tokens=False).ids)
+    word_ids = WORD_LIBRARY.encode(text, add_special_tokens=False).ids
+    assert WORD_ENCODER.encode(pa.array([text])).to_pylist() == [packed(word_ids)]
 
 
 @settings(deadline=None, database=None)
