@@ -15,7 +15,7 @@ _BYTE_WEIGHTS = np.uint64(256) ** np.arange(_WORD, dtype=np.uint64)
 def suffix_array(text: bytes) -> np.ndarray:
     """The starts of the text's suffixes in ascending order, after Larsson and Sadakane (2007).
 
-    Suffixes are sorted by their first eight bytes. Each round then doubles the sorted depth by refining the
+    Suffixes are sorted by their first eight bytes. Each pass then doubles the sorted depth by refining the
     groups that are still tied with the group numbers of the suffixes further on. Sorted ones are left alone.
     """
     size = len(text)
