@@ -8,6 +8,7 @@ as-of matches are all running sums, maxima or minima.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -58,6 +59,9 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     draws = _DRAWS_PER_CUT * min(_SLICES_PER_TASK * task_count(rows.sparkSession), MAX_CUTS // 2)
     drawn = points.sample(min(1.0, draws / max(rows.count(), 1)), seed=0).orderBy("_point").limit(2 * draws)
     cuts = drawn.select("_point.key", F.to_json("_point", _JSON_OPTIONS)).collect()[_DRAWS_PER_CUT::_DRAWS_PER_CUT]
+    # A key with one cut is smaller than two slices and can stay whole. Without any cut, nothing has to be carried.
+    per_key = Counter(cut.key for cut in cuts)
+    cuts = [cut for cut in cuts if per_key[cut.key] > 1]
 
     # Binary search, with one projection per level of the search tree so that it runs as generated code.
     sliced = rows.select("*", point, key.isin(list({cut.key for cut in cuts})).alias(_IS_CUT), F.lit(0).alias(_SLICE))

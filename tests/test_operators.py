@@ -86,6 +86,11 @@ def test_no_slice_holds_much_of_a_hot_key(skewed):
     assert sliced.groupBy(*sliced.columns).count().agg(F.max("count")).first()[0] < 2_500
 
 
+def test_without_a_hot_key_a_running_total_is_one_plain_window(skewed):
+    sliced = with_slices(skewed.where("key > 0"), ["key"], ["place"])
+    assert "Join" not in plan_of(with_running(sliced, ["key"], ["place"], total=sum_before(F.col("value"))))
+
+
 def test_top_k_limits_rows_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan_of(top_k(skewed, ["key"], ["place"], 3))
 
