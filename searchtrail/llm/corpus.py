@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.session import settings
@@ -15,6 +15,7 @@ from searchtrail.sources.scratch import materialize_counted
 
 KEY = ["key", "variant"]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -58,6 +59,15 @@ def store(rows: DataFrame) -> DataFrame:
     return store_counted(rows)[0]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time from now on, unless the session has chosen a size.
+
+    A worker keeps several times the memory of the largest batch that it has had, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def portions(texts: pa.Array, max_bytes: int, max_rows: int | None = None) -> Iterator[slice]:
     """Cut the rows into consecutive slices within the limits. A longer text gets a slice to itself."""
     offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))

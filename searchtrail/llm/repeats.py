@@ -74,7 +74,8 @@ def find_repeats(
         .applyInArrow(_merge_shards, within_shards.schema)
     )
     spans = within_shards.union(across_shards).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    outcome = F.arrow_udf(_cut_out, _OUTCOME)(utf8("document.text"), "spans").alias("outcome")
+    # A function that Spark knows to be deterministic is run a second time for any filter on its result.
+    outcome = F.arrow_udf(_cut_out, _OUTCOME).asNondeterministic()(utf8("document.text"), "spans").alias("outcome")
     return rows.join(store(spans), KEY, "left").select("document", outcome).select("document", "outcome.*")
 
 

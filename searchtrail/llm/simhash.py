@@ -109,7 +109,8 @@ def _with_leaders(documents: DataFrame, shingle_words: int, radius: int) -> Data
     rows = store(keyed(on_all_cores(documents)).select(*KEY, "document.doc_id", fingerprint))
     # However many copies there are, from here on they are one fingerprint.
     distinct, count = store_counted(rows.groupBy("fingerprint").agg(F.min(_seniority()).alias("senior")))
-    components = connected_components(close_links(distinct, count, radius)).toDF("fingerprint", "component")
+    # Unless the links are stored, each task runs two Python workers, and both stay for the life of the executor.
+    components = connected_components(store(close_links(distinct, count, radius))).toDF("fingerprint", "component")
     linked = store(distinct.join(components, "fingerprint"))
     leaders = store(linked.groupBy("component").agg(F.min("senior").alias("leader")))
     led = lookup(linked, leaders, ["component"], "inner").select("fingerprint", "leader")
