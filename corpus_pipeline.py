@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.llm import language, packing, repeats, sanitise, simhash
-from searchtrail.llm.corpus import store
+from searchtrail.llm.corpus import prefer_small_batches, store
 from searchtrail.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from searchtrail.llm.token_ids import tokenizer_file
 
@@ -25,16 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A document's own label plays no part in its fate, and repeated
     rows share theirs. Without any label there is no language to recognise, and nothing stays.
     """
+    prefer_small_batches(spark)
     return language.keep_identified(docs, language.learn_prototypes(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies, near copies and repeated rows: that with the least id, nulls last."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 200 bytes that still occurs twice, and drop the documents that had nothing else."""
+    prefer_small_batches(spark)
     return repeats.remove_repeats(docs)
 
 
@@ -45,6 +48,7 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and pack it: one row per piece, with its place, its `ids` and their checksum."""
+    prefer_small_batches(spark)
     pieces = packing.pack_texts(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
