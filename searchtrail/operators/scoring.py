@@ -41,7 +41,8 @@ def in_block_pairs(
     def dealt(rows: DataFrame, own: int) -> GroupedData:
         numbers = [F.explode(F.sequence(F.lit(0), F.lit(max(count, 1) - 1))) for count in blocks]
         numbers[own] = F.pmod(F.hash("id"), F.lit(max(blocks[own], 1)))
-        return rows.withColumns(dict(zip(("_left", "_right"), numbers))).groupBy("_left", "_right")
+        # Naming the columns anew keeps the sides apart when both come from one table.
+        return rows.toDF(*rows.columns).withColumns(dict(zip(("_left", "_right"), numbers))).groupBy("_left", "_right")
 
     return dealt(left, 0).cogroup(dealt(right, 1)).applyInArrow(lambda mine, theirs: work(mine, theirs), schema)
 
