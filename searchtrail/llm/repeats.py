@@ -36,6 +36,9 @@ WINDOW_BYTES = 200
 SHARD_STRETCHES = 2048
 # How many stretches of one anchor go to the same shard.
 ANCHOR_STRETCHES = 256
+# An anchor's windows are dealt to merges of about this many, in parts that are small beside a merge.
+_MERGE_WINDOWS = 1 << 15
+_PARTS_PER_WAY = 32
 _WINDOWS_AT_A_TIME = 1 << 18
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIXER = 0x9E3779B97F4A7C15
@@ -64,13 +67,16 @@ def find_repeats(
     rows = keyed(on_all_cores(documents))
     texts = rows.select(*KEY, utf8("document.text").alias("bytes"))
     stretches = _stretches_in_shards(texts, window, shard_stretches, anchor_stretches)
-    findings = store(stretches.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, window), _FINDINGS))
+    searched = stretches.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, window), _FINDINGS)
+    findings, count = store_counted(searched)
 
     within_shards = findings.where(F.isnull("window")).select(*KEY, "start", "end")
+    merges = max(task_count(documents.sparkSession), math.ceil(count / _MERGE_WINDOWS))
+    part = F.pmod(F.xxhash64("window"), F.col("ways").cast("long") * _PARTS_PER_WAY)
     across_shards = (
         findings.where(F.isnotnull("window"))
-        .withColumn("part", F.pmod(F.xxhash64("window"), F.col("ways")))
-        .groupBy("anchor", "part")
+        .withColumn("merge", F.pmod(F.hash("anchor", part), F.lit(merges)))
+        .groupBy("merge")
         .applyInArrow(_merge_shards, within_shards.schema)
     )
     spans = within_shards.union(across_shards).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
