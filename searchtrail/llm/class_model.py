@@ -23,7 +23,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from searchtrail.llm.corpus import or_empty, portions, store
@@ -105,16 +105,17 @@ def score_texts(
     texts = documents.select(
         F.col("doc_id").cast("long"), or_empty("text").alias("text"), held_out.eqNullSafe(True).alias("held_out")
     )
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    block_count = max(task_count(documents.sparkSession), math.ceil(corpus_bytes / block_bytes))
-    blocks = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(block_count))).groupBy("block")
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    tasks = task_count(documents.sparkSession)
+    block_count = tasks * math.ceil(corpus_bytes / block_bytes / tasks)
+    blocks = _by_block(texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(block_count))))
 
     # A word has one row per block here, however often it is used, so no word is a hot key.
     uses = store(blocks.applyInArrow(_word_uses, "block int, word string, count long"))
     vocabulary = store(uses.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count")))
     model = _fit(texts.where(~F.col("held_out")), vocabulary, shape)
 
-    answers = uses.drop("count").join(vocabulary, "word").groupBy("block")
+    answers = _by_block(uses.drop("count").join(vocabulary, "word"))
     scores = blocks.cogroup(answers).applyInArrow(lambda block, counts: _score(block, counts, model), _SCORES)
     return scores.withColumns(
         {
@@ -124,6 +125,11 @@ def score_texts(
     )
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Deal the blocks to the tasks in turn. Hashing so few keys would give some tasks several and others none."""
+    return rows.repartitionById(task_count(rows.sparkSession), "block").groupBy("block")
+
+
 def _word_uses(block: pa.Table) -> pa.Table:
     tokens = _Tokens.of(block["text"].combine_chunks())
     in_training = np.repeat(~block["held_out"].to_numpy(), tokens.lengths)
