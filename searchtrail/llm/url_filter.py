@@ -56,7 +56,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = ORDER, min_
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     padded = F.concat(F.lit(_START * (order - 1)), "url", F.lit(_END))
     gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order}}}))."), 1)).alias("gram")
-    grams = ruled.withColumn("teaches", F.when(~calibrates, F.col("ruling"))).select("row", "teaches", gram)
+    # Unless they are stored, Spark takes the grams to be as few as the URLs, and may broadcast them.
+    grams = store(ruled.withColumn("teaches", F.when(~calibrates, F.col("ruling"))).select("row", "teaches", gram))
     ratios = lookup(grams.drop("teaches"), _log_ratios(grams, order), ["gram"], "inner")
     scored = store(ruled.join(ratios.groupBy("row").agg(F.avg("log_ratio").alias("ratio")), "row"))
 
