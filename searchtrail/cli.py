@@ -1,4 +1,4 @@
-"""The command line. Every function in `commands` is a subcommand, and its parameters are the options."""
+"""The command line. Every function in a module of commands is a subcommand, and its parameters are the options."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from searchtrail import commands
@@ -16,10 +17,10 @@ from searchtrail.sources.endpoints import Endpoint
 _PARSERS = {Endpoint: Endpoint.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="searchtrail", description=commands.__doc__)
+def build_parser(module: ModuleType = commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=module.__package__, description=module.__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(module).items():
         subcommand = subcommands.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         for parameter in inspect.signature(command, eval_str=True).parameters.values():
@@ -40,8 +41,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=_PARSERS.get(kind, kind), **presence)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, module: ModuleType = commands) -> None:
+    options = vars(build_parser(module).parse_args(argv))
     command = options.pop("command")
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = cluster_session()
