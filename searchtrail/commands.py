@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from typing import Literal
 
@@ -38,7 +39,6 @@ from searchtrail.website import accounts, documents, erasure, takeout
 from searchtrail.website.history import SearchHistory
 
 _EVENT_STREAMS = {
-    "dedupe": routing.drop_resends,
     "late": routing.route_late_searches,
     "hourly": counters.count_hourly,
     "profiles": counters.track_profiles,
@@ -184,7 +184,7 @@ def expire(spark: SparkSession, events: str, archive: str, run_date: date, days:
 
 
 def compact(spark: SparkSession, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> list[layout.Compaction]:
-    """Rewrite the event table or a Parquet lake into files near the target size. Let its streams catch up first."""
+    """Rewrite the event table or a lake into files near the target size. Let its streams catch up first."""
     return layout.compact(open_table(spark, table, schemas.EVENTS), target_bytes)
 
 
@@ -270,9 +270,11 @@ def follow_events(
     output: str,
     progress: str,
     every: str | None = None,
+    buckets: int = routing.BUCKETS_PER_DAY,
 ) -> None:
-    """Keep one of the live tables current from the stream of stored searches."""
-    _EVENT_STREAMS[job](source.read_stream(spark, schemas.EVENTS), output, progress, every).awaitTermination()
+    """Keep one of the live tables current from the stream of stored searches. Only `dedupe` has buckets, per day."""
+    start = partial(routing.drop_resends, buckets=buckets) if job == "dedupe" else _EVENT_STREAMS[job]
+    start(source.read_stream(spark, schemas.EVENTS), output, progress, every).awaitTermination()
 
 
 def enrich(

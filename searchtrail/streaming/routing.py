@@ -18,11 +18,12 @@ from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.scratch import materialize
 from searchtrail.sources.tables import Maps
-from searchtrail.sources.versioned import VersionedTable, by_date
+from searchtrail.sources.versioned import Partitioning, VersionedTable
 from searchtrail.sources.writers import Batch, append_batch
 from searchtrail.streaming.runner import start_batches
 
 LATE_AFTER = timedelta(hours=24)
+BUCKETS_PER_DAY = 4
 
 _ENRICHED = f"""
     {schemas.EVENTS}, is_weekend boolean, time_period string, category string, subscription_type string,
@@ -30,17 +31,21 @@ _ENRICHED = f"""
 _DAILY_MARKS = "ingest_date date, newest timestamp_ntz, high_mark timestamp_ntz"
 
 
-def distinct_searches(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, folder, schemas.SEARCHES, by_date("createdat"))
+def distinct_searches(spark: SparkSession, folder: str, buckets: int = BUCKETS_PER_DAY) -> VersionedTable:
+    """Searches in `buckets` folders per event date. The time is part of the hash, so a shared account is spread too."""
+    filing = f"concat(to_date(createdat), '_', pmod(xxhash64(userid, createdat), {buckets}))"
+    return VersionedTable(spark, folder, schemas.SEARCHES, Partitioning("event_date", filing, many=True))
 
 
-def drop_resends(events: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
+def drop_resends(
+    events: DataFrame, folder: str, progress: str, every: str | None = None, buckets: int = BUCKETS_PER_DAY
+) -> StreamingQuery:
     """Append each search once, however much later it is sent again.
 
-    `dropDuplicates` would keep every search ever seen in the state store. A resend has the event date of
-    its first copy, so each batch is checked against those dates of the output instead.
+    `dropDuplicates` would keep every search ever seen in the state store. A resend has the date and bucket of
+    its first copy, so each batch is checked against only those folders of the output instead.
     """
-    table = distinct_searches(events.sparkSession, folder)
+    table = distinct_searches(events.sparkSession, folder, buckets)
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
         if not table.has_applied(batch):

@@ -122,7 +122,26 @@ def test_a_search_40_days_late_does_not_make_a_batch_read_the_days_between(spark
         path.write_bytes(bytes(path.stat().st_size))
     feed.deliver(events_of(spark, ("u", "2024-01-01 12:10", "late", "2024-02-10"), ("u", "2024-02-10 13:00", "new")))
     start().awaitTermination()
-    assert between and list(tmp_path.glob("output/**/v000000002-*/event_date=2024-01-01"))
+    assert between and list(tmp_path.glob("output/**/v000000002-*/event_date=2024-01-01*"))
+
+
+def test_a_late_resend_reads_one_bucket_of_its_day(spark, tmp_path):
+    history = [("u", f"2024-01-01 12:{minute:02d}", "k") for minute in range(60)]
+    resend = events_of(spark, (*history[0], "2024-02-10"), ("u", history[0][1], "other", "2024-02-10 00:01"))
+    feed = Feed(spark, schemas.EVENTS, [events_of(spark, *history)])
+    start = partial(routing.drop_resends, feed.stream(), f"{tmp_path}/output", f"{tmp_path}/progress", buckets=8)
+    replay(start, feed)
+    table = routing.distinct_searches(spark, f"{tmp_path}/output")
+    (own,) = table.partitions_of(resend)
+    # The other buckets are damaged on purpose, so that any scan of them fails.
+    others = {path: path.read_bytes() for path in tmp_path.glob("output/**/*.parquet") if own not in path.parent.name}
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    feed.deliver(resend)
+    start().awaitTermination()
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 7 and routing.distinct_searches(spark, table.path).read().count() == 61
 
 
 def test_a_late_search_finds_a_session_that_ends_days_later(spark, folder):
