@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from searchtrail.operators.ordered import with_row_numbers
 from searchtrail.session import concurrently
-from searchtrail.sources import folders
+from searchtrail.sources import folders, schemas
+from searchtrail.sources.csv_files import CSV
 from searchtrail.sources.folder_table import FILE, FolderTable, StoredTable
 from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
-from searchtrail.sources.writers import PARQUET, gathered
+from searchtrail.sources.writers import gathered
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -33,7 +34,7 @@ class Compaction(NamedTuple):
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Rewrite each partition of a Parquet table of searches into files near the target size, ordered by event time.
+    """Rewrite each partition of a table of searches into files near the target size, ordered by event time.
 
     Partitions that already have the right number of files are left alone. The new files are counted
     against the old ones and then take their place in one commit.
@@ -52,11 +53,13 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[C
 def _compact_files(table: FolderTable, target_bytes: int) -> list[Compaction]:
     """Merge the files of each partition's batches or loads into the first few of them.
 
-    An export's newest load is left alone, because a retry may still have to withdraw it.
+    An export's newest load is left alone, because a retry may still have to withdraw it. In a CSV lake only the
+    parts of one day's file are merged, and as text, so that file names and unreadable times survive.
     """
-    if table.file_format != PARQUET:
-        raise ValueError("only Parquet tables are compacted")
     files = sorted(table.read().inputFiles())
+    if table.file_format == CSV:
+        table = FolderTable(table.spark, table.path, schemas.LAKE_FILE)
+        files = [file for file in files if "/file_name=" in file]
     newest_load = max(map(int, re.findall(r"/load_no=(\d+)/", " ".join(files))), default=None)
     partitions, compactions = defaultdict(list), []
     for file in files:
@@ -68,7 +71,7 @@ def _compact_files(table: FolderTable, target_bytes: int) -> list[Compaction]:
             old = table.read(old_files).drop(FILE)
             merged = old.repartitionByRange(len(kept), *_time_order(old))
             staging = table.stage(merged.withColumn(FILE, F.lit(kept)[F.spark_partition_id()]), _time_order(old))
-            _require_same_count(partition, old, table.spark.read.schema(old.schema).parquet(staging))
+            _require_same_count(partition, old, table.read_staged(staging))
             table.commit(staging, old_files)
         compactions.append(Compaction(partition, len(old_files), len(kept)))
     return compactions

@@ -68,6 +68,11 @@ class FolderTable:
         write_new(by_file, staging, [FILE], unsplit)
         return staging
 
+    def read_staged(self, staging: str) -> DataFrame:
+        if self.file_format == CSV:
+            return read_csv(self.spark, staging, self.schema)
+        return self.spark.read.schema(self.schema).parquet(staging)
+
     def commit(self, staging: str, files: Iterable[str], along_with: Mapping[str, str] | None = None) -> None:
         written = folders.matching(self.spark, staging, f"/{FILE}=*/part-*")
         by_digest = {folders.partition_value(part.split("/")[1]): f"{staging}{part}" for part in written}

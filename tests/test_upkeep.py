@@ -19,6 +19,7 @@ from searchtrail.plans.summaries import MonthlySummary, UserHistory
 from searchtrail.session import local_rows
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
+from searchtrail.sources.folder_table import open_table
 from searchtrail.sources.tables import read_table, read_tables
 from searchtrail.sources.versioned import VersionedTable, by_month
 from searchtrail.sources.writers import Batch
@@ -119,6 +120,20 @@ def test_compaction_that_loses_rows_replaces_nothing(small_files, monkeypatch):
     assert small_files().read().count() == 12
 
 
+def test_compaction_of_a_csv_lake_keeps_every_text_in_its_day(spark, folder):
+    lake, header = CsvLake(spark, folder), ",".join(schemas.EVENT_COLUMNS)
+    for load_no, keyword in enumerate([' a, "b"\nc ', None, "newest"], start=1):
+        lake.append_load(events_of(spark, ("u", "2024-01-01", keyword), ("u", "2024-01-02", keyword)), load_no)
+    # These rows are made up, with a time that is unreadable on purpose.
+    for name in ("20240103.csv", "20240104.csv", "file_name=20240101.csv/load_no=1/found.csv"):
+        Path(lake.month_folder("2024-01"), name).write_text(f"{header}\nu,NaT,,k,tv\n")
+    before = rows_of(lake.read_all())
+    compactions = layout.compact(open_table(spark, folder, schemas.EVENTS))
+    assert [compaction[1:] for compaction in compactions] == [(3, 1), (2, 1)]
+    assert rows_of(lake.read_all()) == before
+    assert len(lake.read_all().inputFiles()) == 6 and lake.last_load_no() == 3
+
+
 def test_timeline_files_hold_users_newest_first(spark, folder, awkward_dir):
     layout.write_timeline(read_table(spark, awkward_dir, "search_log"), folder)
     files = list(Path(folder).rglob("*.parquet"))
