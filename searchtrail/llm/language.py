@@ -79,9 +79,18 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
     return closest_language(or_empty(text))
 
 
-def keep_identified(documents: DataFrame, prototypes: Prototypes, min_score: float = CHANCE_SCORE) -> DataFrame:
-    """The unchanged rows whose text is closer to a learned language than chance explains. `und` never is."""
-    return on_all_cores(documents).where(identify("text", prototypes)["score"] > min_score)
+def keep_identified(
+    documents: DataFrame, prototypes: Prototypes, min_score: float = CHANCE_SCORE, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """The unchanged rows whose text is closer to a learned language than chance explains. `und` never is.
+
+    With `wanted`, the closest language also has to be one of those, and each of them has to have been learned.
+    """
+    if unknown := set(wanted or ()).difference(prototypes.languages):
+        raise ValueError(f"no labelled document is in {', '.join(sorted(unknown))}")
+    guess = identify("text", prototypes)
+    is_wanted = F.lit(True) if wanted is None else guess["language"].isin(list(wanted))
+    return on_all_cores(documents).where((guess["score"] > min_score) & is_wanted)
 
 
 def profiles(texts: Sequence[str]) -> np.ndarray:
