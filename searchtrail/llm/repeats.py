@@ -104,8 +104,9 @@ def _stretches_in_shards(texts: DataFrame, window: int, shard_stretches: int, an
     suspects, count = store_counted(lookup(stretches.drop("uses"), shared, ["anchor"], "inner"))
 
     shards = max(task_count(texts.sparkSession), math.ceil(count / shard_stretches))
-    salt = F.pmod(F.hash(*KEY, "start"), F.col("ways"))
-    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor", "ways")).alias("wanted"))
+    # Repeated rows share a key. They want each stretch once, and only their partition can tell them apart.
+    salt = F.pmod(F.hash(*KEY, "start", F.spark_partition_id()), F.col("ways"))
+    wanted = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "ways")).alias("wanted"))
     schema = "key long, variant int, start int, anchor long, ways int, bytes binary"
     fetched = texts.join(wanted, KEY).mapInArrow(partial(_fetch_bytes, window=window), schema)
     return fetched.withColumn("shard", F.pmod(F.hash("anchor", salt), F.lit(shards)))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from searchtrail.llm import queries
+from searchtrail.llm import queries, repeats
 from searchtrail.llm.repeats import find_repeats, remove_repeats
 from searchtrail.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows
@@ -89,3 +89,11 @@ def test_documents_lose_their_repeats_and_any_cut_character(spark):
 
 def test_an_empty_table(spark):
     assert find_repeats(documents_of(spark, [])).collect() == []
+
+
+def test_the_work_on_a_repeated_row_grows_no_faster_than_its_copies(spark):
+    def stretches(copies: int) -> int:
+        texts = spark.range(copies).selectExpr("id * 0 as key", "0 as variant", f"binary('{prose(0, 100)}') as bytes")
+        return repeats._stretches_in_shards(texts, window=200, shard_stretches=64, anchor_stretches=16).count()
+
+    assert stretches(300) == 150 * stretches(2) > 0
