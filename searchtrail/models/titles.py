@@ -19,6 +19,8 @@ from searchtrail.sources.scratch import checkpoint_root, with_dense_ids
 from searchtrail.sources.versioned import VersionedTable
 
 FACTORS = 12
+# The vectors of so many users take 48 MB in the task that solves their item.
+ITEM_USERS = 1_000_000
 _VECTORS = "id int, vector array<float>"
 
 
@@ -32,7 +34,11 @@ class TasteModel(NamedTuple):
 
 
 def fit_tastes(events: DataFrame, keyword_map: DataFrame) -> TasteModel:
-    """Implicit-feedback ALS on distinct user and title pairs, so repeating a search adds no weight."""
+    """Implicit-feedback ALS on distinct user and title pairs, so repeating a search adds no weight.
+
+    ALS solves each item in one task, so a title with a very large audience enters as several items. Its vector is
+    the sum of theirs, because whoever searches for the title searches for exactly one of them.
+    """
     spark = events.sparkSession
     titles = with_dense_ids(known_titles(keyword_map).orderBy("keyword"), "id")
     searched = lookup(events.select("userid", "keyword"), titles, ["keyword"], "inner")
@@ -45,9 +51,26 @@ def fit_tastes(events: DataFrame, keyword_map: DataFrame) -> TasteModel:
     learner = ALS(
         rank=FACTORS, implicitPrefs=True, regParam=0.05, maxIter=6, numUserBlocks=blocks, numItemBlocks=blocks, seed=0
     )
-    pairs = users.select(F.col("id").alias("user"), F.explode("titles").alias("item"), F.lit(1.0).alias("rating"))
-    model = learner.fit(pairs)
-    return TasteModel(titles, users, model.itemFactors.toDF("id", "vector"), model.userFactors.toDF("id", "vector"))
+    pairs = users.select(F.col("id").alias("user"), F.explode("titles").alias("title"))
+    items, dealt = split_audiences(pairs, ITEM_USERS)
+    model = learner.fit(dealt.withColumn("rating", F.lit(1.0)))
+    summed = F.array(*(F.sum(F.col("features")[factor]).cast("float") for factor in range(FACTORS)))
+    title_vectors = model.itemFactors.toDF("item", "features").join(items, "item").groupBy("title").agg(summed)
+    return TasteModel(titles, users, title_vectors.toDF("id", "vector"), model.userFactors.toDF("id", "vector"))
+
+
+def split_audiences(pairs: DataFrame, item_users: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each `title`'s users to as many items as keep every item near or under `item_users`.
+
+    Returns the items (`item`, `title`) and the pairs as (`user`, `item`). A title's items have consecutive numbers,
+    which ALS puts in different blocks.
+    """
+    audiences = pairs.groupBy("title").agg(F.ceil(F.count("*") / item_users).cast("int").alias("ways"))
+    parts = audiences.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+    items = with_dense_ids(parts.orderBy("title", "part"), "item")
+    firsts = items.where(F.col("part") == 0).select("title", "ways", "item")
+    item = F.col("item") + F.pmod(F.hash("user", "title"), F.col("ways"))
+    return items.select("item", "title"), lookup(pairs, firsts, ["title"], "inner").select("user", item.alias("item"))
 
 
 def recommend(events: DataFrame, keyword_map: DataFrame, before: datetime, k: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Held-out data must not reach a prediction. Accuracy is checked with the other queries."""
+"""Held-out data must not reach a prediction, nor a hot key one task. Accuracy is checked with the other queries."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +54,23 @@ def test_the_forecast_ignores_the_days_it_covers(tables):
     past = events.where("createdat < '2024-12-18'")
     results = [forecast.forecast_volume(searches, FORECAST_START) for searches in (events, past)]
     assert_same_predictions(*results, "searchtype", "event_date", "forecast")
+
+
+def test_a_title_with_a_third_of_all_pairs_is_dealt_to_several_items(spark, without_broadcast):
+    pairs = spark.range(9_000).selectExpr("int(id div 3) as user", "int(if(id % 3 = 0, 0, id % 300)) as title")
+    items, dealt = titles.split_audiences(pairs, item_users=300)
+    assert rows_of(dealt.join(items, "item"), "user", "title") == rows_of(pairs)
+    assert rows_of(items.groupBy("title").count().where("count > 1")) == [(0, 10)]
+    assert max(rows_of(dealt.groupBy("item").count(), "count")) < (360,)
+
+
+def test_a_title_that_was_split_is_still_recommended_first(spark, monkeypatch):
+    monkeypatch.setattr(titles, "ITEM_USERS", 300)
+    searches = spark.range(1_200).selectExpr(
+        "string(id) as userid",
+        "timestamp_ntz '2024-10-01 00:00:00' as createdat",
+        "explode(array(if(id < 20, null, 'hit'), concat('film ', id % 4))) as keyword",
+    )
+    keyword_map = searches.selectExpr("keyword as most_search", "'2024-10' as snapshot_month", "'Drama' as category")
+    picks = titles.recommend(searches, keyword_map.distinct(), HOLDOUT_START, k=1).where("int(userid) < 20")
+    assert rows_of(picks, "title") == [("hit",)] * 20
