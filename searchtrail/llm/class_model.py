@@ -4,11 +4,10 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
 
-Classes come from exchange clustering of *units*. Each frequent word is a unit. A rare word has too few
-neighbours to be placed alone, so it moves together with the others of its ending, which also gives unseen
-words a class. Every bigram of the corpus is counted, yet the table of units has a fixed size and is all
-that leaves the cluster. Emission counts are kept for every word and have no such bound. They stay in a
-table: each block of documents asks for its distinct words, and is scored when the answers arrive.
+Classes come from exchange clustering of all training words, each by its own neighbours (`word_classes`). Its
+starting point is a quick clustering of *units*: each frequent word, and the other words grouped by ending. In
+the finished model the endings' classes serve only unseen words. Words and their counts stay in a table: each
+block of documents asks for its distinct words, and is read again when the answers arrive.
 """
 
 from __future__ import annotations
@@ -23,22 +22,25 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from searchtrail.llm.corpus import or_empty, portions, store
-from searchtrail.llm.exchange import class_bigrams, exchange_classes
+from searchtrail.llm.corpus import or_empty, portions, store, stored_briefly
+from searchtrail.llm.exchange import BOUNDARY, class_bigrams, exchange_classes
+from searchtrail.llm.word_classes import PIECES, TURNS, bigram_pieces, exchange_words
 from searchtrail.session import task_count
 
 BLOCK_BYTES = 8 << 20
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _ENDING_CHARS = 3
+_ANSWERS = "block int, ids array<long>, counts array<long>"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
 class ModelShape(NamedTuple):
-    """The bigram table has `(frequent_words + endings) ** 2` cells of 8 bytes, whatever the corpus."""
+    """The starting classes come from a table of `(frequent_words + endings) ** 2` cells. Then all words can move."""
 
     classes: int = 48
     frequent_words: int = 1536
@@ -74,15 +76,19 @@ class _Units:
         return len(self.frequent) + self.endings
 
     def of(self, words: pa.Array) -> np.ndarray:
+        own = pc.index_in(words, pa.array(self.frequent)).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, len(self.frequent) + self.ending_of(words))
+
+    def ending_of(self, words: pa.Array) -> np.ndarray:
         tails = pc.utf8_slice_codeunits(words, -_ENDING_CHARS).dictionary_encode()
         slots = np.array([crc32(tail.encode()) % self.endings for tail in tails.dictionary.to_pylist()], np.int64)
-        own = pc.index_in(words, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.frequent) + slots[tails.indices.to_numpy()])
+        return slots[tails.indices.to_numpy()]
 
 
 class _Model(NamedTuple):
     units: _Units
-    classes: np.ndarray
+    word_classes: Broadcast[np.ndarray]
+    ending_classes: np.ndarray
     log_transitions: np.ndarray
     log_class_totals: np.ndarray
     tokens: int
@@ -109,14 +115,17 @@ def score_texts(
     tasks = task_count(documents.sparkSession)
     block_count = tasks * math.ceil(corpus_bytes / block_bytes / tasks)
     blocks = _by_block(texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(block_count))))
+    shards = TURNS * math.ceil(corpus_bytes / block_bytes / TURNS)
 
     # A word has one row per block here, however often it is used, so no word is a hot key.
-    uses = store(blocks.applyInArrow(_word_uses, "block int, word string, count long"))
-    vocabulary = store(uses.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count")))
-    model = _fit(texts.where(~F.col("held_out")), vocabulary, shape)
-
-    answers = _by_block(uses.drop("count").join(vocabulary, "word"))
-    scores = blocks.cogroup(answers).applyInArrow(lambda block, counts: _score(block, counts, model), _SCORES)
+    with stored_briefly(blocks.applyInArrow(_word_uses, "block int, place int, word string, count long")) as uses:
+        vocabulary = store(_vocabulary(uses, shards))
+        found = uses.drop("count").join(vocabulary, "word", "left").select("block", "place", "id", "count")
+        answers = _by_block(store(_by_block(found).applyInArrow(_answer, _ANSWERS)))
+    pieces = blocks.cogroup(answers).applyInArrow(lambda block, known: _word_bigrams(block, known, shards), PIECES)
+    model = _fit(texts.where(~F.col("held_out")), vocabulary, pieces, shards, shape)
+
+    scores = blocks.cogroup(answers).applyInArrow(lambda block, known: _score(block, known, model), _SCORES)
     return scores.withColumns(
         {
             "train_tokens": F.lit(model.tokens).cast("long"),
@@ -130,26 +139,77 @@ def _by_block(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(task_count(rows.sparkSession), "block").groupBy("block")
 
 
+def _in_order(block: pa.Table) -> tuple[pa.Table, _Tokens]:
+    """The block sorted, with its tokens. A word thus has the same place in every pass, however the rows arrive."""
+    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return block, _Tokens.of(block["text"].combine_chunks())
+
+
+def _training_tokens(block: pa.Table, tokens: _Tokens) -> np.ndarray:
+    return tokens.indices[np.repeat(~block["held_out"].to_numpy(), tokens.lengths)].astype(np.int64)
+
+
 def _word_uses(block: pa.Table) -> pa.Table:
-    tokens = _Tokens.of(block["text"].combine_chunks())
-    in_training = np.repeat(~block["held_out"].to_numpy(), tokens.lengths)
-    counts = np.bincount(tokens.indices[in_training], minlength=len(tokens.words))
-    return pa.table({"block": pa.repeat(block["block"][0], len(counts)), "word": tokens.words, "count": counts})
+    block, tokens = _in_order(block)
+    counts = np.bincount(_training_tokens(block, tokens), minlength=len(tokens.words))
+    number, places = pa.repeat(block["block"][0], len(counts)), np.arange(len(counts), dtype=np.int32)
+    return pa.table({"block": number, "place": places, "word": tokens.words, "count": counts})
+
+
+def _vocabulary(uses: DataFrame, shards: int) -> DataFrame:
+    """Each training `word` with its `count`, `shard` and `id`."""
+    counted = uses.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count"))
+    sharded = counted.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)).cast("int"))
+    rank = F.row_number().over(Window.partitionBy("shard").orderBy("word")).cast("long") - 1
+    dealt = sharded.repartitionById(task_count(uses.sparkSession), "shard")
+    return dealt.withColumn("id", rank * shards + F.col("shard"))
 
 
-def _fit(training: DataFrame, vocabulary: DataFrame, shape: ModelShape) -> _Model:
+def _answer(found: pa.Table) -> pa.Table:
+    """One row with the ids and counts of a block's words by their place. An unseen word has the count 0."""
+    found = found.take(np.argsort(found["place"].to_numpy()))
+    ids, counts = (found[name].fill_null(0).to_numpy() for name in ("id", "count"))
+    return pa.table({"block": found["block"][:1], "ids": [ids], "counts": [counts]})
+
+
+def _word_bigrams(block: pa.Table, known: pa.Table, shards: int) -> pa.Table:
+    sequence, ids = _training_tokens(*_in_order(block)), known["ids"][0].values.to_numpy()
+    cells, counts = np.unique(np.roll(sequence, 1) * len(ids) + sequence, return_counts=True)
+    return bigram_pieces(ids[cells // len(ids)], ids[cells % len(ids)], counts, shards)
+
+
+def _fit(training: DataFrame, vocabulary: DataFrame, pieces: DataFrame, shards: int, shape: ModelShape) -> _Model:
     commonest = vocabulary.where(F.col("word") != _END).orderBy(F.desc("count"), "word").limit(shape.frequent_words)
     units = _Units([_END, *(row.word for row in commonest.collect())], shape.endings)
     bigrams = _unit_bigrams(training, units)
-    classes = exchange_classes(bigrams, shape.classes, shape.sweeps)
-
-    table = class_bigrams(bigrams, classes, shape.classes)
+    unit_classes = exchange_classes(bigrams, shape.classes, shape.sweeps).astype(np.min_scalar_type(shape.classes - 1))
+    classes = _starting_classes(vocabulary, shards, units, unit_classes)
+    table = class_bigrams(bigrams, unit_classes, shape.classes)
+    classes, table = exchange_words(pieces, shards, classes, table, shape.sweeps)
+
+    word_classes = vocabulary.sparkSession.sparkContext.broadcast(classes)
+    class_words = _words_per_class(vocabulary, word_classes, shape.classes)
+    ending_classes = unit_classes[len(units.frequent) :]
     class_tokens, tokens = table.sum(axis=0), table.sum()
-    class_words = np.bincount(classes, _words_per_unit(vocabulary, units), shape.classes)
     smoothed = table + shape.classes * (class_tokens + 1) / (tokens + shape.classes)
     log_transitions = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
     log_totals = np.log10(class_tokens + class_words + 1)
-    return _Model(units, classes, log_transitions, log_totals, int(tokens), int(class_words.sum()))
+    return _Model(units, word_classes, ending_classes, log_transitions, log_totals, int(tokens), int(class_words.sum()))
+
+
+def _starting_classes(vocabulary: DataFrame, shards: int, units: _Units, unit_classes: np.ndarray) -> np.ndarray:
+    """The class of each word's unit, by word id."""
+
+    def of_shard(words: pa.Table) -> pa.Table:
+        classes = unit_classes[units.of(words.sort_by("id")["word"].combine_chunks())]
+        return pa.table({"shard": words["shard"][:1], "classes": [classes.tobytes()]})
+
+    rows = vocabulary.groupBy("shard").applyInArrow(of_shard, "shard int, classes binary").collect()
+    found = {row.shard: np.frombuffer(row.classes, unit_classes.dtype) for row in rows}
+    by_rank = np.full((max(map(len, found.values()), default=0), shards), BOUNDARY, unit_classes.dtype)
+    for shard, classes in found.items():
+        by_rank[: len(classes), shard] = classes
+    return by_rank.ravel()
 
 
 def _unit_bigrams(training: DataFrame, units: _Units) -> np.ndarray:
@@ -171,19 +231,22 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], units: _Units) -> Iterator
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
 
-def _words_per_unit(vocabulary: DataFrame, units: _Units) -> np.ndarray:
+def _words_per_class(vocabulary: DataFrame, classes: Broadcast[np.ndarray], class_count: int) -> np.ndarray:
     @F.arrow_udf("long")
-    def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array(units.of(words))
+    def class_of(ids: pa.Array) -> pa.Array:
+        return pa.array(classes.value[ids.to_numpy()].astype(np.int64))
 
-    sizes = vocabulary.groupBy(unit_of("word").alias("unit")).count().toArrow()
-    return np.bincount(sizes["unit"].to_numpy(), sizes["count"].to_numpy(), len(units))
+    sizes = vocabulary.groupBy(class_of("id").alias("class")).count().toArrow()
+    return np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), class_count)
 
 
 def _score(block: pa.Table, known: pa.Table, model: _Model) -> pa.Table:
-    tokens = _Tokens.of(block["text"].combine_chunks())
-    counts = known["count"].take(pc.index_in(tokens.words, known["word"])).fill_null(0).to_numpy()
-    classes = model.classes[model.units.of(tokens.words)][tokens.indices]
+    block, tokens = _in_order(block)
+    ids, counts = (known[name][0].values.to_numpy() for name in ("ids", "counts"))
+    seen, classes = counts > 0, np.empty(len(counts), np.int64)
+    classes[seen] = model.word_classes.value[ids[seen]]
+    classes[~seen] = model.ending_classes[model.units.ending_of(tokens.words.filter(~seen))]
+    classes = classes[tokens.indices]
 
     def per_text(per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token, tokens.starts)

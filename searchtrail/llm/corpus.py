@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.session import settings
-from searchtrail.sources.scratch import materialize_counted
+from searchtrail.sources.scratch import materialize_counted, sandbox
 
 KEY = ["key", "variant"]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -59,6 +60,19 @@ def store(rows: DataFrame) -> DataFrame:
     return store_counted(rows)[0]
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `store`, but into a new folder that is discarded at the end of the block."""
+    spark = rows.sparkSession
+    folder = sandbox(spark, "step")
+    try:
+        with settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.discard(folder.path)
+
+
 def prefer_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python 4 MB at a time from now on, unless the session has chosen a size.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 BOUNDARY = 0
+_ROUNDING = 1e-6
 
 
 def exchange_classes(bigrams: np.ndarray, class_count: int, sweeps: int) -> np.ndarray:
@@ -27,6 +28,38 @@ def exchange_classes(bigrams: np.ndarray, class_count: int, sweeps: int) -> np.n
     return classes
 
 
+def best_classes(
+    table: np.ndarray, classes: np.ndarray, following: np.ndarray, preceding: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each of many words, the class that gives the greatest likelihood if that word alone moves.
+
+    `following[w, c]` and `preceding[w, c]` count its other neighbours in class `c`, and `loops[w]` how often it
+    follows itself. Every word comes first in as many bigrams as it comes second. The boundary stays.
+    """
+    words, sizes, totals = np.arange(len(classes)), following.sum(axis=1) + loops, table.sum(axis=0)
+    gains = -2 * _growths(totals, sizes)
+    for counts, cells in ((following, table.T), (preceding, table)):
+        for added, cell in zip(np.ascontiguousarray(counts.T), cells):
+            some = np.flatnonzero(added)
+            gains[some] += _growths(cell, added[some])
+
+    # Three cells change in two ways at once: the new class's own, and the two that it shares with the old class.
+    word, new = np.nonzero(following + preceding + loops[:, None])
+    old, after, before, own = classes[word], following[word, new], preceding[word, new], table[new, new]
+    inside = after + before + loops[word]
+    overlap = _growth(own, inside) - _growth(own, after) - _growth(own, before)
+    leaving = np.zeros(len(word))
+    for cell, lost, won in ((table[new, old], before, following), (table[old, new], after, preceding)):
+        overlap += _growth(cell - lost, won[word, old]) - _growth(cell, won[word, old])
+        leaving += _growth(cell, -lost)
+    gains[word, new] += overlap
+
+    leaving = np.bincount(word, np.where(new == old, _growth(own, -inside), leaving), len(words))
+    gains[words, classes] = 2 * _growth(totals[classes], -sizes) - leaving + _ROUNDING
+    gains[:, BOUNDARY] = -np.inf
+    return np.where(classes == BOUNDARY, BOUNDARY, gains.argmax(axis=1))
+
+
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:
     membership = np.eye(class_count)[classes]
     return membership.T @ bigrams @ membership
@@ -41,6 +74,16 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
+def _growths(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """One row of `_growth` for each of `added`, most of which are the same few numbers."""
+    distinct, which = np.unique(added, return_inverse=True)
+    return _growth(counts, distinct[:, None])[which]
+
+
 def _move_to_best_class(unit: int, bigrams: np.ndarray, classes: np.ndarray, table: np.ndarray) -> bool:
     """Update `classes` and their bigram `table` in place, and say whether the unit changed class."""
     old, loops = classes[unit], bigrams[unit, unit]
@@ -54,17 +97,14 @@ def _move_to_best_class(unit: int, bigrams: np.ndarray, classes: np.ndarray, tab
         table[:, target] += sign * preceding
         table[target, target] += sign * loops
 
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
-
     add(old, -1)
-    off_diagonal = growth(table, following) + growth(table.T, preceding)
+    off_diagonal = _growth(table, following) + _growth(table.T, preceding)
     np.fill_diagonal(off_diagonal, 0)
     gains = (
         off_diagonal.sum(axis=1)
-        + growth(table.diagonal(), following + preceding + loops)
-        - growth(table.sum(axis=1) + preceding, following.sum() + loops)
-        - growth(table.sum(axis=0) + following, preceding.sum() + loops)
+        + _growth(table.diagonal(), following + preceding + loops)
+        - _growth(table.sum(axis=1) + preceding, following.sum() + loops)
+        - _growth(table.sum(axis=0) + following, preceding.sum() + loops)
     )
     gains[BOUNDARY] = -np.inf
     if gains.max() > gains[old]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchtrail.llm import queries
 from searchtrail.llm.class_model import ModelShape, score_texts
 from searchtrail.llm.exchange import class_bigrams, exchange_classes, log_likelihood
+from searchtrail.llm.word_classes import PIECES, TURNS, bigram_pieces, exchange_words
 from tests.llm.corpora import documents_of, odd_rows, sample_rows
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -77,6 +78,28 @@ def test_exchange_stops_where_no_single_move_helps():
         assert log_likelihood(class_bigrams(bigrams, moved, 4)) <= reached + 1e-9
 
 
+def test_words_beyond_the_frequent_ones_are_placed_by_their_own_neighbours(spark):
+    common = [text for n in range(ModelShape().frequent_words // 2) for text in (f"the n{n} sleeps", f"v{n}")]
+    training = [*common * 3, *["the king sleeps", "sing"] * 2]
+    rows = [(0, "the king sleeps"), (1, "the sing sleeps"), *((-1, text) for text in training)]
+    scores = score_texts(documents_of(spark, rows), F.col("doc_id") >= 0).where("held_out")
+    (_, usual), (_, swapped) = rows_of(scores, "doc_id", "score")
+    assert usual > swapped + 1
+
+
+def test_exchange_on_executors_counts_exactly_and_stops_where_no_single_move_helps(spark):
+    bigrams, start = np.zeros((30, 30), np.int64), np.array([0, *(1 + np.arange(29) % 3)], np.uint8)
+    for pair in pairwise([0, *random.Random(0).choices(range(30), range(1, 31), k=600), 0]):
+        bigrams[pair] += 1
+    pieces = spark.createDataFrame(bigram_pieces(*np.nonzero(bigrams), bigrams[bigrams > 0], 2 * TURNS), PIECES)
+    bigrams *= 2
+    classes, table = exchange_words(pieces.union(pieces), 2 * TURNS, start, class_bigrams(bigrams, start, 4), 100)
+    assert np.array_equal(table, class_bigrams(bigrams, classes, 4)) and list(np.flatnonzero(classes == 0)) == [0]
+    for word, target in product(range(1, 30), range(1, 4)):
+        moved = np.where(np.arange(30) == word, target, classes)
+        assert log_likelihood(class_bigrams(bigrams, moved, 4)) <= log_likelihood(table) + 1e-6
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     shape = ModelShape(4, 5, 5)
     (row,) = score_texts(documents_of(spark, [(1, "a b")]), F.lit(True), shape).collect()
