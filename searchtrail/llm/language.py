@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 8192
 # The cosine of unrelated profiles has a standard deviation of one over the root of the dimensions.
 CHANCE_SCORE = 3 / math.sqrt(DIMENSIONS)
+# Texts in one alphabet always share trigrams: random letters reach about an eighth of a real text's cosine.
+USUAL_SHARE = 0.25
 _ORDER = 3
 _CODE_BITS = 21
 _TEXTS_AT_A_TIME = 64
@@ -39,10 +41,11 @@ _TRAINING_BYTES = 4 << 20
 
 
 class Prototypes(NamedTuple):
-    """The learned languages in ascending order, and a vector of length one for each."""
+    """The learned languages in ascending order, a vector of length one for each, and the rows that taught them."""
 
     languages: list[str]
     vectors: np.ndarray
+    labelled: DataFrame
 
 
 def learn_prototypes(documents: DataFrame) -> Prototypes:
@@ -53,7 +56,8 @@ def learn_prototypes(documents: DataFrame) -> Prototypes:
     if count > MAX_LANGUAGES * DIMENSIONS:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     table = sums.toArrow().sort_by([("lang", "ascending"), ("dimension", "ascending")])
-    return Prototypes(table["lang"].unique().to_pylist(), _unit(table["total"].to_numpy().reshape(-1, DIMENSIONS)))
+    vectors = _unit(table["total"].to_numpy().reshape(-1, DIMENSIONS))
+    return Prototypes(table["lang"].unique().to_pylist(), vectors, labelled)
 
 
 def identify(text: Column | str, prototypes: Prototypes) -> Column:
@@ -62,7 +66,7 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
     A text that is null or has no letter is `und` with score 0, and so is any text if nothing was learned.
     Texts of any length are profiled whole.
     """
-    shared = SparkSession.active().sparkContext.broadcast(prototypes)
+    shared = SparkSession.active().sparkContext.broadcast((prototypes.languages, prototypes.vectors))
 
     @F.arrow_udf("language string, score double")
     def closest_language(texts: pa.Array) -> pa.Array:
@@ -82,7 +86,10 @@ def identify(text: Column | str, prototypes: Prototypes) -> Column:
 def keep_identified(
     documents: DataFrame, prototypes: Prototypes, min_score: float = CHANCE_SCORE, wanted: Sequence[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows whose text is closer to a learned language than chance explains. `und` never is.
+    """The unchanged rows whose text resembles a learned language. `und` never does.
+
+    The score has to exceed `min_score`, and `USUAL_SHARE` of what the labelled texts of the closest language
+    lead one to expect of a text with that many letters. Finding that takes another pass over them.
 
     With `wanted`, the closest language also has to be one of those, and each of them has to have been learned.
     """
@@ -90,7 +97,23 @@ def keep_identified(
         raise ValueError(f"no labelled document is in {', '.join(sorted(unknown))}")
     guess = identify("text", prototypes)
     is_wanted = F.lit(True) if wanted is None else guess["language"].isin(list(wanted))
-    return on_all_cores(documents).where((guess["score"] > min_score) & is_wanted)
+    threshold = F.greatest(F.lit(min_score), USUAL_SHARE * _usual_score(guess, prototypes))
+    return on_all_cores(documents).where((guess["score"] > threshold) & is_wanted)
+
+
+def _usual_score(guess: Column, prototypes: Prototypes) -> Column:
+    """The score of an ordinary text as long as `text` in the guessed language, or null if that is not known.
+
+    A profile's shared part grows with its letters and the rest with their root, so the cosine is about
+    `sqrt(letters / (letters + noise))`. A language's noise is the median over its labelled texts, taken of rounded
+    logarithms so that few distinct values are kept. A text that makes up a whole prototype says nothing about it.
+    """
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    scored = prototypes.labelled.select("lang", letters.alias("letters"), guess["score"].alias("score"))
+    log_noise = F.when(F.col("score").between(1e-9, 1 - 1e-9), F.log1p(F.col("letters") * (F.pow("score", -2) - 1)))
+    medians = dict(scored.groupBy("lang").agg(F.exp(F.median(F.round(log_noise, 1)))).collect())
+    noises = F.map_from_arrays(F.lit(list(medians)), F.lit(list(medians.values()))).cast("map<string, double>")
+    return F.sqrt(letters / (letters + F.try_element_at(noises, guess["language"])))
 
 
 def profiles(texts: Sequence[str]) -> np.ndarray:

@@ -1,3 +1,5 @@
+import random
+from base64 import b64encode
 from zlib import crc32
 
 import numpy as np
@@ -54,6 +56,16 @@ def test_texts_in_no_learned_language_are_rejected(spark, prototypes):
     assert keep_identified(documents, prototypes).collect() == documents.where("doc_id = 0").collect()
 
 
+def test_gibberish_in_a_learned_alphabet_is_rejected_and_the_sample_corpus_stays(spark):
+    # The gibberish is made up for the test.
+    filler = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore. "
+    gibberish = [b64encode(random.Random(0).randbytes(30_000)).decode(), prose(1, 3_000), filler * 5]
+    clean = sample_rows("documents", "doc_id", "text", "lang")
+    documents = documents_of(spark, [*clean, *((-1, text, "en") for text in gibberish)], LABELLED)
+    kept = keep_identified(documents, learn_prototypes(documents))
+    assert rows_of(kept, "doc_id") == sorted(row[:1] for row in clean)
+
+
 def test_ties_go_to_the_first_language(spark):
     documents = documents_of(spark, [(1, "same", "b"), (1, "same", "a")], LABELLED)
     assert rows_of(documents.select(identify("text", learn_prototypes(documents))["language"])) == [("a",)] * 2
