@@ -22,8 +22,9 @@ _STEP = ("from_keyword", "to_keyword")
 def search_steps(events: DataFrame) -> DataFrame:
     """`userid`, `from_keyword` and `to_keyword` for successive searches that differ and are close in time.
 
-    Resends are dropped first, and a user's searches are ordered in slots of a few hours, so no task gets all of
-    a shared account. Searches near the end of a slot are lent to the next one, which may look back at them.
+    A user's searches are ordered in slots of a few hours, so no task gets all of a shared account. Searches near
+    the end of a slot are lent to the next one, which may look back at them. A resend sorts next to its original
+    and has the same keyword, so it makes no step.
     """
     own_slot = floor_time("createdat", _SLOT_MINUTES)
     next_slot = floor_time(F.col("createdat") + duration(MAX_PAUSE), _SLOT_MINUTES)
@@ -31,7 +32,6 @@ def search_steps(events: DataFrame) -> DataFrame:
     follows_closely = F.col("createdat") <= F.col("previous.createdat") + duration(MAX_PAUSE)
     return (
         events.select("userid", "createdat", "keyword")
-        .distinct()
         .withColumn("slot", F.explode(F.array_distinct(F.array(own_slot, next_slot))))
         .withColumn("previous", F.lag(F.struct("createdat", "keyword")).over(in_order))
         .where(F.col("slot") == own_slot)
@@ -54,11 +54,15 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def _edges(steps: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Steps counted as weighted edges between the keywords' `node` ids."""
-    edges = steps.groupBy(*_STEP).agg(F.count("*").alias("weight"))
+    """Steps counted as weighted edges between the keywords' `node` ids.
+
+    A salted lookup reads its facts more than once. They are stored first, so the log is put in order only once.
+    """
+    edges = materialize(steps.groupBy(*_STEP).agg(F.count("*").alias("weight")))
     for keyword, node in zip(_STEP, ("source", "target")):
-        edges = lookup(edges, keywords.select("keyword", "node").toDF(keyword, node), [keyword], "inner").drop(keyword)
-    return materialize(edges)
+        ids = keywords.select("keyword", "node").toDF(keyword, node)
+        edges = materialize(lookup(edges, ids, [keyword], "inner").drop(keyword))
+    return edges
 
 
 def keyword_pagerank(events: DataFrame) -> DataFrame:

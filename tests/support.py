@@ -14,6 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtrail.session import local_rows
@@ -113,3 +114,14 @@ def scan_metrics(frame: DataFrame) -> dict[str, int]:
     frame.collect()
     metrics = frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
     return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
+
+
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever one of them is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def note(row: tuple) -> tuple:
+        reads.add(1)
+        return row
+
+    return frame.rdd.map(note).toDF(frame.schema), reads

@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from searchtrail.analytics.paths import search_steps
+from searchtrail.analytics.paths import keyword_pagerank, search_steps
 from searchtrail.catalogue import named_queries
 from searchtrail.labels import with_report_month
 from searchtrail.plans.report import busiest_cells
 from searchtrail.session import settings
 from searchtrail.sources.tables import read_table
 from searchtrail.streaming.messages import decode_messages
-from tests.support import WITHOUT_BROADCAST, plan_of
+from tests.support import WITHOUT_BROADCAST, counting_reads, plan_of
 
 
 @pytest.mark.parametrize(
@@ -45,6 +46,19 @@ def test_search_steps_scan_the_log_once(spark, awkward_dir):
     assert plan_of(search_steps(read_table(spark, awkward_dir, "search_log"))).count("ReadSchema") == 1
 
 
+def test_search_steps_shuffle_the_log_once(spark, awkward_dir):
+    assert plan_of(search_steps(read_table(spark, awkward_dir, "search_log"))).count("hashpartitioning") == 1
+
+
+def test_many_keywords_cost_no_further_pass_over_the_log(spark, without_broadcast):
+    time = F.timestamp_seconds("id").cast("timestamp_ntz")
+    log = spark.range(61).select(F.lit("u"), time, (F.col("id") % 3).cast("string"))
+    events, reads = counting_reads(log.toDF("userid", "createdat", "keyword"))
+    assert dict(keyword_pagerank(events).collect()) == pytest.approx(dict.fromkeys("012", 1 / 3))
+    # Once for the keywords and once for the steps.
+    assert reads.value == 2 * 61
+
+
 def test_messages_are_parsed_once_even_under_a_filter(spark, awkward_dir):
     usable = decode_messages(read_table(spark, awkward_dir, "topic_messages")).where("reason is null")
     assert plan_of(usable).count("from_json") == 1
