@@ -68,7 +68,7 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     newest = materialize(seeds.select("node", "label", F.lit(0).alias("step")))
     labelled = [newest]
     for step in count(1):
-        open_edges = lookup(edges, newest.select(F.col("node").alias("target")), ["target"], "left_anti")
+        open_edges = materialize(lookup(edges, newest.select(F.col("node").alias("target")), ["target"], "left_anti"))
         votes = materialize(lookup(open_edges, newest.select(F.col("node").alias("source"), "label"), ["source"]))
         newest, reached = materialize_counted(
             votes.dropna(subset="label")

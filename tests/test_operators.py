@@ -24,7 +24,7 @@ from searchtrail.operators.walks import spread_labels
 from searchtrail.session import local_rows, settings
 from searchtrail.sources.scratch import with_dense_ids
 from tests.brute_force import groups_of
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, counting_reads, plan_of, rows_of
 
 
 @pytest.fixture
@@ -211,3 +211,11 @@ def test_labels_spread_by_weight_and_never_change(spark):
         *((1, "a", 0), (2, "b", 0), (3, "a", 1), (4, "b", 1), (5, "a", 2)),
         *((6 + further, "b", 2 + further) for further in range(tail + 1)),
     ]
+
+
+def test_spreading_labels_sifts_the_edges_once(spark, without_broadcast):
+    edges, reads = counting_reads(local_rows(spark, [(1, 2, 1), (2, 1, 1)], "source long, target long, weight long"))
+    seeds = local_rows(spark, [(1, "a")], "node long, label string")
+    assert rows_of(spread_labels(edges, seeds)) == [(1, "a", 0), (2, "a", 1)]
+    # Once to find the hubs and once to join.
+    assert reads.value == 2 * 2
