@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -17,10 +17,12 @@ from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_files import CSV
 from searchtrail.sources.folder_table import FILE, FolderTable, StoredTable
+from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_hash
 from searchtrail.sources.writers import gathered
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+ROWS_PER_SORT = 1_000_000
 
 _TIMELINE = """
     userid string, position bigint, createdat timestamp_ntz, cassandra_timestamp timestamp_ntz,
@@ -82,6 +84,24 @@ def _time_order(rows: DataFrame) -> list[str]:
     return ["createdat", *rows.drop("createdat").columns]
 
 
+def _in_time_order(rows: DataFrame, files: int) -> DataFrame:
+    """The rows as one partition for each file, in order of event time within and across them.
+
+    Sorting takes many times the room of the compressed rows. A large file is therefore sorted in short ranges,
+    which are stored, and its task only strings them together.
+    """
+    order, ranges = _time_order(rows), files * max(math.ceil(rows.count() / files / ROWS_PER_SORT), 1)
+    ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    if ranges == files:
+        return ordered
+    read, by_file = rows.sparkSession.read.schema(rows.schema).parquet, defaultdict(list)
+    stored = sorted(materialize(ordered).inputFiles())
+    for number, path in enumerate(stored):
+        by_file[number * files // len(stored)].append(read(unquote(path)))
+    # Spark would run a union of nothing but single partitions as one task, so it starts with an empty scan.
+    return reduce(DataFrame.union, (reduce(DataFrame.union, parts).coalesce(1) for parts in by_file.values()), read())
+
+
 def _require_same_count(partition: str, old: DataFrame, new: DataFrame) -> None:
     if (written := new.count()) != (expected := old.count()):
         raise RuntimeError(f"compacting {partition} gave {written} rows instead of {expected}; it was not replaced")
@@ -94,7 +114,7 @@ def _rewrite(table: VersionedTable, partition: str, target_bytes: int) -> tuple[
         return Compaction(partition, files, files), {}
 
     old = table.read([partition])
-    staged = table.stage(old.repartitionByRange(files, *_time_order(old)), sort_by=_time_order(old))
+    staged = table.stage(_in_time_order(old, files), into=partition)
     new = table.read_staged(staged)
     _require_same_count(partition, old, new)
     return Compaction(partition, before.files, len(new.inputFiles())), staged

@@ -20,6 +20,8 @@ from searchtrail.sources import folders
 from searchtrail.sources.writers import Batch, gathered
 
 DEFAULT_BUCKETS = 8
+# A partition's folder holds data files only.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Partitioning(NamedTuple):
@@ -116,13 +118,20 @@ class VersionedTable:
         """Empty the given partitions, by default all, and add the rows to the partitions that they belong in."""
         self.commit(self.stage(rows), self.partitions if partitions is None else partitions, batch)
 
-    def stage(self, rows: DataFrame, *, sort_by: Sequence[str] = (), split_by: Sequence[str] = ()) -> dict[str, str]:
+    def stage(
+        self, rows: DataFrame, *, sort_by: Sequence[str] = (), split_by: Sequence[str] = (), into: str | None = None
+    ) -> dict[str, str]:
         """Write rows without making them visible, and return each partition's new folder.
 
         `sort_by` orders the rows of each task, without a shuffle. `split_by` names extra columns whose values
-        get separate files and are not stored.
+        get separate files and are not stored. Rows that all belong `into` one existing partition are instead
+        written as they come, which spares each task a sort of all its rows.
         """
         write = f"{self._next_write_prefix()}-{uuid4().hex[:8]}"
+        if into is not None:
+            folder = f"{write}/{self._live[into][0].rpartition('/')[2]}"
+            rows.write.option(_SUCCESS_MARKER, False).parquet(f"{self.path}/{folder}")
+            return {into: folder}
         layout = [self.partitioning.name, *split_by]
         filed = rows.withColumn(self.partitioning.name, self.partition_of_row)
         if sort_by:

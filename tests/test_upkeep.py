@@ -7,6 +7,8 @@ import hashlib
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +28,7 @@ from searchtrail.sources.writers import Batch
 from searchtrail.streaming.ingest import append_events
 from searchtrail.website import accounts
 from searchtrail.website.history import SearchHistory
-from tests.support import assert_matches_sql, at, events_of, rows_of, stopping_at
+from tests.support import assert_matches_sql, at, events_of, plan_of, rows_of, stopping_at
 
 # The lake's text is made up, and broken on purpose in the last rows.
 LAKE_ROWS = [
@@ -112,6 +114,17 @@ def test_compaction_follows_the_target_size(spark, small_files):
     assert rows_of(small_files().read()) == before
 
 
+def test_compaction_sorts_a_large_file_in_short_ranges(spark, small_files, monkeypatch):
+    before, size = rows_of(small_files().read()), folders.usage(spark, *small_files().live_folders()).size
+    monkeypatch.setattr(layout, "ROWS_PER_SORT", 2, raising=False)
+    with patch.object(VersionedTable, "stage", autospec=True, side_effect=VersionedTable.stage) as stage:
+        assert layout.compact(small_files(), target_bytes=size // 2 + 1) == [("2024-01", 12, 2)]
+    assert "sort_by" not in stage.call_args.kwargs and "Sort" not in plan_of(stage.call_args.args[1])
+    files = [pq.ParquetFile(urlparse(file).path).read() for file in sorted(small_files().read().inputFiles())]
+    days = [[time.day for time in file["createdat"].to_pylist()] for file in files]
+    assert days == [[1, 2, 3, 4, 5, 6], [7, 8, 9, 10, 11, 12]] and rows_of(small_files().read()) == before
+
+
 def test_compaction_that_loses_rows_replaces_nothing(small_files, monkeypatch):
     stage = VersionedTable.stage
     monkeypatch.setattr(VersionedTable, "stage", lambda self, rows, **options: stage(self, rows.limit(5), **options))
