@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchtrail.functions.times import parse_iso
 from searchtrail.operators.lookup import lookup
+from searchtrail.session import fits_broadcast
 from searchtrail.sources.csv_files import CSV
 from searchtrail.sources.folder_table import FolderTable, StoredTable, open_table
 from searchtrail.sources.schemas import EVENTS, LAKE_FILE, SEARCH_KEY
@@ -44,11 +45,14 @@ def remove_rows(table: StoredTable, key: Column, doomed: DataFrame) -> int:
 
     Only the files or partitions that lose rows are rewritten, in one step that a stop cannot leave half done.
     """
+    keys = doomed.select("key").toDF("_doomed")
 
     def sifted(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows.withColumn("_doomed", key), doomed.select("key").toDF("_doomed"), ["_doomed"], how)
+        return lookup(rows, keys, ["_doomed"], how).drop("_doomed")
 
-    removed = dict(sifted(table.read(), "left_semi").groupBy(table.partition_of_row).count().collect())
+    located = table.read().select(table.partition_of_row.alias("place"), key.alias("_doomed"))
+    removed = dict(sifted(located, "left_semi").groupBy("place").count().collect())
     if removed:
-        table.replace(sifted(table.read(removed), "left_anti").drop("_doomed"), removed)
+        rewrite = table.keep_only if isinstance(table, FolderTable) and fits_broadcast(keys) else table.replace
+        rewrite(sifted(table.read(removed).withColumn("_doomed", key), "left_anti"), removed)
     return sum(removed.values())

@@ -31,7 +31,7 @@ def expire_searches(
     if expired:
         rows, run = table.read(expired), f"run={run_date}-{uuid4().hex[:8]}"
         write_new(_daily_counts(rows.where(is_expired), "archived"), staged := f"{archive_dir}/_staged/{run}")
-        table.replace(rows.where(~is_expired), expired, along_with={staged: f"{archive_dir}/{run}"})
+        table.keep_only(rows.where(~is_expired), expired, along_with={staged: f"{archive_dir}/{run}"})
     return sum(expired.values())
 
 

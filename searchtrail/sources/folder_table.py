@@ -9,6 +9,7 @@ name, so a stream that follows the folder does not take its rows for new ones. R
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from hashlib import md5
@@ -60,13 +61,22 @@ class FolderTable:
         """
         self.commit(self.stage(rows), files, along_with)
 
+    def keep_only(self, rows: DataFrame, files: Iterable[str], along_with: Mapping[str, str] | None = None) -> None:
+        """Like `replace`, for rows that were only filtered: the task that reads a file writes it, without a shuffle.
+
+        Only a file that several tasks have shared is gathered, so that it stays one file.
+        """
+        staging = self._write(rows.withColumn(FILE, F.md5(FILE)))
+        parts = Counter(part.split("/")[1] for part in folders.matching(self.spark, staging, f"/{FILE}=*/part-*"))
+        if shared := [name for name, count in parts.items() if count > 1]:
+            gathered = self.stage(rows.where(F.md5(FILE).isin(*map(folders.partition_value, shared))))
+            for name in shared:
+                folders.put_in_place(self.spark, f"{gathered}/{name}", f"{staging}/{name}")
+        self.commit(staging, files, along_with)
+
     def stage(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
         """Write one file per `FILE` into a hidden folder, and return that."""
-        staging = f"{self.path}/_staged/{uuid4().hex}"
-        by_file = rows.withColumn(FILE, F.md5(FILE)).repartition(FILE).sortWithinPartitions(FILE, *sort_by)
-        unsplit = self.file_format._replace(options={**self.file_format.options, "maxRecordsPerFile": 0})
-        write_new(by_file, staging, [FILE], unsplit)
-        return staging
+        return self._write(rows.withColumn(FILE, F.md5(FILE)).repartition(FILE).sortWithinPartitions(FILE, *sort_by))
 
     def read_staged(self, staging: str) -> DataFrame:
         if self.file_format == CSV:
@@ -85,6 +95,12 @@ class FolderTable:
         hidden = folders.matching(self.spark, self.path, "/{_superseded,_staged,_draft-*}")
         return [f"{self.path}{name}" for name in hidden]
 
+    def _write(self, by_digest: DataFrame) -> str:
+        staging = f"{self.path}/_staged/{uuid4().hex}"
+        unsplit = self.file_format._replace(options={**self.file_format.options, "maxRecordsPerFile": 0})
+        write_new(by_digest, staging, [FILE], unsplit)
+        return staging
+
     def _carry_out_moves(self) -> None:
         if folders.exists(self.spark, listing := f"{self.path}/{_MOVES}"):
             moves = json.loads(folders.read_text(self.spark, listing))

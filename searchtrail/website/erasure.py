@@ -33,6 +33,8 @@ _DIRECT = (
 )
 _SCHEMAS = {**schemas.TABLES, "lake_rows": schemas.LAKE_FILE, "user_map": schemas.USER_MAP, "report": schemas.REPORT}
 _COUNTS = "userid string, rows_removed bigint, table_name string"
+# However many ids there are, they have no more short hashes than this, so those can always be broadcast.
+_SHORT_HASHES = 1 << 22
 
 
 class Erasure(NamedTuple):
@@ -134,17 +136,25 @@ def _ownership(name: str, users: DataFrame, tables: Mapping[str, list[StoredTabl
         owned = changes.drop("documentkey").union(by_document.select("change_id", "userid"))
         return _Ownership(F.col("change_id"), theirs(owned))
     if name == "topic_messages":
-        return _Ownership(F.sha2("payload", 256), materialize(_mentions(read(name, "payload"), users)))
+        return _Ownership(_digest("payload"), materialize(_mentions(read(name, "payload"), users)))
     return _Ownership(F.col("_id" if name == "accounts" else "userid"), users.withColumn("key", F.col("userid")))
 
 
+def _digest(payload: str) -> Column:
+    return F.unhex(F.sha2(payload, 256))
+
+
 def _mentions(messages: DataFrame, users: DataFrame) -> DataFrame:
     """The digest of each payload, well-formed or not, with each user whose id it has between double quotes.
 
-    Payloads are cut at the quotes and joined to the ids on the pieces. Latin-1 makes any bytes a text.
+    Payloads are cut at the quotes and joined to the ids on the pieces. Latin-1 makes any bytes a text. Pieces
+    whose short hash no id has are dropped beforehand, so that a payload is not shuffled once for each of its pieces.
     """
     quoted = F.concat(F.lit('"'), "userid", F.lit('"')).cast("binary")
     ids = users.withColumn("piece", F.substring_index(F.decode(F.col("userid").cast("binary"), "ISO-8859-1"), '"', 1))
     pieces = messages.withColumn("piece", F.explode(F.array_distinct(F.split(F.decode("payload", "ISO-8859-1"), '"'))))
-    matches = lookup(pieces, ids, ["piece"], "inner").where(F.contains("payload", quoted))
-    return matches.select(F.sha2("payload", 256).alias("key"), "userid").distinct()
+    short_hash = F.pmod(F.xxhash64("piece"), _SHORT_HASHES)
+    wanted = F.broadcast(ids.select(short_hash.alias("wanted")).distinct())
+    candidates = pieces.join(wanted, short_hash == F.col("wanted"), "left_semi")
+    matches = lookup(candidates, ids, ["piece"], "inner").where(F.contains("payload", quoted))
+    return matches.select(_digest("payload").alias("key"), "userid").distinct()

@@ -2,17 +2,21 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from searchtrail.expected import expected_sql
 from searchtrail.plans.exports import export_snapshot
+from searchtrail.session import local_rows, settings
+from searchtrail.sources import folder_table
 from searchtrail.sources.folders import OwnFolder
 from searchtrail.sources.tables import read_table
 from searchtrail.website import erasure
 from searchtrail.website.queries import _store_all_tables
-from tests.support import assert_matches_sql, events_of, stopping_at
+from tests.support import assert_matches_sql, events_of, plan_of, rows_of, stopping_at
 
 
 def files_naming(root: str, userid: str) -> list[Path]:
@@ -43,6 +47,29 @@ def test_full_snapshots_of_the_lake_are_erased_too(spark, folder):
     assert erased.receipt.collect() == [("leaver", "lake_rows", 1, 1)] and not files_naming(root.path, "leaver")
 
 
+@pytest.mark.parametrize("bytes_per_task, shuffles", [("128m", [False]), ("1k", [False, True])])
+def test_only_a_file_that_several_tasks_read_is_shuffled(spark, folder, bytes_per_task, shuffles):
+    file, requests = Path(folder, "log", "all.parquet"), local_rows(spark, [("leaver",)], "userid string")
+    file.parent.mkdir()
+    pq.write_table(pa.table({"userid": ["stayer", "leaver"] * 200, "number": range(400)}), file, row_group_size=20)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}),
+        patch.object(folder_table, "write_new", wraps=folder_table.write_new) as write,
+    ):
+        erased = erasure.erase_users(requests, {"search_log": [str(file.parent)]}, f"{folder}/receipts")
+    assert ["hashpartitioning" in plan_of(call.args[0]) for call in write.call_args_list] == shuffles
+    assert erased.receipt.collect() == [("leaver", "search_log", 200, 200)]
+    assert sorted(pq.read_table(file)["number"].to_pylist()) == list(range(0, 400, 2))
+
+
+def test_a_payload_is_not_joined_once_for_each_of_its_pieces(spark):
+    payloads = [(f'{{"userId": "{userid}", "keyword": "k"}}'.encode(),) for userid in ("leaver", "stayer")]
+    messages, users = local_rows(spark, payloads, "payload binary"), local_rows(spark, [("leaver",)], "userid string")
+    with patch.object(erasure, "lookup", wraps=erasure.lookup) as join:
+        assert rows_of(erasure._mentions(messages, users), "userid") == [("leaver",)]
+    assert join.call_args.args[0].count() == 1
+
+
 def test_nothing_is_deleted_outside_a_folder_of_the_run_s_own(spark, folder):
     root = OwnFolder(spark, f"{folder}/own")
     for path in (folder, f"{root.path}/..", f"{root.path}-other"):
