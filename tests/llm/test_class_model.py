@@ -6,15 +6,17 @@ from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from searchtrail.llm import queries
+from searchtrail.llm import class_model, exchange, queries
 from searchtrail.llm.class_model import ModelShape, score_texts
-from searchtrail.llm.exchange import class_bigrams, exchange_classes, log_likelihood
+from searchtrail.llm.exchange import best_classes, class_bigrams, exchange_classes, log_likelihood
+from searchtrail.llm.integers import pack, unpack
 from searchtrail.llm.word_classes import PIECES, TURNS, bigram_pieces, exchange_words
 from tests.llm.corpora import documents_of, odd_rows, sample_rows
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, plan_of, rows_of
 
 COUNTS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
 PARTS_OF_SPEECH = (["the", "a"], ["cat", "dog", "fox"], ["runs", "sleeps"])
@@ -100,6 +102,58 @@ def test_exchange_on_executors_counts_exactly_and_stops_where_no_single_move_hel
         assert log_likelihood(class_bigrams(bigrams, moved, 4)) <= log_likelihood(table) + 1e-6
 
 
+def weighing_of(word_count: int, class_count: int, length: int) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """The word bigrams of a random text, some classes, and the arguments of `best_classes` for them."""
+    bigrams = np.zeros((word_count, word_count))
+    for pair in pairwise([0, *random.Random(0).choices(range(word_count), k=length), 0]):
+        bigrams[pair] += 1
+    classes = np.append(0, 1 + np.arange(word_count - 1) % (class_count - 1))
+    others, membership = bigrams - np.diag(bigrams.diagonal()), np.eye(class_count)[classes]
+    table = class_bigrams(bigrams, classes, class_count)
+    return bigrams, classes, (table, classes, others @ membership, others.T @ membership, bigrams.diagonal())
+
+
+@pytest.mark.parametrize("length", [0, 60, 3_000])
+def test_every_word_chooses_the_class_that_a_recount_finds_best(length):
+    bigrams, classes, arguments = weighing_of(40, 6, length)
+    for word, chosen in list(enumerate(best_classes(*arguments)))[1:]:
+        moves = (np.where(np.arange(40) == word, target, classes) for target in range(1, 6))
+        likelihoods = [log_likelihood(class_bigrams(bigrams, moved, 6)) for moved in moves]
+        assert chosen > 0 and likelihoods[chosen - 1] >= max(likelihoods) - 1e-6
+
+
+def test_weighing_rare_words_takes_few_logarithms(monkeypatch):
+    bigrams, _, arguments = weighing_of(2_000, 48, 10_000)
+    sizes, x_log_x = [], exchange._x_log_x
+    monkeypatch.setattr(exchange, "_x_log_x", lambda counts: sizes.append(counts.size) or x_log_x(counts))
+    best_classes(*arguments)
+    assert sum(sizes) < 20 * np.count_nonzero(bigrams)
+
+
+def test_words_are_counted_and_numbered_in_one_shuffle(spark, monkeypatch):
+    plans, store = [], class_model.store
+    monkeypatch.setattr(class_model, "store", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    documents = documents_of(spark, [(1, "a b a"), (2, "b c"), (3, "c d")])
+    scores = score_texts(documents, F.col("doc_id") == 3, ModelShape(4, 5, 5))
+    assert rows_of(scores, "doc_id", "n_known", "train_tokens") == [(1, 4, 7), (2, 3, 7), (3, 2, 7)]
+    assert len(re.findall(r"(?:partitioning|partition_id)\((?:word|shard)#", "".join(plans))) == 1
+
+
+def test_a_task_hands_on_as_few_rows_for_many_unit_bigrams_as_for_one():
+    words = [f"w{number}" for number in range(300)]
+
+    def rows_sent(text: str) -> int:
+        batches = class_model._count_bigrams([pa.record_batch({"text": [text]})], class_model._Units(["", *words], 5))
+        return sum(map(len, batches))
+
+    assert rows_sent(" ".join(random.Random(0).choices(words, k=20_000))) == rows_sent("")
+
+
+@pytest.mark.parametrize("numbers", [[], [0, 0], [255, 1], [256, 0], [1 << 40, 3], [-1, 2**63 - 1, -(2**63)]])
+def test_packed_integers_come_back(numbers):
+    assert unpack(pa.scalar(pack(np.array(numbers, np.int64)))).tolist() == numbers
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     shape = ModelShape(4, 5, 5)
     (row,) = score_texts(documents_of(spark, [(1, "a b")]), F.lit(True), shape).collect()
