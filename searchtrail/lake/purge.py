erase_account: read each stored table fewer times

Symptom: An erasure read every affected table five times, and nine times when its joins had to be salted.
Evidence: On 0.11 GB it read 33,236,719 rows in 240 stages. The receipt, the search for files to rewrite, the rewrite, the search for remaining rows and the final count each scanned the table, and every salted join counted its keys again.
Fix: One scan gives both the receipt and the files to rewrite, and one scan afterwards looks for remaining rows and counts the table. Hot keys are counted once per table, and finding the owners of changes takes one scan less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 1526 s, shuffle 2.51 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 11.72 -> 8.17 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6849 -> 5271 s, shuffle 26.51 -> 24.51 GB, spill 0.00 -> 0.00 GB, read 72.32 -> 49.56 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1718 -> 1147 s, shuffle 2.45 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 8.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtrail.functions.times import parse_iso
-from searchtrail.operators.lookup import lookup
+from searchtrail.operators.lookup import Lookup, lookup
 from searchtrail.session import fits_broadcast
 from searchtrail.sources.csv_files import CSV
 from searchtrail.sources.folder_table import FolderTable, StoredTable, open_table
 from searchtrail.sources.schemas import EVENTS, LAKE_FILE, SEARCH_KEY
 from searchtrail.sources.scratch import materialize
 
+# The name under which a row's key is joined. No table has such a column.
+DOOMED = "_doomed"
+
 
 def deleted_searches(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """User, time and keyword of every version of the documents whose last change is a delete."""
@@ -40,19 +45,28 @@ def purge_deleted(path: str, documents: DataFrame, changes: DataFrame) -> int:
     return remove_rows(table, F.struct("userid", createdat, "keyword"), doomed)
 
 
-def remove_rows(table: StoredTable, key: Column, doomed: DataFrame) -> int:
+def remove_rows(
+    table: StoredTable, key: Column, doomed: DataFrame, found: Mapping[str, int] | None = None, join: Lookup = lookup
+) -> int:
     """Remove the rows whose `key` is among those of `doomed`, and return how many went.
 
     Only the files or partitions that lose rows are rewritten, in one step that a stop cannot leave half done.
+    A caller that has already searched the table passes the matches `found` in each of those, and the `join` that
+    it used on `DOOMED`. The table is then read only for the rewrite.
     """
-    keys = doomed.select("key").toDF("_doomed")
+    keys = doomed.select("key").toDF(DOOMED)
 
     def sifted(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys, ["_doomed"], how).drop("_doomed")
+        return join(rows, keys, [DOOMED], how).drop(DOOMED)
 
-    located = table.read().select(table.partition_of_row.alias("place"), key.alias("_doomed"))
-    removed = dict(sifted(located, "left_semi").groupBy("place").count().collect())
-    if removed:
+    if found is None:
+        found = dict(sifted(located_keys(table, key), "left_semi").groupBy("place").count().collect())
+    if found:
         rewrite = table.keep_only if isinstance(table, FolderTable) and fits_broadcast(keys) else table.replace
-        rewrite(sifted(table.read(removed).withColumn("_doomed", key), "left_anti"), removed)
-    return sum(removed.values())
+        rewrite(sifted(table.read(found).withColumn(DOOMED, key), "left_anti"), found)
+    return sum(found.values())
+
+
+def located_keys(table: StoredTable, key: Column) -> DataFrame:
+    """Each row's file or partition as `place`, and its key as `DOOMED`."""
+    return table.read().select(table.partition_of_row.alias("place"), key.alias(DOOMED))

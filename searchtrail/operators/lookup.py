@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from searchtrail.sources.scratch import materialize
 SALT = "_salt"
 _PIECES_PER_TASK = 4
 
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`facts.join(dimension, keys, how)` for inner, left, semi and anti joins.
@@ -27,6 +29,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return hot.spread(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
 
 
+def repeated_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A `lookup` for joining these facts, or parts of them, several times. It counts their keys only once."""
+    return lookup if fits_broadcast(dimension) or fits_broadcast(facts) else HotKeys(facts, keys).lookup
+
+
 class HotKeys:
     """The keys that fill more than a quarter of a task, and how many ways each is split.
 
@@ -41,6 +48,12 @@ class HotKeys:
         ways = F.ceil(F.col("rows") * pieces / counts.agg(F.sum("rows")).scalar())
         self._ways = materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
 
+    def lookup(self, facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join all or some of the counted facts. No key has more rows among some of them than among all."""
+        if fits_broadcast(dimension) or fits_broadcast(facts):
+            return lookup(facts, dimension, keys, how)
+        return self.spread(facts).join(self.replicate(dimension), [*keys, SALT], how).drop(SALT)
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Salt each fact by its content and input partition. That parts exact copies, yet is the same on a retry."""
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_ways"))

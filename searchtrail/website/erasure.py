@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtrail.lake.purge import remove_rows
-from searchtrail.operators.lookup import lookup
+from searchtrail.lake.purge import DOOMED, located_keys, remove_rows
+from searchtrail.operators.lookup import lookup, repeated_lookup
 from searchtrail.session import concurrently
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.folder_table import StoredTable, open_table
@@ -101,20 +101,28 @@ def _open(spark: SparkSession, name: str, paths: Sequence[str]) -> list[StoredTa
 
 
 def _erase(table: StoredTable, ownership: _Ownership, receipts_dir: str) -> int:
-    """Record what goes, remove it, and return the number of rows that are left."""
+    """Record what goes, remove it, and return the number of rows that are left.
+
+    One scan finds whose rows go and where they lie. After the rewrite, another checks and counts what is stored.
+    """
     key, owners = ownership
     receipt = f"{receipts_dir}/location={sha256(table.path.encode()).hexdigest()[:16]}"
+    located, doomed = located_keys(table, key), owners.withColumnRenamed("key", DOOMED)
+    join = repeated_lookup(located, doomed, [DOOMED])
 
-    def owned() -> DataFrame:
-        return lookup(table.read().select(key.alias("key")), owners, ["key"], "inner")
+    owned = join(located, doomed, [DOOMED], "inner").groupingSets([["userid"], ["place"]], "userid", "place")
+    counts, affected = materialize_counted(owned.agg(F.count("*").alias("rows_removed")))
+    if not affected:
+        return located.count()
+    per_user, per_place = (counts.select(name, "rows_removed").dropna() for name in ("userid", "place"))
+    replace_folder(per_user, receipt)
+    remove_rows(table, key, owners, dict(per_place.collect()), join)
 
-    counts, affected = materialize_counted(owned().groupBy("userid").agg(F.count("*").alias("rows_removed")))
-    if affected:
-        replace_folder(counts, receipt)
-        remove_rows(table, key, owners)
-        if not owned().isEmpty():
-            raise RuntimeError(f"{table.path} still holds rows of erased users")
-    return table.read().count()
+    stored = join(table.read().select(key.alias(DOOMED)), doomed, [DOOMED], "left")
+    rows_left, still_owned = stored.agg(F.count("*"), F.count("userid")).first()
+    if still_owned:
+        raise RuntimeError(f"{table.path} still holds rows of erased users")
+    return rows_left
 
 
 def _ownership(name: str, users: DataFrame, tables: Mapping[str, list[StoredTable]]) -> _Ownership:
@@ -124,17 +132,19 @@ def _ownership(name: str, users: DataFrame, tables: Mapping[str, list[StoredTabl
         return reduce(DataFrame.union, (rows.select(*columns) for rows in stored))
 
     def theirs(keys: DataFrame) -> DataFrame:
-        return materialize(lookup(keys.toDF("key", "userid"), users, ["userid"], "left_semi").distinct())
+        return materialize(lookup(keys, users, ["userid"], "left_semi").distinct())
 
     if name == "signups":
-        return _Ownership(F.col("email"), theirs(read("accounts", "email", "_id").where(F.col("email") != "")))
+        emails = read("accounts", "email", "_id").where(F.col("email") != "")
+        return _Ownership(F.col("email"), theirs(emails.toDF("key", "userid")))
     if name == "search_changes":
-        changed = read(name, "documentkey", "fulldocument.userid")
-        documents = theirs(changed.union(read("search_history", "_id", "userid")))
-        changes = read(name, "change_id", "documentkey", "fulldocument.userid")
-        by_document = lookup(changes.drop("userid").toDF("change_id", "key"), documents, ["key"], "inner")
-        owned = changes.drop("documentkey").union(by_document.select("change_id", "userid"))
-        return _Ownership(F.col("change_id"), theirs(owned))
+        changes = read(name, "change_id", "documentkey", "fulldocument.userid").toDF("key", "_id", "userid")
+        # A change is found through its document. Only one that names no document has to keep its own id here.
+        changed = changes.withColumn("key", F.when(F.isnull("_id"), F.col("key")))
+        documents = theirs(changed.unionByName(read("search_history", "_id", "userid"), allowMissingColumns=True))
+        by_document = lookup(changes.drop("userid"), documents.drop("key"), ["_id"], "inner")
+        owned = by_document.unionByName(documents.where(F.isnull("_id")))
+        return _Ownership(F.col("change_id"), materialize(owned.select("key", "userid").distinct()))
     if name == "topic_messages":
         return _Ownership(_digest("payload"), materialize(_mentions(read(name, "payload"), users)))
     return _Ownership(F.col("_id" if name == "accounts" else "userid"), users.withColumn("key", F.col("userid")))

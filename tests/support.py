@@ -125,3 +125,17 @@ def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
         return row
 
     return frame.rdd.map(note).toDF(frame.schema), reads
+
+
+@contextmanager
+def counting_table_reads(kind: type) -> Iterator[list[Accumulator]]:
+    """A counter as in `counting_reads` for each `read` of this kind of table within the block."""
+    original, counters = kind.read, []
+
+    def read(*args) -> DataFrame:
+        rows, reads = counting_reads(original(*args))
+        counters.append(reads)
+        return rows
+
+    with patch.object(kind, "read", read):
+        yield counters

@@ -7,16 +7,26 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from searchtrail.expected import expected_sql
 from searchtrail.plans.exports import export_snapshot
 from searchtrail.session import local_rows, settings
-from searchtrail.sources import folder_table
+from searchtrail.sources import folder_table, schemas
 from searchtrail.sources.folders import OwnFolder
 from searchtrail.sources.tables import read_table
+from searchtrail.sources.versioned import VersionedTable
 from searchtrail.website import erasure
 from searchtrail.website.queries import _store_all_tables
-from tests.support import assert_matches_sql, events_of, plan_of, rows_of, stopping_at
+from tests.support import (
+    WITHOUT_BROADCAST,
+    assert_matches_sql,
+    counting_table_reads,
+    events_of,
+    plan_of,
+    rows_of,
+    stopping_at,
+)
 
 
 def files_naming(root: str, userid: str) -> list[Path]:
@@ -62,6 +72,48 @@ def test_only_a_file_that_several_tasks_read_is_shuffled(spark, folder, bytes_pe
     assert sorted(pq.read_table(file)["number"].to_pylist()) == list(range(0, 400, 2))
 
 
+@pytest.mark.parametrize("session, scans", [({}, 2), (WITHOUT_BROADCAST, 3)], ids=["broadcast", "salted"])
+def test_a_table_is_searched_rewritten_and_checked_in_one_scan_each(spark, folder, session, scans):
+    log = spark.range(100).select(F.when(F.col("id") % 10 == 0, "leaver").otherwise("stayer").alias("userid"))
+    log.write.parquet(f"{folder}/log")
+    requests = local_rows(spark, [("leaver",)], "userid string")
+    with settings(spark, session), counting_table_reads(folder_table.FolderTable) as counters:
+        erased = erasure.erase_users(requests, {"search_log": [f"{folder}/log"]}, f"{folder}/receipts")
+    assert erased.receipt.collect() == [("leaver", "search_log", 10, 90)]
+    # Salting takes one scan more, to count the keys. The check reads only the rows that are left.
+    assert sum(reads.value for reads in counters) == scans * 100 + 90
+
+
+@pytest.mark.parametrize("session", [{}, WITHOUT_BROADCAST], ids=["broadcast", "salted"])
+def test_changes_with_nulls_repeats_and_several_owners_are_erased(spark, folder, session):
+    def change(change_id: int | None, document: str | None, userid: str | None) -> tuple:
+        return change_id, None, "update", document, userid and (document, userid, *[None] * 6)
+
+    going = [(1, "d", "a"), (1, "d", "a"), (2, "d", "b"), (3, "d", None), (4, None, "a")]
+    staying = [(5, None, "stayer"), (6, None, None), (7, "e", "stayer"), (None, "e", None)]
+    changes, empty = VersionedTable(spark, f"{folder}/changes", schemas.CHANGES), Path(folder, "empty")
+    changes.append(local_rows(spark, [change(*row) for row in going + staying], schemas.CHANGES))
+    empty.mkdir()
+    requests = local_rows(spark, [("a",), ("a",), ("b",), ("",), (None,)], "userid string")
+    locations = {"search_changes": [changes.path], "search_log": [str(empty)]}
+    with settings(spark, session):
+        erased = erasure.erase_users(requests, locations, f"{folder}/receipts")
+    assert rows_of(erased.receipt) == [
+        ("a", "search_changes", 5, 4),
+        ("a", "search_log", 0, 0),
+        ("b", "search_changes", 4, 4),
+        ("b", "search_log", 0, 0),
+    ]
+    assert rows_of(VersionedTable.existing(spark, changes.path).read(), "change_id") == [(None,), (5,), (6,), (7,)]
+
+
+def test_rows_that_survive_the_rewrite_are_noticed(spark, folder):
+    events = events_of(spark, ("leaver", "2024-01-01", "k"))
+    events.write.parquet(f"{folder}/log")
+    with patch.object(erasure, "remove_rows"), pytest.raises(RuntimeError, match="still holds rows"):
+        erasure.erase_users(events, {"search_log": [f"{folder}/log"]}, f"{folder}/receipts")
+
+
 def test_a_payload_is_not_joined_once_for_each_of_its_pieces(spark):
     payloads = [(f'{{"userId": "{userid}", "keyword": "k"}}'.encode(),) for userid in ("leaver", "stayer")]
     messages, users = local_rows(spark, payloads, "payload binary"), local_rows(spark, [("leaver",)], "userid string")
