@@ -10,6 +10,7 @@ S3A's, no file is moved at all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtrail.functions.text import without_empty_text
+from searchtrail.functions.times import month_key
 from searchtrail.labels import with_report_month
 from searchtrail.plans.exports import ExportRun, IncrementalExport
 from searchtrail.plans.marks import ControlTable
@@ -46,11 +48,12 @@ class Editions:
         """
 
         def publish_changed(new: DataFrame, load_no: int) -> int:
-            searches = dict(with_report_month(new).groupBy("report_month").count().collect())
-            concurrently(self.spark, *(partial(self.publish, events, maps, month, load_no) for month in searches))
-            return sum(searches.values())
+            counts = new.collect()
+            months = {count.report_month for count in counts}
+            concurrently(self.spark, *(partial(self.publish, events, maps, month, load_no) for month in months))
+            return sum(count.rows for count in counts)
 
-        return IncrementalExport(control, publish_changed, cursor="cassandra_timestamp").run(events)
+        return export_by_month(control, publish_changed).run(events)
 
     def publish(self, events: DataFrame, maps: Maps, month: str, load_no: int) -> None:
         name = self.write(events, maps, month, load_no)
@@ -90,10 +93,19 @@ class Editions:
     def _compare(self, old_folder: str, new_folder: str) -> DataFrame:
         # A user has one row, or a few where the maps repeat a key.
         rows = F.sort_array(F.collect_list(F.struct(*schemas.REPORT_COLUMNS)))
+        # Every report row has a user. With that filter on both sides, an edition that is the new one here and the
+        # old one in the next comparison has the same plan in both, and Spark reads and shuffles it once.
+        has_user = F.isnotnull("userid")
         old, new = (
-            read_csv(self.spark, folder, schemas.REPORT).groupBy("userid").agg(rows.alias(name))
+            read_csv(self.spark, folder, schemas.REPORT).where(has_user).groupBy("userid").agg(rows.alias(name))
             for folder, name in ((old_folder, "old"), (new_folder, "new"))
         )
         differing = new.join(old, "userid", "left").where(~F.col("new").eqNullSafe(F.col("old")))
         headlines = (F.col(side)[0][name] for name in _HEADLINES for side in ("old", "new"))
         return differing.select("userid", F.when(F.isnull("old"), "added").otherwise("changed"), *headlines)
+
+
+def export_by_month(control: ControlTable, store: Callable[[DataFrame, int], int]) -> IncrementalExport:
+    """Tells the store how many `rows` of each `report_month` were ingested on each date since the mark."""
+    month = month_key("createdat").alias("report_month")
+    return IncrementalExport(control, store, cursor="cassandra_timestamp", count_by=month)
