lake_backfill_merge: find stray rows in the join that merges

Symptom: A backfill scanned and shuffled the event table and the lake once to merge them, and again to find the lake rows for the quarantine.
Evidence: On 0.06 GB it read 14,893,055 rows and shuffled 419 MB. The second comparison of the same keys made 97 MB of that shuffle.
Fix: A full outer join gives the merged rows and the unmatched lake keys in one write. Those keys go to a folder that is never committed, and pick the rows for the quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 588 -> 482 s, shuffle 4.33 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2891 -> 1916 s, shuffle 32.42 -> 20.25 GB, spill 0.15 -> 0.00 GB, read 21.94 -> 17.03 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 804 -> 724 s, shuffle 5.34 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.81 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from searchtrail.sources.scratch import materialize
 from searchtrail.sources.versioned import VersionedTable, by_date
 from searchtrail.sources.writers import Batch, replace_folder
 
+_UNMATCHED = "unmatched"
+
 
 def reconcile(events: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Per event date: searches stored, exported, matched, missing from the lake, doubled, and stray in it.
@@ -56,26 +59,47 @@ class TypedLake:
         Lake rows that match no search go to the quarantine. They are written before the lake changes, and
         the lake changes in one commit, so a stopped merge can simply be rerun.
         """
-        dates = self._differing_dates(events)
-        if not dates:
+        differing = self._differing_dates(events)
+        if not differing:
             return []
+        spark, dates = events.sparkSession, sorted(differing)
         events, held = events.where(self.table.partition_of_row.isin(dates)), self.table.read(dates)
         quarantine = f"{quarantine_dir}/{Batch('merge', self.table.version + 1).folder}"
-        staged, _ = concurrently(
-            events.sparkSession,
-            partial(self.table.stage, _merged(events, held)),
-            partial(replace_folder, _strays(events, held), quarantine),
+        output = _MergeOutput(spark, self.table.path, self.table.schema, self.table.partitioning)
+        on_date_with_nulls = self.table.partition_of_row.isin([date for date in dates if differing[date]])
+        staged, null_keys = concurrently(
+            spark,
+            partial(output.stage, _merged(events, held)),
+            partial(materialize, events.where(on_date_with_nulls & _has_null_key()).select(*EVENT_KEY).distinct()),
         )
+        unmatched = output.read_staged({_UNMATCHED: staged.pop(_UNMATCHED)} if _UNMATCHED in staged else {})
+        replace_folder(_strays(held, unmatched, null_keys), quarantine)
         self.table.commit(staged, replaces=dates)
         return dates
 
-    def _differing_dates(self, events: DataFrame) -> list[str]:
-        """Compare a checksum per date. Both sides are only scanned, so healthy dates are never shuffled."""
+    def _differing_dates(self, events: DataFrame) -> dict[str, bool]:
+        """The dates whose checksums differ, and whether any of their searches has a null in its key.
+
+        Both sides are only scanned, so healthy dates are never shuffled.
+        """
         row_hash = _fingerprint(*EVENT_COLUMNS).cast("decimal(20,0)")
         date = self.table.partition_of_row.alias("date")
-        signed = events.select(date, row_hash.alias("hash")).union(self.table.read().select(date, -row_hash))
-        differing = signed.groupBy("date").agg(F.sum("hash").alias("balance")).where(F.col("balance") != 0)
-        return sorted(row["date"] for row in differing.collect())
+        stored = events.select(date, row_hash.alias("hash"), _has_null_key().alias("nulls"))
+        signed = stored.union(self.table.read().select(date, -row_hash, F.lit(False)))
+        totals = signed.groupBy("date").agg(F.sum("hash").alias("balance"), F.bool_or("nulls").alias("nulls"))
+        return dict(totals.where(F.col("balance") != 0).select("date", "nulls").collect())
+
+
+class _MergeOutput(VersionedTable):
+    """The lake as a merge stages it: rows without an action get a folder of their own, which is not committed."""
+
+    @property
+    def partition_of_row(self) -> Column:
+        return F.when(F.isnull("action"), _UNMATCHED).otherwise(super().partition_of_row)
+
+
+def _has_null_key() -> Column:
+    return reduce(operator.or_, map(F.isnull, EVENT_KEY))
 
 
 def _fingerprint(*names: str) -> Column:
@@ -84,7 +108,10 @@ def _fingerprint(*names: str) -> Column:
 
 
 def _merged(events: DataFrame, held: DataFrame) -> DataFrame:
-    """The event rows, each with the action that brings the lake's rows of its key in line."""
+    """The event rows, each with the action that brings the lake's rows of its key in line.
+
+    The same join gives each of the lake's keys that matches no search, once and without an action.
+    """
     values, action = _fingerprint("keyword", "searchtype"), F.col("action")
     by_key = held.groupBy(*EVENT_KEY).agg(
         F.count("*").alias("copies"),
@@ -97,12 +124,13 @@ def _merged(events: DataFrame, held: DataFrame) -> DataFrame:
         .when(F.col("copies").isNull() | F.col("was_inserted"), "inserted")
         .otherwise("kept")
     )
-    return events.join(by_key, list(EVENT_KEY), "left").select(*EVENT_COLUMNS, new_action.alias("action"))
+    is_search = F.isnotnull("search.userid") | F.isnull("copies")
+    joined = events.alias("search").join(by_key, list(EVENT_KEY), "full")
+    return joined.select(*EVENT_COLUMNS, F.when(is_search, new_action).alias("action"))
 
 
-def _strays(events: DataFrame, held: DataFrame) -> DataFrame:
-    """The lake rows whose key no search has. Only keys are shuffled to find them."""
+def _strays(held: DataFrame, unmatched: DataFrame, null_keys: DataFrame) -> DataFrame:
+    """The lake rows whose key no search has. A key with a null is `unmatched` even if a search has it too."""
     key = F.struct(*EVENT_KEY).alias("key")
-    keys = events.select(*EVENT_KEY, F.lit(True).alias("stored")).union(held.select(*EVENT_KEY, F.lit(False)))
-    unmatched = keys.groupBy(*EVENT_KEY).agg(F.bool_or("stored").alias("stored")).where("not stored").select(key)
-    return lookup(held.select(*EVENT_COLUMNS, key), materialize(unmatched), ["key"], "left_semi").drop("key")
+    stray_keys = unmatched.select(key).join(null_keys.select(key), "key", "left_anti")
+    return lookup(held.select(*EVENT_COLUMNS, key), stray_keys, ["key"], "left_semi").drop("key")

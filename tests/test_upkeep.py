@@ -18,7 +18,7 @@ from searchtrail.expected import expected_sql
 from searchtrail.lake import layout, migration, purge, retention
 from searchtrail.lake.repair import TypedLake
 from searchtrail.plans.summaries import MonthlySummary, UserHistory
-from searchtrail.session import local_rows
+from searchtrail.session import local_rows, settings
 from searchtrail.sources import folders, schemas
 from searchtrail.sources.csv_lake import CsvLake
 from searchtrail.sources.folder_table import open_table
@@ -28,7 +28,17 @@ from searchtrail.sources.writers import Batch
 from searchtrail.streaming.ingest import append_events
 from searchtrail.website import accounts
 from searchtrail.website.history import SearchHistory
-from tests.support import assert_matches_sql, at, events_of, plan_of, rows_of, stopping_at
+from tests.support import (
+    WITHOUT_BROADCAST,
+    assert_matches_sql,
+    at,
+    counting_reads,
+    counting_table_reads,
+    events_of,
+    plan_of,
+    rows_of,
+    stopping_at,
+)
 
 # The lake's text is made up, and broken on purpose in the last rows.
 LAKE_ROWS = [
@@ -71,6 +81,34 @@ def test_backfill_touches_only_wrong_dates_and_quarantines_once(spark, folder):
     assert rows_of(folders.read_parquet(spark, quarantine, schemas.EVENTS), "keyword") == [("nobody",), ("undated",)]
 
 
+def test_backfill_finds_the_strays_in_the_join_that_merges(spark, folder):
+    events, reads = counting_reads(events_of(spark, ("u", "2024-01-02 10:00", "twice", "2024-01-02 10:00:01")))
+    lake = TypedLake(spark, f"{folder}/lake")
+    lake.load(local_rows(spark, LAKE_ROWS, schemas.LAKE_ROWS))
+    with counting_table_reads(VersionedTable) as counters:
+        lake.backfill(events, f"{folder}/quarantine")
+    # Both are read for the checksums and for the join, and the lake once more to fetch the strays.
+    assert (reads.value, sum(held.value for held in counters)) == (2, 3 * len(LAKE_ROWS))
+    assert lake.table.partitions == ["2024-01-02"]
+
+
+@pytest.mark.parametrize("session", [{}, WITHOUT_BROADCAST], ids=["broadcast", "salted"])
+def test_backfill_of_null_and_repeated_keys_and_empty_sides(spark, folder, session):
+    time, lake = at("2024-01-01"), TypedLake(spark, f"{folder}/lake")
+    search, nobody = ("u", time, time, None, ""), (None, time, time, "nobody", None)
+    strays = [("v", None, None, keyword, None) for keyword in (None, "again", "again")]
+
+    def merge(number: int, *searches: tuple) -> tuple[list, list]:
+        with settings(spark, session):
+            lake.backfill(local_rows(spark, searches, schemas.EVENTS), f"{folder}/{number}")
+        quarantined = folders.read_parquet(spark, f"{folder}/{number}", schemas.EVENTS)
+        return rows_of(lake.table.read(), "userid", "action"), rows_of(quarantined)
+
+    assert merge(1, search, nobody, *strays) == ([(userid, "inserted") for userid in (None, *"uvvv")], [])
+    assert merge(2, search, search, nobody) == ([(None, "inserted"), ("u", "inserted"), ("u", "inserted")], strays)
+    assert merge(3) == ([], [nobody, search, search])
+
+
 def test_purge_reports_its_count_and_is_final(spark, folder, awkward_dir):
     events, *deletions = read_tables(spark, awkward_dir, "search_log", "search_history", "search_changes")
     table = partial(VersionedTable, spark, folder, schemas.EVENTS, by_month("createdat"))
